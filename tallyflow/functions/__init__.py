@@ -1,4 +1,4 @@
-"""Column expressions made of Spark's built-in functions.
+"""Computations within one row. All but `balancing` are made of Spark's built-in functions.
 
 Those whose names end in `_sql` return SQL text, so that declared fields can use them.
 """

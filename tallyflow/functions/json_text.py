@@ -1,19 +1,20 @@
-"""Strict reading of JSON text."""
+"""Strict reading of JSON text.
 
-from pyspark.sql import Column
+Spark's parsers stop after the first value, so two lines that ran together would pass as the first of them. A text
+is therefore parsed as the first element of an array whose second element must be an end mark.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.functions.names import quoted
+from tallyflow.functions.names import column
 
-_END_MARK = "tallyflow:end-of-text"
+_END_MARK = "tallyflow_end_of_text"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
 
 def json_object_sql(text: str) -> str:
-    """The text as a variant if it is exactly one complete JSON object, otherwise null.
-
-    Spark's parsers stop after the first value, so two lines that ran together would pass as the first
-    of them. The text is therefore parsed as the first element of an array whose second is an end mark.
-    """
+    """The text as a variant if it is exactly one complete JSON object, otherwise null."""
     return rf"""
         CASE WHEN {text} RLIKE r'^\s*[{{]' THEN transform(
             array(try_parse_json(concat('[', {text}, ',"{_END_MARK}"]'))),
@@ -23,6 +24,16 @@ def json_object_sql(text: str) -> str:
         )[0] END"""
 
 
-def json_object(name: str, schema: str) -> Column:
-    """A text column as a struct of the stated fields; null unless it is one complete JSON object."""
-    return F.expr(json_object_sql(quoted(name))).try_cast(f"struct<{schema}>")
+def with_json_object(rows: DataFrame, name: str, text: str, schema: str) -> DataFrame:
+    """Add the column `text` as a struct of the stated fields; null unless it is one complete object that fits them.
+
+    The parsed value passes through a generator. Otherwise Spark would parse the text again for every field that
+    a later filter tests.
+    """
+    marked = F.concat(F.lit('{"items":['), column(text), F.lit(f',{{"{_END_MARK}":true}}]}}'))
+    parsed = F.from_json(marked, f"items array<struct<{schema}, {_END_MARK} boolean>>, corrupt string", _STRICT)
+    record, mark = (F.get(column(name)["items"], position) for position in (0, 1))
+    complete = column(name)["corrupt"].isNull() & mark[_END_MARK]
+    return rows.withColumn(name, F.explode(F.array(parsed))).withColumn(
+        name, F.when(complete, record.dropFields(_END_MARK))
+    )

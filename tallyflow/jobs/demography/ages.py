@@ -9,15 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyflow.functions.balancing import fit_to_margins
 from tallyflow.jobs.population import (
     AGE_LABELS,
     BOTH_SEXES,
     BY_AGE,
     BY_SEX,
+    MEN,
     PLACE,
     PLACE_YEAR,
     SECTION,
     SENIOR_AGE,
+    WOMEN,
     WORKING_AGE,
     age_figures,
 )
@@ -94,37 +97,20 @@ def balance_age_tables(spark: SparkSession, data_dir: str, iterations: int = 20)
         .agg(*(F.max(F.when(F.col("sexo") == label, figures)).alias(sex) for sex, label in BY_SEX.labels.items()))
         .dropna(subset=list(BY_SEX.labels))
     )
-
-    def scale(cell: Column, target: Column, current: Column) -> Column:
-        return F.when(current > 0, cell * target / current).otherwise(0.0)
-
-    def fit(cells: Column, _: Column) -> Column:
-        def fit_to_sexes(sums: Column) -> Column:
-            return F.transform(
-                cells, lambda pair: _by_sex(lambda sex: scale(pair[sex], F.col(sex)["total"], sums[sex]))
-            )
-
-        scaled = F.aggregate(
-            cells, _by_sex(lambda _: F.lit(0.0)), lambda a, b: _by_sex(lambda sex: a[sex] + b[sex]), fit_to_sexes
-        )
-        return F.zip_with(
-            scaled, "stated.cells", lambda pair, both: _by_sex(lambda s: scale(pair[s], both, pair.men + pair.women))
-        )
-
-    original = F.arrays_zip(F.col("men.cells").alias("men"), F.col("women.cells").alias("women"))
-    start = original.cast("array<struct<men: double, women: double>>")
-    balanced = F.aggregate(F.array_repeat(F.lit(0), iterations), start, fit)
-    cells = (
-        F.struct(
-            F.lit(label).alias("sexo"),
-            _label(F.col("group")).alias("edad"),
-            F.col(sex)["cells"][F.col("group")].alias("original"),
-            F.col("pair")[sex].alias("balanced"),
+    original = F.concat("men.cells", "women.cells")
+    balanced = fit_to_margins(original, F.array("men.total", "women.total"), F.col("stated.cells"), iterations)
+    cell, groups = F.col("cell"), len(AGE_LABELS)
+    return (
+        sections.select(*SECTION, original.alias("original"), balanced.alias("balanced"))
+        .select(*SECTION, "original", F.posexplode("balanced").alias("cell", "balanced"))
+        .select(
+            *SECTION,
+            F.when(cell < groups, MEN).otherwise(WOMEN).alias("sexo"),
+            _label(cell % groups).alias("edad"),
+            F.get("original", cell).alias("original"),
+            "balanced",
         )
-        for sex, label in BY_SEX.parts.items()
     )
-    by_group = sections.select("*", F.posexplode(balanced).alias("group", "pair"))
-    return by_group.select(*SECTION, F.inline(F.array(*cells)))
 
 
 def cohort_projection(spark: SparkSession, data_dir: str, base_year: int = 2025, until: int = 2050) -> DataFrame:
@@ -171,7 +157,3 @@ def _sources(groups: Column) -> Column:
 
 def _label(group: Column) -> Column:
     return F.get(F.lit(list(AGE_LABELS.values())), group)
-
-
-def _by_sex(value) -> Column:
-    return F.struct(*(value(sex).alias(sex) for sex in BY_SEX.parts))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyflow.functions.json_text import json_object
+from tallyflow.functions.json_text import with_json_object
 from tallyflow.functions.lines import is_blank
 from tallyflow.jobs.population import FIGURE_COLUMNS, RUN_DATE, stamp
 from tallyflow.operators.columns import conform
@@ -22,12 +22,10 @@ RECORD_SCHEMA = f"{FIGURES}, domain string"
 def parse_records(lines: DataFrame) -> DataFrame:
     """Replace `json_text` by the fields of `RECORD_SCHEMA`, and by `corrupt_text` if it is not one JSON object.
 
-    Blank lines are skipped. The record passes through a generator so that it is parsed once; otherwise Spark
-    would parse it again for every field that a later filter tests.
+    Blank lines are skipped.
     """
     return (
-        lines.where(~is_blank(F.col("json_text")))
-        .withColumn("record", F.explode(F.array(json_object("json_text", RECORD_SCHEMA))))
+        with_json_object(lines.where(~is_blank(F.col("json_text"))), "record", "json_text", RECORD_SCHEMA)
         .selectExpr("record.*", *lines.columns, "if(record IS NULL, json_text, NULL) AS corrupt_text")
         .drop("json_text")
     )

@@ -5,11 +5,13 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyflow.concurrency import side_by_side
 from tallyflow.jobs.population import FIGURE_COLUMNS, FIGURE_KEY
 from tallyflow.operators.columns import conform
 from tallyflow.operators.upsert import MergeRule
@@ -43,8 +45,9 @@ def backfill_archive(archive_dir: str, listing: DataFrame, table: Table) -> dict
     whose header does not name each figure column once is skipped; the result says which, and why.
     """
     spark, scans, skipped = table.spark, {}, {}
-    for _, path, year in sorted(listing.select("modified_at", "file_path", "file_year").collect()):
-        scan = read_file(spark, replace(ARCHIVE, path=f"{archive_dir}/{path}"))
+    files = sorted(listing.select("modified_at", "file_path", "file_year").collect())
+    sources = [replace(ARCHIVE, path=f"{archive_dir}/{file.file_path}") for file in files]
+    for (_, path, year), scan in zip(files, side_by_side(spark, partial(read_file, spark), sources)):
         if problem := _header_problem(scan.columns):
             skipped[path] = problem
             log.warning("skipped %s: %s", path, problem)

@@ -12,7 +12,7 @@ from tallyflow.functions.numbers import head_count
 from tallyflow.jobs.population import BY_SEX, FIGURE_COLUMNS, FIGURE_KEY, PLACE_YEAR, sex_figures
 from tallyflow.operators.columns import require_columns
 from tallyflow.sinks.table import Table
-from tallyflow.storage import cached, new_folder
+from tallyflow.storage import new_folder, staged
 
 log = logging.getLogger(__name__)
 
@@ -22,20 +22,26 @@ def judge_rows(rows: DataFrame) -> DataFrame:
 
     A row must have a whole key and a known sex, be the last line of that key in its file, and hold a
     readable count. Its place must then have all three such rows, and they must add up.
+
+    The verdict of a place goes back to its last lines by their unique id, so that join is even however many
+    lines one place has.
     """
-    last_lines = F.array(*(f"{name}_version" for name in BY_SEX.labels))
-    places = sex_figures(rows).select(*PLACE_YEAR, "difference", F.array_compact(last_lines).alias("last_lines"))
+    last_lines = sex_figures(rows).select(
+        F.explode(F.array_compact(F.array(*(f"{name}_version" for name in BY_SEX.labels)))).alias("row_id"),
+        F.when(F.col("difference") == 0, "loaded")
+        .when(F.col("difference") != 0, "mismatch")
+        .otherwise("incomplete")
+        .alias("verdict"),
+    )
     status = (
         F.when(any_null(FIGURE_KEY), "null_key")
         .when(~F.col("sexo").isin(*BY_SEX.labels.values()), "bad_category")
-        .when(~F.array_contains("last_lines", F.col("row_id")), "superseded")
+        .when(F.col("verdict").isNull(), "superseded")
         .when(F.col("people").isNull(), "bad_total")
-        .when(F.col("difference").isNull(), "incomplete")
-        .when(F.col("difference") != 0, "mismatch")
-        .otherwise("loaded")
+        .otherwise(F.col("verdict"))
     )
     counted = rows.withColumn("people", head_count("total"))
-    return counted.join(places, list(PLACE_YEAR), "left").select(*counted.columns, status.alias("status"))
+    return counted.join(last_lines, "row_id", "left").select(*counted.columns, status.alias("status"))
 
 
 def load_checked(rows: DataFrame, loaded: Table, quarantine: Table) -> dict[tuple[int, str], int]:
@@ -44,7 +50,7 @@ def load_checked(rows: DataFrame, loaded: Table, quarantine: Table) -> dict[tupl
     Returns the number of rows for each file year and status.
     """
     require_columns(rows, ("row_id", "file_year", *FIGURE_COLUMNS))
-    with cached(judge_rows(rows)) as judged:
+    with staged(judge_rows(rows), "judged") as judged:
         tally = sorted(judged.groupBy("file_year", "status").count().collect())
         loaded.overwrite(judged.where("status = 'loaded'").drop("total", "status"))
         quarantine.overwrite(judged.where("status != 'loaded'"))

@@ -16,7 +16,6 @@ from tallyflow.operators.reconcile import mismatched_combinations
 from tallyflow.plans.declaration import Declaration
 from tallyflow.plans.settings import RunSettings
 from tallyflow.sources.files import read_file
-from tallyflow.storage import materialize
 
 log = logging.getLogger(__name__)
 
@@ -69,8 +68,7 @@ def _declared_file(spark: SparkSession, declaration: Declaration, year: object,
 
 
 def _report(findings: DataFrame, description: str) -> CheckReport:
-    stored = materialize(findings, "findings")
-    report = CheckReport(stored, stored.count(), stored.take(PREVIEW_ROWS))
+    report = CheckReport(findings, findings.count(), findings.take(PREVIEW_ROWS))
     log.info("%d %s", report.count, description)
     for row in report.preview:
         log.info("  %s", row.asDict())

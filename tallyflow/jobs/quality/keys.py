@@ -10,10 +10,16 @@ from tallyflow.storage import materialize
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys with several lines in an age file, and whether those lines conflict or are mere copies."""
+    """The keys with several lines in an age file, and whether those lines conflict or are mere copies.
+
+    Few keys repeat, so a first pass shuffles only their hashes, and just the lines whose hash repeats are
+    grouped by their text. Two keys with one hash are told apart there.
+    """
     key = (*SECTION, "sexo", "edad")
+    lines = read_dataset(spark, data_dir, "population_ages").withColumn("key_hash", F.xxhash64(*key))
+    repeated = materialize(lines.groupBy("key_hash").count().where("count > 1").drop("count"), "repeated")
     return (
-        read_dataset(spark, data_dir, "population_ages")
+        lines.join(repeated, "key_hash", "left_semi")
         .groupBy(*key, "poblacion")
         .agg(F.count("*").alias("lines"), F.min("row_id").alias("first"), F.max("row_id").alias("last"))
         .groupBy(*key)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +36,17 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(*(value.cast(f.dataType).alias(f.name) for value, f in zip(values, fields)))
 
 
+def union_by_name(frames: Sequence[DataFrame]) -> DataFrame:
+    """All rows of one or more frames, with null where a frame lacks a column.
+
+    Spark analyses each union anew, so uniting halves is much quicker for many frames than adding one at a time.
+    """
+    if len(frames) < 2:
+        return frames[0]
+    half = len(frames) // 2
+    return union_by_name(frames[:half]).unionByName(union_by_name(frames[half:]), allowMissingColumns=True)
+
+
 def combined_schema(stored: StructType, incoming: StructType, widen: bool = False) -> StructType:
     """The schema of a table after it has taken rows of the `incoming` schema.
 

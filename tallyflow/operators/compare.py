@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions.names import any_null
-from tallyflow.operators.joins import repeat_rows, salted_join
+from tallyflow.operators.combinations import SIDE, VALUE, combinations_where
 from tallyflow.operators.latest import latest_by_category
 
+_SIDES = ("before", "after")
+
 
 def differing_rows(
     before: DataFrame, after: DataFrame, keys: Sequence[str], value: Column, missing: object
@@ -19,31 +21,15 @@ def differing_rows(
 
     The result is that of a full outer join: a row without a partner stands alone, a key that holds a null
     has no partner, and a repeated key gives every combination. An absent or null value counts as `missing`.
-
-    Copies of a row are counted before the join and restored after the comparison, so equal pairs are never
-    produced. Rows with a null key bypass the join.
     """
-    keys = list(keys)
-
-    def values(rows: DataFrame, side: str) -> DataFrame:
-        return rows.select(*keys, F.coalesce(value, F.lit(missing)).alias(side))
-
-    def tally(rows: DataFrame, side: str) -> DataFrame:
-        return rows.where(~any_null(keys)).groupBy(*keys, side).agg(F.count("*").alias(f"_{side}_copies"))
-
-    old, new = values(before, "before"), values(after, "after")
-    old_tally, new_tally = tally(old, "before"), tally(new, "after")
-    pairs = salted_join(old_tally, new_tally, keys, "left")
-    added = new_tally.join(old_tally.select(*keys).distinct(), keys, "left_anti")
-    for alone in (added, old.where(any_null(keys)), new.where(any_null(keys))):
-        pairs = pairs.unionByName(alone, allowMissingColumns=True)
-
-    differing = pairs.select(
-        *keys,
-        *(F.coalesce(side, F.lit(missing)).alias(side) for side in ("before", "after")),
-        F.expr("coalesce(_before_copies, 1) * coalesce(_after_copies, 1)").alias("_times"),
-    ).where(F.col("before") != F.col("after"))
-    return repeat_rows(differing, "_times")
+    old, new = (
+        rows.select(*keys, F.lit(side).alias(SIDE), F.coalesce(value, F.lit(missing)).alias(VALUE))
+        for side, rows in zip(_SIDES, (before, after))
+    )
+    rows = old.union(new).withColumn("_alone", F.when(any_null(keys), F.col(SIDE)))
+    was, now = (F.coalesce(side, F.lit(missing)) for side in _SIDES)
+    differing = combinations_where(rows, [*keys, "_alone"], _SIDES, was != now)
+    return differing.select(*keys, was.alias("before"), now.alias("after"))
 
 
 def changes_between_periods(
@@ -60,12 +46,12 @@ def changes_between_periods(
     known = set(periods)
     tagged = (
         rows.select(period, *keys, value.alias("_figure"), version.alias("_order"))
-        .withColumn("_side", F.explode(F.lit(["before", "after"])))
+        .withColumn(SIDE, F.explode(F.lit(list(_SIDES))))
         .withColumn(period, F.try_add(period, (F.col("_side") == "before").cast("int")))
         .where(F.col(period).isin([later for later in sorted(known) if later - 1 in known]))
     )
-    sides = {"before": "before", "after": "after"}
-    paired = latest_by_category(tagged, [period, *keys], "_side", sides, F.col("_figure"), F.col("_order"))
+    sides = {side: side for side in _SIDES}
+    paired = latest_by_category(tagged, [period, *keys], SIDE, sides, F.col("_figure"), F.col("_order"))
     difference = F.expr("if(after_rows = 0, 0, after) - if(before_rows = 0, 0, before)")
     change_type = (
         F.when(F.col("before_rows") == 0, "added")

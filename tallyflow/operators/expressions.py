@@ -40,7 +40,9 @@ class Field:
     rank_within: tuple[str, ...] = ()
 
     def may_use(self, name: str) -> bool:
-        return any(mentions(text, name) for text in (self.expression, *self.aggregate_within, *self.rank_within))
+        """Whether the field may depend on a column, by its name or through a star as in `struct(*)`."""
+        texts = (self.expression, *self.aggregate_within, *self.rank_within)
+        return "*" in self.expression or any(mentions(text, name) for text in texts)
 
 
 @dataclass(frozen=True)

@@ -1,15 +1,14 @@
-"""Equi-joins for keys that hold nulls or repeat very often."""
+"""Joining on keys that hold nulls, and spreading rows that are about to multiply."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions.names import column, helper_name
 
-ROWS_PER_SLICE = 64
 REPEATS_PER_CHUNK = 10_000
 
 
@@ -25,33 +24,6 @@ def join_on(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def salted_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    rows_per_slice: int = ROWS_PER_SLICE,
-) -> DataFrame:
-    """An inner or left join of distinct rows that spreads each crowded key over many tasks.
-
-    Spark splits a skewed join by the size of its input, which misses a key that is modest on both sides
-    and huge in the result. Here the left rows of such a key are hashed into slices, and its right rows are
-    copied to each slice. Other keys have one slice and are not copied.
-    """
-    keys = list(keys)
-    slices_needed = F.ceil(F.count("*") / rows_per_slice).alias("_slices")
-    crowded = left.groupBy(*keys).agg(slices_needed).where("_slices > 1")
-    slices = F.coalesce("_slices", F.lit(1))
-
-    def sliced(rows: DataFrame, slice_number: Column) -> DataFrame:
-        numbered = rows.join(crowded, keys, "left").withColumn("_slice", slice_number).drop("_slices")
-        return _spread(numbered, [*keys, "_slice"])
-
-    hashed = sliced(left, F.pmod(F.xxhash64(*left.columns), slices))
-    copied = sliced(right, F.explode(F.sequence(F.lit(0), slices - 1)))
-    return hashed.join(copied, [*keys, "_slice"], how).drop("_slice")
-
-
 def repeat_rows(rows: DataFrame, times: str, chunk: int = REPEATS_PER_CHUNK) -> DataFrame:
     """Each row as often as its positive column `times` says, without that column.
 
@@ -60,13 +32,13 @@ def repeat_rows(rows: DataFrame, times: str, chunk: int = REPEATS_PER_CHUNK) ->
     chunks = rows.withColumn("_done", F.explode(F.sequence(F.lit(0), F.col(times) - 1, F.lit(chunk))))
     repeats = F.least(F.col(times) - F.col("_done"), F.lit(chunk)).cast("int")
     return (
-        _spread(chunks, chunks.columns)
+        spread(chunks, chunks.columns)
         .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), repeats)))
         .drop(times, "_done", "_copy")
     )
 
 
-def _spread(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+def spread(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Shuffle into a stated number of tasks, so that Spark does not merge rows that are about to multiply."""
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(tasks, *map(column, names))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.operators.joins import join_on
 from tallyflow.operators.peers import rows_before
+from tallyflow.storage import materialize
 
 SKETCH_ACCURACY = 10_000
 
@@ -34,7 +35,7 @@ def exact_median(
         .otherwise(F.col("_value"))
     )
     histogram = (
-        join_on(values, fences, keys)
+        join_on(values, materialize(fences, "fences"), keys)
         .groupBy(*keys, "_size", fenced.alias("_value"))
         .agg(F.count("*").alias("_rows"))
         .withColumn("_before", rows_before("_rows", keys, "_value"))

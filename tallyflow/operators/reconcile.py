@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions.names import any_null
-from tallyflow.operators.joins import repeat_rows, salted_join
+from tallyflow.operators.combinations import SIDE, VALUE, combinations_where
 from tallyflow.operators.latest import latest_by_category
 
 
@@ -54,27 +54,10 @@ def mismatched_combinations(
 ) -> DataFrame:
     """Each choice of one total row and one row per part whose `parts_sum` is not the `stated` total.
 
-    Nothing is deduplicated, so repeated rows multiply; a missing row or a null reports nothing. Copies are
-    counted before the joins and restored after the comparison, so those that add up are never paired.
+    Nothing is deduplicated, so repeated rows multiply; a missing row or a null reports nothing.
     """
-    tally = (
-        rows.where(~any_null(keys) & F.col(breakdown.category).isin(*breakdown.labels.values()))
-        .groupBy(*keys, value.alias("_value"))
-        .agg(*(F.count_if(F.col(breakdown.category) == v).alias(f"_{n}") for n, v in breakdown.labels.items()))
-        .where(F.col("_value").isNotNull())
-    )
-
-    def figures(name: str) -> DataFrame:
-        return tally.where(F.col(f"_{name}") > 0).select(*keys, F.col("_value").alias(name), f"_{name}")
-
-    combined = figures("stated")
-    for part in breakdown.parts:
-        combined = salted_join(combined, figures(part), keys)
+    side = F.coalesce(*(F.when(F.col(breakdown.category) == label, name) for name, label in breakdown.labels.items()))
+    figures = rows.select(*keys, side.alias(SIDE), value.alias(VALUE)).where(~any_null([*keys, SIDE, VALUE]))
     stated, parts_sum = F.col("stated"), F.expr(" + ".join(breakdown.parts))
-    mismatched = combined.where((parts_sum != stated) & (F.abs(parts_sum - stated) > tolerance)).select(
-        *keys,
-        *breakdown.labels,
-        parts_sum.alias("parts_sum"),
-        F.expr(" * ".join(f"_{name}" for name in breakdown.labels)).alias("_times"),
-    )
-    return repeat_rows(mismatched, "_times")
+    mismatched = (parts_sum != stated) & (F.abs(parts_sum - stated) > tolerance)
+    return combinations_where(figures, keys, list(breakdown.labels), mismatched).withColumn("parts_sum", parts_sum)

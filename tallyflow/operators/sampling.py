@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.operators.joins import join_on
 from tallyflow.operators.peers import rows_before
+from tallyflow.storage import materialize
 
 BAND_BITS = 12
 
@@ -36,7 +37,7 @@ def stratified_sample(
     )
     position = F.row_number().over(Window.partitionBy(*strata, "_band").orderBy("_lot", row_id))
     return (
-        join_on(drawn, reached, [*strata, "_band"])
+        join_on(drawn, materialize(reached, "quotas"), [*strata, "_band"])
         .withColumn("_position", position)
         .where("_position <= _wanted")
         .select(*rows.columns, "stratum_rows")

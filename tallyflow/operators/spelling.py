@@ -8,6 +8,9 @@ from itertools import combinations, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyflow.operators.joins import spread
+from tallyflow.storage import materialize
+
 MAX_EDITS = 2
 SEGMENTS = 5
 CROWDED_ABOVE = 32
@@ -30,9 +33,10 @@ def close_spellings(
 
     The join key is a hash that few texts share, so the size of a `within` group does not matter.
     """
-    filed = _signatures(known, within, shifts=(0,))
-    sought = _signatures(asked, within, shifts=(-1, 0, 1))
-    crowded = filed.groupBy("_signature").agg((F.count("*") > crowded_above).alias("_crowded")).where("_crowded")
+    filed = _signatures(spread(known, known.columns), within, shifts=(0,))
+    sought = _signatures(spread(asked, asked.columns), within, shifts=(-1, 0, 1))
+    sharing = filed.groupBy("_signature").agg((F.count("*") > crowded_above).alias("_crowded"))
+    crowded = materialize(sharing.where("_crowded"), "crowded")
     candidates = _refined(filed, crowded).withColumnsRenamed({"text": "_known"})
     return (
         _refined(sought, crowded)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from importlib import resources
 from typing import Any, NoReturn, TypeVar
 
@@ -49,6 +49,10 @@ class Declaration:
     def inputs(self) -> list[Input]:
         return [declared for flow in self.dataflows for declared in flow.inputs]
 
+    def without_outputs(self) -> Declaration:
+        """The same dataflows, writing nothing. Running them opens every input and checks every expression."""
+        return Declaration(tuple(replace(flow, outputs=()) for flow in self.dataflows))
+
     def trace_datasets(self, provided: Iterable[str] = ()) -> dict[str, str]:
         """Map each dataset to the input or `provided` dataset that it stems from.
 
@@ -125,6 +129,7 @@ def _dataflow(flow: Section) -> Dataflow:
         parts("inputs", INPUT_TYPES),
         parts("transformations", TRANSFORMATION_TYPES),
         parts("outputs", OUTPUT_TYPES),
+        flow.get("parallel_outputs", bool, False),
     )
 
 

@@ -7,18 +7,21 @@ import re
 from collections import Counter
 from collections.abc import Callable, Mapping
 from contextlib import ExitStack
-from dataclasses import dataclass, field, replace
-from functools import partial, reduce
+from dataclasses import dataclass, field
+from functools import partial
+from itertools import permutations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyflow.concurrency import side_by_side
 from tallyflow.errors import DeclarationError
+from tallyflow.operators.columns import union_by_name
 from tallyflow.operators.expressions import Scope
 from tallyflow.plans.declaration import Declaration
 from tallyflow.plans.settings import RunSettings
-from tallyflow.plans.steps import FileOutput, TableOutput
+from tallyflow.plans.steps import Dataflow, FileOutput, TableOutput
 from tallyflow.sinks.table import Stamp
 from tallyflow.sources.family import FILE_METADATA, FILE_NO, FileFamily
 from tallyflow.sources.files import read_family
@@ -59,8 +62,7 @@ class RunReport:
 
     def read_outputs(self) -> DataFrame:
         """The stored rows of all outputs, each named in the column `output`."""
-        parts = (output.read().select(F.lit(output.name).alias("output"), "*") for output in self.outputs)
-        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        return union_by_name([output.read().select(F.lit(output.name).alias("output"), "*") for output in self.outputs])
 
     def count_outputs(self, *by: str) -> DataFrame:
         """The `row_count` of each output as stored, broken down by some of its columns."""
@@ -102,27 +104,26 @@ def run_declaration(
                 scope = Scope(step.input, visible, today, separate_by=(FILE_NO,))
                 report.datasets[step.name] = step.apply(report.datasets[step.input], scope)
                 log.info("dataset '%s': %s", step.name, report.datasets[step.name].rows.schema.simpleString())
-            for output in flow.outputs:
-                family = report.datasets[output.input]
-                written = _write_unless_done(spark, output, len(report.outputs), family, settings)
-                log.info("output '%s' %s", output.name, "written" if written else "was already complete")
-                report.outputs.append(OutputReport(output.name, written, partial(output.read, family, settings)))
+            report.outputs += _write_outputs(spark, flow, report, settings)
     return report
 
 
 def _check_paths(
     spark: SparkSession, declaration: Declaration, settings: RunSettings, origins: Mapping[str, str]
 ) -> None:
-    """Refuse a template without years, and an overwrite that would delete its own input before reading it."""
+    """Refuse a template without years, an overwrite of its own input, and parallel outputs that share a folder."""
     sources = {declared.name: settings.place_source(declared.source) for declared in declaration.inputs}
     for source in sources.values():
         if source.is_template and not settings.years:
             raise DeclarationError(f"no years are given to fill in {source.path}")
-    for output in (output for flow in declaration.dataflows for output in flow.outputs):
-        source = sources.get(origins[output.input])
-        if source and isinstance(output, FileOutput) and output.target.save_mode == "overwrite":
-            target = settings.place_target(output.target)
-            if not target.partition_by and Location(spark, target.path).contains(Location(spark, source.path)):
+    for flow in declaration.dataflows:
+        folders = [Location(spark, output.path(settings)) for output in flow.outputs]
+        if flow.parallel_outputs and any(one.contains(other) for one, other in permutations(folders, 2)):
+            raise DeclarationError(f"the parallel outputs of '{flow.name}' share a folder")
+        for output, folder in zip(flow.outputs, folders):
+            source = sources.get(origins[output.input])
+            clears_folder = isinstance(output, FileOutput) and output.target.clears_folder
+            if source and clears_folder and folder.contains(Location(spark, source.path)):
                 raise DeclarationError(f"'{output.name}' would overwrite its own input {source.path}")
 
 
@@ -144,6 +145,18 @@ def _describe_files(name: str, family: FileFamily, count_rows: bool) -> list[Fil
     return files
 
 
+def _write_outputs(spark: SparkSession, flow: Dataflow, so_far: RunReport, settings: RunSettings) -> list[OutputReport]:
+    def write(index: int) -> OutputReport:
+        output = flow.outputs[index]
+        family = so_far.datasets[output.input]
+        written = _write_unless_done(spark, output, len(so_far.outputs) + index, family, settings)
+        log.info("output '%s' %s", output.name, "written" if written else "was already complete")
+        return OutputReport(output.name, written, partial(output.read, family, settings))
+
+    indexes = range(len(flow.outputs))
+    return side_by_side(spark, write, indexes) if flow.parallel_outputs else [write(index) for index in indexes]
+
+
 def _write_unless_done(
     spark: SparkSession, output: FileOutput | TableOutput, position: int, family: FileFamily, settings: RunSettings
 ) -> bool:

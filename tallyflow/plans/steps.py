@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.functions.names import mentions
+from tallyflow.operators.columns import union_by_name
 from tallyflow.operators.expressions import Scope
 from tallyflow.operators.upsert import MergeRule
 from tallyflow.plans.settings import RunSettings
@@ -23,6 +23,8 @@ TABLE_MODES = ("append", "overwrite", "merge")
 
 @dataclass(frozen=True)
 class Input:
+    """Reads the files of `source` as the dataset `name`."""
+
     name: str
     source: FileSource
 
@@ -43,10 +45,15 @@ class Transformation:
 
 @dataclass(frozen=True)
 class FileOutput:
+    """Writes the dataset `input` to a folder."""
+
     name: str
     input: str
     target: FileTarget
 
+    def path(self, settings: RunSettings) -> str:
+        return settings.place_target(self.target).path
+
     def write(self, family: FileFamily, settings: RunSettings, stamp: Stamp | None) -> None:
         write_family(family, settings.place_target(self.target), stamp and f"{stamp.writer}-{stamp.number}")
 
@@ -60,7 +67,7 @@ class FileOutput:
             return rows.drop("file_id").select(F.lit(file_id).alias("file_id"), "*")
 
         folders = (labelled(read_back(spark, target.for_file(m.file_id), schema), m.file_id) for m in family.members)
-        return reduce(DataFrame.unionByName, folders, labelled(family.rows.limit(0), ""))
+        return union_by_name([labelled(family.rows.limit(0), ""), *folders])
 
 
 @dataclass(frozen=True)
@@ -75,6 +82,9 @@ class TableOutput:
     partition_by: tuple[str, ...] = ()
     widen: bool = False
 
+    def path(self, settings: RunSettings) -> str:
+        return f"{settings.tables_root}/{self.table}"
+
     def write(self, family: FileFamily, settings: RunSettings, stamp: Stamp | None) -> None:
         table = self._open(family.tagged.sparkSession, settings)
         if self.rule:
@@ -88,12 +98,15 @@ class TableOutput:
         return self._open(family.tagged.sparkSession, settings).read()
 
     def _open(self, spark: SparkSession, settings: RunSettings) -> Table:
-        return Table(spark, f"{settings.tables_root}/{self.table}", self.partition_by)
+        return Table(spark, self.path(settings), self.partition_by)
 
 
 @dataclass(frozen=True)
 class Dataflow:
+    """Outputs are written in order unless `parallel_outputs` says that they do not depend on each other."""
+
     name: str
     inputs: tuple[Input, ...]
     transformations: tuple[Transformation, ...]
     outputs: tuple[FileOutput | TableOutput, ...]
+    parallel_outputs: bool = False

@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyflow.concurrency import side_by_side
 from tallyflow.errors import DeclarationError, TargetExistsError
 from tallyflow.functions.names import as_names, column
 from tallyflow.sources.family import FileFamily
@@ -50,6 +51,11 @@ class FileTarget:
     def is_per_file(self) -> bool:
         return _FILE_ID_PLACEHOLDER.search(self.path) is not None
 
+    @property
+    def clears_folder(self) -> bool:
+        """Whether Spark empties the folder before it computes the rows."""
+        return self.save_mode == "overwrite" and not self.partition_by
+
     def for_file(self, file_id: str) -> FileTarget:
         return replace(self, path=_FILE_ID_PLACEHOLDER.sub(lambda _: file_id, self.path))
 
@@ -81,8 +87,11 @@ def write_files(rows: DataFrame, target: FileTarget, receipt: str | None = None)
 def write_family(family: FileFamily, target: FileTarget, receipt: str | None = None) -> None:
     """Leave in `target` what writing the files one after the other would, writing each row at most once."""
     if target.is_per_file:
-        for member in family.members:
-            write_files(family.rows_of([member]), target.for_file(member.file_id), receipt)
+        side_by_side(
+            family.tagged.sparkSession,
+            lambda member: write_files(family.rows_of([member]), target.for_file(member.file_id), receipt),
+            family.members,
+        )
         return
     if target.save_mode == "append":
         rows = family.rows

@@ -106,7 +106,7 @@ class Table:
         if not version.paths:
             self._write(version, conform(rows.where(~rule.is_deletion()), schema), (), stamp)
         else:
-            with staged(rows, self._root) as incoming:
+            with staged(rows, "incoming") as incoming:
                 touched = self._files_matching(version, incoming, keys, rule.null_safe)
                 merged = upsert(self._rows(version, touched), incoming, rule)
                 self._write(version, merged, self._paths_without(version, touched), stamp)

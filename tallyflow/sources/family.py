@@ -7,16 +7,16 @@ notes in every row which file and line it came from, and can say from that what
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyflow.functions.names import any_null, column, helper_name
-from tallyflow.operators.columns import resolve_names
+from tallyflow.operators.columns import resolve_names, union_by_name
 from tallyflow.operators.joins import join_on
 from tallyflow.operators.latest import latest_per_key
 
@@ -51,7 +51,7 @@ class FileFamily:
         members = tuple(Member(file_id, n, scan.schema) for n, (file_id, scan) in enumerate(scans.items()))
         branches = [_with_line_numbers(scans[m.file_id]).withColumn(FILE_NO, F.lit(m.number)) for m in members]
         nothing = spark.range(0).select(F.lit(0).alias(LINE_NO), F.lit(0).alias(FILE_NO))
-        return cls(_union(branches or [nothing]), members)
+        return cls(union_by_name(branches or [nothing]), members)
 
     @classmethod
     def of_column(cls, rows: DataFrame, file_number: str, line_number: str, id_pattern: str) -> FileFamily:
@@ -104,7 +104,7 @@ class FileFamily:
         """Apply a step that keeps the bookkeeping columns. Set `file_by_file` if it looks across rows."""
         if file_by_file and len(self.members) > 1:
             files = [self.tagged.where(F.col(FILE_NO) == member.number) for member in self.members]
-            return replace(self, tagged=_union([step(rows) for rows in files]))
+            return replace(self, tagged=union_by_name([step(rows) for rows in files]))
         return replace(self, tagged=step(self.tagged))
 
     def select(self, *names: str) -> FileFamily:
@@ -132,9 +132,8 @@ def _with_line_numbers(scan: DataFrame) -> DataFrame:
         first_positions.setdefault(name.lower(), position)
     by_position = scan.toDF(*(f"_{position}" for position in range(len(scan.columns))))
     metadata = scan.metadataColumn(FILE_METADATA)
-    part = metadata["file_path"] if len(scan.inputFiles()) > 1 else F.lit("")
     line = F.struct(
-        part.alias("part"),
+        _part_label(scan.inputFiles(), metadata).alias("part"),
         metadata["file_block_start"].alias("block"),
         F.monotonically_increasing_id().alias("row"),
     )
@@ -146,5 +145,9 @@ def _with_line_numbers(scan: DataFrame) -> DataFrame:
     )
 
 
-def _union(branches: Sequence[DataFrame]) -> DataFrame:
-    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), branches)
+def _part_label(paths: Sequence[str], metadata: Column) -> Column:
+    """As little of a part's path as puts the parts in order, since every row carries it through a merge."""
+    if len(paths) < 2:
+        return F.lit("")
+    in_one_folder = len({posixpath.dirname(path) for path in paths}) == 1
+    return metadata["file_name" if in_one_folder else "file_path"]

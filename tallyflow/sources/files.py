@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyflow.concurrency import side_by_side
 from tallyflow.errors import DeclarationError, MissingInputError
 from tallyflow.operators.columns import require_columns
 from tallyflow.sources.family import FileFamily
@@ -55,18 +56,25 @@ def file_id(path: str) -> str:
 
 
 def read_family(spark: SparkSession, source: FileSource, years: Iterable[object] = ()) -> FileFamily:
-    """Read the file of each year into one family, ordered by file id. A missing file is an error."""
-    scans: dict[str, DataFrame] = {}
+    """Read the file of each year into one family, ordered by file id. A missing file is an error.
+
+    Each file is opened by itself, because a single scan of all would read them by the header of one.
+    """
+    year_of: dict[str, str | None] = {}
     for year in dict.fromkeys(map(str, years)) if source.is_template else [None]:
-        path = source.path_for(year)
-        name = file_id(path)
-        if name in scans:
+        name = file_id(source.path_for(year))
+        if name in year_of:
             raise DeclarationError(f"several files of {source.path} have the id '{name}'")
-        origin = {source.year_column: year, source.file_id_column: name}
+        year_of[name] = year
+
+    def labelled_scan(name: str) -> DataFrame:
+        origin = {source.year_column: year_of[name], source.file_id_column: name}
         labels = [F.lit(value).cast("string").alias(target) for target, value in origin.items() if target]
-        scan = read_file(spark, source, year)
-        scans[name] = scan.select("*", *labels) if labels else scan
-    return FileFamily.of_scans(spark, dict(sorted(scans.items())))
+        scan = read_file(spark, source, year_of[name])
+        return scan.select("*", *labels) if labels else scan
+
+    names = sorted(year_of)
+    return FileFamily.of_scans(spark, dict(zip(names, side_by_side(spark, labelled_scan, names))))
 
 
 def read_file(spark: SparkSession, source: FileSource, year: object = None) -> DataFrame:

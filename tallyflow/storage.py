@@ -96,18 +96,15 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage, survives the loss of executors, and tells Spark the true size of the result,
     so that later joins broadcast it only when it is small.
     """
-    path = new_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _stored_at(new_folder(rows.sparkSession, label), rows)
 
 
 @contextmanager
-def staged(rows: DataFrame, parent: Location) -> Iterator[DataFrame]:
-    """Like `materialize`, but into a new folder below `parent` that is removed again after the block."""
-    folder = parent / f"staged-{uuid4().hex}"
+def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like `materialize`, but the new folder is removed again after the block."""
+    folder = Location(rows.sparkSession, new_folder(rows.sparkSession, label))
     try:
-        rows.write.parquet(folder.path)
-        yield rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+        yield _stored_at(folder.path, rows)
     finally:
         folder._fs.delete(folder._path, True)
 
@@ -122,3 +119,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def _stored_at(path: str, rows: DataFrame) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

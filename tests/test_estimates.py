@@ -5,7 +5,9 @@ from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from tallyflow.functions.numbers import head_count
 from tallyflow.jobs.deliveries.profiles import PERCENTS, file_profile, review_sample, size_quantiles
 from tallyflow.jobs.demography.models import age_profile_clusters, decline_risk
 from tallyflow.jobs.sql import AGE_CELLS, STEPS, count_of
@@ -86,7 +88,9 @@ def test_risk_beats_last_years_share_on_the_held_out_year(spark, medium_dir):
 
 def test_risk_does_not_depend_on_the_year_that_it_predicts(spark, tmp_path, small_dir):
     rows = read_dataset(spark, small_dir, "population_rows")
-    altered = rows.selectExpr(*rows.columns[:-1], "if(file_year = 2025, '1', total) AS total")
+    # An unreadable figure stays unreadable, because that decides whether its place is reported at all.
+    predicted = (F.col("file_year") == 2025) & head_count("total").isNotNull()
+    altered = rows.withColumn("total", F.when(predicted, "1").otherwise(F.col("total")))
     altered.repartition(3).write.parquet(str(tmp_path / "population_rows.parquet"))
     original, changed = (decline_risk(spark, folder).drop("declined") for folder in (small_dir, str(tmp_path)))
     assert bag(changed) == bag(original)

@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tallyflow.operators.combinations import SIDE, VALUE, combinations_where
 from tallyflow.operators.compare import differing_rows
 from tallyflow.operators.graphs import connected_components, follow_links
-from tallyflow.operators.joins import repeat_rows, salted_join
+from tallyflow.operators.joins import repeat_rows
 from tallyflow.operators.latest import latest_per_key
 from tallyflow.operators.medians import exact_median
 from tallyflow.operators.peers import with_peer_rank
@@ -41,16 +42,25 @@ def test_latest_row_wins_and_null_is_oldest(spark, draw):
     assert bag(latest_per_key(rows, "A.KEY", ["time", "id"])) == bag(newest.values())
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_salted_join_equals_the_plain_one(spark, draw, how):
-    left = spark.createDataFrame([(draw.choice(KEYS), n) for n in range(120)], "key string, a int")
-    right = spark.createDataFrame([(draw.choice(KEYS[:9]), n) for n in range(40)], "key string, b int")
-    assert bag(salted_join(left, right, ["key"], how, rows_per_slice=5)) == bag(left.join(right, "key", how))
+@pytest.mark.parametrize("crowded_above", [1, 5, 500])
+def test_combinations_equal_the_product_of_each_keys_sides(spark, draw, crowded_above):
+    data = [(draw.choice(KEYS), draw.choice("abc"), draw.randrange(12)) for _ in range(110)]
+    data += [("no c", draw.choice("ab"), draw.randrange(9)) for _ in range(20)] + [("only b", "b", 1)]
+    rows = spark.createDataFrame(data, f"key string, {SIDE} string, {VALUE} int")
+
+    def values(key, side):
+        return [row[2] for row in data if row[:2] == (key, side)] or [None]
+
+    every = ((key, *choice) for key in {row[0] for row in data} for choice in product(*(values(key, s) for s in "abc")))
+    found = combinations_where(rows, ["key"], list("abc"), F.expr("a IS DISTINCT FROM b"), crowded_above)
+    assert bag(found) == bag(row for row in every if row[1] != row[2])
 
 
 def test_rows_that_multiply_are_spread_over_tasks(spark):
-    left, right = (spark.range(600).selectExpr("0 AS key", f"id AS {name}") for name in "ab")
-    assert largest_task_share(salted_join(left, right, ["key"], rows_per_slice=10)) < 0.3
+    rows = spark.range(1200).selectExpr("0 AS key", f"if(id < 600, 'a', 'b') AS {SIDE}", f"id AS {VALUE}")
+    pairs = combinations_where(rows, ["key"], ["a", "b"], F.lit(True))
+    written = [size for _, size in pairs.groupBy(F.input_file_name()).count().collect()]
+    assert sum(written) == 600 * 600 and max(written) < 0.3 * sum(written)
     repeated = repeat_rows(spark.sql("VALUES ('one', 1L), ('many', 5001L) AS t(key, times)"), "times", chunk=100)
     assert bag(repeated) == Counter({("one",): 1, ("many",): 5001})
     assert largest_task_share(repeated) < 0.3
