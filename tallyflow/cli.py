@@ -1,85 +1,66 @@
-"""The command line: run a declaration, or check the files that it reads."""
+"""Run declared loads, check delivered files, run a job by name, follow a feed, or look after a table."""
 
 from __future__ import annotations
 
-import argparse
+import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from datetime import date
 from pathlib import Path
 from urllib.parse import urlsplit
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyflow.errors import TallyflowError
+from tallyflow.jobs.catalog import JOBS
+from tallyflow.jobs.loads.archive import backfill_archive
 from tallyflow.jobs.quality.delivered import check_sex_totals, check_year_changes
 from tallyflow.plans.declaration import Declaration
-from tallyflow.plans.runner import RunReport, run_declaration
+from tallyflow.plans.runner import run_declaration
 from tallyflow.plans.settings import RunSettings
+from tallyflow.sinks.files import SAVE_MODES, FileTarget, write_files
+from tallyflow.sinks.table import MAX_DATA_FILES, Table
 from tallyflow.sources.files import parse_years
 from tallyflow.storage import Location
+from tallyflow.streaming import revisions
+from tallyflow.streaming.follow import Feed
+from tallyflow.streaming.yearly_files import load_arriving_files
 
 log = logging.getLogger("tallyflow")
 
+CONSUMERS = {
+    "yearly-files": load_arriving_files,
+    "latest-figures": revisions.keep_latest_figures,
+    "revision-log": revisions.log_each_revision_once,
+    "daily-counts": revisions.count_daily_revisions,
+    "sex-totals": revisions.watch_sex_totals,
+}
 
-def main(argv: Sequence[str] | None = None) -> int:
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Carry out a command and return the exit status: 0, or 1 after the first error.
 
-    A session that is already active is used and left running; otherwise one is started and stopped.
+    A session that is passed in or already active is left running; otherwise one is started and stopped.
     """
-    options = parse_arguments(sys.argv[1:] if argv is None else argv)
-    spark, own_session = SparkSession.getActiveSession(), None
+    words = list(sys.argv[1:] if argv is None else argv)
+    if words and words[0].startswith("--") and words[0] != "--help":
+        words.insert(0, "run")
+    options = _parser().parse_args(words)
+    running = spark or SparkSession.getActiveSession()
     try:
-        if spark is None:
-            logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-            log.setLevel(logging.INFO)
-            builder = SparkSession.builder.appName(f"tallyflow {options.command}")
-            spark = own_session = (builder.master(options.master) if options.master else builder).getOrCreate()
-        options.action(spark, options)
-        return 0
+        with nullcontext(running) if running else _own_session(options) as session:
+            options.action(session, options)
     except Exception as error:
         log.error("%s", error, exc_info=not isinstance(error, TallyflowError))
         return 1
-    finally:
-        if own_session:
-            own_session.stop()
-
-
-def parse_arguments(argv: Sequence[str]) -> argparse.Namespace:
-    """Parse a command line. The command `run` may be left out."""
-    shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--declaration", "--metadata", required=True, help="the JSON file with the dataflows")
-    shared.add_argument("--input-dir", help="the folder below which the declared input paths lie")
-    shared.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-
-    parser = argparse.ArgumentParser(prog="tallyflow", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-
-    run = commands.add_parser("run", parents=[shared], help="run the declared dataflows in order")
-    run.add_argument("--years-file", "--years_file", required=True, help="the values for {{ year }}, one a line")
-    run.add_argument("--output-dir", help="the folder below which the declared output paths lie")
-    run.add_argument("--tables-dir", default=RunSettings.tables_dir, help="the folder of the tables")
-    run.add_argument("--run-date", type=date.fromisoformat, help="the value of current_date(), as YYYY-MM-DD")
-    run.add_argument("--run-id", help="makes the run restartable: start it again with the same id")
-    run.add_argument("--no-row-counts", action="store_true", help="do not count the rows of each input file")
-    run.add_argument("--no-cache", action="store_true", help="parse text inputs again for each output")
-    run.set_defaults(action=_run)
+    return 0
 
-    compare = commands.add_parser("compare-years", parents=[shared], help="list changed totals; fail if none")
-    compare.add_argument("start_year")
-    compare.add_argument("end_year")
-    compare.set_defaults(action=_compare_years)
 
-    totals = commands.add_parser("check-totals", parents=[shared], help="list totals that are not men plus women")
-    totals.add_argument("year")
-    totals.set_defaults(action=_check_totals)
-
-    implied = ["run"] if argv and argv[0].startswith("--") and argv[0] != "--help" else []
-    return parser.parse_args([*implied, *argv])
-
-
-def _run(spark: SparkSession, options: argparse.Namespace) -> RunReport:
+def run(spark: SparkSession, options: Namespace) -> None:
+    """Run the dataflows of a declaration in order. This is the default command."""
     declaration = _declaration(spark, options)
     settings = RunSettings(
         years=parse_years(_read_text(spark, options.years_file)),
@@ -88,25 +69,161 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> RunReport:
         tables_dir=options.tables_dir,
         run_date=options.run_date,
         run_id=options.run_id,
-        count_rows=not options.no_row_counts,
+        count_rows=not (options.no_row_counts or options.dry_run),
         cache_inputs=not options.no_cache,
     )
-    return run_declaration(spark, declaration, settings)
+    run_declaration(spark, declaration, settings, dry_run=options.dry_run)
 
 
-def _compare_years(spark: SparkSession, options: argparse.Namespace) -> None:
+def compare_years(spark: SparkSession, options: Namespace) -> None:
+    """List the totals that changed between two yearly files, and fail if none did."""
     settings = RunSettings(input_dir=options.input_dir)
-    check_year_changes(spark, _declaration(spark, options), options.start_year, options.end_year, settings)
+    report = check_year_changes(spark, _declaration(spark, options), options.start_year, options.end_year, settings)
+    _save(report.findings, options)
+
+
+def check_totals(spark: SparkSession, options: Namespace) -> None:
+    """List the places of a yearly file whose stated total is not men plus women."""
+    settings = RunSettings(input_dir=options.input_dir)
+    _save(check_sex_totals(spark, _declaration(spark, options), options.year, settings).findings, options)
+
+
+def job(spark: SparkSession, options: Namespace) -> None:
+    """Run one of the jobs over a data folder."""
+    function = JOBS[options.job]
+    arguments = {parameter.name: getattr(options, parameter.name) for parameter in _parameters(function)}
+    _show_or_save(function(spark, options.data_dir, **arguments), options)
+
+
+def backfill(spark: SparkSession, options: Namespace) -> None:
+    """Merge the listed files of an archive into a table. A file sent later wins."""
+    backfill_archive(options.archive_dir, spark.read.parquet(options.listing), Table(spark, options.table))
+
+
+def follow(spark: SparkSession, options: Namespace) -> None:
+    """Keep a table current from a folder in which files arrive."""
+    feed = Feed(options.feed_dir, options.progress_dir, options.interval)
+    CONSUMERS[options.consumer](feed, Table(spark, options.table)).awaitTermination()
+
+
+def read_table(spark: SparkSession, options: Namespace) -> None:
+    """Show the current rows of a table, or export them for other tools."""
+    _show_or_save(Table(spark, options.table).read(), options)
+
 
+def compact(spark: SparkSession, options: Namespace) -> None:
+    """Pack the small files of a table into few, clustered by its key."""
+    if not Table(spark, options.table).compact(options.key, options.max_files):
+        log.info("%s needs no compaction", options.table)
 
-def _check_totals(spark: SparkSession, options: argparse.Namespace) -> None:
-    check_sex_totals(spark, _declaration(spark, options), options.year, RunSettings(input_dir=options.input_dir))
 
+def unused_files(spark: SparkSession, options: Namespace) -> None:
+    """List the data files that a table no longer reads, for whatever enforces retention."""
+    _show_or_save(Table(spark, options.table).unused_files(), options)
 
-def _declaration(spark: SparkSession, options: argparse.Namespace) -> Declaration:
+
+def _parser() -> ArgumentParser:
+    session, declared, result, table = (ArgumentParser(add_help=False) for _ in range(4))
+    session.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    declared.add_argument("--declaration", "--metadata", required=True, help="the JSON file with the dataflows")
+    declared.add_argument("--input-dir", help="the folder below which the declared input paths lie")
+    result.add_argument("--result", help="a folder for the whole result; otherwise only some rows are shown")
+    result.add_argument("--result-format", default="parquet")
+    result.add_argument("--result-mode", default="error", choices=SAVE_MODES)
+    table.add_argument("--table", required=True, help="the folder of the table")
+
+    parser = ArgumentParser(prog="tallyflow", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+
+    def command(action: Callable, *parents: ArgumentParser) -> ArgumentParser:
+        name = action.__name__.replace("_", "-")
+        added = commands.add_parser(name, parents=parents, help=action.__doc__, description=action.__doc__)
+        added.set_defaults(action=action)
+        return added
+
+    add = command(run, session, declared).add_argument
+    add("--years-file", "--years_file", required=True, help="the values for {{ year }}, one a line")
+    add("--output-dir", help="the folder below which the declared output paths lie")
+    add("--tables-dir", default=RunSettings.tables_dir, help="the folder of the tables")
+    add("--run-date", type=date.fromisoformat, help="the value of current_date(), as YYYY-MM-DD")
+    add("--run-id", help="makes the run restartable: start it again with the same id")
+    add("--dry-run", action="store_true", help="open the inputs and check the expressions, but write nothing")
+    add("--no-row-counts", action="store_true", help="do not count the rows of each input file")
+    add("--no-cache", action="store_true", help="parse text inputs again for each output")
+
+    add = command(compare_years, session, declared, result).add_argument
+    add("start_year")
+    add("end_year")
+
+    command(check_totals, session, declared, result).add_argument("year")
+
+    jobs = command(job).add_subparsers(dest="job", required=True, metavar="JOB")
+    for name, function in JOBS.items():
+        text = inspect.getdoc(function)
+        summary = text.partition("\n\n")[0]
+        _add_job_arguments(jobs.add_parser(name, parents=[session, result], help=summary, description=text), function)
+
+    add = command(backfill, session, table).add_argument
+    add("--archive-dir", required=True, help="the folder below which the listed files lie")
+    add("--listing", required=True, help="Parquet rows with file_path, file_year and modified_at")
+
+    add = command(follow, session, table).add_argument
+    add("consumer", choices=CONSUMERS)
+    add("--feed-dir", required=True, help="the folder in which files arrive")
+    add("--progress-dir", required=True, help="where this consumer keeps its progress")
+    add("--interval", help="keep looking this often, such as '1 minute'; otherwise stop when caught up")
+
+    command(read_table, session, table, result)
+    command(unused_files, session, table, result)
+    add = command(compact, session, table).add_argument
+    add("--key", nargs="+", required=True, help="the columns to cluster by")
+    add("--max-files", type=int, default=MAX_DATA_FILES, help="leave a table with no more files than this alone")
+    return parser
+
+
+def _parameters(function: Callable) -> list[inspect.Parameter]:
+    """What a job takes besides the session and the data folder. Keyword-only parameters are for Python callers."""
+    further = list(inspect.signature(function).parameters.values())[2:]
+    return [parameter for parameter in further if parameter.kind is not parameter.KEYWORD_ONLY]
+
+
+def _add_job_arguments(parser: ArgumentParser, function: Callable) -> None:
+    parser.add_argument("--data-dir", required=True, help="the folder with the Parquet datasets")
+    for parameter in _parameters(function):
+        default = date.today() if parameter.name == "run_date" else parameter.default
+        parse = {int: int, float: float, date: date.fromisoformat}.get(type(default), str)
+        shown = "a new folder below spark.checkpoint.dir" if default is None else default
+        flag = f"--{parameter.name.replace('_', '-')}"
+        parser.add_argument(flag, type=parse, default=default, help=f"default: {shown}")
+
+
+@contextmanager
+def _own_session(options: Namespace) -> Iterator[SparkSession]:
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
+    builder = SparkSession.builder.appName(f"tallyflow {options.command}").config("spark.ui.enabled", "false")
+    with (builder.master(options.master) if options.master else builder).getOrCreate() as spark:
+        log.info("running on %s with %d cores", spark.sparkContext.master, spark.sparkContext.defaultParallelism)
+        yield spark
+
+
+def _declaration(spark: SparkSession, options: Namespace) -> Declaration:
     return Declaration.from_json(_read_text(spark, options.declaration))
 
 
 def _read_text(spark: SparkSession, path: str) -> str:
     """A settings file: local unless its path has a scheme, whatever the cluster's default file system is."""
     return Location(spark, path).read_text() if urlsplit(path).scheme else Path(path).read_text("utf-8-sig")
+
+
+def _save(rows: DataFrame, options: Namespace) -> None:
+    if options.result:
+        header = {"header": True} if options.result_format == "csv" else {}
+        write_files(rows, FileTarget(options.result, options.result_format, options.result_mode, options=header))
+
+
+def _show_or_save(rows: DataFrame, options: Namespace) -> None:
+    if options.result:
+        _save(rows, options)
+    else:
+        rows.show(truncate=False)

@@ -10,9 +10,11 @@ from pyspark.sql.types import StructType
 
 from tallyflow.functions.json_text import with_json_object
 from tallyflow.functions.lines import is_blank
-from tallyflow.jobs.population import FIGURE_COLUMNS, RUN_DATE, stamp
+from tallyflow.jobs.population import FIGURE_COLUMNS, FIGURE_KEY, RUN_DATE, stamp
 from tallyflow.operators.columns import conform
+from tallyflow.operators.latest import latest_per_key
 from tallyflow.sinks.files import FileTarget, write_files
+from tallyflow.sinks.table import Table
 from tallyflow.sources.datasets import FIGURES, read_dataset
 from tallyflow.storage import materialize, new_folder
 
@@ -62,3 +64,17 @@ def remove_repeated_lines(spark: SparkSession, data_dir: str, cleaned_dir: str |
     target = FileTarget(cleaned_dir or new_folder(spark, "history"), "text", "overwrite", ("load_date",))
     write_files(tally.drop("copies"), target)
     return tally
+
+
+def rebuild_table(
+    spark: SparkSession, data_dir: str, table_path: str | None = None, until: date = date.max
+) -> DataFrame:
+    """Restore a keyed table from the history: each figure as last written by the loads up to the day `until`.
+
+    This recovers a lost table, or undoes a bad load. Corrupt lines and keys that hold a null are left out.
+    """
+    lines = read_dataset(spark, data_dir, "history_records").where(F.col("load_date") <= until)
+    latest = latest_per_key(parse_records(lines).dropna(subset=FIGURE_KEY), FIGURE_KEY, ("load_date", "record_id"))
+    table = Table(spark, table_path or new_folder(spark, "rebuilt"))
+    table.overwrite(latest.select(*FIGURE_COLUMNS, "domain", "load_date"))
+    return table.read()

@@ -23,3 +23,7 @@ WITH known AS (
     FROM range(1, 13) t(month) JOIN population_revisions ON published_at::DATE <= last_day(make_date(2025, month, 1))
     WHERE {WHOLE_KEY} AND sexo = 'Ambos sexos' {first_of("month, provincia, municipio", NEWEST_REVISION)})
 SELECT month_end, provincia, count(*) AS places, coalesce(sum(people), 0)::BIGINT AS people FROM known GROUP BY ALL"""
+
+REBUILT_TABLE = f"""
+WITH {RECORDS} SELECT provincia, municipio, sexo, total, domain, load_date FROM records WHERE {WHOLE_KEY}
+{first_of("provincia, municipio, sexo", "load_date DESC, record_id DESC")}"""

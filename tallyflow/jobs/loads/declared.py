@@ -36,7 +36,7 @@ def load_age_files(spark: SparkSession, settings: RunSettings) -> DataFrame:
 
 
 def run_and_count(
-    spark: SparkSession, data_dir: str, declaration: Declaration | None = None, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, declaration: Declaration | None = None
 ) -> DataFrame:
     """Run any declaration over the files of a data folder and count the rows that each output then holds.
 

@@ -1,12 +1,49 @@
 """What merging the yearly files would do, computed without merging them."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyflow.functions.names import any_null
-from tallyflow.jobs.population import FIGURE_KEY, PLACE_YEAR
+from tallyflow.jobs.population import FIGURE_KEY, PLACE, PLACE_YEAR
 from tallyflow.sources.datasets import read_dataset
 
+KEY_CANDIDATES = (PLACE, FIGURE_KEY, ("municipio", "sexo"))
+
+
+def compare_keys(rows: DataFrame, by: str, candidates: Sequence[Sequence[str]]) -> DataFrame:
+    """For each value of `by` and candidate `merge_key`: how many rows a merge would keep and discard.
+
+    `never_matching` counts the kept rows with a null in the key, which every further merge would add again.
+    """
+    names = list(dict.fromkeys(name for candidate in candidates for name in candidate))
+
+    def key_of(candidate: Sequence[str]) -> Column:
+        return F.struct(
+            F.lit(",".join(candidate)).alias("merge_key"),
+            any_null(candidate).alias("holds_null"),
+            *(F.when(F.lit(name in candidate), F.col(name)).alias(name) for name in names),
+        )
+
+    return (
+        rows.select(by, F.inline(F.array(*map(key_of, candidates))))
+        .groupBy(by, "merge_key", "holds_null", *names)
+        .agg(F.count("*").alias("lines"))
+        .groupBy(by, "merge_key")
+        .agg(
+            F.count("*").alias("kept"),
+            F.sum(F.col("lines") - 1).alias("discarded"),
+            F.count_if("holds_null").alias("never_matching"),
+            F.max("lines").alias("largest_group"),
+        )
+    )
+
+
+def key_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each plausible merge key would keep and discard of each yearly file, to choose one by evidence."""
+    return compare_keys(read_dataset(spark, data_dir, "population_rows"), "file_year", KEY_CANDIDATES)
+
 
 def dropped_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each place with several lines in a file: the line that a merge by place keeps, and what it discards.
@@ -65,3 +102,21 @@ def change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .withColumn("table_rows", F.sum("inserted").over(Window.orderBy("file_year")))
     )
+
+
+def stale_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored keys that the newest yearly file lacks. A merge never deletes, so their old figures linger.
+
+    `last_file_year` is the last file that had the key, null if none did.
+    """
+    rows = read_dataset(spark, data_dir, "population_rows")
+    last_seen = rows.groupBy(*FIGURE_KEY).agg(F.max("file_year").alias("last_file_year"))
+    newest = rows.agg(F.max("file_year")).scalar()
+    return (
+        read_dataset(spark, data_dir, "stored_population")
+        .where(~any_null(FIGURE_KEY))
+        .groupBy(*FIGURE_KEY)
+        .agg(F.count("*").alias("stored_rows"), F.max("load_date").alias("last_load_date"))
+        .join(last_seen, list(FIGURE_KEY), "left")
+        .where(F.col("last_file_year").isNull() | (F.col("last_file_year") < newest))
+    )

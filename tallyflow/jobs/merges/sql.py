@@ -63,3 +63,19 @@ SELECT file_year, count(*) AS rows_read, count(*) FILTER (effect IS NULL) AS dis
     count(*) FILTER (effect = 'unchanged') AS unchanged,
     (sum(inserted) OVER (ORDER BY file_year))::BIGINT AS table_rows
 FROM population_rows LEFT JOIN effects USING (row_id) GROUP BY file_year"""
+
+KEY_CANDIDATE_COUNTS = " UNION ALL ".join(
+    f"""SELECT file_year, '{key}' AS merge_key, count(DISTINCT [{key}]) AS kept, count(*) - kept AS discarded,
+        count(DISTINCT [{key}]) FILTER (list_count([{key}]) < len([{key}])) AS never_matching,
+        max(lines) AS largest_group
+    FROM (SELECT *, count(*) OVER (PARTITION BY file_year, {key}) AS lines FROM population_rows) GROUP BY file_year"""
+    for key in ("provincia,municipio", "provincia,municipio,sexo", "municipio,sexo")
+)
+
+STALE_KEYS = f"""
+SELECT {_KEY}, count(*) AS stored_rows, max(load_date) AS last_load_date,
+    (SELECT max(file_year) FROM population_rows r
+     WHERE r.provincia = s.provincia AND r.municipio = s.municipio AND r.sexo = s.sexo) AS last_file_year
+FROM stored_population s
+ANTI JOIN (FROM population_rows QUALIFY file_year = max(file_year) OVER ()) USING ({_KEY})
+WHERE {WHOLE_KEY} GROUP BY {_KEY}"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.jobs.population import PLACE, SECTION
+from tallyflow.jobs.population import BY_SEX, PLACE, SECTION
 from tallyflow.operators.spelling import close_spellings
 from tallyflow.sources.datasets import read_dataset
 from tallyflow.storage import materialize
@@ -81,3 +81,27 @@ def match_misspelt_places(spark: SparkSession, data_dir: str) -> DataFrame:
     return unknown.join(nearest, list(PLACE), "left").selectExpr(
         *PLACE, "nearest.official AS matched_municipio", "nearest.distance"
     )
+
+
+def repair_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All yearly lines with misspelt labels corrected, so that merges and comparisons meet the right key.
+
+    A municipality takes the label that `match_misspelt_places` proposes, and a sex that is only in another case or
+    padded takes the usual spelling. `repaired` tells whether a line changed.
+    """
+    proposals = match_misspelt_places(spark, data_dir).dropna(subset="matched_municipio")
+    written = F.lower(F.trim("sexo"))
+    sex = F.coalesce(*(F.when(written == label.lower(), label) for label in BY_SEX.labels.values()), "sexo")
+    return (
+        read_dataset(spark, data_dir, "population_rows")
+        .join(materialize(proposals, "proposals"), list(PLACE), "left")
+        .select(
+            "row_id",
+            "file_year",
+            "provincia",
+            F.coalesce("matched_municipio", "municipio").alias("municipio"),
+            sex.alias("sexo"),
+            "total",
+            (F.col("matched_municipio").isNotNull() | ~sex.eqNullSafe(F.col("sexo"))).alias("repaired"),
+        )
+    )

@@ -1,6 +1,6 @@
 """The findings of the quality checks in DuckDB SQL."""
 
-from tallyflow.jobs.sql import AGE_CELLS, LAST_LINES, STEPS, WHOLE_KEY, first_of
+from tallyflow.jobs.sql import AGE_CELLS, LAST_LINES, POPULATIONS, STEPS, WHOLE_KEY, first_of
 
 _SEXES = f"""{LAST_LINES}, places AS (
     SELECT DISTINCT file_year, provincia, municipio FROM population_rows
@@ -82,6 +82,12 @@ WITH unknown AS (
 ), nearest AS (FROM pairs WHERE distance <= 2 {first_of("provincia, municipio", "distance, matched_municipio")})
 SELECT provincia, municipio, matched_municipio, distance FROM unknown LEFT JOIN nearest USING (provincia, municipio)"""
 
+REPAIRED_LINES = f"""
+SELECT row_id, file_year, provincia, coalesce(matched_municipio, r.municipio) AS municipio,
+    coalesce(usual, r.sexo) AS sexo, total, matched_municipio IS NOT NULL OR (usual <> r.sexo) IS TRUE AS repaired
+FROM population_rows r LEFT JOIN ({NEAREST_LABELS}) USING (provincia, municipio)
+LEFT JOIN (VALUES ('Ambos sexos'), ('Hombres'), ('Mujeres')) s(usual) ON lower(usual) = lower(trim(r.sexo, ' '))"""
+
 TYPED_CHANGES = f"""
 WITH {LAST_LINES}, keyed AS (FROM last_lines WHERE {WHOLE_KEY})
 SELECT file_year, provincia, municipio, sexo,
@@ -94,6 +100,21 @@ FULL JOIN keyed b USING (file_year, provincia, municipio, sexo)
 WHERE change_type IS NOT NULL
     AND file_year IN (SELECT file_year FROM population_rows INTERSECT SELECT file_year + 1 FROM population_rows)"""
 
+CHANGE_BREAKDOWN = f"""
+WITH {POPULATIONS}, causes AS (
+    SELECT file_year, provincia,
+        coalesce(sum(difference) FILTER (change_type = 'changed'), 0)::BIGINT AS changed,
+        coalesce(sum(difference) FILTER (change_type = 'added'), 0)::BIGINT AS added,
+        coalesce(sum(difference) FILTER (change_type = 'removed'), 0)::BIGINT AS removed
+    FROM ({TYPED_CHANGES}) WHERE sexo = 'Ambos sexos' GROUP BY ALL
+), moves AS (
+    SELECT c.*, coalesce(sum(if(p.file_year = c.file_year, people, -people)), 0)::BIGINT AS people_change
+    FROM causes c LEFT JOIN populations p ON p.provincia = c.provincia AND c.file_year - p.file_year IN (0, 1)
+    GROUP BY ALL)
+SELECT file_year, provincia, people_change, changed, added, removed,
+    people_change - changed - added - removed AS unreadable
+FROM moves"""
+
 COVERAGE_GAPS = f"""
 SELECT provincia, municipio, sexo, a.file_year + 1 AS gap_from, min(b.file_year) - 1 AS gap_to,
     min(b.file_year) - a.file_year - 1 AS missing_years

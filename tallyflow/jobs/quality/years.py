@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.names import any_null
 from tallyflow.functions.numbers import head_count
-from tallyflow.jobs.population import FIGURE_KEY, PLACE_YEAR, place_populations, yearly_steps
-from tallyflow.operators.compare import changes_between_periods
+from tallyflow.jobs.population import BOTH_SEXES, FIGURE_KEY, PLACE, PLACE_YEAR, place_populations, yearly_steps
+from tallyflow.operators.compare import CHANGE_TYPES, changes_between_periods
 from tallyflow.operators.medians import exact_median
 from tallyflow.sources.datasets import read_dataset
 from tallyflow.sources.family import distinct_numbers
@@ -21,6 +21,20 @@ def typed_year_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.withColumnsRenamed({"before": "people_before", "after": "people_after"})
 
 
+def change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each province's total moved from one file to the next, to tell real change from a faulty delivery.
+
+    `people_change` is the sum of what places with two readable figures `changed`, what places that were `added` and
+    `removed` brought and took, and what shifted because a figure was `unreadable` in one of the years.
+    """
+    rows = read_dataset(spark, data_dir, "population_rows")
+    years, totals = distinct_numbers(rows, "file_year"), rows.where((F.col("sexo") == BOTH_SEXES) & ~any_null(PLACE))
+    changes = changes_between_periods(totals, "file_year", years, PLACE, head_count("total"), F.col("row_id"))
+    shift = F.expr("coalesce(after, 0) - coalesce(before, 0)")
+    causes = (F.sum(F.when(F.col("change_type") == cause, shift).otherwise(0)).alias(cause) for cause in CHANGE_TYPES)
+    return changes.groupBy("file_year", "provincia").agg(F.sum(shift).alias("people_change"), *causes)
+
+
 def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of years in which a figure is absent although it appears both before and after.
 
@@ -40,7 +54,7 @@ def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def growth_outliers(spark: SparkSession, data_dir: str, spreads: float = 10) -> DataFrame:
+def growth_outliers(spark: SparkSession, data_dir: str, spreads: float = 10.0) -> DataFrame:
     """The yearly growth rates that lie more than `spreads` median absolute deviations from the province's median."""
     peers = ["file_year", "provincia"]
     steps = yearly_steps(place_populations(spark, data_dir)).where("previous_people > 0")

@@ -11,6 +11,7 @@ from tallyflow.functions.names import any_null
 from tallyflow.operators.combinations import SIDE, VALUE, combinations_where
 from tallyflow.operators.latest import latest_by_category
 
+CHANGE_TYPES = ("changed", "added", "removed", "unreadable")
 _SIDES = ("before", "after")
 
 

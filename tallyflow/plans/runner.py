@@ -74,11 +74,13 @@ def run_declaration(
     declaration: Declaration,
     settings: RunSettings = RunSettings(),
     datasets: Mapping[str, DataFrame | FileFamily] | None = None,
+    dry_run: bool = False,
 ) -> RunReport:
     """Run all dataflows. `datasets` are there for them to use by name, as if an earlier one had read them.
 
     Within a dataflow every input is opened and every expression is checked before the first write. Its inputs
-    are opened only when its turn comes, so they may be the outputs of an earlier one.
+    are opened only when its turn comes, so they may be the outputs of an earlier one. A `dry_run` does all of
+    that but writes nothing.
     """
     provided = {
         name: given if isinstance(given, FileFamily) else FileFamily.of_frame(given, name)
@@ -104,7 +106,8 @@ def run_declaration(
                 scope = Scope(step.input, visible, today, separate_by=(FILE_NO,))
                 report.datasets[step.name] = step.apply(report.datasets[step.input], scope)
                 log.info("dataset '%s': %s", step.name, report.datasets[step.name].rows.schema.simpleString())
-            report.outputs += _write_outputs(spark, flow, report, settings)
+            if not dry_run:
+                report.outputs += _write_outputs(spark, flow, report, settings)
     return report
 
 

@@ -78,8 +78,17 @@ class Table:
         return self._rows(version, version.paths)
 
     def data_files(self) -> list[str]:
+        """The files that hold the current rows."""
         return self.read().inputFiles()
 
+    def unused_files(self) -> DataFrame:
+        """The `path`, `length` and `modificationTime` of the files that replaced and failed writes left behind.
+
+        They can be removed once no reader of an older version and no writer is still at work.
+        """
+        current = self._listing(self._full(self._existing().paths))
+        return self._listing([self._data.path]).join(current, "path", "left_anti")
+
     def append(self, rows: DataFrame, widen: bool = False, stamp: Stamp | None = None) -> None:
         """Add rows. Their columns must be the table's, in any order, unless `widen` is set."""
         version = self._latest() or self._empty(rows)
@@ -124,7 +133,7 @@ class Table:
         file_count = len(self._scan(version, version.paths).inputFiles())
         if file_count <= max_files:
             return False
-        listing = self.spark.read.option("recursiveFileLookup", True).load(self._full(version.paths), "binaryFile")
+        listing = self._listing(self._full(version.paths))
         small = listing.where(F.col("length") < file_bytes // 2).select("path", "length").collect()
         packed_count = max(1, math.ceil(sum(length for _, length in small) / file_bytes))
         files = [_relative(path) for path, _ in small]
@@ -170,6 +179,9 @@ class Table:
     def _full(self, paths: Iterable[str]) -> list[str]:
         return [f"{self._data.path}/{path}" for path in paths]
 
+    def _listing(self, paths: list[str]) -> DataFrame:
+        return self.spark.read.option("recursiveFileLookup", True).load(paths, "binaryFile").drop("content")
+
     def _scan(self, version: _Version, paths: Iterable[str]) -> DataFrame:
         return self.spark.read.schema(version.schema).option("basePath", self._data.path).parquet(*self._full(paths))
 

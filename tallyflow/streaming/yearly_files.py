@@ -19,8 +19,10 @@ _FILE_ID = r"([^/]+)[.]csv(?:/part-[^/]*)?\z"
 def load_arriving_files(feed: Feed, table: Table, run_date: date | None = None) -> StreamingQuery:
     """Append the rows by sex of each arriving file once, with its `file_id` and the day of loading.
 
-    A file whose header is not the stated one stops the stream instead of filling the wrong columns.
+    A new table is partitioned by that day. A file whose header is not the stated one stops the stream instead of
+    filling the wrong columns.
     """
+    table = Table(table.spark, table.path, partition_by="load_date")
     lines = feed.read(table.spark, "csv", FIGURES, header=True, delimiter=";", escape='"', enforceSchema=False)
     rows = lines.select(F.regexp_extract("_metadata.file_path", _FILE_ID, 1).alias("file_id"), "*")
     stamped = stamp(without_stated_totals(rows), run_date or F.current_date())

@@ -53,6 +53,8 @@ DEFINITIONS = {
     stored.latest_revisions: merges_sql.LATEST_REVISIONS,
     reports.dropped_rows_report: merges_sql.DROPPED_ROWS,
     reports.change_counts: merges_sql.CHANGE_COUNTS,
+    reports.key_candidates: merges_sql.KEY_CANDIDATE_COUNTS,
+    reports.stale_keys: merges_sql.STALE_KEYS,
     totals.sex_reconciliation: quality_sql.SEX_PROBLEMS,
     totals.fill_missing_totals: quality_sql.IMPLIED_TOTALS,
     totals.age_reconciliation: quality_sql.AGE_PROBLEMS,
@@ -60,10 +62,13 @@ DEFINITIONS = {
     keys.duplicate_keys: quality_sql.DUPLICATE_KEYS,
     keys.unregistered_places: quality_sql.UNREGISTERED_PLACES,
     keys.match_misspelt_places: quality_sql.NEAREST_LABELS,
+    keys.repair_labels: quality_sql.REPAIRED_LINES,
     years.typed_year_changes: quality_sql.TYPED_CHANGES,
+    years.change_breakdown: quality_sql.CHANGE_BREAKDOWN,
     years.coverage_gaps: quality_sql.COVERAGE_GAPS,
     years.growth_outliers: quality_sql.GROWTH_OUTLIERS,
     folder.remove_repeated_lines: history_sql.LINE_COPIES,
+    folder.rebuild_table: history_sql.REBUILT_TABLE,
     timelines.validity_periods: history_sql.VALIDITY_PERIODS,
     timelines.population_as_known: history_sql.POPULATION_AS_KNOWN,
     trends.totals_by_level: demography_sql.TOTALS_BY_LEVEL,
