@@ -21,26 +21,26 @@ from tallyflow.storage import materialize, new_folder
 RECORD_SCHEMA = f"{FIGURES}, domain string"
 
 
-def parse_records(lines: DataFrame) -> DataFrame:
-    """Replace `json_text` by the fields of `RECORD_SCHEMA`, and by `corrupt_text` if it is not one JSON object.
+def parse_records(lines: DataFrame, schema: str = RECORD_SCHEMA) -> DataFrame:
+    """Replace `json_text` by the fields of `schema`, and by `corrupt_text` if it is not one JSON object.
 
     Blank lines are skipped.
     """
     return (
-        with_json_object(lines.where(~is_blank(F.col("json_text"))), "record", "json_text", RECORD_SCHEMA)
+        with_json_object(lines.where(~is_blank(F.col("json_text"))), "record", "json_text", schema)
         .selectExpr("record.*", *lines.columns, "if(record IS NULL, json_text, NULL) AS corrupt_text")
         .drop("json_text")
     )
 
 
-def read_history(spark: SparkSession, folder: str) -> DataFrame:
+def read_history(spark: SparkSession, folder: str, schema: str = RECORD_SCHEMA) -> DataFrame:
     """One row for each line of the folder, with omitted fields as nulls and corrupt lines kept as text.
 
     Spark's JSON source would spread a line that is an array over several rows and accept two lines that ran
     together as the first, so the files are cut into lines first and the schema is applied to each.
     """
     lines = spark.read.text(folder, lineSep="\n").withColumnRenamed("value", "json_text")
-    return parse_records(conform(lines, StructType.fromDDL("json_text string, load_date date")))
+    return parse_records(conform(lines, StructType.fromDDL("json_text string, load_date date")), schema)
 
 
 def append_history(figures: DataFrame, folder: str, run_date: date = RUN_DATE) -> None:
@@ -51,7 +51,8 @@ def append_history(figures: DataFrame, folder: str, run_date: date = RUN_DATE) -
 
 def count_history(spark: SparkSession, folder: str) -> DataFrame:
     """The number of lines for each load date and province. Corrupt lines count under a null province."""
-    return read_history(spark, folder).groupBy("load_date", "provincia").agg(F.count("*").alias("row_count"))
+    lines = read_history(spark, folder, "provincia string")
+    return lines.groupBy("load_date", "provincia").agg(F.count("*").alias("row_count"))
 
 
 def remove_repeated_lines(spark: SparkSession, data_dir: str, cleaned_dir: str | None = None) -> DataFrame:

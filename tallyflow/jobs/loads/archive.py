@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyflow.concurrency import side_by_side
-from tallyflow.jobs.population import FIGURE_COLUMNS, FIGURE_KEY
+from tallyflow.jobs.population import CSV_OPTIONS, FIGURE_COLUMNS, FIGURE_KEY
 from tallyflow.operators.columns import conform
 from tallyflow.operators.upsert import MergeRule
 from tallyflow.sinks.table import Table
@@ -22,12 +22,7 @@ from tallyflow.sources.files import FileSource, read_family, read_file
 
 log = logging.getLogger(__name__)
 
-ARCHIVE = FileSource(
-    path="archivo/poblacion{{ year }}.csv",
-    format="csv",
-    options={"header": True, "delimiter": ";", "escape": '"'},
-    file_id_column="file_id",
-)
+ARCHIVE = FileSource("archivo/poblacion{{ year }}.csv", "csv", CSV_OPTIONS, file_id_column="file_id")
 KNOWN_COLUMNS = f"file_id string, {FIGURES}, poblacion string, periodo string, notas string"
 BACKFILLED_COLUMNS = f"file_year int, {FIGURES}, file_path string"
 

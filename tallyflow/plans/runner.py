@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import re
 from collections import Counter
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, field
 from functools import partial
@@ -24,11 +24,12 @@ from tallyflow.plans.settings import RunSettings
 from tallyflow.plans.steps import Dataflow, FileOutput, TableOutput
 from tallyflow.sinks.table import Stamp
 from tallyflow.sources.family import FILE_METADATA, FILE_NO, FileFamily
-from tallyflow.sources.files import read_family
+from tallyflow.sources.files import FileSource, read_family
 from tallyflow.storage import Location, cached
 
 log = logging.getLogger(__name__)
 
+CACHED_BYTES_PER_CORE = 1024**3
 _TEXT_FORMATS = ("csv", "json", "xml")
 _ASKS_FOR_ITS_FILE = re.compile(r"\b(_metadata|input_file_)", re.IGNORECASE)
 
@@ -96,8 +97,9 @@ def run_declaration(
         for flow in declaration.dataflows:
             log.info("running dataflow '%s'", flow.name)
             for declared in flow.inputs:
-                family = read_family(spark, settings.place_source(declared.source), settings.years)
-                if declared.name in to_cache:
+                source = settings.place_source(declared.source)
+                family = read_family(spark, source, settings.years)
+                if declared.name in to_cache and _fits_in_cache(spark, source, settings.years):
                     family = family.transform(lambda rows: caches.enter_context(cached(rows.drop(FILE_METADATA))))
                 report.datasets[declared.name] = family
                 report.files += _describe_files(declared.name, family, settings.count_rows)
@@ -139,6 +141,13 @@ def _inputs_worth_caching(declaration: Declaration, origins: Mapping[str, str])
     return {name for name in text_inputs if outputs_fed[name] > 1} - asking
 
 
+def _fits_in_cache(spark: SparkSession, source: FileSource, years: Sequence[object]) -> bool:
+    """Parsing an input again is cheaper than filling the executors' disks with it."""
+    paths = set(map(source.path_for, years)) or {source.path}
+    room = CACHED_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return sum(Location(spark, path).size() for path in paths) <= room
+
+
 def _describe_files(name: str, family: FileFamily, count_rows: bool) -> list[FileReport]:
     counts = family.row_counts() if count_rows else {}
     files = [FileReport(name, m.file_id, counts.get(m.file_id), m.schema) for m in family.members]

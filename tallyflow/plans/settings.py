@@ -26,7 +26,7 @@ class RunSettings:
     run_id: makes the run restartable. Started again with the same id and declaration, a run writes only
         what is still missing. Without an id every start is a new run, and appends append again.
     count_rows: report the number of rows of each input file, at the price of reading all of them.
-    cache_inputs: parse a text input once, not once for each output that needs it.
+    cache_inputs: parse a text input once, not once for each output, if the cluster has room to keep it.
     """
 
     years: Sequence[object] = ()

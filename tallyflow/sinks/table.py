@@ -34,6 +34,7 @@ log = logging.getLogger(__name__)
 # A table is compacted when it has more data files than this.
 MAX_DATA_FILES = 500
 TARGET_FILE_BYTES = 256 * 1024**2
+MIN_FILE_BYTES = 1024**2
 _WRITE_FOLDER = "_write="
 
 
@@ -135,7 +136,7 @@ class Table:
             return False
         listing = self._listing(self._full(version.paths))
         small = listing.where(F.col("length") < file_bytes // 2).select("path", "length").collect()
-        packed_count = max(1, math.ceil(sum(length for _, length in small) / file_bytes))
+        packed_count = self._packed_count(sum(length for _, length in small), max_files, file_bytes)
         files = [_relative(path) for path, _ in small]
         partition_count = len({tuple(name.split("/")[1:-1]) for name in files})
         if 2 * max(packed_count, partition_count) > len(files):
@@ -147,6 +148,11 @@ class Table:
         log.info("compacted %d of the %d files of %s", len(files), file_count, self.path)
         return True
 
+    def _packed_count(self, total_bytes: int, max_files: int, file_bytes: int) -> int:
+        """Files of the target size, or smaller ones if that keeps all cores busy and stays far below the limit."""
+        in_parallel = min(self.spark.sparkContext.defaultParallelism, max_files // 4, total_bytes // MIN_FILE_BYTES)
+        return max(1, in_parallel, math.ceil(total_bytes / file_bytes))
+
     def _latest(self) -> _Version | None:
         newest = self._versions.last_match("[0-9]*.json")
         if newest is None:
@@ -164,6 +170,7 @@ class Table:
         return _Version(0, rows.schema, resolve_names(rows, self._partition_by))
 
     def _write(self, base: _Version, rows: DataFrame, kept: Sequence[str], stamp: Stamp | None) -> None:
+        """Write `rows` to a new folder, then publish the version that reads it and the paths `kept`."""
         folder = f"{_WRITE_FOLDER}{uuid4().hex}"
         rows.write.partitionBy(*base.partition_by).parquet(f"{self._data.path}/{folder}")
         version = replace(
@@ -171,7 +178,7 @@ class Table:
             number=base.number + 1,
             schema=rows.schema.toNullable(),
             paths=[*kept, folder],
-            stamps={**base.stamps, **dict([stamp] if stamp else [])},
+            stamps={**base.stamps, stamp.writer: stamp.number} if stamp else base.stamps,
         )
         text = json.dumps({**vars(version), "schema": version.schema.jsonValue()})
         (self._versions / f"{version.number:010d}.json").publish_text(text)
@@ -209,5 +216,6 @@ class Table:
 
 
 def _relative(uri: str) -> str:
+    """The path of a data file from its write folder on, so that a table can be moved or copied as a whole."""
     path = unquote(uri)
     return path[path.rindex(f"/{_WRITE_FOLDER}") + 1 :]

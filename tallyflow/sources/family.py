@@ -11,7 +11,7 @@ import posixpath
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,6 +19,7 @@ from tallyflow.functions.names import any_null, column, helper_name
 from tallyflow.operators.columns import resolve_names, union_by_name
 from tallyflow.operators.joins import join_on
 from tallyflow.operators.latest import latest_per_key
+from tallyflow.storage import materialize
 
 FILE_NO = "_tallyflow_file"
 LINE_NO = "_tallyflow_line"
@@ -86,7 +87,7 @@ class FileFamily:
         # Empty text and null are written to the same folder.
         folders = {helper_name("folder"): F.nullif(column(p).cast("string"), F.lit("")) for p in partition_by}
         placed = self.tagged.withColumns(folders)
-        last = placed.groupBy(*folders).agg(F.max(FILE_NO).alias(FILE_NO))
+        last = materialize(placed.groupBy(*folders).agg(F.max(FILE_NO).alias(FILE_NO)), "last-files")
         return join_on(placed, last, [*folders, FILE_NO], "left_semi").drop(*folders, *_BOOKKEEPING)
 
     def last_line_per_key(self, keys: Sequence[str], null_safe: bool = False) -> DataFrame:
@@ -122,32 +123,29 @@ def distinct_numbers(rows: DataFrame, file_number: str) -> list[int]:
 
 
 def _with_line_numbers(scan: DataFrame) -> DataFrame:
-    """Add a value that grows with the line, although many tasks read the file and in any order.
+    """Add `LINE_NO` and Spark's file metadata to a scan, and keep only the first of columns that share a name."""
+    taken, names, repeats = {FILE_METADATA}, [], []
+    for name in scan.columns:
+        if name.lower() in taken:
+            name = helper_name("repeat")
+            repeats.append(name)
+        taken.add(name.lower())
+        names.append(name)
+    metadata = scan.metadataColumn(FILE_METADATA)
+    bookkeeping = (metadata.alias(FILE_METADATA, metadata={}), _line_number(scan, metadata).alias(LINE_NO))
+    return scan.toDF(*names).select("*", *bookkeeping).drop(*repeats)
+
 
-    A task reads each block from front to back, so the block's offset and a running number suffice. A 'file'
-    that is a folder of parts is ordered by the paths of its parts.
+def _line_number(scan: DataFrame, metadata: Column) -> Column:
+    """A value that grows with the line, although many tasks read the file and in any order.
+
+    A task reads each block from front to back, so the block's offset and a running number suffice. Parquet numbers
+    its rows itself, which unlike a running number lets filters reach the scan. A 'file' that is a folder of parts
+    is ordered by as little of their paths as it takes, since every row carries that through a merge.
     """
-    first_positions: dict[str, int] = {}
-    for position, name in enumerate(scan.columns):
-        first_positions.setdefault(name.lower(), position)
-    by_position = scan.toDF(*(f"_{position}" for position in range(len(scan.columns))))
-    metadata = scan.metadataColumn(FILE_METADATA)
-    line = F.struct(
-        _part_label(scan.inputFiles(), metadata).alias("part"),
-        metadata["file_block_start"].alias("block"),
-        F.monotonically_increasing_id().alias("row"),
-    )
-    first_positions.pop(FILE_METADATA, None)
-    return by_position.select(
-        *(F.col(f"_{position}").alias(scan.columns[position]) for position in first_positions.values()),
-        metadata.alias(FILE_METADATA, metadata={}),
-        line.alias(LINE_NO),
-    )
-
-
-def _part_label(paths: Sequence[str], metadata: Column) -> Column:
-    """As little of a part's path as puts the parts in order, since every row carries it through a merge."""
-    if len(paths) < 2:
-        return F.lit("")
+    paths = scan.inputFiles()
     in_one_folder = len({posixpath.dirname(path) for path in paths}) == 1
-    return metadata["file_name" if in_one_folder else "file_path"]
+    part = F.lit("") if len(paths) < 2 else metadata["file_name" if in_one_folder else "file_path"]
+    numbered = "row_index" in scan.select(metadata).schema[0].dataType.names
+    row = metadata["row_index"] if numbered else F.monotonically_increasing_id()
+    return F.struct(part.alias("part"), metadata["file_block_start"].alias("block"), row.alias("row"))

@@ -33,6 +33,11 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes of all files at or below this path, which may be a glob pattern."""
+        matches = self._fs.globStatus(self._path) or ()
+        return sum(self._fs.getContentSummary(match.getPath()).getLength() for match in matches)
+
     def contains(self, other: Location) -> bool:
         """Whether `other` is this location or lies below it."""
         return f"{other.path}/".startswith(f"{self.path}/")

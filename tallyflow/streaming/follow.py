@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from uuid import uuid4
 
@@ -12,6 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyflow.sinks.table import Stamp
 from tallyflow.storage import Location
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -51,3 +55,16 @@ class Feed:
             .trigger(**trigger)
             .start(checkpointLocation=(progress / "checkpoint").path)
         )
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """A query started in this block keeps its state in RocksDB, not on the heap, unless the session names a store."""
+    if spark.conf.get(_STATE_STORE, None):
+        yield
+        return
+    spark.conf.set(_STATE_STORE, _ROCKS_DB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE)

@@ -17,7 +17,7 @@ from tallyflow.operators.upsert import MergeRule
 from tallyflow.sinks.table import Stamp, Table
 from tallyflow.sources.datasets import SCHEMAS
 from tallyflow.storage import cached
-from tallyflow.streaming.follow import Feed
+from tallyflow.streaming.follow import Feed, state_on_disk
 
 
 def keep_latest_figures(feed: Feed, table: Table) -> StreamingQuery:
@@ -84,7 +84,8 @@ def watch_sex_totals(feed: Feed, findings: Table) -> StreamingQuery:
         .withColumn("difference", F.expr("stated - men - women"))
     )
     rule = MergeRule(PLACE, delete_when="coalesce(difference, 0) = 0")
-    return feed.start(places, lambda changed, stamp: findings.merge(changed, rule, stamp), output_mode="update")
+    with state_on_disk(findings.spark):
+        return feed.start(places, lambda changed, stamp: findings.merge(changed, rule, stamp), output_mode="update")
 
 
 def _revisions(feed: Feed, table: Table) -> DataFrame:

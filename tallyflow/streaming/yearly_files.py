@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyflow.jobs.population import stamp, without_stated_totals
+from tallyflow.jobs.population import CSV_OPTIONS, stamp, without_stated_totals
 from tallyflow.sinks.table import Table
 from tallyflow.sources.datasets import FIGURES
 from tallyflow.streaming.follow import Feed
@@ -23,7 +23,7 @@ def load_arriving_files(feed: Feed, table: Table, run_date: date | None = None)
     filling the wrong columns.
     """
     table = Table(table.spark, table.path, partition_by="load_date")
-    lines = feed.read(table.spark, "csv", FIGURES, header=True, delimiter=";", escape='"', enforceSchema=False)
+    lines = feed.read(table.spark, "csv", FIGURES, **CSV_OPTIONS, enforceSchema=False)
     rows = lines.select(F.regexp_extract("_metadata.file_path", _FILE_ID, 1).alias("file_id"), "*")
     stamped = stamp(without_stated_totals(rows), run_date or F.current_date())
     return feed.start(stamped, lambda batch, mark: table.append(batch, stamp=mark))

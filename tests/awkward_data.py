@@ -29,7 +29,7 @@ PLACES = [(PROVINCES[n % 3], f"{PROVINCES[n % 3][:2]}000000{n:02d} Villa {'ñoá
 ODD_LABELS = (
     *(None, "", " ", "01", "01 ", " 01  Álamo ", f"01{NO_BREAK_SPACE}Álamo", f"01 A{COMBINING_ACUTE}lamo"),
     *('a;"b"', '"', "back\\slash\\", "two\nlines", "dos\r\nlíneas, los", "#note", "null", "\t", "😀 x", "ｚ"),
-    *("0100000000 Villa n, La", "0100000003 VILLA U, LA ", "100000006 Vila á, La", "Villa, el\n"),
+    *("0100000000 Villa n, La", "0100000003 VILLA U, LA ", "100000006 Vila á, La", "Villa, el\n", '"\0 x'),
 )
 ODD_SEXES = (None, "", "hombres", "Mujeres ", "Total")
 ODD_TOTALS = (
@@ -139,7 +139,8 @@ class _Draw(random.Random):
         return numbered + self.choices(numbered, k=80) + numbered[:1] * 300
 
     def provinces(self):
-        return [(PROVINCES[0], "Norte", True), (PROVINCES[1], None, None), ("", "unknown", True), ("99 X", "Sur", False)]
+        yield from [(PROVINCES[0], "Norte", True), (PROVINCES[1], None, None)]
+        yield from [("", "unknown", True), ("99 X", "Sur", False)]
 
     def municipalities(self):
         areas = (None, 0.0, -1.0, NAN, INFINITY)
@@ -154,7 +155,8 @@ class _Draw(random.Random):
             centre = self.mostly((-0.1, 3.3), centres, 0.6)
             aliases = self.mostly(self.choices(("a", " a", "A", "", " ", None, "b\t"), k=number % 6), (None,))
             area, position = self.mostly(2.5, areas, 0.4), centre and dict(zip(("lat", "lon"), centre))
-            yield label, self.mostly(province, (None, "")), area, position, aliases, attributes[number % len(attributes)]
+            text = attributes[number % len(attributes)]
+            yield label, self.mostly(province, (None, "")), area, position, aliases, text
 
     def boundary_changes(self):
         labels = [label for _, label in PLACES]

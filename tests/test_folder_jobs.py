@@ -5,14 +5,21 @@ from datetime import date
 from tallyflow import FileTarget, Table
 from tallyflow.jobs.deliveries.raw_files import quarantine_broken_lines
 from tallyflow.jobs.exports.folders import attempt_publication, publish_last_snapshot, reload_partitions
-from tallyflow.jobs.history.folder import append_history, count_history, read_history, remove_repeated_lines
+from tallyflow.jobs.history.folder import (
+    append_history,
+    count_history,
+    read_history,
+    rebuild_table,
+    remove_repeated_lines,
+)
 from tallyflow.jobs.loads.archive import backfill_archive, read_archive
 from tallyflow.jobs.population import FIGURE_COLUMNS, yearly_files
-from tallyflow.sources.datasets import read_dataset
+from tallyflow.sources.datasets import SCHEMAS, read_dataset
 from tests.comparing import bag
 from tests.declaring import content_of, write_lines
 
 HEADER = "provincia;municipio;sexo;total"
+HISTORY = SCHEMAS["history_records"]
 
 
 def test_archive_is_read_by_each_files_own_header(spark, tmp_path):
@@ -52,7 +59,8 @@ def test_every_archive_line_is_accepted_or_quarantined(spark, tmp_path, awkward_
 
 def test_history_keeps_corrupt_lines_as_text(spark, tmp_path):
     corrupt = ['{"provincia": "cut', '{"provincia": "a"}{"provincia": "b"}', '[{"provincia": "a"}]', "{'sexo': 'a'}"]
-    write_lines(tmp_path / "load_date=2024-05-01/part-0", '{"total": " 1", "other": [1], "provincia": "P"}', "", *corrupt)
+    sound = '{"total": " 1", "other": [1], "provincia": "P"}'
+    write_lines(tmp_path / "load_date=2024-05-01/part-0", sound, "", *corrupt)
     rows = read_history(spark, str(tmp_path)).select("provincia", "total", "load_date", "corrupt_text")
     day = date(2024, 5, 1)
     assert bag(rows) == bag([("P", " 1", day, None), *((None, None, day, line) for line in corrupt)])
@@ -74,6 +82,16 @@ def test_cleaned_history_holds_each_line_once(spark, tmp_path, small_dir):
     assert bag(spark.read.text(str(tmp_path))) == bag(copies.select("json_text", "load_date"))
 
 
+def test_table_can_be_rebuilt_as_it_was_before_a_bad_load(spark, tmp_path):
+    good, bad = date(2024, 5, 1), date(2024, 6, 1)
+    line = '{{"provincia": "P", "municipio": "a", "sexo": "H", "total": "{}"}}'.format
+    history = spark.createDataFrame([(1, good, line(1)), (2, good, line(2)), (0, bad, line(9))], HISTORY)
+    history.write.parquet(str(tmp_path / "history_records.parquet"))
+    for until, total in ((bad, "9"), (good, "2")):
+        rebuilt = rebuild_table(spark, str(tmp_path), str(tmp_path / "table"), until)
+        assert bag(rebuilt.select("total", "load_date")) == bag([(total, until)])
+
+
 def test_snapshot_is_one_file_with_the_newest_year(spark, tmp_path, small_dir):
     write_lines(tmp_path / "part-old", '{"provincia": "old"}')
     stored = publish_last_snapshot(yearly_files(spark, small_dir), str(tmp_path))

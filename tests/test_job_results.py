@@ -4,9 +4,10 @@ import pytest
 
 from tallyflow.jobs.boundaries import changes
 from tallyflow.jobs.boundaries import sql as boundaries_sql
+from tallyflow.jobs.catalog import JOBS
 from tallyflow.jobs.deliveries import profiles, raw_files
 from tallyflow.jobs.deliveries import sql as deliveries_sql
-from tallyflow.jobs.demography import ages, trends
+from tallyflow.jobs.demography import ages, models, trends
 from tallyflow.jobs.demography import sql as demography_sql
 from tallyflow.jobs.derive import figures, filters, registers
 from tallyflow.jobs.derive import sql as derive_sql
@@ -83,6 +84,17 @@ DEFINITIONS = {
     changes.successors: boundaries_sql.SUCCESSORS,
     changes.constant_boundary_series: boundaries_sql.AREA_POPULATIONS,
 }
+ESTIMATES = {
+    profiles.file_profile,
+    profiles.size_quantiles,
+    profiles.review_sample,
+    models.age_profile_clusters,
+    models.decline_risk,
+}
+
+
+def test_every_job_has_a_definition_or_is_tested_as_an_estimate():
+    assert set(JOBS.values()) == DEFINITIONS.keys() | ESTIMATES
 
 
 @pytest.mark.parametrize("job", DEFINITIONS, ids=lambda job: job.__name__)

@@ -11,7 +11,8 @@ from pyspark.errors import AnalysisException
 from tallyflow import Declaration, RunSettings, Table, cli, run_declaration
 from tallyflow.errors import DeclarationError, MissingInputError
 from tallyflow.jobs.loads.declared import load_age_files, load_yearly_files
-from tallyflow.storage import Location
+from tallyflow.plans import runner
+from tallyflow.storage import Location, cached
 from tests.comparing import bag, plan_of
 from tests.declaring import (
     content_of,
@@ -122,6 +123,24 @@ def test_overwriting_the_input_is_refused(run, tmp_path):
     assert (tmp_path / "in/poblacion2024.csv").exists()
 
 
+def test_parallel_outputs_are_all_written_but_may_not_share_a_folder(run):
+    outputs = [folder_output("a", "figures", "overwrite"), table_output("b", "figures", "append")]
+    flow = {**dataflow([YEARLY], [], outputs), "parallel_outputs": True}
+    assert dict(run(flow).count_outputs().collect()) == {"a": 4, "b": 9}
+    flow["outputs"].append(folder_output("c", "figures", "append", path="a/below"))
+    with pytest.raises(DeclarationError, match="share a folder"):
+        run(flow)
+
+
+@pytest.mark.parametrize(("room", "cache_count"), [(1024, 1), (1, 0)])
+def test_input_is_cached_only_if_it_fits_and_only_during_the_run(spark, settings, monkeypatch, room, cache_count):
+    kept = []
+    monkeypatch.setattr(runner, "CACHED_BYTES_PER_CORE", room)
+    monkeypatch.setattr(runner, "cached", lambda rows: kept.append(rows) or cached(rows))
+    assert dict(load_yearly_files(spark, settings).count_outputs().collect()) == ROWS_AFTER_ONE_LOAD
+    assert [rows.is_cached for rows in kept] == [False] * cache_count
+
+
 def test_later_dataflow_reads_datasets_and_outputs_of_an_earlier_one(run, tmp_path):
     first = dataflow(
         [YEARLY], [filter_step("men", "figures", "sexo = 'Hombres'")], [folder_output("copy", "men", "append")]
@@ -162,6 +181,14 @@ def test_command_runs_a_declaration(spark, tmp_path, command):
     assert Table(spark, str(tmp_path / "out/tables/all")).read().count() == 9
 
 
+def test_dry_run_finds_a_wrong_expression_and_writes_nothing(tmp_path, command):
+    years = write_lines(tmp_path / "years.txt", "2025")
+    words = ("--dry-run", "--years-file", years, "--output-dir", str(tmp_path / "out"))
+    assert command(*words) == 0
+    assert command(*words, flow=dataflow([YEARLY], [fields_step("x", "figures", x="nonsense")])) == 1
+    assert not (tmp_path / "out").exists()
+
+
 def test_command_exits_with_one_after_an_error(tmp_path, command, caplog):
     years = write_lines(tmp_path / "years.txt", "1999")
     assert command("run", "--years-file", years, "--output-dir", str(tmp_path / "out")) == 1

@@ -5,7 +5,7 @@ from py4j.protocol import Py4JJavaError
 
 from tallyflow import FileSource, read_family
 from tallyflow.errors import DeclarationError, MissingInputError, SchemaError
-from tests.comparing import bag
+from tests.comparing import bag, plan_of
 from tests.declaring import CSV, write_lines
 
 
@@ -86,6 +86,14 @@ def test_last_line_of_a_folder_of_parts_is_in_its_last_part(spark, tmp_path, yea
     assert bag(read_family(spark, yearly(), [1]).last_line_per_key(["key"])) == bag([("a", "3")])
 
 
+def test_last_row_of_parquet_parts_wins_and_filters_still_reach_the_scan(spark, tmp_path):
+    spark.range(900, numPartitions=3).selectExpr("id % 3 AS key", "id").write.parquet(str(tmp_path / "f"))
+    family = read_family(spark, FileSource(str(tmp_path / "f"), "parquet"))
+    latest = family.transform(lambda rows: rows.where("id < 800")).last_line_per_key(["key"])
+    assert bag(latest) == bag([(2, 797), (0, 798), (1, 799)])
+    assert "LessThan(id,800)" in plan_of(latest, "formatted")
+
+
 def test_only_the_files_that_are_asked_for_are_read(spark, tmp_path):
     write_lines(tmp_path / "f1.json", "deliberately not JSON")
     write_lines(tmp_path / "f2.json", '{"total": 2}')
@@ -93,7 +101,9 @@ def test_only_the_files_that_are_asked_for_are_read(spark, tmp_path):
     assert bag(read_family(spark, source, [1, 2]).last_file()) == bag([(2,)])
 
 
-@pytest.mark.parametrize(("file_format", "options"), [("json", {}), ("parquet", {}), ("orc", {}), ("xml", {"rowTag": "r"})])
+@pytest.mark.parametrize(
+    ("file_format", "options"), [("json", {}), ("parquet", {}), ("orc", {}), ("xml", {"rowTag": "r"})]
+)
 def test_any_format_can_be_a_family(spark, tmp_path, file_format, options):
     spark.sql("SELECT 'a' AS place").write.save(str(tmp_path / "f1"), file_format, **options)
     spark.sql("SELECT 'b' AS place, 2L AS total").write.save(str(tmp_path / "f2"), file_format, **options)

@@ -71,6 +71,12 @@ def test_finding_is_opened_and_resolved(deliver):
     assert deliver(consumer, revision(5, 6, "600", "Mujeres")).isEmpty()
 
 
+def test_state_that_grows_with_the_places_is_kept_on_disk(spark, tmp_path, deliver):
+    deliver(revisions.watch_sex_totals, revision(1, 5, "1"))
+    assert "RocksDB" in (tmp_path / "progress/checkpoint/offsets/0").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
 def test_batch_that_is_replayed_after_a_crash_is_appended_once(tmp_path, feed, table, monkeypatch):
     write_lines(tmp_path / "inbox/poblacion2024.csv", HEADER, "P;a;Hombres;1", "P;a;Hombres;1", "P;a;Ambos sexos;2")
     append = Table.append
@@ -86,6 +92,7 @@ def test_batch_that_is_replayed_after_a_crash_is_appended_once(tmp_path, feed, t
     load_arriving_files(feed, table).awaitTermination()
     expected = [("poblacion2024", "1"), ("poblacion2024", "1"), ("poblacion2025", None)]
     assert bag(table.read().select("file_id", "total")) == bag(expected)
+    assert all("/load_date=" in path for path in table.data_files())
 
 
 def test_file_with_another_header_stops_the_stream(tmp_path, feed, table):

@@ -1,8 +1,10 @@
 """Keyed tables: every change is all or nothing."""
 
 import random
+from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from tallyflow.errors import AmbiguousMergeError, DeclarationError, MissingInput
 from tests.comparing import bag
 
 BY_KEY = MergeRule("key")
+COLUMNS = ("key", "value")
 
 
 @pytest.fixture
@@ -66,6 +69,26 @@ def test_write_that_fails_in_one_task_leaves_the_table_as_it_was(spark, table, r
     assert bag(table.read()) == bag([("1", 1)])
 
 
+def test_merge_survives_tasks_that_fail_once(spark, table, rows):
+    @F.udf("int")
+    def unreliable(value):
+        if value % 10 == 9 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("the machine went down")
+        return value
+
+    table.append(rows(("1", -1), ("kept", -1)))
+    table.merge(spark.range(20, numPartitions=2).select(F.expr("string(id)"), unreliable("id")).toDF(*COLUMNS), BY_KEY)
+    assert bag(table.read()) == bag([("kept", -1), *((str(number), number) for number in range(20))])
+
+
+def test_table_does_not_need_its_unused_files(tmp_path, table, rows):
+    table.append(rows(("a", 1), ("b", 2)).repartition(2))
+    table.merge(rows(("a", 3)), BY_KEY)
+    unused = {Path(path).name for path, _, _ in table.unused_files().collect()}
+    used = {Path(path).name for path in table.data_files()}
+    assert unused and unused == {path.name for path in tmp_path.rglob("part-*")} - used
+
+
 def test_overwrite_may_read_the_table_and_earlier_readers_keep_their_version(table, rows):
     table.append(rows(("a", 1), (None, 2)))
     before = table.read()
