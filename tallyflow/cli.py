@@ -125,7 +125,7 @@ def unused_files(spark: SparkSession, options: Namespace) -> None:
 def _parser() -> ArgumentParser:
     session, declared, result, table = (ArgumentParser(add_help=False) for _ in range(4))
     session.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-    session.add_argument("--spark-ui", action="store_true", help="serve Spark's web pages while the command runs")
+    session.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     declared.add_argument("--declaration", "--metadata", required=True, help="the JSON file with the dataflows")
     declared.add_argument("--input-dir", help="the folder below which the declared input paths lie")
     result.add_argument("--result", help="a folder for the whole result; otherwise only some rows are shown")
@@ -202,7 +202,8 @@ def _add_job_arguments(parser: ArgumentParser, function: Callable) -> None:
 def _own_session(options: Namespace) -> Iterator[SparkSession]:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    builder = SparkSession.builder.appName(f"tallyflow {options.command}").config("spark.ui.enabled", options.spark_ui)
+    settings = {"spark.ui.enabled": "false", **dict(setting.split("=", 1) for setting in options.conf)}
+    builder = SparkSession.builder.appName(f"tallyflow {options.command}").config(map=settings)
     with (builder.master(options.master) if options.master else builder).getOrCreate() as spark:
         log.info("running on %s with %d cores", spark.sparkContext.master, spark.sparkContext.defaultParallelism)
         yield spark

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Mapping
+import logging
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from importlib import resources
 from typing import Any, NoReturn, TypeVar
@@ -16,6 +17,8 @@ from tallyflow.plans.steps import TABLE_MODES, Dataflow, FileOutput, Input, Tabl
 from tallyflow.sinks.files import FileTarget
 from tallyflow.sources.files import FileSource
 
+log = logging.getLogger(__name__)
+
 T = TypeVar("T")
 _REQUIRED = object()
 _KIND_NAMES = {str: "text", bool: "true or false", list: "a list", dict: "an object"}
@@ -31,6 +34,8 @@ class Declaration:
     def from_dict(cls, document: object) -> Declaration:
         root = Section(document, "declaration")
         dataflows = tuple(map(_dataflow, root.sections("dataflows")))
+        for place in root.unread_keys():
+            log.warning("%s is not a known setting and has no effect", place)
         return cls(dataflows) if dataflows else root.fail("'dataflows' is empty")
 
     @classmethod
@@ -49,6 +54,10 @@ class Declaration:
     def inputs(self) -> list[Input]:
         return [declared for flow in self.dataflows for declared in flow.inputs]
 
+    @property
+    def outputs(self) -> list[FileOutput | TableOutput]:
+        return [output for flow in self.dataflows for output in flow.outputs]
+
     def trace_datasets(self, provided: Iterable[str] = ()) -> dict[str, str]:
         """Map each dataset to the input or `provided` dataset that it stems from.
 
@@ -82,11 +91,15 @@ class Section:
     def __init__(self, content: object, place: str):
         self.place = place
         self.content = content if isinstance(content, dict) else self.fail("must be an object")
+        self._read: set[str] = set()
+        self._children: list[Section] = []
 
     def fail(self, problem: str) -> NoReturn:
         raise DeclarationError(f"{self.place}: {problem}")
 
     def get(self, key: str, kind: type = str, default: Any = _REQUIRED) -> Any:
+        """The value of a key, which must be there unless it has a `default`. Blank text counts as absent."""
+        self._read.add(key)
         value = self.content.get(key)
         if value is None or (isinstance(value, str) and not value.strip()):
             return self.fail(f"'{key}' is missing") if default is _REQUIRED else default
@@ -94,15 +107,14 @@ class Section:
 
     def names(self, key: str) -> tuple[str, ...]:
         """An optional column name or list of them."""
-        value = self.content.get(key)
-        names = as_names(value if isinstance(value, str) else self.get(key, list, ()))
+        names = as_names(self.get(key, str if isinstance(self.content.get(key), str) else list, ()))
         return names if all(isinstance(name, str) for name in names) else self.fail(f"'{key}' must hold names")
 
     def section(self, key: str) -> Section:
-        return Section(self.get(key, dict), f"{self.place}.{key}")
+        return self._child(self.get(key, dict), key)
 
     def sections(self, key: str, default: Any = _REQUIRED) -> list[Section]:
-        return [Section(item, f"{self.place}.{key}[{i}]") for i, item in enumerate(self.get(key, list, default))]
+        return [self._child(item, f"{key}[{i}]") for i, item in enumerate(self.get(key, list, default))]
 
     def choice(self, key: str, choices: Iterable[str]) -> str:
         value = self.get(key)
@@ -115,6 +127,16 @@ class Section:
         except DeclarationError as error:
             self.fail(str(error))
 
+    def unread_keys(self) -> Iterator[str]:
+        """The places of the keys, here and below, that nothing asked for. They are probably misspelt."""
+        yield from (f"{self.place}.{key}" for key in self.content if key not in self._read)
+        for child in self._children:
+            yield from child.unread_keys()
+
+    def _child(self, content: object, name: str) -> Section:
+        self._children.append(Section(content, f"{self.place}.{name}"))
+        return self._children[-1]
+
 
 def _dataflow(flow: Section) -> Dataflow:
     def parts(key: str, types: Mapping[str, Callable[[Section], T]]) -> tuple[T, ...]:

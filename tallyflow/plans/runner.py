@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import re
+import time
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
@@ -20,9 +21,9 @@ from tallyflow.errors import DeclarationError
 from tallyflow.operators.columns import union_by_name
 from tallyflow.operators.expressions import Scope
 from tallyflow.plans.declaration import Declaration
+from tallyflow.plans.progress import Progress
 from tallyflow.plans.settings import RunSettings
-from tallyflow.plans.steps import Dataflow, FileOutput, TableOutput
-from tallyflow.sinks.table import Stamp
+from tallyflow.plans.steps import Dataflow, FileOutput
 from tallyflow.sources.family import FILE_METADATA, FILE_NO, FileFamily
 from tallyflow.sources.files import FileSource, read_family
 from tallyflow.storage import Location, cached
@@ -90,7 +91,7 @@ def run_declaration(
     origins = declaration.trace_datasets(provided)
     _check_paths(spark, declaration, settings, origins)
     to_cache = _inputs_worth_caching(declaration, origins) if settings.cache_inputs else set()
-    today = settings.run_date or spark.sql("SELECT current_date()").first()[0]
+    progress = Progress(spark, settings, [Location(spark, each.path(settings)).path for each in declaration.outputs])
     report = RunReport(provided)
 
     with ExitStack() as caches:
@@ -105,11 +106,11 @@ def run_declaration(
                 report.files += _describe_files(declared.name, family, settings.count_rows)
             for step in flow.transformations:
                 visible = {name: family.rows for name, family in report.datasets.items()}
-                scope = Scope(step.input, visible, today, separate_by=(FILE_NO,))
+                scope = Scope(step.input, visible, progress.run_date, separate_by=(FILE_NO,))
                 report.datasets[step.name] = step.apply(report.datasets[step.input], scope)
                 log.info("dataset '%s': %s", step.name, report.datasets[step.name].rows.schema.simpleString())
             if not dry_run:
-                report.outputs += _write_outputs(spark, flow, report, settings)
+                report.outputs += _write_outputs(spark, flow, report, settings, progress)
     return report
 
 
@@ -135,7 +136,7 @@ def _check_paths(
 def _inputs_worth_caching(declaration: Declaration, origins: Mapping[str, str]) -> set[str]:
     """Text inputs that feed several outputs. A cached row no longer knows its file, so none may ask for it."""
     flows = declaration.dataflows
-    outputs_fed = Counter(origins[output.input] for flow in flows for output in flow.outputs)
+    outputs_fed = Counter(origins[output.input] for output in declaration.outputs)
     asking = {origins[s.input] for flow in flows for s in flow.transformations if _ASKS_FOR_ITS_FILE.search(s.sql)}
     text_inputs = (each.name for each in declaration.inputs if each.source.format.lower() in _TEXT_FORMATS)
     return {name for name in text_inputs if outputs_fed[name] > 1} - asking
@@ -157,31 +158,18 @@ def _describe_files(name: str, family: FileFamily, count_rows: bool) -> list[Fil
     return files
 
 
-def _write_outputs(spark: SparkSession, flow: Dataflow, so_far: RunReport, settings: RunSettings) -> list[OutputReport]:
+def _write_outputs(
+    spark: SparkSession, flow: Dataflow, so_far: RunReport, settings: RunSettings, progress: Progress
+) -> list[OutputReport]:
     def write(index: int) -> OutputReport:
-        output = flow.outputs[index]
+        output, started = flow.outputs[index], time.monotonic()
         family = so_far.datasets[output.input]
-        written = _write_unless_done(spark, output, len(so_far.outputs) + index, family, settings)
-        log.info("output '%s' %s", output.name, "written" if written else "was already complete")
+        if written := progress.write_once(len(so_far.outputs) + index, partial(output.write, family, settings)):
+            log.info("output '%s' written in %.1f s", output.name, time.monotonic() - started)
+        else:
+            log.info("output '%s' was already complete", output.name)
         return OutputReport(output.name, written, partial(output.read, family, settings))
 
+    progress.begin_writing()
     indexes = range(len(flow.outputs))
     return side_by_side(spark, write, indexes) if flow.parallel_outputs else [write(index) for index in indexes]
-
-
-def _write_unless_done(
-    spark: SparkSession, output: FileOutput | TableOutput, position: int, family: FileFamily, settings: RunSettings
-) -> bool:
-    """Write an output, unless a marker shows that an earlier start of this run finished it.
-
-    The stamp covers the gap between a write and its marker: a stamped append or merge takes effect once.
-    """
-    if settings.run_id is None:
-        output.write(family, settings, None)
-        return True
-    marker = Location(spark, f"{settings.tables_root}/_runs/{settings.run_id}/{position}.done")
-    if marker.exists():
-        return False
-    output.write(family, settings, Stamp(settings.run_id, position))
-    marker.publish_text(output.name)
-    return True

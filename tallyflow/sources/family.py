@@ -47,10 +47,17 @@ class FileFamily:
     def of_scans(cls, spark: SparkSession, scans: Mapping[str, DataFrame]) -> FileFamily:
         """Combine file scans, given by id in load order. Columns are matched by name, in any case.
 
-        A column that a file lacks is null in its rows; of several with one name the first counts.
+        A column that a file lacks is null in its rows; of several with one name the first counts. A column that is
+        text in any file is text in all, where Spark would try to make numbers of the text.
         """
         members = tuple(Member(file_id, n, scan.schema) for n, (file_id, scan) in enumerate(scans.items()))
-        branches = [_with_line_numbers(scans[m.file_id]).withColumn(FILE_NO, F.lit(m.number)) for m in members]
+        texts = {name.lower() for scan in scans.values() for name, kind in scan.dtypes if kind == "string"}
+        branches = []
+        for member in members:
+            lines = _with_line_numbers(scans[member.file_id])
+            differing = [name for name, kind in lines.dtypes if name.lower() in texts and kind != "string"]
+            as_text = {name: column(name).cast("string") for name in differing}
+            branches.append(lines.withColumns({**as_text, FILE_NO: F.lit(member.number)}))
         nothing = spark.range(0).select(F.lit(0).alias(LINE_NO), F.lit(0).alias(FILE_NO))
         return cls(union_by_name(branches or [nothing]), members)
 

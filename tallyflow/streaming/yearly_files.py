@@ -13,7 +13,9 @@ from tallyflow.sources.datasets import FIGURES
 from tallyflow.streaming.follow import Feed
 
 # The name before '.csv', of the file itself or of the folder that holds its parts.
-_FILE_ID = r"([^/]+)[.]csv(?:/part-[^/]*)?\z"
+_FILE_ID = """substring_index(
+    if(startswith(_metadata.file_name, 'part-'), substring_index(_metadata.file_path, '/', -2), _metadata.file_name),
+    '.csv', 1)"""
 
 
 def load_arriving_files(feed: Feed, table: Table, run_date: date | None = None) -> StreamingQuery:
@@ -24,6 +26,6 @@ def load_arriving_files(feed: Feed, table: Table, run_date: date | None = None)
     """
     table = Table(table.spark, table.path, partition_by="load_date")
     lines = feed.read(table.spark, "csv", FIGURES, **CSV_OPTIONS, enforceSchema=False)
-    rows = lines.select(F.regexp_extract("_metadata.file_path", _FILE_ID, 1).alias("file_id"), "*")
+    rows = lines.select(F.expr(_FILE_ID).alias("file_id"), "*")
     stamped = stamp(without_stated_totals(rows), run_date or F.current_date())
     return feed.start(stamped, lambda batch, mark: table.append(batch, stamp=mark))

@@ -1,8 +1,10 @@
 """Mistakes in a declaration are found, with their place, before Spark is needed."""
 
+from pathlib import Path
+
 import pytest
 
-from tallyflow import Declaration, RunSettings
+from tallyflow import Declaration, RunSettings, jobs
 from tallyflow.errors import DeclarationError
 from tallyflow.sources.files import file_id, parse_years
 from tests.declaring import csv_input, dataflow, document, fields_step, filter_step, folder_output, table_output
@@ -48,6 +50,18 @@ def test_dataflow_needs_all_its_parts(key):
         validate(document(dataflow(), incomplete))
 
 
+def test_misspelt_optional_key_is_pointed_out(caplog):
+    validate(document(dataflow([SOURCE], [], [folder_output("out", "source", "append", partiton="day")])))
+    (warning,) = caplog.messages
+    assert "outputs[0].config.partiton" in warning
+
+
+@pytest.mark.parametrize("path", sorted(Path(jobs.__file__).parent.rglob("*.json")), ids=lambda path: path.name)
+def test_shipped_declaration_has_only_known_keys(caplog, path):
+    assert Declaration.from_json(path.read_text("utf-8")).dataflows
+    assert not caplog.messages
+
+
 def test_text_that_is_not_json_is_refused():
     with pytest.raises(DeclarationError, match="not JSON"):
         Declaration.from_json('{"dataflows": [')

@@ -94,6 +94,21 @@ def test_load_that_stops_right_after_any_output_is_completed_by_a_restart(spark,
     assert dict(again.count_outputs().collect()) == ROWS_AFTER_ONE_LOAD
 
 
+def test_restart_keeps_the_date_of_the_first_start_and_refuses_other_work(spark, settings, monkeypatch):
+    def refuse(*arguments):
+        raise OSError("storage is away")
+
+    named = replace(settings, run_id="spring")
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Table, "append", refuse)
+        load_yearly_files(spark, named)
+    for other_work in (replace(named, years=[2025]), replace(named, run_date=SECOND_DAY)):
+        with pytest.raises(DeclarationError, match="was started with other"):
+            load_yearly_files(spark, other_work)
+    completed = load_yearly_files(spark, replace(named, run_date=None)).count_outputs("load_date")
+    assert bag(completed) == bag((name, FIRST_DAY, count) for name, count in ROWS_AFTER_ONE_LOAD.items())
+
+
 def test_age_files_merge_year_after_year(spark, tmp_path, settings):
     header = "provincia;municipio;seccion;sexo;edad;poblacion"
     write_lines(tmp_path / "in/edades2024.csv", header, "P;a;1;Hombres;0-4;1", "P;a;1;Hombres;5-9;2")

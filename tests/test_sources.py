@@ -29,6 +29,13 @@ def test_columns_are_matched_by_name_although_headers_drift(spark, tmp_path, yea
     )
 
 
+def test_column_that_is_text_in_one_file_is_text_in_all(spark, tmp_path):
+    write_lines(tmp_path / "f1.csv", "total;area", "1;2")
+    write_lines(tmp_path / "f2.csv", "Total;area", "n/a;2.5")
+    source = FileSource(str(tmp_path / "f{{ year }}.csv"), "csv", {**CSV, "inferSchema": True})
+    assert bag(read_family(spark, source, [1, 2]).rows) == bag([("1", 2.0), ("n/a", 2.5)])
+
+
 def test_files_are_ordered_by_id_and_counted(spark, tmp_path, yearly):
     write_lines(tmp_path / "f2024.csv", "place", "a", "a")
     write_lines(tmp_path / "f2025.csv", "place")
