@@ -7,7 +7,7 @@ from tallyflow.plans.declaration import Declaration
 from tallyflow.plans.runner import RunReport, run_declaration
 from tallyflow.plans.settings import RunSettings
 from tallyflow.sinks.files import FileTarget, write_family, write_files
-from tallyflow.sinks.table import Stamp, Table
+from tallyflow.sinks.table import Table, WriteId
 from tallyflow.sources.family import FileFamily
 from tallyflow.sources.files import FileSource, read_family
 
@@ -21,8 +21,8 @@ __all__ = [
     "RunReport",
     "RunSettings",
     "Scope",
-    "Stamp",
     "Table",
+    "WriteId",
     "add_fields",
     "filter_rows",
     "latest_per_key",

@@ -8,16 +8,18 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager, nullcontext
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyflow.errors import TallyflowError
+from tallyflow.errors import CheckFailedError, TallyflowError
 from tallyflow.jobs.catalog import JOBS
 from tallyflow.jobs.loads.archive import backfill_archive
 from tallyflow.jobs.quality.delivered import check_sex_totals, check_year_changes
+from tallyflow.plans.audit import audit_outputs
 from tallyflow.plans.declaration import Declaration
 from tallyflow.plans.runner import run_declaration
 from tallyflow.plans.settings import RunSettings
@@ -62,19 +64,20 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def run(spark: SparkSession, options: Namespace) -> None:
     """Run the dataflows of a declaration in order. This is the default command."""
     declaration = _declaration(spark, options)
-    settings = RunSettings(
-        years=parse_years(_read_text(spark, options.years_file)),
-        input_dir=options.input_dir,
-        output_dir=options.output_dir,
-        tables_dir=options.tables_dir,
-        run_date=options.run_date,
-        run_id=options.run_id,
-        count_rows=not (options.no_row_counts or options.dry_run),
-        cache_inputs=not options.no_cache,
-    )
+    count_rows, cache_inputs = not (options.no_row_counts or options.dry_run), not options.no_cache
+    settings = replace(_run_settings(spark, options), count_rows=count_rows, cache_inputs=cache_inputs)
     run_declaration(spark, declaration, settings, dry_run=options.dry_run)
 
 
+def audit(spark: SparkSession, options: Namespace) -> None:
+    """Compare the outputs of a finished run with its inputs, and fail if any of them lacks rows."""
+    counts = audit_outputs(spark, _declaration(spark, options), _run_settings(spark, options)).collect()
+    for row in counts:
+        log.info("output '%s': %d rows expected, %d of them missing, %d other rows", *row)
+    if lacking := [row.output for row in counts if row.missing_rows]:
+        raise CheckFailedError(f"rows are missing from {', '.join(lacking)}")
+
+
 def compare_years(spark: SparkSession, options: Namespace) -> None:
     """List the totals that changed between two yearly files, and fail if none did."""
     settings = RunSettings(input_dir=options.input_dir)
@@ -123,11 +126,16 @@ def unused_files(spark: SparkSession, options: Namespace) -> None:
 
 
 def _parser() -> ArgumentParser:
-    session, declared, result, table = (ArgumentParser(add_help=False) for _ in range(4))
+    session, declared, load, result, table = (ArgumentParser(add_help=False) for _ in range(5))
     session.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     session.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     declared.add_argument("--declaration", "--metadata", required=True, help="the JSON file with the dataflows")
     declared.add_argument("--input-dir", help="the folder below which the declared input paths lie")
+    load.add_argument("--years-file", "--years_file", required=True, help="the values for {{ year }}, one a line")
+    load.add_argument("--output-dir", help="the folder below which the declared output paths lie")
+    load.add_argument("--tables-dir", default=RunSettings.tables_dir, help="the folder of the tables")
+    load.add_argument("--run-date", type=date.fromisoformat, help="the value of current_date(), as YYYY-MM-DD")
+    load.add_argument("--run-id", help="makes the run restartable: start it again with the same id")
     result.add_argument("--result", help="a folder for the whole result; otherwise only some rows are shown")
     result.add_argument("--result-format", default="parquet")
     result.add_argument("--result-mode", default="error", choices=SAVE_MODES)
@@ -142,16 +150,13 @@ def _parser() -> ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    add = command(run, session, declared).add_argument
-    add("--years-file", "--years_file", required=True, help="the values for {{ year }}, one a line")
-    add("--output-dir", help="the folder below which the declared output paths lie")
-    add("--tables-dir", default=RunSettings.tables_dir, help="the folder of the tables")
-    add("--run-date", type=date.fromisoformat, help="the value of current_date(), as YYYY-MM-DD")
-    add("--run-id", help="makes the run restartable: start it again with the same id")
+    add = command(run, session, declared, load).add_argument
     add("--dry-run", action="store_true", help="open the inputs and check the expressions, but write nothing")
     add("--no-row-counts", action="store_true", help="do not count the rows of each input file")
     add("--no-cache", action="store_true", help="parse text inputs again for each output")
 
+    command(audit, session, declared, load)
+
     add = command(compare_years, session, declared, result).add_argument
     add("start_year")
     add("end_year")
@@ -213,6 +218,17 @@ def _declaration(spark: SparkSession, options: Namespace) -> Declaration:
     return Declaration.from_json(_read_text(spark, options.declaration))
 
 
+def _run_settings(spark: SparkSession, options: Namespace) -> RunSettings:
+    return RunSettings(
+        years=parse_years(_read_text(spark, options.years_file)),
+        input_dir=options.input_dir,
+        output_dir=options.output_dir,
+        tables_dir=options.tables_dir,
+        run_date=options.run_date,
+        run_id=options.run_id,
+    )
+
+
 def _read_text(spark: SparkSession, path: str) -> str:
     """A settings file: local unless its path has a scheme, whatever the cluster's default file system is."""
     return Location(spark, path).read_text() if urlsplit(path).scheme else Path(path).read_text("utf-8-sig")

@@ -16,6 +16,7 @@ def is_blank(line: Column) -> Column:
 
 
 def without_byte_order_mark(line: Column) -> Column:
+    """The line without the mark that some editors put at the start of a file."""
     return F.regexp_replace(line, r"^\x{FEFF}", "")
 
 

@@ -35,6 +35,7 @@ def helper_name(purpose: str) -> str:
 
 
 def any_null(names: Sequence[str]) -> Column:
+    """Whether any of these columns is null."""
     return reduce(or_, (column(name).isNull() for name in names))
 
 

@@ -11,7 +11,8 @@ WITH RECURSIVE links AS (
     WHERE new_municipio NOT IN (SELECT old_municipio FROM links)
     UNION ALL
     SELECT l.old_municipio, current_municipio, hops + 1 FROM links l JOIN ended e ON l.new_municipio = e.old_municipio)
-SELECT old_municipio, current_municipio, hops, hops IS NULL AS in_loop FROM links LEFT JOIN ended USING (old_municipio)"""
+SELECT old_municipio, current_municipio, hops, hops IS NULL AS in_loop
+FROM links LEFT JOIN ended USING (old_municipio)"""
 
 AREA_POPULATIONS = f"""
 WITH RECURSIVE {POPULATIONS}, edges AS (

@@ -93,17 +93,11 @@ def judge_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
 def quarantine_broken_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Sort all lines into the folders `verdict=accepted` and `verdict=quarantine`, and return the latter.
 
-    One write fills both, so every line is judged once and lands in exactly one.
+    One write fills both, so every line is judged once and lands in exactly one. `output_dir` must not exist yet.
     """
     judged = judge_lines(read_dataset(spark, data_dir, "archive_lines"), _files(spark, data_dir))
     judged = judged.withColumn("verdict", F.expr("if(reason IS NULL, 'accepted', 'quarantine')"))
-    target = FileTarget(
-        output_dir or new_folder(spark, "lines"),
-        "parquet",
-        "overwrite",
-        partition_by=("verdict",),
-        options={"partitionOverwriteMode": "static"},
-    )
+    target = FileTarget(output_dir or new_folder(spark, "lines"), "parquet", partition_by=("verdict",))
     write_files(judged, target)
     return read_back(spark, target, judged.schema).where("verdict = 'quarantine'").drop("verdict")
 

@@ -41,8 +41,9 @@ def place_ages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def array_sum(values: Column, kind: str = "bigint") -> Column:
-    return F.aggregate(values, F.lit(0).cast(kind), lambda total, value: total + value)
+def array_sum(values: Column) -> Column:
+    """The sum of an array of whole numbers."""
+    return F.aggregate(values, F.lit(0).cast("bigint"), lambda total, value: total + value)
 
 
 def age_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:

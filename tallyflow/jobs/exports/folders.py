@@ -18,7 +18,7 @@ def publish_last_snapshot(files: FileFamily, folder: str, run_date: date = RUN_D
     stamped = files.transform(lambda rows: stamp(rows, run_date))
     target = FileTarget(folder, "json", "overwrite", single_file=True)
     write_family(stamped, target)
-    return read_back(files.tagged.sparkSession, target, stamped.rows.schema)
+    return read_back(files.spark, target, stamped.rows.schema)
 
 
 def reload_partitions(figures: DataFrame, folder: str, file_format: str = "parquet") -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.names import any_null
 from tallyflow.functions.numbers import head_count
-from tallyflow.jobs.population import BY_SEX, FIGURE_COLUMNS, FIGURE_KEY, PLACE_YEAR, sex_figures
+from tallyflow.jobs.population import BY_SEX, FIGURE_COLUMNS, FIGURE_KEY, sex_figures
 from tallyflow.operators.columns import require_columns
 from tallyflow.sinks.table import Table
 from tallyflow.storage import new_folder, staged

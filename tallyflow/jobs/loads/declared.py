@@ -14,6 +14,7 @@ from tallyflow.storage import new_folder
 
 
 def yearly_declaration() -> Declaration:
+    """The declaration of `load_yearly_files`, by which the checks also find and read the files."""
     return Declaration.from_package(__package__, "yearly_population.json")
 
 

@@ -60,7 +60,7 @@ def growth_outliers(spark: SparkSession, data_dir: str, spreads: float = 10.0) -
     steps = yearly_steps(place_populations(spark, data_dir)).where("previous_people > 0")
     rates = materialize(steps.selectExpr(*PLACE_YEAR, "people / previous_people - 1 AS growth"), "growth")
     medians = materialize(exact_median(rates, peers, F.col("growth"), "median_growth"), "medians")
-    centred = rates.join(medians, peers)
     distance = F.abs(F.col("growth") - F.col("median_growth"))
-    deviations = materialize(exact_median(centred, peers, distance, "spread").where("spread > 0"), "spreads")
-    return centred.join(deviations, peers).where(distance > spreads * F.col("spread"))
+    deviations = exact_median(rates.join(medians, peers), [*peers, "median_growth"], distance, "spread")
+    limits = materialize(deviations.where("spread > 0"), "spreads")
+    return rates.join(limits, peers).where(distance > spreads * F.col("spread"))

@@ -6,15 +6,18 @@ jobs against them.
 
 
 def count_of(text: str) -> str:
+    """The head count in a text, or null."""
     return f"""CASE WHEN regexp_full_match({text}, ' *([0-9]{{1,9}}|[0-9]{{1,3}}([.][0-9]{{3}}){{1,2}}) *')
         THEN replace(trim({text}, ' '), '.', '')::BIGINT END"""
 
 
 def first_of(key: str, order: str) -> str:
+    """A clause that keeps the first row of each key."""
     return f"QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {order}) = 1"
 
 
 def is_json_object(text: str) -> str:
+    """Whether a text is one complete JSON object."""
     return f"CASE WHEN json_valid({text}) THEN json_type({text}) = 'OBJECT' ELSE false END"
 
 

@@ -128,10 +128,12 @@ def _query(rows: DataFrame, scope: Scope, select_list: str, predicate: str) -> D
 
 
 def _verbatim(text: str) -> str:
+    """Protect braces from the formatting by which `spark.sql` fills in DataFrames."""
     return text.replace("{", "{{").replace("}", "}}")
 
 
 def _pin_today(text: str, today: date | None) -> str:
+    """Replace `current_date()`, which Spark fixes for one query only, by a date that holds for all."""
     if today is None:
         return text
     return _TODAY.sub(lambda match: match["inert"] or f"DATE '{today.isoformat()}'", text)

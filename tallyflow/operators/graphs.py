@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyflow.operators.joins import join_on
 from tallyflow.storage import materialize
 
 
@@ -22,7 +23,7 @@ def follow_links(links: DataFrame, source: str, target: str) -> DataFrame:
     steps = links.select(F.col(source).alias("node"), F.col(target).alias("end"), F.expr("1L AS hops"))
     departures = steps.select(F.col("node").alias("end"), F.lit(True).alias("goes_on"))
     state = materialize(
-        steps.join(departures, "end", "left").selectExpr("node", "end", "hops", "goes_on IS NULL AS arrived"),
+        join_on(steps, departures, ["end"], "left").selectExpr("node", "end", "hops", "goes_on IS NULL AS arrived"),
         "links",
     )
     under_way, earlier = state.where("NOT arrived").count(), None
@@ -58,7 +59,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Move the low end of each edge on to that node's own smallest neighbour, if it has a smaller one."""
     parents = edges.groupBy("high").agg(F.min("low").alias("parent")).withColumnRenamed("high", "low")
     return (
-        edges.join(parents, "low", "left")
+        join_on(edges, parents, ["low"], "left")
         .groupBy("high", F.coalesce("parent", "low").alias("low"))
         .agg(F.bool_or(F.col("parent").isNotNull()).alias("moved"))
     )
@@ -67,6 +68,6 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node's smaller neighbours on the smallest of them."""
     parents = edges.groupBy("high").agg(F.min("low").alias("parent"))
-    return edges.join(parents, "high").selectExpr(
+    return join_on(edges, parents, ["high"]).selectExpr(
         "if(low = parent, high, low) AS high", "parent AS low", "moved OR low != parent AS moved"
     )

@@ -1,4 +1,4 @@
-"""Joining on keys that hold nulls, and spreading rows that are about to multiply."""
+"""Joining on keys that hold nulls or are very frequent, and spreading rows that are about to multiply."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.functions.names import column, helper_name
+from tallyflow.functions.names import any_null, column, helper_name
 
 REPEATS_PER_CHUNK = 10_000
 
@@ -15,13 +15,16 @@ REPEATS_PER_CHUNK = 10_000
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", null_safe: bool = True
 ) -> DataFrame:
-    """An inner or left join on shared key columns, in which null equals null unless `null_safe` is off."""
+    """An inner or left join on shared key columns, in which null equals null unless `null_safe` is off.
+
+    Spark can split it where a key is very frequent in `left`. It cannot split a plain join whose `right` was
+    aggregated by the same keys, because that side then has no shuffle of its own. A null-safe comparison always gets
+    one, so it is used even where nulls must not match.
+    """
     renamed = {key: helper_name("key") for key in keys}
-    condition = [
-        column(key).eqNullSafe(F.col(other)) if null_safe else column(key) == F.col(other)
-        for key, other in renamed.items()
-    ]
-    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+    partners = (right if null_safe else right.where(~any_null(keys))).withColumnsRenamed(renamed)
+    condition = [column(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return left.join(partners, condition, how).drop(*renamed.values())
 
 
 def repeat_rows(rows: DataFrame, times: str, chunk: int = REPEATS_PER_CHUNK) -> DataFrame:

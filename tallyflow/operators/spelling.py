@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations, product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.operators.joins import spread
@@ -47,33 +47,43 @@ def close_spellings(
     )
 
 
-def _signatures(rows: DataFrame, within: Sequence[str], shifts: Sequence[int]) -> DataFrame:
-    """Each text once per choice of two segments and of how much each has grown, with what it keeps of them."""
-    cuts = {}
+def _edit_patterns(shifts: Sequence[int]) -> list[tuple[int, int, int, int]]:
+    """Each choice of a first and a second segment to leave out, and of the characters by which each has grown."""
+    patterns = {}
     for (first, second), growth in product(combinations(range(SEGMENTS), 2), product(shifts, repeat=2)):
         # Of two adjacent segments only their joint growth shows.
-        cuts[first, second, sum(growth) if second == first + 1 else growth] = (first, second, *growth)
-    choices = ", ".join(f"struct{cut}" for cut in cuts.values())
+        visible_growth = sum(growth) if second == first + 1 else growth
+        patterns[first, second, visible_growth] = (first, second, *growth)
+    return list(patterns.values())
+
+
+def _signatures(rows: DataFrame, within: Sequence[str], shifts: Sequence[int]) -> DataFrame:
+    """Each text once per edit pattern, with the `_signature` of what that keeps and the `_remainder` it leaves out.
+
+    The segments are those of a text of `_length`, the length before the edits. Their bounds count from zero.
+    """
 
-    def piece(start: str, end: str) -> str:
-        return f"substring(text, {start} + 1, {end} - {start})"
+    def piece(start: str, end: str) -> Column:
+        return F.expr(f"substring(text, {start} + 1, {end} - {start})")
 
-    kept = (piece("0", "_a"), piece("_b", "_c"), "substring(text, _d + 1)")
+    patterns = ", ".join(f"struct{pattern}" for pattern in _edit_patterns(shifts))
+    kept = (piece("0", "_first_start"), piece("_first_end", "_second_start"), piece("_second_end", "_own_length"))
+    left_out = (piece("_first_start", "_first_end"), piece("_second_start", "_second_end"))
     return (
         rows.selectExpr("*", "length(text) AS _own_length")
-        .selectExpr("*", f"inline(array({choices})) AS (_first, _second, _first_grew, _second_grew)")
+        .selectExpr("*", f"inline(array({patterns})) AS (_first, _second, _first_grew, _second_grew)")
         .selectExpr("*", "_own_length - _first_grew - _second_grew AS _length")
         .selectExpr(
             "*",
-            f"int(_first * _length DIV {SEGMENTS}) AS _a",
-            f"int((_first + 1) * _length DIV {SEGMENTS}) + _first_grew AS _b",
-            f"int(_second * _length DIV {SEGMENTS}) + _first_grew AS _c",
-            f"int((_second + 1) * _length DIV {SEGMENTS}) + _first_grew + _second_grew AS _d",
+            f"int(_first * _length DIV {SEGMENTS}) AS _first_start",
+            f"int((_first + 1) * _length DIV {SEGMENTS}) + _first_grew AS _first_end",
+            f"int(_second * _length DIV {SEGMENTS}) + _first_grew AS _second_start",
+            f"int((_second + 1) * _length DIV {SEGMENTS}) + _first_grew + _second_grew AS _second_end",
         )
         .select(
             *rows.columns,
-            F.xxhash64(*within, "_length", "_first", "_second", *map(F.expr, kept)).alias("_signature"),
-            F.expr(f"concat({piece('_a', '_b')}, {piece('_c', '_d')})").alias("_remainder"),
+            F.xxhash64(*within, "_length", "_first", "_second", *kept).alias("_signature"),
+            F.concat(*left_out).alias("_remainder"),
         )
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from tallyflow.errors import DeclarationError
 from tallyflow.plans.settings import RunSettings
-from tallyflow.sinks.table import Stamp
+from tallyflow.sinks.table import WriteId
 from tallyflow.storage import Location
 
 _RECORD = "run.json"
@@ -38,10 +38,10 @@ class Progress:
         if self._folder and not (self._folder / _RECORD).exists():
             (self._folder / _RECORD).publish_text(json.dumps({"date": self.run_date.isoformat(), "work": self._work}))
 
-    def write_once(self, position: int, write: Callable[[Stamp | None], None]) -> bool:
+    def write_once(self, position: int, write: Callable[[WriteId | None], None]) -> bool:
         """Write the output at this position unless an earlier start finished it, and tell whether that was needed.
 
-        The stamp covers the gap between a write and its marker: a stamped append or merge takes effect once.
+        The write id covers the gap between a write and its marker: an append or merge with an id takes effect once.
         """
         if self._folder is None:
             write(None)
@@ -49,6 +49,6 @@ class Progress:
         marker = self._folder / f"{position}.done"
         if marker.exists():
             return False
-        write(Stamp(self._folder.name, position))
+        write(WriteId(self._folder.name, position))
         marker.publish_text("")
         return True

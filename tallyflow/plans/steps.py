@@ -13,9 +13,9 @@ from tallyflow.operators.columns import union_by_name
 from tallyflow.operators.expressions import Scope
 from tallyflow.operators.upsert import MergeRule
 from tallyflow.plans.settings import RunSettings
-from tallyflow.sinks.files import FileTarget, read_back, write_family
-from tallyflow.sinks.table import Stamp, Table
-from tallyflow.sources.family import FileFamily
+from tallyflow.sinks.files import FileTarget, read_back, surviving_rows, write_family
+from tallyflow.sinks.table import Table, WriteId
+from tallyflow.sources.family import FileFamily, Member
 from tallyflow.sources.files import FileSource
 
 TABLE_MODES = ("append", "overwrite", "merge")
@@ -54,20 +54,22 @@ class FileOutput:
     def path(self, settings: RunSettings) -> str:
         return settings.place_target(self.target).path
 
-    def write(self, family: FileFamily, settings: RunSettings, stamp: Stamp | None) -> None:
-        write_family(family, settings.place_target(self.target), stamp and f"{stamp.writer}-{stamp.number}")
+    def write(self, family: FileFamily, settings: RunSettings, write_id: WriteId | None) -> None:
+        receipt = f"{write_id.writer}-{write_id.number}" if write_id else None
+        write_family(family, settings.place_target(self.target), receipt)
+
+    def expected_rows(self, family: FileFamily) -> DataFrame:
+        """What writing `family` stores, in the form in which `read` returns it."""
+        if self.target.is_per_file:
+            return _with_file_ids(family, lambda member: family.rows_of([member]))
+        return surviving_rows(family, self.target)
 
     def read(self, family: FileFamily, settings: RunSettings) -> DataFrame:
         """The stored rows. Folders that were written per file are combined, with their `file_id` in front."""
-        spark, target, schema = family.tagged.sparkSession, settings.place_target(self.target), family.rows.schema
-        if not target.is_per_file:
-            return read_back(spark, target, schema)
-
-        def labelled(rows: DataFrame, file_id: str) -> DataFrame:
-            return rows.drop("file_id").select(F.lit(file_id).alias("file_id"), "*")
-
-        folders = (labelled(read_back(spark, target.for_file(m.file_id), schema), m.file_id) for m in family.members)
-        return union_by_name([labelled(family.rows.limit(0), ""), *folders])
+        target, schema = settings.place_target(self.target), family.rows.schema
+        if target.is_per_file:
+            return _with_file_ids(family, lambda file: read_back(family.spark, target.for_file(file.file_id), schema))
+        return read_back(family.spark, target, schema)
 
 
 @dataclass(frozen=True)
@@ -85,17 +87,23 @@ class TableOutput:
     def path(self, settings: RunSettings) -> str:
         return f"{settings.tables_root}/{self.table}"
 
-    def write(self, family: FileFamily, settings: RunSettings, stamp: Stamp | None) -> None:
-        table = self._open(family.tagged.sparkSession, settings)
+    def write(self, family: FileFamily, settings: RunSettings, write_id: WriteId | None) -> None:
+        table, rows = self._open(family.spark, settings), self.expected_rows(family)
         if self.rule:
-            table.merge(family.last_line_per_key(self.rule.keys, self.rule.null_safe), self.rule, stamp)
+            table.merge(rows, self.rule, write_id)
         elif self.save_mode == "overwrite":
-            table.overwrite(family.last_file(), stamp)
+            table.overwrite(rows, write_id)
         else:
-            table.append(family.rows, self.widen, stamp)
+            table.append(rows, self.widen, write_id)
+
+    def expected_rows(self, family: FileFamily) -> DataFrame:
+        """What writing `family` stores."""
+        if self.rule:
+            return family.last_line_per_key(self.rule.keys, self.rule.null_safe)
+        return family.last_file() if self.save_mode == "overwrite" else family.rows
 
     def read(self, family: FileFamily, settings: RunSettings) -> DataFrame:
-        return self._open(family.tagged.sparkSession, settings).read()
+        return self._open(family.spark, settings).read()
 
     def _open(self, spark: SparkSession, settings: RunSettings) -> Table:
         return Table(spark, self.path(settings), self.partition_by)
@@ -110,3 +118,11 @@ class Dataflow:
     transformations: tuple[Transformation, ...]
     outputs: tuple[FileOutput | TableOutput, ...]
     parallel_outputs: bool = False
+
+
+def _with_file_ids(family: FileFamily, rows_of: Callable[[Member], DataFrame]) -> DataFrame:
+    def labelled(rows: DataFrame, file_id: str) -> DataFrame:
+        return rows.drop("file_id").select(F.lit(file_id).alias("file_id"), "*")
+
+    files = [labelled(rows_of(member), member.file_id) for member in family.members]
+    return union_by_name(files or [labelled(family.rows.limit(0), "")])

@@ -88,20 +88,23 @@ def write_family(family: FileFamily, target: FileTarget, receipt: str | None = N
     """Leave in `target` what writing the files one after the other would, writing each row at most once."""
     if target.is_per_file:
         side_by_side(
-            family.tagged.sparkSession,
+            family.spark,
             lambda member: write_files(family.rows_of([member]), target.for_file(member.file_id), receipt),
             family.members,
         )
-        return
-    if target.save_mode == "append":
-        rows = family.rows
-    elif target.save_mode == "overwrite":
-        rows = family.last_file_per_partition(target.partition_by) if target.partition_by else family.last_file()
     elif target.save_mode == "error" and len(family.members) > 1:
         raise TargetExistsError(f"with save mode 'error', {target.path} can take only one of several files")
     else:
-        rows = family.rows_of(family.members[:1])
-    write_files(rows, target, receipt)
+        write_files(surviving_rows(family, target), target, receipt)
+
+
+def surviving_rows(family: FileFamily, target: FileTarget) -> DataFrame:
+    """The rows that are left if file after file is written to the same, at first missing, folder."""
+    if target.save_mode == "append":
+        return family.rows
+    if target.save_mode == "overwrite":
+        return family.last_file_per_partition(target.partition_by) if target.partition_by else family.last_file()
+    return family.rows_of(family.members[:1])
 
 
 def read_back(spark: SparkSession, target: FileTarget, schema: StructType) -> DataFrame:

@@ -12,7 +12,7 @@ import json
 import logging
 import math
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from typing import NamedTuple
 from urllib.parse import unquote
 from uuid import uuid4
@@ -38,7 +38,7 @@ MIN_FILE_BYTES = 1024**2
 _WRITE_FOLDER = "_write="
 
 
-class Stamp(NamedTuple):
+class WriteId(NamedTuple):
     """Names a write so that repeating it does nothing. A writer's numbers must rise from write to write."""
 
     writer: str
@@ -53,10 +53,22 @@ class _Version:
     schema: StructType
     partition_by: Sequence[str]
     paths: Sequence[str] = ()
-    stamps: Mapping[str, int] = field(default_factory=dict)
+    last_writes: Mapping[str, int] = field(default_factory=dict)
 
-    def includes(self, stamp: Stamp | None) -> bool:
-        return stamp is not None and self.stamps.get(stamp.writer, -1) >= stamp.number
+    def includes(self, write_id: WriteId | None) -> bool:
+        return write_id is not None and self.last_writes.get(write_id.writer, -1) >= write_id.number
+
+    def successor(self, schema: StructType, paths: Sequence[str], write_id: WriteId | None) -> _Version:
+        last_writes = {**self.last_writes, write_id.writer: write_id.number} if write_id else self.last_writes
+        return _Version(self.number + 1, schema.toNullable(), self.partition_by, paths, last_writes)
+
+    def to_json(self) -> str:
+        return json.dumps({**vars(self), "schema": self.schema.jsonValue()})
+
+    @classmethod
+    def from_json(cls, text: str) -> _Version:
+        stored = json.loads(text)
+        return cls(**{**stored, "schema": StructType.fromJson(stored["schema"])})
 
 
 class Table:
@@ -90,36 +102,36 @@ class Table:
         current = self._listing(self._full(self._existing().paths))
         return self._listing([self._data.path]).join(current, "path", "left_anti")
 
-    def append(self, rows: DataFrame, widen: bool = False, stamp: Stamp | None = None) -> None:
+    def append(self, rows: DataFrame, widen: bool = False, write_id: WriteId | None = None) -> None:
         """Add rows. Their columns must be the table's, in any order, unless `widen` is set."""
         version = self._latest() or self._empty(rows)
-        if not version.includes(stamp):
+        if not version.includes(write_id):
             schema = combined_schema(version.schema, rows.schema, widen)
-            self._write(version, conform(rows, schema), version.paths, stamp)
+            self._write(version, conform(rows, schema), version.paths, write_id)
 
-    def overwrite(self, rows: DataFrame, stamp: Stamp | None = None) -> None:
+    def overwrite(self, rows: DataFrame, write_id: WriteId | None = None) -> None:
         """Replace all rows and the schema. `rows` may be computed from this table."""
         version = self._latest() or self._empty(rows)
-        if not version.includes(stamp):
-            self._write(version, rows, (), stamp)
+        if not version.includes(write_id):
+            self._write(version, rows, (), write_id)
 
-    def merge(self, rows: DataFrame, rule: MergeRule, stamp: Stamp | None = None) -> None:
+    def merge(self, rows: DataFrame, rule: MergeRule, write_id: WriteId | None = None) -> None:
         """Upsert rows, at most one for each key, then compact the table if it has too many files.
 
         Only the files that hold a matching key are rewritten; of the others just the keys are read.
         """
         version = self._latest() or self._empty(rows)
-        if version.includes(stamp):
+        if version.includes(write_id):
             return
         schema = combined_schema(version.schema, rows.schema, rule.widen)
         keys = resolve_names(rows, rule.keys)
         if not version.paths:
-            self._write(version, conform(rows.where(~rule.is_deletion()), schema), (), stamp)
+            self._write(version, conform(rows.where(~rule.is_deletion()), schema), (), write_id)
         else:
             with staged(rows, "incoming") as incoming:
                 touched = self._files_matching(version, incoming, keys, rule.null_safe)
                 merged = upsert(self._rows(version, touched), incoming, rule)
-                self._write(version, merged, self._paths_without(version, touched), stamp)
+                self._write(version, merged, self._paths_without(version, touched), write_id)
         self.compact(keys)
 
     def compact(
@@ -155,10 +167,7 @@ class Table:
 
     def _latest(self) -> _Version | None:
         newest = self._versions.last_match("[0-9]*.json")
-        if newest is None:
-            return None
-        stored = json.loads(newest.read_text())
-        return _Version(**{**stored, "schema": StructType.fromJson(stored["schema"])})
+        return _Version.from_json(newest.read_text()) if newest else None
 
     def _existing(self) -> _Version:
         version = self._latest()
@@ -169,19 +178,12 @@ class Table:
     def _empty(self, rows: DataFrame) -> _Version:
         return _Version(0, rows.schema, resolve_names(rows, self._partition_by))
 
-    def _write(self, base: _Version, rows: DataFrame, kept: Sequence[str], stamp: Stamp | None) -> None:
+    def _write(self, base: _Version, rows: DataFrame, kept: Sequence[str], write_id: WriteId | None) -> None:
         """Write `rows` to a new folder, then publish the version that reads it and the paths `kept`."""
         folder = f"{_WRITE_FOLDER}{uuid4().hex}"
         rows.write.partitionBy(*base.partition_by).parquet(f"{self._data.path}/{folder}")
-        version = replace(
-            base,
-            number=base.number + 1,
-            schema=rows.schema.toNullable(),
-            paths=[*kept, folder],
-            stamps={**base.stamps, stamp.writer: stamp.number} if stamp else base.stamps,
-        )
-        text = json.dumps({**vars(version), "schema": version.schema.jsonValue()})
-        (self._versions / f"{version.number:010d}.json").publish_text(text)
+        version = base.successor(rows.schema, [*kept, folder], write_id)
+        (self._versions / f"{version.number:010d}.json").publish_text(version.to_json())
 
     def _full(self, paths: Iterable[str]) -> list[str]:
         return [f"{self._data.path}/{path}" for path in paths]

@@ -74,6 +74,10 @@ class FileFamily:
         tagged = rows.withColumns({FILE_NO: F.lit(0), LINE_NO: F.monotonically_increasing_id()})
         return cls(tagged, (Member(file_id, 0, rows.schema),))
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.tagged.sparkSession
+
     @property
     def rows(self) -> DataFrame:
         """All rows: what appending file after file leaves."""

@@ -10,7 +10,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyflow.sinks.table import Stamp
+from tallyflow.sinks.table import WriteId
 from tallyflow.storage import Location
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -36,11 +36,11 @@ class Feed:
         return spark.readStream.options(**{**options, **self.options}).load(self.path, file_format, schema)
 
     def start(
-        self, rows: DataFrame, write: Callable[[DataFrame, Stamp], None], output_mode: str = "append"
+        self, rows: DataFrame, write: Callable[[DataFrame, WriteId], None], output_mode: str = "append"
     ) -> StreamingQuery:
-        """Hand each batch to `write`, with a stamp that makes a table ignore the batch if Spark replays it.
+        """Hand each batch to `write`, with an id that makes a table ignore the batch if Spark replays it.
 
-        The stamp's writer is stored with the progress. If that is reset and batches count from zero again,
+        The id's writer is stored with the progress. If that is reset and batches count from zero again,
         they come from a new writer and are not mistaken for replays.
         """
         progress = Location(rows.sparkSession, self.progress_dir)
@@ -50,7 +50,7 @@ class Feed:
         writer = identity.read_text()
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
-            rows.writeStream.foreachBatch(lambda batch, number: write(batch, Stamp(writer, number)))
+            rows.writeStream.foreachBatch(lambda batch, number: write(batch, WriteId(writer, number)))
             .outputMode(output_mode)
             .trigger(**trigger)
             .start(checkpointLocation=(progress / "checkpoint").path)

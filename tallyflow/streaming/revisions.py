@@ -14,7 +14,7 @@ from tallyflow.functions.numbers import head_count
 from tallyflow.jobs.population import BY_SEX, FIGURE_COLUMNS, FIGURE_KEY, PLACE, REVISION_ORDER
 from tallyflow.operators.latest import latest_per_key
 from tallyflow.operators.upsert import MergeRule
-from tallyflow.sinks.table import Stamp, Table
+from tallyflow.sinks.table import Table, WriteId
 from tallyflow.sources.datasets import SCHEMAS
 from tallyflow.storage import cached
 from tallyflow.streaming.follow import Feed, state_on_disk
@@ -25,7 +25,7 @@ def keep_latest_figures(feed: Feed, table: Table) -> StreamingQuery:
     rule = MergeRule(FIGURE_KEY, version_by=REVISION_ORDER)
     keyed = _revisions(feed, table).where(~any_null(FIGURE_KEY)).select(*FIGURE_COLUMNS, "revision_id", "revised_at")
     return feed.start(
-        keyed, lambda batch, stamp: table.merge(latest_per_key(batch, FIGURE_KEY, REVISION_ORDER), rule, stamp)
+        keyed, lambda batch, write_id: table.merge(latest_per_key(batch, FIGURE_KEY, REVISION_ORDER), rule, write_id)
     )
 
 
@@ -36,14 +36,14 @@ def log_each_revision_once(feed: Feed, log: Table) -> StreamingQuery:
     only its id column is read, and only in the range of ids that the batch spans.
     """
 
-    def append_new(batch: DataFrame, stamp: Stamp) -> None:
+    def append_new(batch: DataFrame, write_id: WriteId) -> None:
         with cached(batch.dropDuplicates(["revision_id"])) as new:
             if log.exists():
                 lowest, highest = new.agg(F.min("revision_id"), F.max("revision_id")).first()
                 in_range = log.read().select("revision_id").where(F.col("revision_id").between(lowest, highest))
                 # Narrowing the log to the batch's ids first spares it a shuffle whenever the batch is small.
                 new = new.join(in_range.join(new, "revision_id", "left_semi"), "revision_id", "left_anti")
-            log.append(new, stamp=stamp)
+            log.append(new, write_id=write_id)
         log.compact("revision_id")
 
     return feed.start(_revisions(feed, log), append_new)
@@ -62,7 +62,7 @@ def count_daily_revisions(feed: Feed, table: Table) -> StreamingQuery:
         )
     )
     rule = MergeRule(("revised_on", "provincia"), null_safe=True)
-    return feed.start(counts, lambda changed, stamp: table.merge(changed, rule, stamp), output_mode="update")
+    return feed.start(counts, lambda changed, write_id: table.merge(changed, rule, write_id), output_mode="update")
 
 
 def watch_sex_totals(feed: Feed, findings: Table) -> StreamingQuery:
@@ -85,7 +85,7 @@ def watch_sex_totals(feed: Feed, findings: Table) -> StreamingQuery:
     )
     rule = MergeRule(PLACE, delete_when="coalesce(difference, 0) = 0")
     with state_on_disk(findings.spark):
-        return feed.start(places, lambda changed, stamp: findings.merge(changed, rule, stamp), output_mode="update")
+        return feed.start(places, lambda batch, write_id: findings.merge(batch, rule, write_id), output_mode="update")
 
 
 def _revisions(feed: Feed, table: Table) -> DataFrame:

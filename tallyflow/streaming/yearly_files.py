@@ -28,4 +28,4 @@ def load_arriving_files(feed: Feed, table: Table, run_date: date | None = None)
     lines = feed.read(table.spark, "csv", FIGURES, **CSV_OPTIONS, enforceSchema=False)
     rows = lines.select(F.expr(_FILE_ID).alias("file_id"), "*")
     stamped = stamp(without_stated_totals(rows), run_date or F.current_date())
-    return feed.start(stamped, lambda batch, mark: table.append(batch, stamp=mark))
+    return feed.start(stamped, lambda batch, write_id: table.append(batch, write_id=write_id))

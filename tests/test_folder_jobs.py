@@ -52,8 +52,8 @@ def test_backfill_prefers_the_file_sent_last_and_reports_skipped_ones(spark, tmp
 
 
 def test_every_archive_line_is_accepted_or_quarantined(spark, tmp_path, awkward_dir):
-    broken = quarantine_broken_lines(spark, awkward_dir, str(tmp_path)).select("line_id", "line_text")
-    accepted = spark.read.parquet(str(tmp_path / "verdict=accepted")).select(*broken.columns)
+    broken = quarantine_broken_lines(spark, awkward_dir, str(tmp_path / "out")).select("line_id", "line_text")
+    accepted = spark.read.parquet(str(tmp_path / "out/verdict=accepted")).select(*broken.columns)
     assert bag(broken) + bag(accepted) == bag(read_dataset(spark, awkward_dir, "archive_lines").select(*broken.columns))
 
 

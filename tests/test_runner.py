@@ -10,8 +10,9 @@ from pyspark.errors import AnalysisException
 
 from tallyflow import Declaration, RunSettings, Table, cli, run_declaration
 from tallyflow.errors import DeclarationError, MissingInputError
-from tallyflow.jobs.loads.declared import load_age_files, load_yearly_files
+from tallyflow.jobs.loads.declared import load_age_files, load_yearly_files, yearly_declaration
 from tallyflow.plans import runner
+from tallyflow.plans.audit import audit_outputs
 from tallyflow.storage import Location, cached
 from tests.comparing import bag, plan_of
 from tests.declaring import (
@@ -109,6 +110,15 @@ def test_restart_keeps_the_date_of_the_first_start_and_refuses_other_work(spark,
     assert bag(completed) == bag((name, FIRST_DAY, count) for name, count in ROWS_AFTER_ONE_LOAD.items())
 
 
+def test_audit_tells_missing_rows_from_those_of_other_runs(spark, tmp_path, settings):
+    load_yearly_files(spark, settings)
+    audit = audit_outputs(spark, yearly_declaration(), settings)
+    assert bag(audit) == bag((name, count, 0, 0) for name, count in ROWS_AFTER_ONE_LOAD.items())
+    write_lines(tmp_path / "in/poblacion2025.csv", HEADER, "P;a;Mujeres;2", "P;a;Mujeres;2")
+    audit = audit_outputs(spark, yearly_declaration(), settings)
+    assert bag(audit) == bag([("last", 2, 1, 3), ("historic", 7, 1, 3), ("merged", 3, 1, 2), ("raw", 5, 1, 2)])
+
+
 def test_age_files_merge_year_after_year(spark, tmp_path, settings):
     header = "provincia;municipio;seccion;sexo;edad;poblacion"
     write_lines(tmp_path / "in/edades2024.csv", header, "P;a;1;Hombres;0-4;1", "P;a;1;Hombres;5-9;2")
@@ -204,6 +214,15 @@ def test_dry_run_finds_a_wrong_expression_and_writes_nothing(tmp_path, command):
     assert not (tmp_path / "out").exists()
 
 
+def test_audit_command_fails_once_an_input_has_changed(tmp_path, command, caplog):
+    words = ("--years-file", write_lines(tmp_path / "years.txt", "2024", "2025"), "--output-dir", str(tmp_path / "out"))
+    flow = dataflow([YEARLY], [], [folder_output("each", "figures", "overwrite", path="{{file_id}}")])
+    assert command("run", *words, flow=flow) == command("audit", *words, flow=flow) == 0
+    write_lines(tmp_path / "in/poblacion2024.csv", HEADER, "P;new;Hombres;1")
+    assert command("audit", *words, flow=flow) == 1
+    assert "rows are missing from each" in caplog.text
+
+
 def test_command_exits_with_one_after_an_error(tmp_path, command, caplog):
     years = write_lines(tmp_path / "years.txt", "1999")
     assert command("run", "--years-file", years, "--output-dir", str(tmp_path / "out")) == 1

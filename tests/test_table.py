@@ -8,7 +8,7 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tallyflow import FileFamily, MergeRule, Stamp, Table
+from tallyflow import FileFamily, MergeRule, Table, WriteId
 from tallyflow.errors import AmbiguousMergeError, DeclarationError, MissingInputError, SchemaError
 from tests.comparing import bag
 
@@ -141,10 +141,10 @@ def test_merge_rewrites_only_the_files_that_hold_a_matching_key(spark, tmp_path,
     assert bag(table.read()) == bag([("a b%:", 1), ("c/ñ", 4), (None, 3)])
 
 
-def test_stamped_write_takes_effect_once(table, rows):
+def test_write_with_an_id_takes_effect_once(table, rows):
     for number in (0, 0, 1, 0):
-        table.append(rows(("a", number)), stamp=Stamp("load", number))
-        table.merge(rows((None, number)), BY_KEY, Stamp("other load", number))
+        table.append(rows(("a", number)), write_id=WriteId("load", number))
+        table.merge(rows((None, number)), BY_KEY, WriteId("other load", number))
     assert bag(table.read()) == bag([("a", 0), ("a", 1), (None, 0), (None, 1)])
 
 
