@@ -10,6 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyflow.concurrency import side_by_side
 from tallyflow.jobs.demography.ages import array_sum, place_ages
 from tallyflow.jobs.population import AGE_LABELS, PLACE, place_populations
 from tallyflow.storage import cached, materialize
@@ -40,7 +41,7 @@ def age_profile_clusters(
     # Seeding draws by position, so the layout must follow from the data alone.
     laid_out = profiles.repartition(math.ceil(place_count / PLACES_PER_TASK), *PLACE).sortWithinPartitions(*PLACE)
     with cached(laid_out.select("features")) as points:
-        models = [KMeans(k=types, seed=seed).fit(points) for seed in range(attempts)]
+        models = side_by_side(spark, lambda seed: KMeans(k=types, seed=seed).fit(points), range(attempts))
     best = min(models, key=lambda model: model.summary.trainingCost)
     mean_ages = [centre.dot(list(AGE_LABELS)) for centre in best.clusterCenters()]
     youngest_first = sorted(range(len(mean_ages)), key=mean_ages.__getitem__)

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions.names import any_null, column, helper_name
 
 REPEATS_PER_CHUNK = 10_000
+# The types whose values come back from Python unchanged and that Parquet orders as Spark does.
+_EXACT_TYPES = ("tinyint", "smallint", "int", "bigint", "date", "string")
 
 
 def join_on(
@@ -27,6 +29,20 @@ def join_on(
     return left.join(partners, condition, how).drop(*renamed.values())
 
 
+def in_key_range(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A condition that all partners of `rows` in a join on `keys` meet, found by one pass over `rows`.
+
+    Unlike the join it reaches the other side's scan, which then skips the folders and row groups out of range.
+    """
+    types = dict(rows.dtypes)
+    ranged = [column(key) for key in keys if types[key] in _EXACT_TYPES]
+    extents = rows.agg(*(F.struct(F.min(k), F.max(k), F.bool_or(k.isNull())) for k in ranged)).first() if ranged else ()
+    condition = F.lit(True)
+    for key, (lowest, highest, has_null) in zip(ranged, extents):
+        condition &= key.between(lowest, highest) | (key.isNull() & F.lit(bool(has_null)))
+    return condition
+
+
 def repeat_rows(rows: DataFrame, times: str, chunk: int = REPEATS_PER_CHUNK) -> DataFrame:
     """Each row as often as its positive column `times` says, without that column.
 

@@ -124,6 +124,14 @@ def _append_once(rows: DataFrame, target: FileTarget, folder: Location, receipt:
         staged = receipts / f"staged-{uuid4().hex}"
         write_files(rows, replace(target, path=staged.path))
         record.publish_text(staged.name)
-    staged = receipts / record.read_text()
-    for name in staged.data_files():
-        (staged / name).move_to(folder / name)
+    _move_content(receipts / record.read_text(), folder)
+
+
+def _move_content(source: Location, target: Location) -> None:
+    """A partition that is new moves as a whole, however many files it has."""
+    for entry in source.children():
+        destination = target / entry.name
+        if "=" in entry.name and destination.exists():
+            _move_content(entry, destination)
+        else:
+            entry.move_to(destination)

@@ -25,7 +25,7 @@ from tallyflow.errors import AmbiguousMergeError, MissingInputError
 from tallyflow.functions.names import as_names, column, helper_name
 from tallyflow.operators.clustering import cluster_by
 from tallyflow.operators.columns import combined_schema, conform, resolve_names
-from tallyflow.operators.joins import join_on
+from tallyflow.operators.joins import in_key_range, join_on
 from tallyflow.operators.upsert import MergeRule, upsert
 from tallyflow.storage import Location, staged
 
@@ -118,7 +118,8 @@ class Table:
     def merge(self, rows: DataFrame, rule: MergeRule, write_id: WriteId | None = None) -> None:
         """Upsert rows, at most one for each key, then compact the table if it has too many files.
 
-        Only the files that hold a matching key are rewritten; of the others just the keys are read.
+        Only the files that hold a matching key are rewritten; of the others just the keys are read, and only
+        within the range of keys that `rows` spans.
         """
         version = self._latest() or self._empty(rows)
         if version.includes(write_id):
@@ -203,7 +204,8 @@ class Table:
         """The data files that hold a key of `incoming`. One name per file is fetched, never a row."""
         path, offers = helper_name("path"), helper_name("offers")
         scan = self._scan(version, version.paths)
-        stored = scan.select(*map(column, keys), scan.metadataColumn("_metadata")["file_path"].alias(path))
+        file_path = scan.metadataColumn("_metadata")["file_path"].alias(path)
+        stored = scan.where(in_key_range(incoming, keys)).select(*map(column, keys), file_path)
         offered = incoming.groupBy(*map(column, keys)).agg(F.count("*").alias(offers))
         matches = join_on(stored, offered, keys, "inner", null_safe).groupBy(path).max(offers).collect()
         if any(most > 1 for _, most in matches):

@@ -42,18 +42,10 @@ class Location:
         """Whether `other` is this location or lies below it."""
         return f"{other.path}/".startswith(f"{self.path}/")
 
-    def data_files(self) -> list[str]:
-        """The files below this folder that Spark would read, as sorted relative paths."""
-        found = []
-        for status in self._fs.listStatus(self._path):
-            name = status.getPath().getName()
-            if name.startswith(".") or (name.startswith("_") and "=" not in name):
-                continue
-            if status.isDirectory():
-                found += [f"{name}/{below}" for below in (self / name).data_files()]
-            else:
-                found.append(name)
-        return sorted(found)
+    def children(self) -> list[Location]:
+        """The entries of this folder that Spark does not treat as hidden, ordered by name."""
+        names = sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+        return [self / name for name in names if not name.startswith("." if "=" in name else (".", "_"))]
 
     def last_match(self, pattern: str) -> Location | None:
         """The entry of this folder whose name sorts last among those matching a glob pattern."""

@@ -10,7 +10,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyflow.sinks.table import WriteId
+from tallyflow.operators.upsert import MergeRule
+from tallyflow.sinks.table import Table, WriteId
 from tallyflow.storage import Location
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -56,6 +57,12 @@ class Feed:
             .start(checkpointLocation=(progress / "checkpoint").path)
         )
 
+    def merge_updates(self, aggregate: DataFrame, table: Table, rule: MergeRule) -> StreamingQuery:
+        """Merge the groups that each batch changes into `table`, without writing a file for each part of the state."""
+        return self.start(
+            aggregate, lambda changed, write_id: table.merge(changed.hint("rebalance"), rule, write_id), "update"
+        )
+
 
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:

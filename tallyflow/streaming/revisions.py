@@ -12,11 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyflow.functions.names import any_null
 from tallyflow.functions.numbers import head_count
 from tallyflow.jobs.population import BY_SEX, FIGURE_COLUMNS, FIGURE_KEY, PLACE, REVISION_ORDER
+from tallyflow.operators.joins import in_key_range
 from tallyflow.operators.latest import latest_per_key
 from tallyflow.operators.upsert import MergeRule
 from tallyflow.sinks.table import Table, WriteId
 from tallyflow.sources.datasets import SCHEMAS
-from tallyflow.storage import cached
+from tallyflow.storage import staged
 from tallyflow.streaming.follow import Feed, state_on_disk
 
 
@@ -37,10 +38,9 @@ def log_each_revision_once(feed: Feed, log: Table) -> StreamingQuery:
     """
 
     def append_new(batch: DataFrame, write_id: WriteId) -> None:
-        with cached(batch.dropDuplicates(["revision_id"])) as new:
+        with staged(batch.dropDuplicates(["revision_id"]), "revisions") as new:
             if log.exists():
-                lowest, highest = new.agg(F.min("revision_id"), F.max("revision_id")).first()
-                in_range = log.read().select("revision_id").where(F.col("revision_id").between(lowest, highest))
+                in_range = log.read().where(in_key_range(new, ["revision_id"])).select("revision_id")
                 # Narrowing the log to the batch's ids first spares it a shuffle whenever the batch is small.
                 new = new.join(in_range.join(new, "revision_id", "left_semi"), "revision_id", "left_anti")
             log.append(new, write_id=write_id)
@@ -61,8 +61,7 @@ def count_daily_revisions(feed: Feed, table: Table) -> StreamingQuery:
             F.max("published_at").alias("last_published_at"),
         )
     )
-    rule = MergeRule(("revised_on", "provincia"), null_safe=True)
-    return feed.start(counts, lambda changed, write_id: table.merge(changed, rule, write_id), output_mode="update")
+    return feed.merge_updates(counts, table, MergeRule(("revised_on", "provincia"), null_safe=True))
 
 
 def watch_sex_totals(feed: Feed, findings: Table) -> StreamingQuery:
@@ -83,9 +82,8 @@ def watch_sex_totals(feed: Feed, findings: Table) -> StreamingQuery:
         .agg(*(newest(label).alias(name) for name, label in BY_SEX.labels.items()))
         .withColumn("difference", F.expr("stated - men - women"))
     )
-    rule = MergeRule(PLACE, delete_when="coalesce(difference, 0) = 0")
     with state_on_disk(findings.spark):
-        return feed.start(places, lambda batch, write_id: findings.merge(batch, rule, write_id), output_mode="update")
+        return feed.merge_updates(places, findings, MergeRule(PLACE, delete_when="coalesce(difference, 0) = 0"))
 
 
 def _revisions(feed: Feed, table: Table) -> DataFrame:

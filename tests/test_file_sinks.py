@@ -117,3 +117,10 @@ def test_append_with_a_receipt_completes_after_breaking_off_halfway(spark, tmp_p
         assert bag(read_back(spark, target, rows.schema)) == bag(rows)
     write_files(rows, target, "run-2")
     assert read_back(spark, target, rows.schema).count() == 80
+
+
+def test_append_with_a_receipt_adds_to_old_partitions_and_creates_new_ones(spark, tmp_path, old, new):
+    target = FileTarget(str(tmp_path), "json", "append", "part")
+    for rows, receipt in ((old, "run-1"), (new, "run-2"), (new, "run-2")):
+        write_files(rows, target, receipt)
+    assert bag(read_back(spark, target, old.schema)) == bag(old) + bag(new)

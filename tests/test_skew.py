@@ -59,7 +59,8 @@ def test_search_for_the_files_to_rewrite_splits_it_too(spark, tmp_path, rows, mo
     table.append(rows.selectExpr("if(key = 0, repeat('hot', 900), string(key)) AS key", "id"))
     monkeypatch.setattr(type(rows), "collect", note_plan)
     table.merge(latest_per_key(table.read(), "key", "id"), MergeRule("key"))
-    assert SPLIT_JOIN in plans[0]
+    (search,) = (plan for plan in plans if "Join" in plan)
+    assert SPLIT_JOIN in search
 
 
 def test_peers_of_a_large_group_are_split(rows):

@@ -141,6 +141,22 @@ def test_merge_rewrites_only_the_files_that_hold_a_matching_key(spark, tmp_path,
     assert bag(table.read()) == bag([("a b%:", 1), ("c/ñ", 4), (None, 3)])
 
 
+def test_merge_does_not_open_partitions_outside_its_range_of_keys(spark, tmp_path, rows):
+    table = Table(spark, str(tmp_path), partition_by="key")
+    table.append(rows(("a", 1), ("m", 2), (None, 3)))
+    for path in tmp_path.glob("data/*/key=a/part-*"):
+        path.write_text("made up: no longer a Parquet file")
+    table.merge(rows(("m", 4), ("z", 5), (None, 6)), MergeRule("key", null_safe=True))
+    assert bag(table.read().where("key IS DISTINCT FROM 'a'")) == bag([("m", 4), ("z", 5), (None, 6)])
+
+
+def test_keys_of_a_type_without_exact_ranges_still_match(table, rows):
+    schema = "key double, value int"
+    table.append(rows((float("nan"), 1), (0.5, 1), schema=schema))
+    table.merge(rows((float("nan"), 2), schema=schema), BY_KEY)
+    assert bag(table.read().selectExpr("isnan(key)", "value")) == bag([(True, 2), (False, 1)])
+
+
 def test_write_with_an_id_takes_effect_once(table, rows):
     for number in (0, 0, 1, 0):
         table.append(rows(("a", number)), write_id=WriteId("load", number))
