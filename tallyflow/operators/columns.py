@@ -6,11 +6,19 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NullType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from tallyflow.errors import SchemaError
 from tallyflow.functions.names import as_names, column
 
+# For each type of number, the others that it can hold without loss.
+_NARROWER_TYPES = {
+    "smallint": ("tinyint",),
+    "int": ("tinyint", "smallint"),
+    "bigint": ("tinyint", "smallint", "int"),
+    "double": ("tinyint", "smallint", "int", "float"),
+}
+
 
 def require_columns(rows: DataFrame, required: Iterable[str], owner: str = "the input") -> DataFrame:
     """Return `rows`, or fail naming every required column that it lacks. Case matters."""
@@ -50,7 +58,7 @@ def union_by_name(frames: Sequence[DataFrame]) -> DataFrame:
 def combined_schema(stored: StructType, incoming: StructType, widen: bool = False) -> StructType:
     """The schema of a table after it has taken rows of the `incoming` schema.
 
-    Shared columns must agree in type. A column on one side only is refused unless `widen` is set.
+    A shared column must fit the stored type. A column on one side only is refused unless `widen` is set.
     """
     old = {field.name.lower(): field for field in stored}
     new = {field.name.lower(): field for field in incoming}
@@ -69,5 +77,5 @@ def combined_schema(stored: StructType, incoming: StructType, widen: bool = Fals
 
 
 def _fits(incoming: StructField, stored: StructField) -> bool:
-    same_type = incoming.dataType.simpleString() == stored.dataType.simpleString()
-    return same_type or isinstance(incoming.dataType, NullType)
+    given, needed = incoming.dataType.simpleString(), stored.dataType.simpleString()
+    return given in (needed, "void", *_NARROWER_TYPES.get(needed, ()))

@@ -14,11 +14,13 @@ from tallyflow.errors import DeclarationError
 from tallyflow.functions.names import helper_name, mentions, quoted
 from tallyflow.operators.peers import with_peer_aggregate, with_peer_rank
 
-# Quoted text and comments are matched first so that they are passed over.
-_TODAY = re.compile(
-    r"""(?P<inert> \br'[^']*' | \br"[^"]*" | '(?:\\.|[^'\\])*' | "(?:\\.|[^"\\])*" | `[^`]*`
-                 | --[^\n]* | /\*.*?\*/ )
-      | (?<![\w.]) (?: (?:current_date|curdate) \s*\(\s*\) | current_date\b )""",
+# The two parts of an expression whose meaning depends on the scope. What only looks like them is matched first and
+# passed over: quoted text, comments and count(*).
+_SCOPED = re.compile(
+    r"""\br'[^']*' | \br"[^"]*" | '(?:\\.|[^'\\])*' | "(?:\\.|[^"\\])*" | `[^`]*`
+      | --[^\n]* | /\*.*?\*/ | \bcount \s*\(\s*\*\s*\)
+      | (?P<today> (?<![\w.]) (?: (?:current_date|curdate) \s*\(\s*\) | current_date\b ) )
+      | (?P<all_columns> [(,] \s*\* (?=\s*[),]) )""",
     re.IGNORECASE | re.VERBOSE | re.DOTALL,
 )
 
@@ -39,10 +41,12 @@ class Field:
     aggregate_within: tuple[str, ...] = ()
     rank_within: tuple[str, ...] = ()
 
-    def may_use(self, name: str) -> bool:
-        """Whether the field may depend on a column, by its name or through a star as in `struct(*)`."""
+    def must_follow(self, earlier: Field) -> bool:
+        """Whether the order of the two may matter, through a name or through a star as in `hash(*)`."""
+        if self.name.lower() == earlier.name.lower() or "*" in self.expression + earlier.expression:
+            return True
         texts = (self.expression, *self.aggregate_within, *self.rank_within)
-        return "*" in self.expression or any(mentions(text, name) for text in texts)
+        return any(mentions(text, earlier.name) for text in texts)
 
 
 @dataclass(frozen=True)
@@ -53,12 +57,26 @@ class Scope:
     datasets: the other datasets that a subquery may select from.
     today: the value of `current_date()`, so that a run which passes midnight stamps a single date.
     separate_by: columns across which no peer aggregate or rank reaches.
+    hidden: working columns that a star, as in `hash(*)`, leaves out.
     """
 
     name: str = "input"
     datasets: Mapping[str, DataFrame] = field(default_factory=dict)
     today: date | None = None
     separate_by: tuple[str, ...] = ()
+    hidden: tuple[str, ...] = ()
+
+    def bind(self, text: str, rows: DataFrame) -> str:
+        """The SQL that gives `text` its meaning in this scope."""
+
+        def replacement(match: re.Match) -> str:
+            if match["today"] and self.today:
+                return f"DATE '{self.today.isoformat()}'"
+            if match["all_columns"] and (hidden := [name for name in self.hidden if name in rows.columns]):
+                return f"{match[0]} EXCEPT ({', '.join(map(quoted, hidden))})"
+            return match[0]
+
+        return _SCOPED.sub(replacement, text)
 
 
 def add_fields(rows: DataFrame, fields: Iterable[Field], scope: Scope = Scope()) -> DataFrame:
@@ -79,7 +97,7 @@ def filter_rows(rows: DataFrame, predicate: str, scope: Scope = Scope()) -> Data
     """Keep the rows for which the predicate is true; unknown (null) drops a row as false does."""
     if not isinstance(predicate, str) or not predicate.strip():
         raise DeclarationError("a filter needs a predicate")
-    predicate = _pin_today(predicate, scope.today)
+    predicate = scope.bind(predicate, rows)
     if mentions(predicate, "select"):
         return _query(rows, scope, "*", predicate)
     return rows.where(predicate)
@@ -89,7 +107,7 @@ def _independent_batches(fields: Iterable[Field]) -> Iterator[list[Field]]:
     """Runs of fields that do not use each other. A run is one projection, which keeps long lists cheap."""
     batch: list[Field] = []
     for declared in fields:
-        if any(declared.may_use(other.name) or declared.name.lower() == other.name.lower() for other in batch):
+        if any(declared.must_follow(earlier) for earlier in batch):
             yield batch
             batch = []
         batch.append(declared)
@@ -99,7 +117,7 @@ def _independent_batches(fields: Iterable[Field]) -> Iterator[list[Field]]:
 
 def _evaluate(declared: Field, rows: DataFrame, basis: DataFrame, scope: Scope) -> tuple[DataFrame, Column]:
     """The value of a field, and `rows` with the working column that it needs, if any."""
-    text = _pin_today(declared.expression, scope.today)
+    text = scope.bind(declared.expression, rows)
     helper = helper_name("field")
     if declared.aggregate_within:
         peers = [*scope.separate_by, *declared.aggregate_within]
@@ -130,10 +148,3 @@ def _query(rows: DataFrame, scope: Scope, select_list: str, predicate: str) -> D
 def _verbatim(text: str) -> str:
     """Protect braces from the formatting by which `spark.sql` fills in DataFrames."""
     return text.replace("{", "{{").replace("}", "}}")
-
-
-def _pin_today(text: str, today: date | None) -> str:
-    """Replace `current_date()`, which Spark fixes for one query only, by a date that holds for all."""
-    if today is None:
-        return text
-    return _TODAY.sub(lambda match: match["inert"] or f"DATE '{today.isoformat()}'", text)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from importlib import resources
@@ -13,7 +14,7 @@ from tallyflow.errors import DeclarationError
 from tallyflow.functions.names import as_names
 from tallyflow.operators.expressions import Field, add_fields, filter_rows
 from tallyflow.operators.upsert import MergeRule
-from tallyflow.plans.steps import TABLE_MODES, Dataflow, FileOutput, Input, TableOutput, Transformation
+from tallyflow.plans.steps import TABLE_MODES, Dataflow, FileOutput, Input, Step, TableOutput, Transformation
 from tallyflow.sinks.files import FileTarget
 from tallyflow.sources.files import FileSource
 
@@ -58,30 +59,25 @@ class Declaration:
     def outputs(self) -> list[FileOutput | TableOutput]:
         return [output for flow in self.dataflows for output in flow.outputs]
 
-    def trace_datasets(self, provided: Iterable[str] = ()) -> dict[str, str]:
-        """Map each dataset to the input or `provided` dataset that it stems from.
+    def trace_datasets(self, provided: Iterable[str] = ()) -> dict[Step, Input | None]:
+        """Map each transformation and output to the input that its rows stem from, or None for a `provided` dataset.
 
-        Fails if a name is used before it is defined, or defined twice.
+        Fails if a name is used before it is defined, or is defined twice in one dataflow. A later dataflow may give a
+        name a new meaning.
         """
-        origins = {name: name for name in provided}
-
-        def origin(name: str, user: str) -> str:
-            if name not in origins:
-                raise DeclarationError(f"'{user}' reads the unknown dataset '{name}'")
-            return origins[name]
-
-        def define(name: str, stems_from: str) -> None:
-            if name in origins:
-                raise DeclarationError(f"the dataset '{name}' is defined twice")
-            origins[name] = stems_from
-
+        named: dict[str, Input | None] = dict.fromkeys(provided)
+        origins = {}
         for flow in self.dataflows:
-            for declared in flow.inputs:
-                define(declared.name, declared.name)
-            for step in flow.transformations:
-                define(step.name, origin(step.input, step.name))
-            for output in flow.outputs:
-                origin(output.input, output.name)
+            for name, count in Counter(each.name for each in (*flow.inputs, *flow.transformations)).items():
+                if count > 1:
+                    raise DeclarationError(f"the dataset '{name}' is defined twice in '{flow.name}'")
+            named.update({declared.name: declared for declared in flow.inputs})
+            for step in (*flow.transformations, *flow.outputs):
+                if step.input not in named:
+                    raise DeclarationError(f"'{step.name}' reads the unknown dataset '{step.input}'")
+                origins[step] = named[step.input]
+                if isinstance(step, Transformation):
+                    named[step.name] = origins[step]
         return origins
 
 

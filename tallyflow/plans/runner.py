@@ -23,8 +23,8 @@ from tallyflow.operators.expressions import Scope
 from tallyflow.plans.declaration import Declaration
 from tallyflow.plans.progress import Progress
 from tallyflow.plans.settings import RunSettings
-from tallyflow.plans.steps import Dataflow, FileOutput
-from tallyflow.sources.family import FILE_METADATA, FILE_NO, FileFamily
+from tallyflow.plans.steps import Dataflow, FileOutput, Input, Step
+from tallyflow.sources.family import BOOKKEEPING, FILE_METADATA, FILE_NO, FileFamily
 from tallyflow.sources.files import FileSource, read_family
 from tallyflow.storage import Location, cached
 
@@ -64,11 +64,14 @@ class RunReport:
 
     def read_outputs(self) -> DataFrame:
         """The stored rows of all outputs, each named in the column `output`."""
-        return union_by_name([output.read().select(F.lit(output.name).alias("output"), "*") for output in self.outputs])
+        return self._stored("*")
 
     def count_outputs(self, *by: str) -> DataFrame:
-        """The `row_count` of each output as stored, broken down by some of its columns."""
-        return self.read_outputs().groupBy("output", *by).agg(F.count("*").alias("row_count"))
+        """The `row_count` of each output as stored, broken down by some columns that all of them have."""
+        return self._stored(*by).groupBy("output", *by).agg(F.count("*").alias("row_count"))
+
+    def _stored(self, *names: str) -> DataFrame:
+        return union_by_name([each.read().select(F.lit(each.name).alias("output"), *names) for each in self.outputs])
 
 
 def run_declaration(
@@ -100,13 +103,13 @@ def run_declaration(
             for declared in flow.inputs:
                 source = settings.place_source(declared.source)
                 family = read_family(spark, source, settings.years)
-                if declared.name in to_cache and _fits_in_cache(spark, source, settings.years):
+                if declared in to_cache and _fits_in_cache(spark, source, settings.years):
                     family = family.transform(lambda rows: caches.enter_context(cached(rows.drop(FILE_METADATA))))
                 report.datasets[declared.name] = family
                 report.files += _describe_files(declared.name, family, settings.count_rows)
             for step in flow.transformations:
                 visible = {name: family.rows for name, family in report.datasets.items()}
-                scope = Scope(step.input, visible, progress.run_date, separate_by=(FILE_NO,))
+                scope = Scope(step.input, visible, progress.run_date, separate_by=(FILE_NO,), hidden=BOOKKEEPING)
                 report.datasets[step.name] = step.apply(report.datasets[step.input], scope)
                 log.info("dataset '%s': %s", step.name, report.datasets[step.name].rows.schema.simpleString())
             if not dry_run:
@@ -115,31 +118,30 @@ def run_declaration(
 
 
 def _check_paths(
-    spark: SparkSession, declaration: Declaration, settings: RunSettings, origins: Mapping[str, str]
+    spark: SparkSession, declaration: Declaration, settings: RunSettings, origins: Mapping[Step, Input | None]
 ) -> None:
     """Refuse a template without years, an overwrite of its own input, and parallel outputs that share a folder."""
-    sources = {declared.name: settings.place_source(declared.source) for declared in declaration.inputs}
-    for source in sources.values():
-        if source.is_template and not settings.years:
-            raise DeclarationError(f"no years are given to fill in {source.path}")
+    for declared in declaration.inputs:
+        if declared.source.is_template and not settings.years:
+            raise DeclarationError(f"no years are given to fill in {declared.source.path}")
     for flow in declaration.dataflows:
         folders = [Location(spark, output.path(settings)) for output in flow.outputs]
         if flow.parallel_outputs and any(one.contains(other) for one, other in permutations(folders, 2)):
             raise DeclarationError(f"the parallel outputs of '{flow.name}' share a folder")
         for output, folder in zip(flow.outputs, folders):
-            source = sources.get(origins[output.input])
-            clears_folder = isinstance(output, FileOutput) and output.target.clears_folder
-            if source and clears_folder and folder.contains(Location(spark, source.path)):
-                raise DeclarationError(f"'{output.name}' would overwrite its own input {source.path}")
+            if origins[output] and isinstance(output, FileOutput) and output.target.clears_folder:
+                source = settings.place_source(origins[output].source)
+                if folder.contains(Location(spark, source.path)):
+                    raise DeclarationError(f"'{output.name}' would overwrite its own input {source.path}")
 
 
-def _inputs_worth_caching(declaration: Declaration, origins: Mapping[str, str]) -> set[str]:
+def _inputs_worth_caching(declaration: Declaration, origins: Mapping[Step, Input | None]) -> set[Input]:
     """Text inputs that feed several outputs. A cached row no longer knows its file, so none may ask for it."""
-    flows = declaration.dataflows
-    outputs_fed = Counter(origins[output.input] for output in declaration.outputs)
-    asking = {origins[s.input] for flow in flows for s in flow.transformations if _ASKS_FOR_ITS_FILE.search(s.sql)}
-    text_inputs = (each.name for each in declaration.inputs if each.source.format.lower() in _TEXT_FORMATS)
-    return {name for name in text_inputs if outputs_fed[name] > 1} - asking
+    outputs_fed = Counter(origins[output] for output in declaration.outputs)
+    transformations = (step for flow in declaration.dataflows for step in flow.transformations)
+    asking = {origins[step] for step in transformations if _ASKS_FOR_ITS_FILE.search(step.sql)}
+    text_inputs = (declared for declared in declaration.inputs if declared.source.format.lower() in _TEXT_FORMATS)
+    return {declared for declared in text_inputs if outputs_fed[declared] > 1} - asking
 
 
 def _fits_in_cache(spark: SparkSession, source: FileSource, years: Sequence[object]) -> bool:

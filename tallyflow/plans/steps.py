@@ -21,7 +21,7 @@ from tallyflow.sources.files import FileSource
 TABLE_MODES = ("append", "overwrite", "merge")
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Input:
     """Reads the files of `source` as the dataset `name`."""
 
@@ -29,7 +29,7 @@ class Input:
     source: FileSource
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Transformation:
     """Makes the dataset `name` from the dataset `input`. `sql` is all SQL text that the function evaluates."""
 
@@ -43,7 +43,7 @@ class Transformation:
         return family.transform(lambda rows: self.function(rows, scope), file_by_file=mentions(self.sql, "over"))
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class FileOutput:
     """Writes the dataset `input` to a folder."""
 
@@ -72,7 +72,7 @@ class FileOutput:
         return read_back(family.spark, target, schema)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class TableOutput:
     """Writes a table. `rule` is set exactly when the mode is 'merge'."""
 
@@ -109,7 +109,10 @@ class TableOutput:
         return Table(spark, self.path(settings), self.partition_by)
 
 
-@dataclass(frozen=True)
+Step = Transformation | FileOutput | TableOutput
+
+
+@dataclass(frozen=True, eq=False)
 class Dataflow:
     """Outputs are written in order unless `parallel_outputs` says that they do not depend on each other."""
 

@@ -24,7 +24,7 @@ from tallyflow.storage import materialize
 FILE_NO = "_tallyflow_file"
 LINE_NO = "_tallyflow_line"
 FILE_METADATA = "_metadata"
-_BOOKKEEPING = (FILE_NO, LINE_NO, FILE_METADATA)
+BOOKKEEPING = (FILE_NO, LINE_NO, FILE_METADATA)
 
 
 @dataclass(frozen=True)
@@ -81,11 +81,11 @@ class FileFamily:
     @property
     def rows(self) -> DataFrame:
         """All rows: what appending file after file leaves."""
-        return self.tagged.drop(*_BOOKKEEPING)
+        return self.tagged.drop(*BOOKKEEPING)
 
     def rows_of(self, members: Iterable[Member]) -> DataFrame:
         """The rows of some files. The others are not read."""
-        return self.tagged.where(F.col(FILE_NO).isin([m.number for m in members])).drop(*_BOOKKEEPING)
+        return self.tagged.where(F.col(FILE_NO).isin([m.number for m in members])).drop(*BOOKKEEPING)
 
     def last_file(self) -> DataFrame:
         """What overwriting file after file leaves: the rows of the last one, even if it has none."""
@@ -99,7 +99,7 @@ class FileFamily:
         folders = {helper_name("folder"): F.nullif(column(p).cast("string"), F.lit("")) for p in partition_by}
         placed = self.tagged.withColumns(folders)
         last = materialize(placed.groupBy(*folders).agg(F.max(FILE_NO).alias(FILE_NO)), "last-files")
-        return join_on(placed, last, [*folders, FILE_NO], "left_semi").drop(*folders, *_BOOKKEEPING)
+        return join_on(placed, last, [*folders, FILE_NO], "left_semi").drop(*folders, *BOOKKEEPING)
 
     def last_line_per_key(self, keys: Sequence[str], null_safe: bool = False) -> DataFrame:
         """The rows whose single merge equals merging file after file, each with its last line per key.
@@ -110,7 +110,7 @@ class FileFamily:
         own_file = helper_name("own_file")
         apart = F.lit(False) if null_safe else any_null(keys)
         grouped = self.tagged.drop(FILE_METADATA).withColumn(own_file, F.when(apart, F.col(FILE_NO)))
-        return latest_per_key(grouped, [*keys, own_file], [FILE_NO, LINE_NO]).drop(own_file, *_BOOKKEEPING)
+        return latest_per_key(grouped, [*keys, own_file], [FILE_NO, LINE_NO]).drop(own_file, *BOOKKEEPING)
 
     def transform(self, step: Callable[[DataFrame], DataFrame], file_by_file: bool = False) -> FileFamily:
         """Apply a step that keeps the bookkeeping columns. Set `file_by_file` if it looks across rows."""

@@ -186,6 +186,14 @@ def test_windows_and_peers_stay_within_their_file(run):
     assert set(bag(counted.select("by_window", "by_peers"))) == {(4, 4), (3, 3), (1, 1)}
 
 
+def test_star_stands_for_the_columns_of_the_file_and_the_fields_so_far(run):
+    fields = fields_step("f", "figures", n="count(*) OVER () * 2", line="concat_ws('(*)', *)", all="struct( * )")
+    steps = [fields, filter_step("kept", "f", "size(json_object_keys(to_json(struct(*)))) = 7 AND total = '3'")]
+    (row,) = run(dataflow([YEARLY], steps)).datasets["kept"].rows.collect()
+    assert row.line == "P(*)a(*)Ambos sexos(*)3(*)10"
+    assert list(row.all.asDict()) == [*HEADER.split(";"), "n", "line"]
+
+
 def test_expression_may_ask_for_its_file(run):
     step = fields_step("named", "figures", file="_metadata.file_name")
     outputs = [folder_output(name, "named", "overwrite") for name in ("a", "b")]

@@ -42,6 +42,15 @@ def test_append_creates_the_table_and_matches_columns_by_name(table, rows):
     assert bag(table.read()) == bag([("a", 1), ("a", 1)])
 
 
+def test_narrower_numbers_fit_but_wider_ones_do_not(table, rows):
+    table.append(rows(("a", 1)))
+    table.append(rows(("b", 2), schema="key string, value tinyint"))
+    table.merge(rows(("a", 3), schema="key string, value smallint"), BY_KEY)
+    with pytest.raises(SchemaError, match="value is bigint instead of int"):
+        table.append(rows(("c", 4), schema="key string, value bigint"))
+    assert bag(table.read()) == bag([("a", 3), ("b", 2)])
+
+
 def test_table_without_rows_keeps_its_schema(table, rows):
     table.merge(rows(), BY_KEY)
     table.merge(rows(), BY_KEY)
