@@ -5,7 +5,7 @@ from __future__ import annotations
 import inspect
 import logging
 import sys
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager, nullcontext
 from dataclasses import replace
@@ -26,7 +26,7 @@ from tallyflow.plans.settings import RunSettings
 from tallyflow.sinks.files import SAVE_MODES, FileTarget, write_files
 from tallyflow.sinks.table import MAX_DATA_FILES, Table
 from tallyflow.sources.files import parse_years
-from tallyflow.storage import Location
+from tallyflow.storage import Location, staged
 from tallyflow.streaming import revisions
 from tallyflow.streaming.follow import Feed
 from tallyflow.streaming.yearly_files import load_arriving_files
@@ -95,7 +95,14 @@ def job(spark: SparkSession, options: Namespace) -> None:
     """Run one of the jobs over a data folder."""
     function = JOBS[options.job]
     arguments = {parameter.name: getattr(options, parameter.name) for parameter in _parameters(function)}
-    _show_or_save(function(spark, options.data_dir, **arguments), options)
+    rows = function(spark, options.data_dir, **arguments)
+    if options.fail_above is None:
+        _show_or_save(rows, options)
+        return
+    with staged(rows, "findings") as findings:
+        _show_or_save(findings, options)
+        if (count := findings.count()) > options.fail_above:
+            raise CheckFailedError(f"{options.job} has {count} rows, more than the {options.fail_above} allowed")
 
 
 def backfill(spark: SparkSession, options: Namespace) -> None:
@@ -105,7 +112,7 @@ def backfill(spark: SparkSession, options: Namespace) -> None:
 
 def follow(spark: SparkSession, options: Namespace) -> None:
     """Keep a table current from a folder in which files arrive."""
-    feed = Feed(options.feed_dir, options.progress_dir, options.interval)
+    feed = Feed(options.feed_dir, options.progress_dir, options.interval, dict(options.option))
     CONSUMERS[options.consumer](feed, Table(spark, options.table)).awaitTermination()
 
 
@@ -128,7 +135,8 @@ def unused_files(spark: SparkSession, options: Namespace) -> None:
 def _parser() -> ArgumentParser:
     session, declared, load, result, table = (ArgumentParser(add_help=False) for _ in range(5))
     session.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-    session.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+    settings = {"action": "append", "type": _key_and_value, "default": [], "metavar": "KEY=VALUE"}
+    session.add_argument("--conf", **settings, help="a Spark setting")
     declared.add_argument("--declaration", "--metadata", required=True, help="the JSON file with the dataflows")
     declared.add_argument("--input-dir", help="the folder below which the declared input paths lie")
     load.add_argument("--years-file", "--years_file", required=True, help="the values for {{ year }}, one a line")
@@ -178,6 +186,7 @@ def _parser() -> ArgumentParser:
     add("--feed-dir", required=True, help="the folder in which files arrive")
     add("--progress-dir", required=True, help="where this consumer keeps its progress")
     add("--interval", help="keep looking this often, such as '1 minute'; otherwise stop when caught up")
+    add("--option", **settings, help="an option for Spark's stream reader, such as maxBytesPerTrigger")
 
     command(read_table, session, table, result)
     command(unused_files, session, table, result)
@@ -187,6 +196,13 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _key_and_value(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise ArgumentTypeError(f"'{text}' is not KEY=VALUE")
+    return key, value
+
+
 def _parameters(function: Callable) -> list[inspect.Parameter]:
     """What a job takes besides the session and the data folder. Keyword-only parameters are for Python callers."""
     further = list(inspect.signature(function).parameters.values())[2:]
@@ -195,6 +211,7 @@ def _parameters(function: Callable) -> list[inspect.Parameter]:
 
 def _add_job_arguments(parser: ArgumentParser, function: Callable) -> None:
     parser.add_argument("--data-dir", required=True, help="the folder with the Parquet datasets")
+    parser.add_argument("--fail-above", type=int, metavar="ROWS", help="fail if the result has more rows than this")
     for parameter in _parameters(function):
         default = date.today() if parameter.name == "run_date" else parameter.default
         parse = {int: int, float: float, date: date.fromisoformat}.get(type(default), str)
@@ -207,7 +224,7 @@ def _add_job_arguments(parser: ArgumentParser, function: Callable) -> None:
 def _own_session(options: Namespace) -> Iterator[SparkSession]:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    settings = {"spark.ui.enabled": "false", **dict(setting.split("=", 1) for setting in options.conf)}
+    settings = {"spark.ui.enabled": "false", **dict(options.conf)}
     builder = SparkSession.builder.appName(f"tallyflow {options.command}").config(map=settings)
     with (builder.master(options.master) if options.master else builder).getOrCreate() as spark:
         log.info("running on %s with %d cores", spark.sparkContext.master, spark.sparkContext.defaultParallelism)

@@ -87,14 +87,14 @@ def trend_forecast(spark: SparkSession, data_dir: str, year: int = 2026) -> Data
     The line comes from plain sums of whole numbers, which do not depend on the order of the rows.
     """
     x, y = F.col("file_year").cast("double") - year, F.col("people")
-    slope = F.try_divide(F.count(x) * F.sum(x * y) - F.sum(x) * F.sum(y), F.count(x) * F.sum(x * x) - F.sum(x) ** 2)
+    determinant = F.count(x) * F.sum(x * x) - F.sum(x) ** 2
     return (
         place_populations(spark, data_dir)
         .groupBy(*PLACE)
         .agg(
             F.count("*").cast("int").alias("years_used"),
-            slope.alias("slope"),
-            (F.avg(y) - slope * F.avg(x)).alias("forecast"),
+            F.try_divide(F.count(x) * F.sum(x * y) - F.sum(x) * F.sum(y), determinant).alias("slope"),
+            F.try_divide(F.sum(y) * F.sum(x * x) - F.sum(x) * F.sum(x * y), determinant).alias("forecast"),
         )
         .where("years_used >= 3")
         .withColumns(

@@ -24,7 +24,8 @@ class FileSource:
     """A file, or a family of files whose path holds `{{ year }}`. A folder of parts counts as one file.
 
     options: passed to Spark's reader.
-    schema: column definitions in DDL. Without them each file is read by its own header or inferred schema.
+    schema: column definitions in DDL, with which a CSV header must agree. Without them each file is read by its own
+        header or inferred schema.
     required_columns: names that every file must have, in exactly this case.
     year_column, file_id_column: if given, text columns to add that say where a row came from.
     """
@@ -92,12 +93,12 @@ def read_file(spark: SparkSession, source: FileSource, year: object = None) -> D
         raise
 
     options = {name.lower(): str(value).lower() for name, value in source.options.items()}
-    if source.format.lower() == "csv" and options.get("header") == "true" and not source.schema:
-        if any(name.endswith(str(position)) for position, name in enumerate(scan.columns)):
+    if source.format.lower() == "csv" and options.get("header") == "true":
+        if not source.schema and any(name.endswith(str(position)) for position, name in enumerate(scan.columns)):
             # Spark appends the position to a repeated name; only the header itself shows whether it did.
             header = load(schema=None, header=False, inferSchema=False).first()
             scan = scan.toDF(*(written or given for written, given in zip(header, scan.columns)))
-        elif "enforceschema" not in options and len(scan.inputFiles()) > 1:
-            # By default Spark would read all parts by the header of one, misplacing values without a word.
+        elif "enforceschema" not in options and (source.schema or len(scan.inputFiles()) > 1):
+            # By default Spark goes by position, and misplaces the values under a differing header without a word.
             scan = load(scan.schema, enforceSchema=False)
     return require_columns(scan, source.required_columns, path)

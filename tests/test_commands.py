@@ -50,11 +50,18 @@ def test_job_shows_its_result_and_stamps_today_unless_told_otherwise(small_dir,
     assert "2001-02-03" in capsys.readouterr().out
 
 
+def test_check_can_stop_a_schedule_and_still_saves_its_findings(spark, tmp_path, small_dir, command):
+    words = ("job", "strict_sex_reconciliation", "--data-dir", small_dir, "--fail-above")
+    assert command(*words, 0, "--result", tmp_path / "findings") == 1
+    assert command(*words, spark.read.parquet(str(tmp_path / "findings")).count()) == 0
+
+
 def test_following_works_off_what_has_arrived(tmp_path, command, table):
     words = ("follow", "yearly-files", "--feed-dir", tmp_path / "in", "--progress-dir", tmp_path / "progress")
     for year in (2024, 2025):
         write_lines(tmp_path / f"in/poblacion{year}.csv", HEADER, "P;a;Hombres;1")
-        assert command(*words, "--table", table.path) == 0
+        write_lines(tmp_path / f"in/notes{year}.txt", "not a delivery")
+        assert command(*words, "--table", table.path, "--option", "pathGlobFilter=*.csv") == 0
     assert bag(table.read().select("file_id")) == bag([("poblacion2024",), ("poblacion2025",)])
 
 

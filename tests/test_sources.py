@@ -77,6 +77,15 @@ def test_parts_with_different_headers_fail_instead_of_mixing_columns(spark, tmp_
         read_family(spark, yearly(), [1]).rows.collect()
 
 
+def test_header_must_agree_with_a_stated_schema(spark, tmp_path, yearly):
+    write_lines(tmp_path / "f1.csv", "Place;total", "a;1")
+    write_lines(tmp_path / "f2.csv", "total;place", "2;b")
+    source = yearly(schema="place string, total string")
+    assert bag(read_family(spark, source, [1]).rows) == bag([("a", "1")])
+    with pytest.raises(Py4JJavaError, match="header"):
+        read_family(spark, source, [1, 2]).rows.collect()
+
+
 def test_last_line_wins_when_many_tasks_read_one_file(spark, tmp_path, yearly, configure):
     configure({"spark.sql.files.maxPartitionBytes": "700"})
     write_lines(tmp_path / "f1.csv", "key;line", *(f"{line % 7};{line}" for line in range(2100)))
