@@ -51,11 +51,15 @@ def place_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("row_id", *(field.name for field in PLACE_CODES))
 
 
+_WITHOUT_MARKS = r"regexp_replace(name_key, r'[\x{300}-\x{36F}]', '')"
+_ARTICLE_FIRST = r"regexp_replace(name_key, r'(?s)^(.*), (el|la|los|las)\z', '$2 $1')"
+
+# A cheap test spares most names each of those two patterns.
 NAME_KEY = (
     Field("name_key", r"translate(lower(municipio), 'áéíóúüñç\u00A0', 'aeiouunc ')"),
-    Field("name_key", r"regexp_replace(name_key, r'[\x{300}-\x{36F}]', '')"),
+    Field("name_key", f"if(octet_length(name_key) > length(name_key), {_WITHOUT_MARKS}, name_key)"),
     Field("name_key", "rtrim(trim(LEADING '0123456789 ' FROM name_key))"),
-    Field("name_key", r"regexp_replace(name_key, r'(?s)^(.*), (el|la|los|las)\z', '$2 $1')"),
+    Field("name_key", f"if(contains(name_key, ', '), {_ARTICLE_FIRST}, name_key)"),
     Field("name_key", "trim(regexp_replace(name_key, '[^a-z0-9]+', ' '))"),
     Field("name_key", "nullif(name_key, '')"),
 )

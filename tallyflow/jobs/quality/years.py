@@ -38,14 +38,15 @@ def change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of years in which a figure is absent although it appears both before and after.
 
-    A figure's years are gathered as a set, which cannot outgrow the number of files.
+    Each figure is reduced to one flag per file, and only the few with a gap are then looked at year by year.
     """
+    rows = read_dataset(spark, data_dir, "population_rows")
+    present = [F.when(F.bool_or(F.col("file_year") == year), year) for year in distinct_numbers(rows, "file_year")]
     following = F.lead("year").over(Window.partitionBy(*FIGURE_KEY).orderBy("year"))
     return (
-        read_dataset(spark, data_dir, "population_rows")
-        .where(~any_null(FIGURE_KEY))
+        rows.where(~any_null(FIGURE_KEY))
         .groupBy(*FIGURE_KEY)
-        .agg(F.collect_set("file_year").alias("years"))
+        .agg(F.array_compact(F.array(*present).cast("array<int>")).alias("years"))
         .where("array_max(years) - array_min(years) >= size(years)")
         .select(*FIGURE_KEY, F.explode("years").alias("year"))
         .select(*FIGURE_KEY, (F.col("year") + 1).alias("gap_from"), (following - 1).alias("gap_to"))

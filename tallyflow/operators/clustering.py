@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tallyflow.functions.names import column, helper_name
 
@@ -23,10 +25,9 @@ def cluster_by(rows: DataFrame, keys: Sequence[str], partitions: int, within: Se
     bits = min(BITS_PER_KEY, 62 // len(keys))
     fraction = min(1.0, SAMPLED_ROWS / max(rows.count(), 1))
     sample = rows.select(*map(column, keys)).sample(fraction, seed=0).collect()
-    quantiles = {
-        helper_name("quantile"): _quantile_number(rows, key, [row[index] for row in sample], bits)
-        for index, key in enumerate(keys)
-    }
+    quantiles = [helper_name("quantile") for _ in keys]
+    for name, key in zip(quantiles, keys):
+        rows = _with_quantile_number(rows, name, key, [row[key] for row in sample], bits)
     interleaved = " | ".join(
         f"shiftleft(bigint(bit_get({name}, {bit})), {bit * len(keys) + lane})"
         for lane, name in enumerate(reversed(quantiles))
@@ -35,24 +36,27 @@ def cluster_by(rows: DataFrame, keys: Sequence[str], partitions: int, within: Se
     curve, reader = helper_name("curve"), helper_name("reader")
     order = [*map(column, within), F.col(curve), *map(column, keys)]
     return (
-        rows.withColumns(quantiles)
-        .withColumns({curve: F.expr(interleaved), reader: F.spark_partition_id()})
+        rows.withColumns({curve: F.expr(interleaved), reader: F.spark_partition_id()})
         .repartitionByRange(partitions, *order, reader)
         .sortWithinPartitions(*order)
         .drop(curve, reader, *quantiles)
     )
 
 
-def _quantile_number(rows: DataFrame, key: str, sample: list, bits: int) -> Column:
-    """Which of 2**bits equally full ranges of the sample holds the key, by binary search. Null gives 0."""
+def _with_quantile_number(rows: DataFrame, name: str, key: str, sample: list, bits: int) -> DataFrame:
+    """Add which of 2**bits equally full ranges of the sample holds the key; null gives 0.
+
+    Each step of the binary search is a projection of its own, because Spark compiles those but not a loop.
+    """
+    rows = rows.withColumn(name, F.lit(0))
     values = sorted(value for value in sample if value is not None)
     if not values:
-        return F.lit(0)
+        return rows
     ranges = 2**bits
-    starts = F.lit([values[number * len(values) // ranges] for number in range(ranges)])
-    starts = starts.cast(f"array<{rows.schema[key].dataType.simpleString()}>")
-    return F.aggregate(
-        F.lit([2**bit for bit in reversed(range(bits))]),
-        F.lit(0),
-        lambda found, step: F.when(starts[found + step] <= column(key), found + step).otherwise(found),
-    )
+    # One text that Spark folds into a constant keeps the plan far smaller than a literal for each range.
+    written = json.dumps([str(values[number * len(values) // ranges]) for number in range(ranges)])
+    starts = F.from_json(F.lit(written), "array<string>").try_cast(ArrayType(rows.schema[key].dataType))
+    for bit in reversed(range(bits)):
+        higher = F.col(name) + 2**bit
+        rows = rows.withColumn(name, F.when(F.get(starts, higher) <= column(key), higher).otherwise(F.col(name)))
+    return rows

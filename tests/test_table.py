@@ -217,6 +217,14 @@ def test_compaction_clusters_by_every_key(spark, table):
     assert sum(low <= "3" <= high for _, _, _, low, high in ranges) <= 0.6 * len(ranges)
 
 
+def test_compaction_takes_keys_of_any_simple_type(spark, table):
+    keys = ("date_from_unix_date(int(id))", "timestamp_seconds(id)", "id / 7", "id < 9", "decimal(id)", "int(NULL)")
+    original = spark.range(60, numPartitions=6).selectExpr(*keys).toDF(*"abcdef")
+    table.append(original)
+    assert table.compact(original.columns, max_files=5)
+    assert bag(table.read()) == bag(original)
+
+
 def test_merge_compacts_a_table_of_over_500_files(spark, table, configure):
     configure({"spark.sql.files.maxRecordsPerFile": "1"})
     table.append(spark.range(500))
