@@ -106,6 +106,22 @@ def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
         folder._fs.delete(folder._path, True)
 
 
+class Passes:
+    """Stores the successive results of a job in the shared folder, and frees each once the next is stored."""
+
+    def __init__(self, label: str):
+        self._label = label
+        self._last: Location | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        folder = Location(rows.sparkSession, new_folder(rows.sparkSession, self._label))
+        stored = _stored_at(folder.path, rows)
+        if self._last:
+            self._last._fs.delete(self._last._path, True)
+        self._last = folder
+        return stored
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` in memory or on disk for the actions of a block. Lost parts are recomputed."""
