@@ -7,10 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyflow.llm.decontamination import flag_contaminated
 from tallyflow.llm.language import identify_languages, learn_profiles
+from tallyflow.llm.licenses import scan_licenses
 from tallyflow.llm.near_duplicates import group_near_duplicates
 from tallyflow.llm.packing import pack_documents
 from tallyflow.llm.quality import score_quality, train_quality_network
+from tallyflow.llm.repeats import remove_repeats
 from tallyflow.llm.token_files import read_token_files, write_token_files
 from tallyflow.llm.toxicity import score_toxicity, train_toxicity_model
 from tallyflow.storage import new_folder
@@ -30,6 +33,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_near_duplicates(read_table(spark, data_dir, "documents"), similarity=0.85, shingle_words=5)
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, and how binding they are."""
+    return scan_licenses(read_table(spark, data_dir, "documents"))
+
+
 def token_stream(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write all documents as compressed token files, and list each one's place and checksum as read back."""
     folder = new_folder(spark, "tokens")
@@ -53,6 +61,17 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_prediction(score_toxicity(docs, model), held_out, threshold=0.3)
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 50 bytes or more of an earlier one, and a digest of what is left."""
+    return remove_repeats(read_table(spark, data_dir, "documents"), min_length=50).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by profiles learned from four fifths of the documents."""
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, of=5)
@@ -67,6 +86,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_prediction(score_quality(docs, network), held_out, threshold=0.7)
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds items of the benchmark, and which."""
+    return flag_contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % of == fold
 
