@@ -16,7 +16,16 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from tallyflow.llm.arrays import Ragged, eight_bytes_at, mix, odd_constants, offsets_of, ranges, run_offsets, stable_order
+from tallyflow.llm.arrays import (
+    Ragged,
+    eight_bytes_at,
+    mix,
+    odd_constants,
+    offsets_of,
+    ranges,
+    run_offsets,
+    stable_order,
+)
 from tallyflow.llm.corpus import Columns
 
 PARCELS = "bucket long, block long, anchors binary"

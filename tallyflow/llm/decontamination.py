@@ -26,7 +26,7 @@ from tallyflow.storage import materialize, staged
 WINDOW_WORDS = 2 * PASSAGE_WORDS
 _LEAKS = "doc_id long, item_id long, cosine double, overlap double, has_answer boolean"
 _COSINES_AT_ONCE, _CANDIDATES_AT_ONCE = 1 << 20, 2048
-# Frequent words form long common subsequences by chance, so the matching words must also carry this share of the weight.
+# Frequent words form long common subsequences by chance, so the shared words must also carry this part of the weight.
 _MIN_WEIGHT = 0.35
 # Without a stated answer, an item's last words stand in for it.
 _CLOSING_WORDS = 5

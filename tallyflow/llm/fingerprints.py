@@ -29,7 +29,8 @@ def paragraph_digests(text: Column) -> Column:
 def sketch(text: Column) -> Column:
     """A text's `table`, and its paragraphs as `entries` for when a larger table is needed. Null counts as empty."""
     entries = F.transform(paragraph_digests(text), lambda digest: _cell(F.lit(1), digest, _checksum(digest)))
-    return _let(entries, lambda own: F.struct(own.alias("entries"), _table(own, F.lit(FINGERPRINT_WIDTH)).alias("table")))
+    width = F.lit(FINGERPRINT_WIDTH)
+    return _let(entries, lambda own: F.struct(own.alias("entries"), _table(own, width).alias("table")))
 
 
 def fingerprint(sketched: Column) -> Column:
@@ -57,10 +58,10 @@ def compare_sketches(old: Column, new: Column) -> Column:
         surplus = F.abs(F.size(one["entries"]) - F.size(other["entries"]))
 
         def attempt(width: Column) -> Column:
-            at_first = width == FINGERPRINT_WIDTH
-            tables = F.transform(
-                F.array(one, other), lambda side: F.when(at_first, side["table"]).otherwise(_table(side["entries"], width))
-            )
+            def table_of(side: Column) -> Column:
+                return F.when(width == FINGERPRINT_WIDTH, side["table"]).otherwise(_table(side["entries"], width))
+
+            tables = F.transform(F.array(one, other), table_of)
             found = _let(tables, lambda both: _peel(_subtract(both[0], both[1]), width))
             return F.struct(found.alias("found"), width.alias("width"))
 
@@ -95,10 +96,11 @@ def _peel(difference: Column, width: Column) -> Column:
 
     def one_pass(last: Column, _: Column) -> Column:
         def take_out(singles: Column) -> Column:
-            rest = state(_subtract(last["table"], _table(singles, width)), F.concat(last["found"], singles), F.lit(False))
-            return F.when(F.size(singles) > 0, rest).otherwise(state(last["table"], last["found"], F.lit(True)))
+            rest = state(_subtract(table, _table(singles, width)), F.concat(found, singles), F.lit(False))
+            return F.when(F.size(singles) > 0, rest).otherwise(state(table, found, F.lit(True)))
 
-        return F.when(last["stuck"], last).otherwise(_let(F.array_distinct(F.filter(last["table"], is_single)), take_out))
+        table, found = last["table"], last["found"]
+        return F.when(last["stuck"], last).otherwise(_let(F.array_distinct(F.filter(table, is_single)), take_out))
 
     def if_emptied(last: Column) -> Column:
         return F.when(F.forall(last["table"], lambda cell: (cell["count"] == 0) & (cell["digest"] == 0)), last["found"])

@@ -102,7 +102,7 @@ def _sum_rows(matrix: np.ndarray, chosen: np.ndarray) -> np.ndarray:
 def _sum_over_passages(
     corpus: DataFrame, dtype: np.dtype, measure: Callable[[Passages], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
-    """The sum of `measure` over all chunks. The sums of the tasks are cut into slabs, which are added up in parallel."""
+    """The sum of `measure` over all chunks. The sums of the tasks are cut into slabs and added up in parallel."""
 
     def add_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape)

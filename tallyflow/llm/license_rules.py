@@ -61,7 +61,12 @@ _GNU_NOTICES = {
 }
 
 _SENTENCES = {
-    "reserved": ("All rights reserved", "Alle Rechte vorbehalten", "Tous droits réservés", "Todos los derechos reservados"),
+    "reserved": (
+        "All rights reserved",
+        "Alle Rechte vorbehalten",
+        "Tous droits réservés",
+        "Todos los derechos reservados",
+    ),
     "mit.grant": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
         ' documentation files (the "Software"), to deal in the Software without restriction, including without'
@@ -103,9 +108,7 @@ _SENTENCES = {
         " PARTICULAR PURPOSE ARE DISCLAIMED",
     ),
     "gnu.free": ("This program is free software", "This library is free software", "This file is free software"),
-    "gnu.warranty": (
-        "without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE",
-    ),
+    "gnu.warranty": ("without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE",),
     "mpl.subject": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",),
     "unlicense.release": ("This is free and unencumbered software released into the public domain",),
 }

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyflow.functions.names import column
 from tallyflow.llm.anchors import ANSWERS, PARCELS, SEGMENTS, Router
 from tallyflow.llm.arrays import Ragged, offsets_of, ranges, rows_of, run_offsets, slices_within, true_runs
 from tallyflow.llm.corpus import Columns, distinct_documents, map_group_pairs, map_groups, shuffle_partitions
@@ -40,7 +41,7 @@ def remove_repeats(
 
     Returns per document `doc_id`, `n_bytes` of its UTF-8 text, the maximal removed `spans` (`start`, exclusive `end`),
     the `kept` bytes, and the value of `carry` as `carried`. Strings are judged on the input, never cross documents,
-    and may overlap; repeats within one document stay. With `whole_characters`, spans shrink until they cut no character.
+    and may overlap; repeats within one document stay. With `whole_characters`, spans shrink to cut no character.
 
     A null text is empty. Rows without an id are left out, and rows that share one count once (`distinct_documents`).
     `max_copies` only bounds how many copies of a passage one task sees.
@@ -81,7 +82,7 @@ def drop_repeated_passages(docs: DataFrame, min_length: int = 50) -> DataFrame:
     A document of which the removal leaves only white space goes. A column `n_chars` is brought up to date.
     """
     others = [name for name in docs.columns if name != "text"]
-    carry = F.struct(*(docs[docs.columns.index(name)] for name in others))
+    carry = F.struct(*map(column, others))
     text, changed = F.col("kept").cast("string"), F.size("spans") > 0
     columns = {name: F.col("carried")[name] for name in others} | {"text": text}
     if "n_chars" in columns:
