@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -41,12 +41,13 @@ class Field:
     aggregate_within: tuple[str, ...] = ()
     rank_within: tuple[str, ...] = ()
 
-    def must_follow(self, earlier: Field) -> bool:
-        """Whether the order of the two may matter, through a name or through a star as in `hash(*)`."""
-        if self.name.lower() == earlier.name.lower() or "*" in self.expression + earlier.expression:
-            return True
-        texts = (self.expression, *self.aggregate_within, *self.rank_within)
-        return any(mentions(text, earlier.name) for text in texts)
+    @property
+    def peers(self) -> tuple[str, ...]:
+        return self.aggregate_within or self.rank_within
+
+    def may_use(self, name: str) -> bool:
+        """Whether the field may read a column, by its name or through a star as in `hash(*)`."""
+        return "*" in self.expression or any(mentions(text, name) for text in (self.expression, *self.peers))
 
 
 @dataclass(frozen=True)
@@ -82,14 +83,18 @@ class Scope:
 def add_fields(rows: DataFrame, fields: Iterable[Field], scope: Scope = Scope()) -> DataFrame:
     """Apply `fields` in order, later ones seeing the results of earlier ones.
 
-    A field with the name of an existing column, in any case, replaces that column in place.
+    A field with the name of an existing column, in any case, replaces that column in place. Each field is a projection
+    of its own, since within one Spark would run a generator first; it joins those that it safely can.
     """
-    for batch in _independent_batches(fields):
-        basis, values = rows, {}
-        for declared in batch:
-            rows, values[declared.name] = _evaluate(declared, rows, basis, scope)
-        helpers = rows.columns[len(basis.columns) :]
-        rows = rows.withColumns(values).drop(*helpers)
+    # Peer fields in a row take their figures from the rows before the first of them, not from each other's joins.
+    basis, added_since = rows, []
+    for declared in fields:
+        if any(map(declared.may_use, added_since)):
+            basis, added_since = rows, []
+        extended, value = _evaluate(declared, rows, basis, scope)
+        helpers = extended.columns[len(rows.columns) :] if extended is not rows else ()
+        rows = extended.withColumn(declared.name, value).drop(*helpers)
+        basis, added_since = (basis, [*added_since, declared.name]) if declared.peers else (rows, [])
     return rows
 
 
@@ -103,18 +108,6 @@ def filter_rows(rows: DataFrame, predicate: str, scope: Scope = Scope()) -> Data
     return rows.where(predicate)
 
 
-def _independent_batches(fields: Iterable[Field]) -> Iterator[list[Field]]:
-    """Runs of fields that do not use each other. A run is one projection, which keeps long lists cheap."""
-    batch: list[Field] = []
-    for declared in fields:
-        if any(declared.must_follow(earlier) for earlier in batch):
-            yield batch
-            batch = []
-        batch.append(declared)
-    if batch:
-        yield batch
-
-
 def _evaluate(declared: Field, rows: DataFrame, basis: DataFrame, scope: Scope) -> tuple[DataFrame, Column]:
     """The value of a field, and `rows` with the working column that it needs, if any."""
     text = scope.bind(declared.expression, rows)

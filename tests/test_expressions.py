@@ -1,9 +1,11 @@
 """Declared fields and filters."""
 
 from datetime import date
+from itertools import permutations
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tallyflow import Field, Scope, add_fields, filter_rows
 from tallyflow.errors import DeclarationError
@@ -46,6 +48,26 @@ def test_fields_equal_one_column_after_the_other(rows, expression):
     assert bag(result) == bag(rows.selectExpr("*", "7 AS first").selectExpr("*", expression))
 
 
+# Fields whose values depend on how many rows there are at their turn, each with the same in plain SQL.
+ORDER_MATTERS = {
+    Field("window", "row_number() OVER (ORDER BY place, total)"): "row_number() OVER (ORDER BY place, total)",
+    Field("generator", "explode(array(7, 7))"): "explode(array(7, 7))",
+    Field("id", "monotonically_increasing_id()"): "monotonically_increasing_id()",
+    Field("peers", "count(1)", aggregate_within=("place",)): "count(1) OVER (PARTITION BY place)",
+}
+
+
+@pytest.mark.parametrize("pair", list(permutations(ORDER_MATTERS, 2)), ids=lambda two: f"{two[0].name}-{two[1].name}")
+def test_fields_that_do_not_name_each_other_still_apply_in_order(rows, pair):
+    def comparable(result):
+        return result.withColumn("id", F.expr("count(*) OVER (PARTITION BY id)")) if "id" in result.columns else result
+
+    expected = rows
+    for field in pair:
+        expected = expected.withColumn(field.name, F.expr(ORDER_MATTERS[field]))
+    assert bag(comparable(add_fields(rows, pair))) == bag(comparable(expected))
+
+
 @pytest.mark.parametrize("expression", ["unknown_column", "sum(total)"])
 def test_field_that_cannot_be_computed_fails_at_once(rows, expression):
     with pytest.raises(AnalysisException):
