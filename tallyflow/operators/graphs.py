@@ -1,7 +1,7 @@
 """Following links between labels, however long their chains are.
 
 Both operators take a number of passes that is logarithmic in the length of the chains. Each pass is stored
-in the shared folder, so plans stay short and a lost executor costs part of one pass.
+in the shared folder until the next one is, so plans stay short and a lost executor costs part of one pass.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.operators.joins import join_on
-from tallyflow.storage import materialize
+from tallyflow.storage import Passes
 
 
 def follow_links(links: DataFrame, source: str, target: str) -> DataFrame:
@@ -22,9 +22,9 @@ def follow_links(links: DataFrame, source: str, target: str) -> DataFrame:
     """
     steps = links.select(F.col(source).alias("node"), F.col(target).alias("end"), F.expr("1L AS hops"))
     departures = steps.select(F.col("node").alias("end"), F.lit(True).alias("goes_on"))
-    state = materialize(
-        join_on(steps, departures, ["end"], "left").selectExpr("node", "end", "hops", "goes_on IS NULL AS arrived"),
-        "links",
+    passes = Passes("links")
+    state = passes.store(
+        join_on(steps, departures, ["end"], "left").selectExpr("node", "end", "hops", "goes_on IS NULL AS arrived")
     )
     under_way, earlier = state.where("NOT arrived").count(), None
     while under_way not in (0, earlier):
@@ -34,7 +34,7 @@ def follow_links(links: DataFrame, source: str, target: str) -> DataFrame:
             .join(onward, "end")
             .selectExpr("node", "next_end AS end", "hops + next_hops AS hops", "arrives AS arrived")
         )
-        state = materialize(state.where("arrived").unionByName(jumped), "links")
+        state = passes.store(state.where("arrived").unionByName(jumped))
         under_way, earlier = state.where("NOT arrived").count(), under_way
     return state.selectExpr("node", "if(arrived, end, NULL) AS end", "if(arrived, hops, NULL) AS hops")
 
@@ -49,8 +49,9 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     edges = links.where(F.col(one) != F.col(other)).select(
         F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
     )
+    passes = Passes("components")
     while True:
-        edges = materialize(_small_star(_large_star(edges)), "components")
+        edges = passes.store(_small_star(_large_star(edges)))
         if edges.where("moved").isEmpty():
             return edges.selectExpr("high AS node", "low AS component")
 

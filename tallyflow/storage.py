@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import tempfile
+import os
+import re
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
-from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +38,17 @@ class Location:
         matches = self._fs.globStatus(self._path) or ()
         return sum(self._fs.getContentSummary(match.getPath()).getLength() for match in matches)
 
+    def file_versions(self) -> list[tuple[str, int, int]]:
+        """The path, size and modification time of every file at or below this path, which may be a glob pattern."""
+        versions, pending = [], list(self._fs.globStatus(self._path) or ())
+        while pending:
+            status = pending.pop()
+            if status.isDirectory():
+                pending += self._fs.listStatus(status.getPath())
+            else:
+                versions.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+        return sorted(versions)
+
     def contains(self, other: Location) -> bool:
         """Whether `other` is this location or lies below it."""
         return f"{other.path}/".startswith(f"{self.path}/")
@@ -75,15 +86,15 @@ class Location:
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path below the shared folder that the cluster names in `spark.checkpoint.dir`.
 
-    Only a local session may leave that setting out; it then gets a temporary folder.
+    Only a session in a single process may leave that setting out. It then works in the folder that the environment
+    variable TALLYFLOW_WORK_DIR names, or else in its warehouse. The session itself is never changed.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise DeclarationError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(Path(tempfile.mkdtemp(prefix="tallyflow-")).as_uri())
-        root = context.getCheckpointDir()
+        root = os.environ.get("TALLYFLOW_WORK_DIR") or f"{spark.conf.get('spark.sql.warehouse.dir')}/tallyflow-work"
     return Location(spark, f"{root}/{label}-{uuid4().hex}").path
 
 
