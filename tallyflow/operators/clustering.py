@@ -15,6 +15,17 @@ BITS_PER_KEY = 8
 SAMPLED_ROWS = 10_000
 
 
+def in_key_order(rows: DataFrame, keys: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """The same rows in sorted partitions that each hold one range of `keys`, so that neighbouring keys share a file.
+
+    Spark chooses their number unless `partitions` does. A very frequent key is split by the tasks that read it.
+    """
+    order, reader = list(map(column, keys)), helper_name("reader")
+    count = [partitions] if partitions else []
+    ranged = rows.withColumn(reader, F.spark_partition_id()).repartitionByRange(*count, *order, reader)
+    return ranged.sortWithinPartitions(*order).drop(reader)
+
+
 def cluster_by(rows: DataFrame, keys: Sequence[str], partitions: int, within: Sequence[str] = ()) -> DataFrame:
     """The same rows in about `partitions` sorted partitions of like size, along a Z-order curve over `keys`.
 

@@ -55,7 +55,7 @@ def union_by_name(frames: Sequence[DataFrame]) -> DataFrame:
     return union_by_name(frames[:half]).unionByName(union_by_name(frames[half:]), allowMissingColumns=True)
 
 
-def combined_schema(stored: StructType, incoming: StructType, widen: bool = False) -> StructType:
+def combined_schema(stored: StructType, incoming: StructType, widen: bool = False, owner: str = "") -> StructType:
     """The schema of a table after it has taken rows of the `incoming` schema.
 
     A shared column must fit the stored type. A column on one side only is refused unless `widen` is set.
@@ -72,7 +72,7 @@ def combined_schema(stored: StructType, incoming: StructType, widen: bool = Fals
         problems += [f"{field.name} is missing" for name, field in old.items() if name not in new]
         problems += [f"{field.name} is new" for field in added]
     if problems:
-        raise SchemaError(f"the columns do not fit the table: {'; '.join(problems)}")
+        raise SchemaError(f"the columns{f' of {owner}' if owner else ''} do not fit the table: {'; '.join(problems)}")
     return StructType([*stored, *added]).toNullable()
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.functions.names import any_null, column, helper_name
+from tallyflow.functions.names import any_null, column, helper_name, quoted
 
 REPEATS_PER_CHUNK = 10_000
 # The types whose values come back from Python unchanged and that Parquet orders as Spark does.
@@ -43,6 +43,15 @@ def in_key_range(rows: DataFrame, keys: Sequence[str]) -> Column:
     return condition
 
 
+def in_id_ranges(rows: DataFrame, key: str, max_ranges: int = 64) -> Column:
+    """Like `in_key_range` for an integer key, but leaving out the gaps, so that a stray id does not widen the range."""
+    lowest, highest = rows.agg(F.min(column(key)), F.max(column(key))).first()
+    shift = (((highest or 0) - (lowest or 0)) // (max_ranges - 1)).bit_length()
+    extents = rows.groupBy(F.shiftright(column(key), shift)).agg(F.min(column(key)), F.max(column(key))).collect()
+    ranges = [f"{quoted(key)} >= {low} AND {quoted(key)} <= {high}" for _, low, high in extents if low is not None]
+    return F.expr(" OR ".join(ranges) or "false")
+
+
 def repeat_rows(rows: DataFrame, times: str, chunk: int = REPEATS_PER_CHUNK) -> DataFrame:
     """Each row as often as its positive column `times` says, without that column.
 

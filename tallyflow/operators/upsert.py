@@ -6,12 +6,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyflow.errors import DeclarationError
 from tallyflow.functions.names import as_names, column, helper_name
 from tallyflow.operators.columns import combined_schema, conform, resolve_names
 from tallyflow.operators.joins import join_on
 
+# An optional column of incoming rows: the lower-case names of the columns about which a row says nothing.
+UNSUPPLIED = "_tallyflow_unsupplied"
+
 
 @dataclass(frozen=True)
 class MergeRule:
@@ -41,37 +45,41 @@ class MergeRule:
         return F.expr(self.delete_when or "false").eqNullSafe(True)
 
 
-def upsert(stored: DataFrame, incoming: DataFrame, rule: MergeRule) -> DataFrame:
+def upsert(stored: DataFrame, incoming: DataFrame, rule: MergeRule, matched: DataFrame | None = None) -> DataFrame:
     """The stored rows after a merge: matched rows are updated, new keys inserted, the rest kept.
 
     `incoming` holds at most one row for each key that can match. A key that is stored several times stays
-    that many times.
+    that many times. `matched`, if already known, holds the keys that both sides have, and saves a pass over `stored`.
 
     A left join and an anti join stand in for one full outer join, which Spark cannot split when a stored
     key is very frequent.
     """
-    schema = combined_schema(stored.schema, incoming.schema, rule.widen)
+    schema = combined_schema(stored.schema, incoming.drop(UNSUPPLIED).schema, rule.widen)
     supplied = {name.lower() for name in incoming.columns}
-    stored, incoming = conform(stored, schema), conform(incoming, schema)
+    gaps = [incoming.schema[UNSUPPLIED]] if UNSUPPLIED in supplied else []
+    stored, incoming = conform(stored, schema), conform(incoming, StructType([*schema, *gaps]))
     keys = resolve_names(stored, rule.keys)
     updatable = [name for name in schema.names if name.lower() in supplied and name not in keys]
 
     offer, deletes = helper_name("offer"), helper_name("deletes")
-    offers = incoming.select(
-        *map(column, keys), F.struct(*map(column, updatable)).alias(offer), rule.is_deletion().alias(deletes)
-    )
+    values = F.struct(*map(column, updatable), *(field.name for field in gaps))
+    offers = incoming.select(*map(column, keys), values.alias(offer), rule.is_deletion().alias(deletes))
     accepted = F.col(offer).isNotNull()
     if rule.version_by:
         version = resolve_names(stored, rule.version_by)
         offered_version = F.struct(*(F.col(offer)[name].alias(name) for name in version))
         accepted &= offered_version > F.struct(*map(column, version))
 
+    def new_value(name: str) -> Column:
+        taken = accepted & ~F.array_contains(F.col(offer)[UNSUPPLIED], name.lower()) if gaps else accepted
+        return F.when(taken, F.col(offer)[name]).otherwise(column(name))
+
     updated = (
         join_on(stored, offers, keys, "left", rule.null_safe)
         .where(~(accepted & F.col(deletes)))
-        .withColumns({n: F.when(accepted, F.col(offer)[n]).otherwise(column(n)) for n in updatable})
+        .withColumns({name: new_value(name) for name in updatable})
         .drop(offer, deletes)
     )
-    stored_keys = stored.select(*map(column, keys)).distinct()
+    stored_keys = stored.select(*map(column, keys)).distinct() if matched is None else matched.toDF(*keys)
     inserted = join_on(incoming.where(~rule.is_deletion()), stored_keys, keys, "left_anti", rule.null_safe)
-    return updated.unionByName(inserted)
+    return updated.unionByName(inserted.drop(UNSUPPLIED))

@@ -11,8 +11,8 @@ from __future__ import annotations
 import json
 import logging
 import math
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 from urllib.parse import unquote
 from uuid import uuid4
@@ -23,10 +23,10 @@ from pyspark.sql.types import StructType
 
 from tallyflow.errors import AmbiguousMergeError, MissingInputError
 from tallyflow.functions.names import as_names, column, helper_name
-from tallyflow.operators.clustering import cluster_by
+from tallyflow.operators.clustering import cluster_by, in_key_order
 from tallyflow.operators.columns import combined_schema, conform, resolve_names
 from tallyflow.operators.joins import in_key_range, join_on
-from tallyflow.operators.upsert import MergeRule, upsert
+from tallyflow.operators.upsert import UNSUPPLIED, MergeRule, upsert
 from tallyflow.storage import Location, staged
 
 log = logging.getLogger(__name__)
@@ -45,22 +45,35 @@ class WriteId(NamedTuple):
     number: int
 
 
+class MergeReport(NamedTuple):
+    """How many data files a merge left as they were, took out of the table, and wrote."""
+
+    kept: int
+    replaced: int
+    added: int
+
+
 @dataclass(frozen=True)
 class _Version:
-    """The content of a table: whole write folders or single files, relative to `data/`."""
+    """The content of a table: whole write folders or single files, relative to `data/`.
+
+    `clustered` names the write folders that a compaction made, with its keys.
+    """
 
     number: int
     schema: StructType
     partition_by: Sequence[str]
     paths: Sequence[str] = ()
     last_writes: Mapping[str, int] = field(default_factory=dict)
+    clustered: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
     def includes(self, write_id: WriteId | None) -> bool:
         return write_id is not None and self.last_writes.get(write_id.writer, -1) >= write_id.number
 
     def successor(self, schema: StructType, paths: Sequence[str], write_id: WriteId | None) -> _Version:
         last_writes = {**self.last_writes, write_id.writer: write_id.number} if write_id else self.last_writes
-        return _Version(self.number + 1, schema.toNullable(), self.partition_by, paths, last_writes)
+        clustered = {folder: self.clustered[folder] for folder in map(_folder_of, paths) if folder in self.clustered}
+        return _Version(self.number + 1, schema.toNullable(), self.partition_by, paths, last_writes, clustered)
 
     def to_json(self) -> str:
         return json.dumps({**vars(self), "schema": self.schema.jsonValue()})
@@ -85,6 +98,11 @@ class Table:
     def exists(self) -> bool:
         return self._latest() is not None
 
+    def schema(self) -> StructType | None:
+        """The current columns, or None if the table is missing. No data file is looked at."""
+        version = self._latest()
+        return version and version.schema
+
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the returned frame."""
         version = self._existing()
@@ -115,53 +133,72 @@ class Table:
         if not version.includes(write_id):
             self._write(version, rows, (), write_id)
 
-    def merge(self, rows: DataFrame, rule: MergeRule, write_id: WriteId | None = None) -> None:
-        """Upsert rows, at most one for each key, then compact the table if it has too many files.
+    def merge(
+        self, rows: DataFrame, rule: MergeRule, write_id: WriteId | None = None, compact: bool = True
+    ) -> MergeReport:
+        """Upsert rows, at most one for each key, then `compact` the table if it has too many files.
 
-        Only the files that hold a matching key are rewritten; of the others just the keys are read, and only
-        within the range of keys that `rows` spans.
+        Only the files that hold a matching key are rewritten; of the others just the keys are read, and only within the
+        range of keys that `rows` spans. New files are written in order of the key, so a later batch of neighbouring
+        keys again meets few of them.
         """
-        version = self._latest() or self._empty(rows)
+        plain = rows.drop(UNSUPPLIED)
+        version = self._latest() or self._empty(plain)
+        file_count, touched = len(self._files(version, version.paths)), {}
         if version.includes(write_id):
-            return
-        schema = combined_schema(version.schema, rows.schema, rule.widen)
+            return MergeReport(file_count, 0, 0)
+        schema = combined_schema(version.schema, plain.schema, rule.widen)
         keys = resolve_names(rows, rule.keys)
+        order = [*version.partition_by, *keys]
         if not version.paths:
-            self._write(version, conform(rows.where(~rule.is_deletion()), schema), (), write_id)
+            first = conform(rows.where(~rule.is_deletion()), schema)
+            folder = self._write(version, in_key_order(first, order), (), write_id)
         else:
-            with staged(rows, "incoming") as incoming:
-                touched = self._files_matching(version, incoming, keys, rule.null_safe)
-                merged = upsert(self._rows(version, touched), incoming, rule)
-                self._write(version, merged, self._paths_without(version, touched), write_id)
-        self.compact(keys)
+            with (
+                staged(rows, "incoming") as incoming,
+                staged(self._matches(version, incoming, keys, rule.null_safe), "matches") as matches,
+            ):
+                touched = _matched_files(matches, keys)
+                merged = upsert(self._rows(version, touched), incoming, rule, matches.select("key.*"))
+                count = self._packed_count(sum(touched.values()) + _stored_bytes(incoming))
+                kept = self._paths_without(version, touched)
+                folder = self._write(version, in_key_order(merged, order, count), kept, write_id)
+        report = MergeReport(file_count - len(touched), len(touched), len(self._files(version, [folder])))
+        log.info("merged into %s: %d data files kept, %d replaced, %d added", self.path, *report)
+        if compact and report.kept + report.added > MAX_DATA_FILES:
+            self.compact(keys)
+        return report
 
     def compact(
         self, keys: str | Iterable[str], max_files: int = MAX_DATA_FILES, file_bytes: int = TARGET_FILE_BYTES
     ) -> bool:
-        """If there are more than `max_files` data files, pack the small ones into few, clustered by `keys`.
+        """If there are more than `max_files` data files, cluster by `keys` all that are not yet, whatever their size.
 
-        Files of a good size stay, and so do the small ones unless packing at least halves their number, so
-        a table that needs more than `max_files` is not rewritten over and over. Tells whether it packed.
+        The small files of earlier compactions are packed with them. Clustered files of a good size stay, so a table
+        that needs more than `max_files` is not rewritten over and over. Tells whether anything was rewritten.
         """
         version = self._existing()
-        file_count = len(self._scan(version, version.paths).inputFiles())
-        if file_count <= max_files:
+        current = self._files(version, version.paths)
+        if len(current) <= max_files:
             return False
-        listing = self._listing(self._full(version.paths))
-        small = listing.where(F.col("length") < file_bytes // 2).select("path", "length").collect()
-        packed_count = self._packed_count(sum(length for _, length in small), max_files, file_bytes)
-        files = [_relative(path) for path, _ in small]
-        partition_count = len({tuple(name.split("/")[1:-1]) for name in files})
-        if 2 * max(packed_count, partition_count) > len(files):
+        keys = resolve_names(self._rows(version, ()), keys)
+        scattered = {name for name in current if version.clustered.get(_folder_of(name)) != keys}
+        if not scattered:
             return False
 
-        rows = self._rows(version, version.paths if len(files) == file_count else files)
-        packed = cluster_by(rows, resolve_names(rows, keys), packed_count, version.partition_by)
-        self._write(version, packed, self._paths_without(version, files), None)
-        log.info("compacted %d of the %d files of %s", len(files), file_count, self.path)
+        listing = self._listing(self._full(version.paths)).select("path", "length").collect()
+        sizes = {_relative(path): length for path, length in listing}
+        files = [name for name in current if name in scattered or sizes[name] < file_bytes // 2]
+        rows = self._rows(version, version.paths if len(files) == len(current) else files)
+        count = self._packed_count(sum(map(sizes.get, files)), max_files, file_bytes)
+        packed = cluster_by(rows, keys, min(count, len(files)), version.partition_by)
+        self._write(version, packed, self._paths_without(version, files), None, clustered_by=keys)
+        log.info("compacted %d of the %d files of %s", len(files), len(current), self.path)
         return True
 
-    def _packed_count(self, total_bytes: int, max_files: int, file_bytes: int) -> int:
+    def _packed_count(
+        self, total_bytes: int, max_files: int = MAX_DATA_FILES, file_bytes: int = TARGET_FILE_BYTES
+    ) -> int:
         """Files of the target size, or smaller ones if that keeps all cores busy and stays far below the limit."""
         in_parallel = min(self.spark.sparkContext.defaultParallelism, max_files // 4, total_bytes // MIN_FILE_BYTES)
         return max(1, in_parallel, math.ceil(total_bytes / file_bytes))
@@ -179,12 +216,22 @@ class Table:
     def _empty(self, rows: DataFrame) -> _Version:
         return _Version(0, rows.schema, resolve_names(rows, self._partition_by))
 
-    def _write(self, base: _Version, rows: DataFrame, kept: Sequence[str], write_id: WriteId | None) -> None:
-        """Write `rows` to a new folder, then publish the version that reads it and the paths `kept`."""
+    def _write(
+        self,
+        base: _Version,
+        rows: DataFrame,
+        kept: Sequence[str],
+        write_id: WriteId | None,
+        clustered_by: Sequence[str] = (),
+    ) -> str:
+        """Write `rows` to a new folder, publish the version that reads it and the paths `kept`, and name the folder."""
         folder = f"{_WRITE_FOLDER}{uuid4().hex}"
         rows.write.partitionBy(*base.partition_by).parquet(f"{self._data.path}/{folder}")
+        if clustered_by:
+            base = replace(base, clustered={**base.clustered, folder: clustered_by})
         version = base.successor(rows.schema, [*kept, folder], write_id)
         (self._versions / f"{version.number:010d}.json").publish_text(version.to_json())
+        return folder
 
     def _full(self, paths: Iterable[str]) -> list[str]:
         return [f"{self._data.path}/{path}" for path in paths]
@@ -195,28 +242,44 @@ class Table:
     def _scan(self, version: _Version, paths: Iterable[str]) -> DataFrame:
         return self.spark.read.schema(version.schema).option("basePath", self._data.path).parquet(*self._full(paths))
 
+    def _files(self, version: _Version, paths: Collection[str]) -> list[str]:
+        return list(map(_relative, self._scan(version, paths).inputFiles())) if paths else []
+
     def _rows(self, version: _Version, paths: Iterable[str]) -> DataFrame:
         return self._scan(version, paths).select(*map(column, version.schema.names))
 
-    def _files_matching(
-        self, version: _Version, incoming: DataFrame, keys: Sequence[str], null_safe: bool
-    ) -> list[str]:
-        """The data files that hold a key of `incoming`. One name per file is fetched, never a row."""
-        path, offers = helper_name("path"), helper_name("offers")
+    def _matches(self, version: _Version, incoming: DataFrame, keys: Sequence[str], null_safe: bool) -> DataFrame:
+        """Each `key` of `incoming` with the `path` and `size` of every file that holds it, and how many `offers`."""
+        file, offers, key = helper_name("file"), helper_name("offers"), list(map(column, keys))
         scan = self._scan(version, version.paths)
-        file_path = scan.metadataColumn("_metadata")["file_path"].alias(path)
-        stored = scan.where(in_key_range(incoming, keys)).select(*map(column, keys), file_path)
-        offered = incoming.groupBy(*map(column, keys)).agg(F.count("*").alias(offers))
-        matches = join_on(stored, offered, keys, "inner", null_safe).groupBy(path).max(offers).collect()
-        if any(most > 1 for _, most in matches):
-            raise AmbiguousMergeError(f"several incoming rows have the same stored key ({', '.join(keys)})")
-        return [_relative(uri) for uri, _ in matches]
-
-    def _paths_without(self, version: _Version, files: Sequence[str]) -> list[str]:
+        metadata = scan.metadataColumn("_metadata")
+        place = F.struct(metadata["file_path"].alias("path"), metadata["file_size"].alias("size")).alias(file)
+        stored = scan.where(in_key_range(incoming, keys)).select(*key, place)
+        offered = incoming.groupBy(*key).agg(F.count("*").alias(offers))
+        matches = join_on(stored, offered, keys, "inner", null_safe).distinct()
+        return matches.select(F.struct(*key).alias("key"), f"{file}.*", F.col(offers).alias("offers"))
+
+    def _paths_without(self, version: _Version, files: Collection[str]) -> list[str]:
         """The paths of `version` less `files`. A folder that loses a file is from then on listed by file."""
-        broken = {name.partition("/")[0] for name in files}.intersection(version.paths)
-        spelled_out = map(_relative, self._scan(version, broken).inputFiles())
-        return sorted({*version.paths, *spelled_out} - broken - set(files))
+        broken = set(map(_folder_of, files)).intersection(version.paths)
+        return sorted({*version.paths, *self._files(version, broken)} - broken - set(files))
+
+
+def _matched_files(matches: DataFrame, keys: Sequence[str]) -> dict[str, int]:
+    """The files that hold a match, with their sizes. One entry per file is fetched, never a row."""
+    files = matches.groupBy("path", "size").max("offers").collect()
+    if any(most > 1 for _, _, most in files):
+        raise AmbiguousMergeError(f"several incoming rows have the same stored key ({', '.join(keys)})")
+    return {_relative(uri): size for uri, size, _ in files}
+
+
+def _stored_bytes(scan: DataFrame) -> int:
+    folders = {unquote(uri).rpartition("/")[0] for uri in scan.inputFiles()}
+    return sum(Location(scan.sparkSession, folder).size() for folder in folders)
+
+
+def _folder_of(path: str) -> str:
+    return path.partition("/")[0]
 
 
 def _relative(uri: str) -> str:

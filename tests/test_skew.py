@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from tallyflow import MergeRule, Table, latest_per_key, upsert
 from tallyflow.operators import graphs
+from tallyflow.operators.clustering import in_key_order
 from tallyflow.operators.peers import with_peer_aggregate, with_peer_rank
+from tallyflow.storage import Passes, staged
 from tests.comparing import plan_of
 
 SPLIT_JOIN = "Join(skew=true)"
@@ -35,13 +37,13 @@ def executed_plan(result):
 
 @pytest.fixture
 def graph_plans(monkeypatch):
-    plans, materialize = [], graphs.materialize
+    plans, store = [], Passes.store
 
-    def note_plan(result, label):
+    def note_plan(passes, result):
         plans.append(executed_plan(result))
-        return materialize(result, label)
+        return store(passes, result)
 
-    monkeypatch.setattr(graphs, "materialize", note_plan)
+    monkeypatch.setattr(Passes, "store", note_plan)
     return plans
 
 
@@ -50,14 +52,14 @@ def test_upsert_splits_a_key_that_is_stored_very_often(rows):
 
 
 def test_search_for_the_files_to_rewrite_splits_it_too(spark, tmp_path, rows, monkeypatch):
-    table, plans, collect = Table(spark, str(tmp_path / "table")), [], type(rows).collect
+    table, plans = Table(spark, str(tmp_path / "table")), []
 
-    def note_plan(result):
+    def note_plan(result, label):
         plans.append(executed_plan(result))
-        return collect(result)
+        return staged(result, label)
 
     table.append(rows.selectExpr("if(key = 0, repeat('hot', 900), string(key)) AS key", "id"))
-    monkeypatch.setattr(type(rows), "collect", note_plan)
+    monkeypatch.setattr("tallyflow.sinks.table.staged", note_plan)
     table.merge(latest_per_key(table.read(), "key", "id"), MergeRule("key"))
     (search,) = (plan for plan in plans if "Join" in plan)
     assert SPLIT_JOIN in search
@@ -77,3 +79,8 @@ def test_links_into_one_hub_are_split(rows, graph_plans):
 def test_edges_of_a_hub_are_split_whether_it_is_the_smallest_node_or_the_greatest(rows, graph_plans, hub):
     graphs.connected_components(rows.replace(0, hub, "key"), "key", "id")
     assert SPLIT_JOIN in graph_plans[0]
+
+
+def test_writing_in_key_order_splits_a_very_frequent_key(rows):
+    sizes = [size for _, size in in_key_order(rows, ["key"], 16).groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 0.2 * sum(sizes)

@@ -159,6 +159,21 @@ def test_merge_does_not_open_partitions_outside_its_range_of_keys(spark, tmp_pat
     assert bag(table.read().where("key IS DISTINCT FROM 'a'")) == bag([("m", 4), ("z", 5), (None, 6)])
 
 
+def test_neighbouring_keys_rewrite_at_most_two_files_also_after_earlier_merges(spark, table, configure):
+    def batch(first, end, value):
+        return spark.range(first, end).selectExpr("format_string('%05d', id) AS key", f"{value} AS value")
+
+    configure({"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    assert table.merge(batch(0, 35_000, 0).repartition("key"), BY_KEY) == (0, 0, 32)
+    for first in (9_000, 20_000, 9_100):
+        before = set(table.data_files())
+        report = table.merge(batch(first, first + 150, 1), BY_KEY)
+        after = set(table.data_files())
+        assert report == (len(before & after), len(before - after), len(after - before))
+        assert 1 <= report.replaced <= 2
+    assert bag(table.read().groupBy("value").count()) == bag([(1, 400), (0, 34_600)])
+
+
 def test_keys_of_a_type_without_exact_ranges_still_match(table, rows):
     schema = "key double, value int"
     table.append(rows((float("nan"), 1), (0.5, 1), schema=schema))
@@ -206,6 +221,17 @@ def test_compaction_starts_above_the_limit_and_is_not_repeated(spark, table):
     assert bag(table.read()) == bag(original)
 
 
+def test_large_files_are_clustered_once_and_later_ones_without_them(spark, table):
+    limits = {"max_files": 3, "file_bytes": 2_000}
+    table.append(spark.range(12_000, numPartitions=12).selectExpr("hash(id) AS a"))
+    assert table.compact("a", **limits)
+    clustered = set(table.data_files())
+    assert len(clustered) > limits["max_files"] and not table.compact("a", **limits)
+    table.append(spark.range(2, numPartitions=2).selectExpr("int(id) AS a"))
+    assert table.compact("a", **limits)
+    assert clustered < set(table.data_files()) and table.read().count() == 12_002
+
+
 def test_compaction_clusters_by_every_key(spark, table):
     scattered = spark.range(40_000, numPartitions=64).selectExpr("hash(id) AS a", "hex(hash(id, 1)) AS b")
     table.append(scattered)
