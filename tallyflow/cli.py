@@ -80,14 +80,14 @@ def audit(spark: SparkSession, options: Namespace) -> None:
 
 def compare_years(spark: SparkSession, options: Namespace) -> None:
     """List the totals that changed between two yearly files, and fail if none did."""
-    settings = RunSettings(input_dir=options.input_dir)
+    settings = RunSettings(input_dir=options.input_dir, reader_options=dict(options.option))
     report = check_year_changes(spark, _declaration(spark, options), options.start_year, options.end_year, settings)
     _save(report.findings, options)
 
 
 def check_totals(spark: SparkSession, options: Namespace) -> None:
     """List the places of a yearly file whose stated total is not men plus women."""
-    settings = RunSettings(input_dir=options.input_dir)
+    settings = RunSettings(input_dir=options.input_dir, reader_options=dict(options.option))
     _save(check_sex_totals(spark, _declaration(spark, options), options.year, settings).findings, options)
 
 
@@ -122,7 +122,7 @@ def read_table(spark: SparkSession, options: Namespace) -> None:
 
 
 def compact(spark: SparkSession, options: Namespace) -> None:
-    """Pack the small files of a table into few, clustered by its key."""
+    """Rewrite a table of many files into fewer, clustered by its key."""
     if not Table(spark, options.table).compact(options.key, options.max_files):
         log.info("%s needs no compaction", options.table)
 
@@ -139,6 +139,8 @@ def _parser() -> ArgumentParser:
     session.add_argument("--conf", **settings, help="a Spark setting")
     declared.add_argument("--declaration", "--metadata", required=True, help="the JSON file with the dataflows")
     declared.add_argument("--input-dir", help="the folder below which the declared input paths lie")
+    declared.add_argument("--option", **settings, help="a reader option for every input, such as multiLine=false")
+    declared.add_argument("--dataflow", action="append", help="use only the dataflow of this name; may be repeated")
     load.add_argument("--years-file", "--years_file", required=True, help="the values for {{ year }}, one a line")
     load.add_argument("--output-dir", help="the folder below which the declared output paths lie")
     load.add_argument("--tables-dir", default=RunSettings.tables_dir, help="the folder of the tables")
@@ -232,7 +234,8 @@ def _own_session(options: Namespace) -> Iterator[SparkSession]:
 
 
 def _declaration(spark: SparkSession, options: Namespace) -> Declaration:
-    return Declaration.from_json(_read_text(spark, options.declaration))
+    declaration = Declaration.from_json(_read_text(spark, options.declaration))
+    return declaration.only(options.dataflow) if options.dataflow else declaration
 
 
 def _run_settings(spark: SparkSession, options: Namespace) -> RunSettings:
@@ -241,6 +244,7 @@ def _run_settings(spark: SparkSession, options: Namespace) -> RunSettings:
         input_dir=options.input_dir,
         output_dir=options.output_dir,
         tables_dir=options.tables_dir,
+        reader_options=dict(options.option),
         run_date=options.run_date,
         run_id=options.run_id,
     )

@@ -1,12 +1,13 @@
-"""Raw lines of semicolon-separated text, for jobs that judge lines instead of loading them.
+"""Raw lines of delimited text, for jobs that must not lose or join any line, however broken.
 
 All quantifiers are possessive, so a line of any length is matched in linear time and constant stack.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ANY_FIELD = '(?:"[^"]*+"?+)*+[^;]*+'
 _SOUND_FIELD = '(?:(?:"[^"]*+")++|[^;"]*+)'
 
 
@@ -25,10 +26,11 @@ def is_well_quoted(line: Column) -> Column:
     return ~line.contains('"') | line.rlike(rf"^{_SOUND_FIELD}(?:;{_SOUND_FIELD})*+\z")
 
 
-def split_fields(line: Column) -> Column:
+def split_fields(line: Column, delimiter: str = ";") -> Column:
     """The fields of a line, quotes still on. An unclosed quote runs to the end of the line."""
-    quote_aware = F.regexp_extract_all(F.concat(F.lit(";"), line), F.lit(f";({_ANY_FIELD})"))
-    return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, ";"))
+    mark = rf"\x{{{ord(delimiter):x}}}"
+    quote_aware = F.regexp_extract_all(F.concat(F.lit(delimiter), line), F.lit(f'{mark}((?:"[^"]*+"?+)*+[^{mark}]*+)'))
+    return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, re.escape(delimiter)))
 
 
 def field_value(field: Column) -> Column:

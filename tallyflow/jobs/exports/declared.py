@@ -1,4 +1,4 @@
-"""Exports that fan the dataset `population` out to several folders, as the JSON files here declare."""
+"""Exports that fan one dataset out to several folders, as the JSON files here declare."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from tallyflow.jobs.population import FIGURE_COLUMNS, yearly_files
 from tallyflow.plans.declaration import Declaration
 from tallyflow.plans.runner import run_declaration
 from tallyflow.plans.settings import RunSettings
+from tallyflow.sinks.files import FileTarget
 from tallyflow.sources.datasets import read_dataset
 from tallyflow.sources.family import FileFamily
 from tallyflow.storage import new_folder
@@ -34,6 +35,16 @@ def export_by_format(spark: SparkSession, data_dir: str, output_dir: str | None
     return stored.withColumnRenamed("output", "file_format")
 
 
+def export_archive(spark: SparkSession, settings: RunSettings) -> dict[str, DataFrame]:
+    """Publish each `archivo/poblacion<year>.csv` as a Parquet folder of its name, and the newest also as `last`.
+
+    A folder has its own file's columns and none of another year's. The result is each folder as stored, by name.
+    """
+    report = run_declaration(spark, Declaration.from_package(__package__, "archive_by_file.json"), settings)
+    folders = [*(file.file_id for file in report.files), "last"]
+    return {name: spark.read.parquet(settings.place_target(FileTarget(name, "parquet")).path) for name in folders}
+
+
 def _export(
     spark: SparkSession, declaration: str, population: DataFrame | FileFamily, output_dir: str | None
 ) -> DataFrame:

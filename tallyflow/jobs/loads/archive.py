@@ -12,17 +12,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyflow.concurrency import side_by_side
-from tallyflow.jobs.population import CSV_OPTIONS, FIGURE_COLUMNS, FIGURE_KEY
+from tallyflow.jobs.population import FIGURE_COLUMNS, FIGURE_KEY
 from tallyflow.operators.columns import conform
 from tallyflow.operators.upsert import MergeRule
 from tallyflow.sinks.table import Table
 from tallyflow.sources.datasets import FIGURES
-from tallyflow.sources.family import FileFamily
+from tallyflow.sources.family import LINE_NO, FileFamily
 from tallyflow.sources.files import FileSource, read_family, read_file
 
 log = logging.getLogger(__name__)
 
-ARCHIVE = FileSource("archivo/poblacion{{ year }}.csv", "csv", CSV_OPTIONS, file_id_column="file_id")
+ARCHIVE = FileSource(
+    "archivo/poblacion{{ year }}.csv",
+    "csv",
+    {"header": True, "delimiter": ";"},
+    file_id_column="file_id",
+    line_by_line=True,
+)
 KNOWN_COLUMNS = f"file_id string, {FIGURES}, poblacion string, periodo string, notas string"
 BACKFILLED_COLUMNS = f"file_year int, {FIGURES}, file_path string"
 
@@ -30,7 +36,7 @@ BACKFILLED_COLUMNS = f"file_year int, {FIGURES}, file_path string"
 def read_archive(spark: SparkSession, archive_dir: str, years: Iterable[object]) -> DataFrame:
     """The lines of each year's archive file under all columns ever used, null where a file has none."""
     family = read_family(spark, replace(ARCHIVE, path=f"{archive_dir}/{ARCHIVE.path}"), years)
-    return _without_lone_quotes(conform(family.rows, StructType.fromDDL(KNOWN_COLUMNS)))
+    return conform(family.rows, StructType.fromDDL(KNOWN_COLUMNS))
 
 
 def backfill_archive(archive_dir: str, listing: DataFrame, table: Table) -> dict[str, str]:
@@ -47,10 +53,11 @@ def backfill_archive(archive_dir: str, listing: DataFrame, table: Table) -> dict
             skipped[path] = problem
             log.warning("skipped %s: %s", path, problem)
         else:
-            scans[path] = scan.select(*FIGURE_COLUMNS, F.lit(year).alias("file_year"), F.lit(path).alias("file_path"))
+            origin = (F.lit(year).alias("file_year"), F.lit(path).alias("file_path"))
+            scans[path] = scan.select(*FIGURE_COLUMNS, *origin, LINE_NO)
 
     rule = MergeRule(("file_year", *FIGURE_KEY))
-    family = FileFamily.of_scans(spark, scans).transform(_without_lone_quotes)
+    family = FileFamily.of_scans(spark, scans)
     latest = family.last_line_per_key(rule.keys).dropna(subset=FIGURE_KEY) if scans else family.rows
     table.merge(conform(latest, StructType.fromDDL(BACKFILLED_COLUMNS)), rule)
     return skipped
@@ -60,9 +67,3 @@ def _header_problem(header: Iterable[str]) -> str:
     names = [name.lower() for name in header]
     faults = (name for name in FIGURE_COLUMNS if names.count(name) != 1)
     return ", ".join(f"{name} is {'repeated' if name in names else 'missing'}" for name in faults)
-
-
-def _without_lone_quotes(rows: DataFrame) -> DataFrame:
-    """A line cut right after an opening quote ends in an empty field, which Spark reads as the quote itself."""
-    texts = [name for name, kind in rows.dtypes if kind == "string"]
-    return rows.withColumns({name: F.nullif(F.col(name), F.lit('"')) for name in texts})

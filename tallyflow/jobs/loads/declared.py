@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import hashlib
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyflow.plans.declaration import Declaration
+from tallyflow.plans.progress import input_digest
 from tallyflow.plans.runner import RunReport, run_declaration
 from tallyflow.plans.settings import RunSettings
 from tallyflow.storage import new_folder
@@ -24,15 +24,45 @@ def load_yearly_files(spark: SparkSession, settings: RunSettings) -> RunReport:
     `last` is replaced by the newest file and `historic` gains all rows under their load date. The table
     `merged` keeps the last line of each place, and the table `raw` gains the rows by sex.
 
-    With a run date the load is restartable: starting it again for the same date and years completes it.
+    With a run date the load is restartable: starting it again for the same date and files completes it. A corrected
+    file makes it a new run.
     """
-    return run_declaration(spark, yearly_declaration(), _restartable(settings, "yearly"))
+    return _run_restartably(spark, yearly_declaration(), settings)
 
 
 def load_age_files(spark: SparkSession, settings: RunSettings) -> DataFrame:
     """Merge the rows by sex of `edades<year>.csv` into a table keyed by section, sex and age, and return it."""
     declaration = Declaration.from_package(__package__, "population_by_age.json")
-    (table,) = run_declaration(spark, declaration, _restartable(settings, "ages")).outputs
+    (table,) = _run_restartably(spark, declaration, settings).outputs
+    return table.read()
+
+
+def refresh_and_publish(spark: SparkSession, settings: RunSettings) -> DataFrame:
+    """Merge `poblacion<year>.csv` into the table `population`, then publish that table's rows by sex as JSON.
+
+    The publication reads the table from storage, so it also holds the places that these files no longer name. Its
+    column `refreshed` tells the two kinds apart. The published rows are returned.
+    """
+    declaration = Declaration.from_package(__package__, "refresh_and_publish.json")
+    return _run_restartably(spark, declaration, settings).outputs[-1].read()
+
+
+def merge_archive_years(spark: SparkSession, settings: RunSettings) -> DataFrame:
+    """Merge `archivo/poblacion<year>.csv`, whose columns drift, into one table by place and sex, and return it.
+
+    The table gains every column that a file brings. A value stays until a later file has both its key and its column.
+    """
+    declaration = Declaration.from_package(__package__, "archive_merge.json")
+    (table,) = _run_restartably(spark, declaration, settings).outputs
+    return table.read()
+
+
+def summarise_coasts(spark: SparkSession, settings: RunSettings) -> DataFrame:
+    """Store and return the places, people, area and density of each region's coast and interior in every year.
+
+    The inputs are `poblacion<year>.parquet` and the two registers.
+    """
+    (table,) = run_declaration(spark, Declaration.from_package(__package__, "coastal_summary.json"), settings).outputs
     return table.read()
 
 
@@ -49,8 +79,8 @@ def run_and_count(
     return run_declaration(spark, declaration, settings).count_outputs()
 
 
-def _restartable(settings: RunSettings, load: str) -> RunSettings:
-    if settings.run_id or not settings.run_date:
-        return settings
-    years = hashlib.sha256(" ".join(sorted(set(map(str, settings.years)))).encode()).hexdigest()[:8]
-    return replace(settings, run_id=f"{load}-{settings.run_date}-{years}")
+def _run_restartably(spark: SparkSession, declaration: Declaration, settings: RunSettings) -> RunReport:
+    if settings.run_date and not settings.run_id:
+        inputs = input_digest(spark, declaration, settings)[:16]
+        settings = replace(settings, run_id=f"{declaration.dataflows[0].name}-{settings.run_date}-{inputs}")
+    return run_declaration(spark, declaration, settings)

@@ -30,8 +30,16 @@ AGE_LABELS = {**{age: f"{age}-{age + 4}" for age in range(0, 85, 5)}, 85: "85+"}
 BY_AGE = Breakdown("edad", "Total", {f"age_{age}": label for age, label in AGE_LABELS.items()})
 WORKING_AGE, SENIOR_AGE = 15, 65
 
-# How the files are delivered: with a header, semicolons between fields, and quotes doubled inside quotes.
-CSV_OPTIONS = {"header": True, "delimiter": ";", "escape": '"', "charToEscapeQuoteEscaping": '"'}
+# How the files are delivered: with a header, semicolons between fields, and doubled quotes or line breaks inside
+# quotes. A record with the wrong number of fields, as a broken quote leaves it, is an error.
+CSV_OPTIONS = {
+    "header": True,
+    "delimiter": ";",
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "multiLine": True,
+    "mode": "FAILFAST",
+}
 
 DOMAIN = "demography"
 # The load date of the current publication, for jobs that are not given another.

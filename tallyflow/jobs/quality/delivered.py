@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from tallyflow.errors import CheckFailedError, DeclarationError
 from tallyflow.functions.numbers import as_double
 from tallyflow.jobs.population import BY_SEX, FIGURE_COLUMNS, FIGURE_KEY, PLACE
+from tallyflow.operators.combinations import Combinations
 from tallyflow.operators.compare import differing_rows
 from tallyflow.operators.reconcile import mismatched_combinations
 from tallyflow.plans.declaration import Declaration
 from tallyflow.plans.settings import RunSettings
+from tallyflow.plans.steps import FileInput
 from tallyflow.sources.files import read_file
 
 log = logging.getLogger(__name__)
@@ -24,7 +26,7 @@ PREVIEW_ROWS = 100
 
 @dataclass(frozen=True)
 class CheckReport:
-    """All `findings`, computed once and stored, their number, and some of them to show."""
+    """All `findings`, their number, and some of them to show. Those of repeated lines multiply only when read."""
 
     findings: DataFrame
     count: int
@@ -44,7 +46,7 @@ def check_year_changes(
     """
     start, end = (_declared_file(spark, declaration, year, settings) for year in (start_year, end_year))
     changed = differing_rows(start, end, FIGURE_KEY, F.col("total").cast("string"), missing="0")
-    report = _report(changed.toDF(*FIGURE_KEY, f"total_{start_year}", f"total_{end_year}"), "changed rows")
+    report = _report(changed.named(*FIGURE_KEY, f"total_{start_year}", f"total_{end_year}"), "changed rows")
     if not report.count:
         raise CheckFailedError(f"no total differs between {start_year} and {end_year}")
     return report
@@ -56,19 +58,19 @@ def check_sex_totals(
     """Find the places of one year whose stated total is not men plus women. Findings are no failure."""
     rows = _declared_file(spark, declaration, year, settings)
     mismatches = mismatched_combinations(rows, PLACE, BY_SEX, as_double("total"))
-    named = mismatches.toDF(*PLACE, "total_ambos_sexos", "hombres", "mujeres", "ambos_sexos")
+    named = mismatches.named(*PLACE, "total_ambos_sexos", "hombres", "mujeres", "ambos_sexos")
     return _report(named, "totals that do not add up")
 
 
 def _declared_file(spark: SparkSession, declaration: Declaration, year: object, settings: RunSettings) -> DataFrame:
-    yearly = [declared.source for declared in declaration.inputs if declared.source.is_template]
+    yearly = [each.source for each in declaration.inputs if isinstance(each, FileInput) and each.source.is_template]
     if not yearly:
         raise DeclarationError("no input of the declaration has {{ year }} in its path")
     return read_file(spark, replace(settings.place_source(yearly[0]), required_columns=FIGURE_COLUMNS), year)
 
 
-def _report(findings: DataFrame, description: str) -> CheckReport:
-    report = CheckReport(findings, findings.count(), findings.take(PREVIEW_ROWS))
+def _report(findings: Combinations, description: str) -> CheckReport:
+    report = CheckReport(findings.rows, findings.count(), findings.take(PREVIEW_ROWS))
     log.info("%d %s", report.count, description)
     for row in report.preview:
         log.info("  %s", row.asDict())

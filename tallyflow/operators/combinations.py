@@ -8,28 +8,56 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import islice
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tallyflow.operators.joins import join_on, repeat_rows, spread
 from tallyflow.storage import materialize
 
-SIDE, VALUE = "_side", "_value"
+SIDE, VALUE, _TIMES = "_side", "_value", "_times"
 CROWDED_ABOVE = 64
 
 
+@dataclass(frozen=True)
+class Combinations:
+    """Rows with the number of times that each occurs. Counting or previewing them never writes out the copies."""
+
+    counted: DataFrame
+
+    @property
+    def rows(self) -> DataFrame:
+        """Every copy as a row of its own, made only when it is read."""
+        single, repeated = (self.counted.where(f"{_TIMES} {test} 1") for test in ("=", ">"))
+        return single.drop(_TIMES).union(repeat_rows(repeated, _TIMES))
+
+    def select(self, *columns: Column | str) -> Combinations:
+        return Combinations(self.counted.select(*columns, _TIMES))
+
+    def named(self, *names: str) -> Combinations:
+        return Combinations(self.counted.toDF(*names, _TIMES))
+
+    def count(self) -> int:
+        return int(self.counted.agg(F.sum(F.col(_TIMES).cast("decimal(28)"))).first()[0] or 0)
+
+    def take(self, count: int) -> list[Row]:
+        make = Row(*self.counted.columns[:-1])
+        return list(islice((make(*values) for *values, times in self.counted.take(count) for _ in range(times)), count))
+
+
 def combinations_where(
     rows: DataFrame, keys: Sequence[str], sides: Sequence[str], wanted: Column, crowded_above: int = CROWDED_ABOVE
-) -> DataFrame:
-    """For each key, every choice of one row per side that meets `wanted`. The result is computed and stored.
+) -> Combinations:
+    """For each key, every choice of one row per side that meets `wanted`.
 
     `rows` has the keys, the name of one of the `sides` in `SIDE`, and a `VALUE` that is not null. The result has
     the keys and one column per side, which is null if the key has no row there. Nulls in a key group together.
 
     One pass and one shuffle settle all ordinary keys. Spark applies the limit on the row number before that
     shuffle, so a task sends on just enough rows of a key to show that it is crowded. Such keys, if there are any,
-    are then read again in full and spread over many tasks.
+    are then read again in full and spread over many tasks. Only their tally is stored, never their combinations.
     """
     same_key = Window.partitionBy(*keys)
     choices = (
@@ -48,15 +76,16 @@ def combinations_where(
         choices = choices.withColumn(side, F.explode_outer(F.when(~F.col("_crowded"), F.col(side))))
     found = materialize(choices.where(F.col("_crowded") | wanted), "combinations")
 
-    ordinary, crowded = found.where("NOT _crowded").drop("_crowded"), found.where("_crowded").select(*keys)
+    ordinary = found.where("NOT _crowded").drop("_crowded").withColumn(_TIMES, F.lit(1).cast("long"))
+    crowded = found.where("_crowded").select(*keys)
     if crowded.isEmpty():
-        return ordinary
+        return Combinations(ordinary)
     rest = _on_a_grid(join_on(rows, crowded, keys, "left_semi"), keys, sides, crowded_above).where(wanted)
-    return ordinary.unionByName(materialize(repeat_rows(rest, "_times"), "combinations"))
+    return Combinations(ordinary.unionByName(rest))
 
 
 def _on_a_grid(rows: DataFrame, keys: Sequence[str], sides: Sequence[str], values_per_slice: int) -> DataFrame:
-    """Each different combination once, with the `_times` that it occurs. Copies are counted, never paired.
+    """Each different combination once, with the times that it occurs. Copies are counted, never paired.
 
     The values of each side are hashed into slices, and every choice of one slice per side is a cell that a task
     works off by itself (Afrati and Ullman, "Optimizing Joins in a Map-Reduce Environment", 2010).
@@ -76,7 +105,7 @@ def _on_a_grid(rows: DataFrame, keys: Sequence[str], sides: Sequence[str], value
         chosen_or_absent = F.col(side).isNotNull() | (F.col("_slices")[side] == 0)
         choices = choices.withColumn(side, F.explode_outer(side)).where(chosen_or_absent)
     times = math.prod(F.coalesce(F.col(side)["copies"], F.lit(1)) for side in sides)
-    return choices.select(*keys, *(F.col(side)[VALUE].alias(side) for side in sides), times.alias("_times"))
+    return choices.select(*keys, *(F.col(side)[VALUE].alias(side) for side in sides), times.alias(_TIMES))
 
 
 def _list_of(side: str, item: Column) -> Column:

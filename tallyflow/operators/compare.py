@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions.names import any_null, column, helper_name
-from tallyflow.operators.combinations import SIDE, VALUE, combinations_where
+from tallyflow.operators.combinations import SIDE, VALUE, Combinations, combinations_where
 from tallyflow.operators.latest import latest_by_category
 
 CHANGE_TYPES = ("changed", "added", "removed", "unreadable")
@@ -17,7 +17,7 @@ _SIDES = ("before", "after")
 
 def differing_rows(
     before: DataFrame, after: DataFrame, keys: Sequence[str], value: Column, missing: object
-) -> DataFrame:
+) -> Combinations:
     """The keys, `before` and `after` of all rows whose value differs between two snapshots.
 
     The result is that of a full outer join: a row without a partner stands alone, a key that holds a null

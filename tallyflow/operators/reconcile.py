@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions.names import any_null
-from tallyflow.operators.combinations import SIDE, VALUE, combinations_where
+from tallyflow.operators.combinations import SIDE, VALUE, Combinations, combinations_where
 from tallyflow.operators.latest import latest_by_category
 
 
@@ -51,7 +51,7 @@ def reconcile_latest(
 
 def mismatched_combinations(
     rows: DataFrame, keys: Sequence[str], breakdown: Breakdown, value: Column, tolerance: float = 0
-) -> DataFrame:
+) -> Combinations:
     """Each choice of one total row and one row per part whose `parts_sum` is not the `stated` total.
 
     Nothing is deduplicated, so repeated rows multiply; a missing row or a null reports nothing.
@@ -60,4 +60,5 @@ def mismatched_combinations(
     figures = rows.select(*keys, side.alias(SIDE), value.alias(VALUE)).where(~any_null([*keys, SIDE, VALUE]))
     stated, parts_sum = F.col("stated"), F.expr(" + ".join(breakdown.parts))
     mismatched = (parts_sum != stated) & (F.abs(parts_sum - stated) > tolerance)
-    return combinations_where(figures, keys, list(breakdown.labels), mismatched).withColumn("parts_sum", parts_sum)
+    found = combinations_where(figures, keys, list(breakdown.labels), mismatched)
+    return found.select(*keys, *breakdown.labels, parts_sum.alias("parts_sum"))

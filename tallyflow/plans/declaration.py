@@ -5,16 +5,27 @@ from __future__ import annotations
 import json
 import logging
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from importlib import resources
 from typing import Any, NoReturn, TypeVar
 
 from tallyflow.errors import DeclarationError
-from tallyflow.functions.names import as_names
+from tallyflow.functions.names import as_names, mentions
 from tallyflow.operators.expressions import Field, add_fields, filter_rows
+from tallyflow.operators.relational import JOIN_TYPES, aggregate_rows, join_datasets
 from tallyflow.operators.upsert import MergeRule
-from tallyflow.plans.steps import TABLE_MODES, Dataflow, FileOutput, Input, Step, TableOutput, Transformation
+from tallyflow.plans.steps import (
+    TABLE_MODES,
+    Dataflow,
+    FileInput,
+    FileOutput,
+    Input,
+    Step,
+    TableInput,
+    TableOutput,
+    Transformation,
+)
 from tallyflow.sinks.files import FileTarget
 from tallyflow.sources.files import FileSource
 
@@ -59,28 +70,39 @@ class Declaration:
     def outputs(self) -> list[FileOutput | TableOutput]:
         return [output for flow in self.dataflows for output in flow.outputs]
 
-    def trace_datasets(self, provided: Iterable[str] = ()) -> dict[Step, Input | None]:
-        """Map each transformation and output to the input that its rows stem from, or None for a `provided` dataset.
+    def only(self, names: Collection[str]) -> Declaration:
+        """The dataflows with these names, in their declared order."""
+        if unknown := set(names) - {flow.name for flow in self.dataflows}:
+            raise DeclarationError(f"there is no dataflow named {', '.join(sorted(unknown))}")
+        return Declaration(tuple(flow for flow in self.dataflows if flow.name in names))
 
-        Fails if a name is used before it is defined, or is defined twice in one dataflow. A later dataflow may give a
-        name a new meaning.
+    def trace_datasets(self, provided: Iterable[str] = ()) -> dict[Step, frozenset[Input]]:
+        """Map each transformation and output to all inputs that it may read, also through joins and subqueries.
+
+        Fails if a name is used before it is defined or `provided`, or is defined twice in one dataflow. A later
+        dataflow may give a name a new meaning.
         """
-        named: dict[str, Input | None] = dict.fromkeys(provided)
+        named: dict[str, frozenset[Input]] = dict.fromkeys(provided, frozenset())
         origins = {}
         for flow in self.dataflows:
             for name, count in Counter(each.name for each in (*flow.inputs, *flow.transformations)).items():
                 if count > 1:
                     raise DeclarationError(f"the dataset '{name}' is defined twice in '{flow.name}'")
-            named.update({declared.name: declared for declared in flow.inputs})
-            for step in (*flow.transformations, *flow.outputs):
-                if step.input not in named:
-                    raise DeclarationError(f"'{step.name}' reads the unknown dataset '{step.input}'")
-                origins[step] = named[step.input]
-                if isinstance(step, Transformation):
-                    named[step.name] = origins[step]
+            named.update({declared.name: frozenset([declared]) for declared in flow.inputs})
+            for step in flow.transformations:
+                selected = [name for name in named if mentions(step.sql, "select") and mentions(step.sql, name)]
+                named[step.name] = origins[step] = _inputs_behind([step.input, *step.partners, *selected], named, step)
+            for step in flow.outputs:
+                origins[step] = _inputs_behind([step.input], named, step)
         return origins
 
 
+def _inputs_behind(names: list[str], named: Mapping[str, frozenset[Input]], step: Step) -> frozenset[Input]:
+    if unknown := [name for name in names if name not in named]:
+        raise DeclarationError(f"'{step.name}' reads the unknown dataset '{unknown[0]}'")
+    return frozenset().union(*map(named.get, names))
+
+
 class Section:
     """One JSON object of a declaration, which knows its own place for error messages."""
 
@@ -112,8 +134,8 @@ class Section:
     def sections(self, key: str, default: Any = _REQUIRED) -> list[Section]:
         return [self._child(item, f"{key}[{i}]") for i, item in enumerate(self.get(key, list, default))]
 
-    def choice(self, key: str, choices: Iterable[str]) -> str:
-        value = self.get(key)
+    def choice(self, key: str, choices: Iterable[str], default: Any = _REQUIRED) -> str:
+        value = self.get(key, default=default)
         return value if value in choices else self.fail(f"unknown {key} '{value}'; choose from {', '.join(choices)}")
 
     def build(self, make: Callable[..., T], **arguments: Any) -> T:
@@ -147,9 +169,10 @@ def _dataflow(flow: Section) -> Dataflow:
     )
 
 
-def _file_input(part: Section) -> Input:
+def _file_input(part: Section) -> FileInput:
     config = part.section("config")
-    source = FileSource(
+    source = config.build(
+        FileSource,
         path=config.get("path"),
         format=config.get("format"),
         options=part.get("spark_options", dict, {}),
@@ -157,8 +180,13 @@ def _file_input(part: Section) -> Input:
         required_columns=config.names("required_columns"),
         year_column=config.get("year_column", default=None),
         file_id_column=config.get("file_id_column", default=None),
+        line_by_line=config.get("line_by_line", bool, False),
     )
-    return Input(part.get("name"), source)
+    return FileInput(part.get("name"), source)
+
+
+def _table_input(part: Section) -> TableInput:
+    return TableInput(part.get("name"), part.section("config").get("table"))
 
 
 def _add_fields(part: Section) -> Transformation:
@@ -166,8 +194,13 @@ def _add_fields(part: Section) -> Transformation:
         Field(item.get("name"), item.get("expression"), item.names("aggregate_within"), item.names("rank_within"))
         for item in part.section("config").sections("fields", default=[])
     ]
-    sql = "\n".join(field.expression for field in fields)
-    return Transformation(part.get("name"), part.get("input"), lambda rows, scope: add_fields(rows, fields, scope), sql)
+    return Transformation(
+        part.get("name"),
+        part.get("input"),
+        lambda rows, scope: add_fields(rows, fields, scope),
+        sql="\n".join(field.expression for field in fields),
+        assigns=tuple(field.name for field in fields),
+    )
 
 
 def _filter(part: Section) -> Transformation:
@@ -175,6 +208,32 @@ def _filter(part: Section) -> Transformation:
     return Transformation(part.get("name"), part.get("input"), lambda rows, scope: filter_rows(rows, sql, scope), sql)
 
 
+def _join(part: Section) -> Transformation:
+    config = part.section("config")
+    partner, keys = config.get("with"), config.names("on") or config.fail("'on' is missing")
+    how, columns = config.choice("how", JOIN_TYPES, "inner"), config.names("columns")
+    null_safe = config.get("null_safe", bool, False)
+    return Transformation(
+        part.get("name"),
+        part.get("input"),
+        lambda rows, scope: join_datasets(rows, scope.datasets[partner], keys, how, columns, null_safe),
+        partners=(partner,),
+    )
+
+
+def _aggregate(part: Section) -> Transformation:
+    config = part.section("config")
+    keys = config.names("group_by")
+    fields = [Field(item.get("name"), item.get("expression")) for item in config.sections("fields")]
+    return Transformation(
+        part.get("name"),
+        part.get("input"),
+        lambda rows, scope: aggregate_rows(rows, keys, fields, scope),
+        sql="\n".join(field.expression for field in fields),
+        across_files=True,
+    )
+
+
 def _file_output(part: Section) -> FileOutput:
     config = part.section("config")
     target = config.build(
@@ -195,11 +254,14 @@ def _table_output(part: Section) -> TableOutput:
     if mode == "merge":
         null_safe = config.get("null_safe", bool, False)
         rule = config.build(MergeRule, keys=config.names("primary_key"), null_safe=null_safe, widen=widen)
-    name = part.get("name", default=part.place)
-    return TableOutput(name, part.get("input"), config.get("table"), mode, rule, config.names("partition"), widen)
+    name, table = part.get("name", default=part.place), config.get("table")
+    if part.get("type") == "delta":
+        log.warning("%s: '%s' will be a tallyflow table, which Delta Lake readers cannot open", part.place, table)
+    drop_keyless = config.get("drop_keyless", bool, False)
+    return TableOutput(name, part.get("input"), table, mode, rule, config.names("partition"), widen, drop_keyless)
 
 
 # The values of "type" and what reads each. An application may add its own.
-INPUT_TYPES = {"file": _file_input}
-TRANSFORMATION_TYPES = {"add_fields": _add_fields, "filter": _filter}
+INPUT_TYPES = {"file": _file_input, "table": _table_input}
+TRANSFORMATION_TYPES = {"add_fields": _add_fields, "filter": _filter, "join": _join, "aggregate": _aggregate}
 OUTPUT_TYPES = {"file": _file_output, "table": _table_output, "delta": _table_output}

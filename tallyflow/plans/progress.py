@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import SparkSession
 
 from tallyflow.errors import DeclarationError
+from tallyflow.plans.declaration import Declaration
 from tallyflow.plans.settings import RunSettings
 from tallyflow.sinks.table import WriteId
 from tallyflow.storage import Location
@@ -20,23 +22,29 @@ class Progress:
     """The progress of one run, kept in `_runs/<run id>` beside the tables. A run without an id stores nothing.
 
     `run_date` is that of the first start, even if the run is completed on a later day. A restart that asks for other
-    years, outputs or another date is refused, since the outputs that count as finished would not fit it.
+    years, outputs or another date, or whose input files have changed, is refused, since the outputs that count as
+    finished would not fit it.
     """
 
-    def __init__(self, spark: SparkSession, settings: RunSettings, output_paths: Sequence[str]):
+    def __init__(self, spark: SparkSession, declaration: Declaration, settings: RunSettings):
         self.run_date: date = settings.run_date or spark.sql("SELECT current_date()").first()[0]
         self._folder = Location(spark, f"{settings.tables_root}/_runs/{settings.run_id}") if settings.run_id else None
-        self._work = {"years": sorted(set(map(str, settings.years))), "outputs": list(output_paths)}
+        output_paths = [Location(spark, output.path(settings)).path for output in declaration.outputs]
+        self._work = {"years": sorted(set(map(str, settings.years))), "outputs": output_paths}
+        self._inputs = self._first_inputs = self._folder and input_digest(spark, declaration, settings)
         if self._folder and (self._folder / _RECORD).exists():
             first_start = json.loads((self._folder / _RECORD).read_text())
-            self.run_date = date.fromisoformat(first_start["date"])
+            self.run_date, self._first_inputs = date.fromisoformat(first_start["date"]), first_start.get("inputs")
             if first_start["work"] != self._work or settings.run_date not in (None, self.run_date):
                 raise DeclarationError(f"the run '{settings.run_id}' was started with other years, outputs or date")
 
     def begin_writing(self) -> None:
         """Record the run. Until then its id is still free, so a mistake found earlier can simply be corrected."""
+        if self._inputs != self._first_inputs:
+            raise DeclarationError(f"the inputs have changed since the run '{self._folder.name}' began; use a new id")
         if self._folder and not (self._folder / _RECORD).exists():
-            (self._folder / _RECORD).publish_text(json.dumps({"date": self.run_date.isoformat(), "work": self._work}))
+            record = {"date": self.run_date.isoformat(), "work": self._work, "inputs": self._inputs}
+            (self._folder / _RECORD).publish_text(json.dumps(record))
 
     def write_once(self, position: int, write: Callable[[WriteId | None], None]) -> bool:
         """Write the output at this position unless an earlier start finished it, and tell whether that was needed.
@@ -52,3 +60,11 @@ class Progress:
         write(WriteId(self._folder.name, position))
         marker.publish_text("")
         return True
+
+
+def input_digest(spark: SparkSession, declaration: Declaration, settings: RunSettings) -> str:
+    """A digest of the names, sizes and modification times of the input files, but for those that the run writes."""
+    outputs = [Location(spark, output.path(settings)) for output in declaration.outputs]
+    inputs = [Location(spark, path) for declared in declaration.inputs for path in declared.paths(settings)]
+    delivered = [path.file_versions() for path in inputs if not any(output.contains(path) for output in outputs)]
+    return hashlib.sha256(json.dumps(delivered).encode()).hexdigest()

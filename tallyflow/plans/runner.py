@@ -6,8 +6,7 @@ import logging
 import re
 import time
 from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
-from contextlib import ExitStack
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from functools import partial
 from itertools import permutations
@@ -24,14 +23,12 @@ from tallyflow.plans.declaration import Declaration
 from tallyflow.plans.progress import Progress
 from tallyflow.plans.settings import RunSettings
 from tallyflow.plans.steps import Dataflow, FileOutput, Input, Step
-from tallyflow.sources.family import BOOKKEEPING, FILE_METADATA, FILE_NO, FileFamily
-from tallyflow.sources.files import FileSource, read_family
-from tallyflow.storage import Location, cached
+from tallyflow.sources.family import BOOKKEEPING, FILE_NO, FileFamily
+from tallyflow.sources.files import file_id
+from tallyflow.storage import Location
 
 log = logging.getLogger(__name__)
 
-CACHED_BYTES_PER_CORE = 1024**3
-_TEXT_FORMATS = ("csv", "json", "xml")
 _ASKS_FOR_ITS_FILE = re.compile(r"\b(_metadata|input_file_)", re.IGNORECASE)
 
 
@@ -93,62 +90,57 @@ def run_declaration(
     }
     origins = declaration.trace_datasets(provided)
     _check_paths(spark, declaration, settings, origins)
-    to_cache = _inputs_worth_caching(declaration, origins) if settings.cache_inputs else set()
-    progress = Progress(spark, settings, [Location(spark, each.path(settings)).path for each in declaration.outputs])
+    to_cache = _inputs_worth_caching(declaration, origins) if settings.cache_inputs and not dry_run else set()
+    progress = Progress(spark, declaration, settings)
     report = RunReport(provided)
 
-    with ExitStack() as caches:
-        for flow in declaration.dataflows:
-            log.info("running dataflow '%s'", flow.name)
-            for declared in flow.inputs:
-                source = settings.place_source(declared.source)
-                family = read_family(spark, source, settings.years)
-                if declared in to_cache and _fits_in_cache(spark, source, settings.years):
-                    family = family.transform(lambda rows: caches.enter_context(cached(rows.drop(FILE_METADATA))))
-                report.datasets[declared.name] = family
-                report.files += _describe_files(declared.name, family, settings.count_rows)
-            for step in flow.transformations:
-                visible = {name: family.rows for name, family in report.datasets.items()}
-                scope = Scope(step.input, visible, progress.run_date, separate_by=(FILE_NO,), hidden=BOOKKEEPING)
-                report.datasets[step.name] = step.apply(report.datasets[step.input], scope)
-                log.info("dataset '%s': %s", step.name, report.datasets[step.name].rows.schema.simpleString())
-            if not dry_run:
-                report.outputs += _write_outputs(spark, flow, report, settings, progress)
+    for flow in declaration.dataflows:
+        log.info("running dataflow '%s'", flow.name)
+        for declared in flow.inputs:
+            family = declared.read(spark, settings)
+            if declared in to_cache:
+                family = family.stored()
+            report.datasets[declared.name] = family
+            report.files += _describe_files(declared.name, family, settings.count_rows)
+        for step in flow.transformations:
+            visible = {name: family.rows for name, family in report.datasets.items()}
+            scope = Scope(step.input, visible, progress.run_date, separate_by=(FILE_NO,), hidden=BOOKKEEPING)
+            report.datasets[step.name] = step.apply(report.datasets[step.input], scope)
+            log.info("dataset '%s': %s", step.name, report.datasets[step.name].rows.schema.simpleString())
+        if not dry_run:
+            report.outputs += _write_outputs(spark, flow, report, settings, progress)
     return report
 
 
 def _check_paths(
-    spark: SparkSession, declaration: Declaration, settings: RunSettings, origins: Mapping[Step, Input | None]
+    spark: SparkSession, declaration: Declaration, settings: RunSettings, origins: Mapping[Step, frozenset[Input]]
 ) -> None:
-    """Refuse a template without years, an overwrite of its own input, and parallel outputs that share a folder."""
-    for declared in declaration.inputs:
-        if declared.source.is_template and not settings.years:
-            raise DeclarationError(f"no years are given to fill in {declared.source.path}")
+    """Refuse a template without years, parallel outputs that share a folder, and overwriting an input still needed."""
+    paths = {declared: [Location(spark, path) for path in declared.paths(settings)] for declared in declaration.inputs}
+    opened, unwritten = set(), declaration.outputs
     for flow in declaration.dataflows:
+        opened.update(flow.inputs)
         folders = [Location(spark, output.path(settings)) for output in flow.outputs]
         if flow.parallel_outputs and any(one.contains(other) for one, other in permutations(folders, 2)):
             raise DeclarationError(f"the parallel outputs of '{flow.name}' share a folder")
-        for output, folder in zip(flow.outputs, folders):
-            if origins[output] and isinstance(output, FileOutput) and output.target.clears_folder:
-                source = settings.place_source(origins[output].source)
-                if folder.contains(Location(spark, source.path)):
-                    raise DeclarationError(f"'{output.name}' would overwrite its own input {source.path}")
-
-
-def _inputs_worth_caching(declaration: Declaration, origins: Mapping[Step, Input | None]) -> set[Input]:
+        for position, output in enumerate(flow.outputs):
+            if isinstance(output, FileOutput) and output.target.clears_folder:
+                to_come = unwritten if flow.parallel_outputs else unwritten[position:]
+                needed = {path for later in to_come for declared in origins[later] & opened for path in paths[declared]}
+                target = settings.place_target(output.target)
+                cleared = {target.for_file(file_id(path.path)).path for own in origins[output] for path in paths[own]}
+                for folder in (Location(spark, path) for path in cleared or [target.path]):
+                    if lost := next(filter(folder.contains, needed), None):
+                        raise DeclarationError(f"'{output.name}' would overwrite the run's own input {lost.path}")
+        unwritten = unwritten[len(flow.outputs) :]
+
+
+def _inputs_worth_caching(declaration: Declaration, origins: Mapping[Step, frozenset[Input]]) -> set[Input]:
     """Text inputs that feed several outputs. A cached row no longer knows its file, so none may ask for it."""
-    outputs_fed = Counter(origins[output] for output in declaration.outputs)
+    outputs_fed = Counter(declared for output in declaration.outputs for declared in origins[output])
     transformations = (step for flow in declaration.dataflows for step in flow.transformations)
-    asking = {origins[step] for step in transformations if _ASKS_FOR_ITS_FILE.search(step.sql)}
-    text_inputs = (declared for declared in declaration.inputs if declared.source.format.lower() in _TEXT_FORMATS)
-    return {declared for declared in text_inputs if outputs_fed[declared] > 1} - asking
-
-
-def _fits_in_cache(spark: SparkSession, source: FileSource, years: Sequence[object]) -> bool:
-    """Parsing an input again is cheaper than filling the executors' disks with it."""
-    paths = set(map(source.path_for, years)) or {source.path}
-    room = CACHED_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return sum(Location(spark, path).size() for path in paths) <= room
+    asking = (origins[step] for step in transformations if _ASKS_FOR_ITS_FILE.search(step.sql))
+    return {declared for declared, count in outputs_fed.items() if declared.is_text and count > 1}.difference(*asking)
 
 
 def _describe_files(name: str, family: FileFamily, count_rows: bool) -> list[FileReport]:

@@ -26,7 +26,8 @@ class RunSettings:
     run_id: makes the run restartable. Started again with the same id and declaration, a run writes only
         what is still missing. Without an id every start is a new run, and appends append again.
     count_rows: report the number of rows of each input file, at the price of reading all of them.
-    cache_inputs: parse a text input once, not once for each output, if the cluster has room to keep it.
+    cache_inputs: parse a text input that feeds several outputs once, into Parquet in the shared folder, instead of
+        once for each output. The rows are the same either way.
     """
 
     years: Sequence[object] = ()
@@ -51,6 +52,9 @@ class RunSettings:
         options = {**source.options, **self.reader_options}
         return replace(source, path=_below(self.input_dir, source.path), options=options)
 
+    def place_table(self, name: str) -> str:
+        return f"{self.tables_root}/{name}"
+
     def place_target(self, target: FileTarget) -> FileTarget:
         return replace(target, path=_below(self.output_dir, target.path))
 

@@ -8,39 +8,82 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.functions.names import mentions
-from tallyflow.operators.columns import union_by_name
+from tallyflow.errors import DeclarationError
+from tallyflow.functions.names import any_null, column, mentions
+from tallyflow.operators.columns import combined_schema, union_by_name
 from tallyflow.operators.expressions import Scope
 from tallyflow.operators.upsert import MergeRule
 from tallyflow.plans.settings import RunSettings
 from tallyflow.sinks.files import FileTarget, read_back, surviving_rows, write_family
 from tallyflow.sinks.table import Table, WriteId
 from tallyflow.sources.family import FileFamily, Member
-from tallyflow.sources.files import FileSource
+from tallyflow.sources.files import FileSource, read_family
 
 TABLE_MODES = ("append", "overwrite", "merge")
 
 
 @dataclass(frozen=True, eq=False)
-class Input:
+class FileInput:
     """Reads the files of `source` as the dataset `name`."""
 
     name: str
     source: FileSource
 
+    @property
+    def is_text(self) -> bool:
+        return self.source.format.lower() in ("csv", "json", "xml")
+
+    def paths(self, settings: RunSettings) -> list[str]:
+        source = settings.place_source(self.source)
+        if source.is_template and not settings.years:
+            raise DeclarationError(f"no years are given to fill in {self.source.path}")
+        return sorted(set(map(source.path_for, settings.years))) or [source.path]
+
+    def read(self, spark: SparkSession, settings: RunSettings) -> FileFamily:
+        return read_family(spark, settings.place_source(self.source), settings.years)
+
+
+@dataclass(frozen=True, eq=False)
+class TableInput:
+    """Reads the current rows of a table as the dataset `name`. A missing table is an error."""
+
+    name: str
+    table: str
+    is_text = False
+
+    def paths(self, settings: RunSettings) -> list[str]:
+        return [settings.place_table(self.table)]
+
+    def read(self, spark: SparkSession, settings: RunSettings) -> FileFamily:
+        return FileFamily.of_frame(Table(spark, settings.place_table(self.table)).read(), self.table)
+
+
+Input = FileInput | TableInput
+
 
 @dataclass(frozen=True, eq=False)
 class Transformation:
-    """Makes the dataset `name` from the dataset `input`. `sql` is all SQL text that the function evaluates."""
+    """Makes the dataset `name` from the dataset `input`.
+
+    sql: all SQL text that the function evaluates.
+    assigns: the columns that it sets.
+    partners: the other datasets that it needs, besides those that `sql` may name.
+    across_files: whether it sums up all files together, so that its result counts as a single one.
+    """
 
     name: str
     input: str
     function: Callable[[DataFrame, Scope], DataFrame]
-    sql: str
+    sql: str = ""
+    assigns: tuple[str, ...] = ()
+    partners: tuple[str, ...] = ()
+    across_files: bool = False
 
     def apply(self, family: FileFamily, scope: Scope) -> FileFamily:
-        # Files never influence each other, so a window must not reach from one into the next.
-        return family.transform(lambda rows: self.function(rows, scope), file_by_file=mentions(self.sql, "over"))
+        if self.across_files:
+            return FileFamily.of_frame(self.function(family.rows, scope), self.name)
+        # Otherwise files never influence each other, so a window must not reach from one into the next.
+        return family.transform(lambda rows: self.function(rows, scope), mentions(self.sql, "over"), self.assigns)
 
 
 @dataclass(frozen=True, eq=False)
@@ -66,15 +109,23 @@ class FileOutput:
 
     def read(self, family: FileFamily, settings: RunSettings) -> DataFrame:
         """The stored rows. Folders that were written per file are combined, with their `file_id` in front."""
-        target, schema = settings.place_target(self.target), family.rows.schema
+        target = settings.place_target(self.target)
+
+        def stored_file(member: Member) -> DataFrame:
+            return read_back(family.spark, target.for_file(member.file_id), family.rows_of([member]).schema)
+
         if target.is_per_file:
-            return _with_file_ids(family, lambda file: read_back(family.spark, target.for_file(file.file_id), schema))
-        return read_back(family.spark, target, schema)
+            return _with_file_ids(family, stored_file)
+        written = family.rows if target.partition_by else surviving_rows(family, target)
+        return read_back(family.spark, target, written.schema)
 
 
 @dataclass(frozen=True, eq=False)
 class TableOutput:
-    """Writes a table. `rule` is set exactly when the mode is 'merge'."""
+    """Writes a table. `rule` is set exactly when the mode is 'merge'.
+
+    With `drop_keyless` a merge leaves out the rows in which a key column is null or absent.
+    """
 
     name: str
     input: str
@@ -83,23 +134,28 @@ class TableOutput:
     rule: MergeRule | None = None
     partition_by: tuple[str, ...] = ()
     widen: bool = False
+    drop_keyless: bool = False
 
     def path(self, settings: RunSettings) -> str:
-        return f"{settings.tables_root}/{self.table}"
+        return settings.place_table(self.table)
 
     def write(self, family: FileFamily, settings: RunSettings, write_id: WriteId | None) -> None:
-        table, rows = self._open(family.spark, settings), self.expected_rows(family)
+        table = self._open(family.spark, settings)
+        if self.save_mode == "overwrite":
+            table.overwrite(family.last_file(), write_id)
+            return
+        schema = table.schema()
+        for member in family.members:
+            schema = combined_schema(schema or member.schema, member.schema, self.widen, member.file_id)
         if self.rule:
-            table.merge(rows, self.rule, write_id)
-        elif self.save_mode == "overwrite":
-            table.overwrite(rows, write_id)
+            table.merge(self._to_merge(family), self.rule, write_id)
         else:
-            table.append(rows, self.widen, write_id)
+            table.append(family.rows, self.widen, write_id)
 
     def expected_rows(self, family: FileFamily) -> DataFrame:
-        """What writing `family` stores."""
+        """What writing `family` stores. After a merge, a column that some files lack may also hold older values."""
         if self.rule:
-            return family.last_line_per_key(self.rule.keys, self.rule.null_safe)
+            return self._to_merge(family).select(*map(column, family.shared_columns()))
         return family.last_file() if self.save_mode == "overwrite" else family.rows
 
     def read(self, family: FileFamily, settings: RunSettings) -> DataFrame:
@@ -108,6 +164,14 @@ class TableOutput:
     def _open(self, spark: SparkSession, settings: RunSettings) -> Table:
         return Table(spark, self.path(settings), self.partition_by)
 
+    def _to_merge(self, family: FileFamily) -> DataFrame:
+        keys = self.rule.keys
+        if self.drop_keyless:
+            present = {name.lower() for name in family.rows.columns}
+            absent = {key: F.lit(None).cast("string") for key in keys if key.lower() not in present}
+            family = family.transform(lambda rows: rows.withColumns(absent).where(~any_null(keys)))
+        return family.last_line_per_key(keys, self.rule.null_safe)
+
 
 Step = Transformation | FileOutput | TableOutput
 

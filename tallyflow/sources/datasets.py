@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 FIGURES = "provincia string, municipio string, sexo string, total string"
+AGE_FIGURES = "provincia string, municipio string, seccion string, sexo string, edad string, poblacion string"
 
 SCHEMAS = {
     # The lines of the yearly files. Within a file, a higher row_id is a later line.
     "population_rows": f"row_id bigint, file_year int, {FIGURES}",
     # The lines of the files by census section and age.
-    "population_ages": (
-        "row_id bigint, file_year int, provincia string, municipio string, seccion string, sexo string,"
-        " edad string, poblacion string"
-    ),
+    "population_ages": f"row_id bigint, file_year int, {AGE_FIGURES}",
+    # A batch of corrected cells for those files. A higher correction_id is a later line.
+    "age_corrections": f"correction_id bigint, file_year int, {AGE_FIGURES}",
     # Older files, still raw text: their listing, and the lines after their headers.
     "archive_files": (
         "file_no bigint, file_path string, file_year int, header_line string, modified_at timestamp_ntz"

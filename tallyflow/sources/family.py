@@ -13,12 +13,14 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
+from tallyflow.concurrency import side_by_side
 from tallyflow.functions.names import any_null, column, helper_name
 from tallyflow.operators.columns import resolve_names, union_by_name
 from tallyflow.operators.joins import join_on
 from tallyflow.operators.latest import latest_per_key
+from tallyflow.operators.upsert import UNSUPPLIED
 from tallyflow.storage import materialize
 
 FILE_NO = "_tallyflow_file"
@@ -29,7 +31,10 @@ BOOKKEEPING = (FILE_NO, LINE_NO, FILE_METADATA)
 
 @dataclass(frozen=True)
 class Member:
-    """One file of a family: its id, its value in the column `FILE_NO`, and its columns as read."""
+    """One file of a family: its id, its value in the column `FILE_NO`, and its own columns.
+
+    Those are the columns that it was read with and the ones that steps have added, but not those of other files.
+    """
 
     file_id: str
     number: int
@@ -50,7 +55,7 @@ class FileFamily:
         A column that a file lacks is null in its rows; of several with one name the first counts. A column that is
         text in any file is text in all, where Spark would try to make numbers of the text.
         """
-        members = tuple(Member(file_id, n, scan.schema) for n, (file_id, scan) in enumerate(scans.items()))
+        members = tuple(Member(file_id, n, _data_columns(scan)) for n, (file_id, scan) in enumerate(scans.items()))
         texts = {name.lower() for scan in scans.values() for name, kind in scan.dtypes if kind == "string"}
         branches = []
         for member in members:
@@ -83,9 +88,11 @@ class FileFamily:
         """All rows: what appending file after file leaves."""
         return self.tagged.drop(*BOOKKEEPING)
 
-    def rows_of(self, members: Iterable[Member]) -> DataFrame:
-        """The rows of some files. The others are not read."""
-        return self.tagged.where(F.col(FILE_NO).isin([m.number for m in members])).drop(*BOOKKEEPING)
+    def rows_of(self, members: Sequence[Member]) -> DataFrame:
+        """The rows of some files, with only their own columns. The other files are not read."""
+        rows = self.tagged.where(F.col(FILE_NO).isin([member.number for member in members]))
+        names = _distinct_names(name for member in members for name in member.schema.names) or self.rows.columns
+        return rows.select(*(column(name).alias(name) for name in names))
 
     def last_file(self) -> DataFrame:
         """What overwriting file after file leaves: the rows of the last one, even if it has none."""
@@ -104,37 +111,97 @@ class FileFamily:
     def last_line_per_key(self, keys: Sequence[str], null_safe: bool = False) -> DataFrame:
         """The rows whose single merge equals merging file after file, each with its last line per key.
 
-        Unless `null_safe`, a key that holds a null matches nothing, so it keeps one row for each file.
+        Unless `null_safe`, a key that holds a null matches nothing, so it keeps one row for each file. A column that
+        only some files have comes from the last of those that holds the key; if none does, the row lists the column
+        in `UNSUPPLIED`.
         """
         keys = resolve_names(self.rows, keys)
         own_file = helper_name("own_file")
         apart = F.lit(False) if null_safe else any_null(keys)
         grouped = self.tagged.drop(FILE_METADATA).withColumn(own_file, F.when(apart, F.col(FILE_NO)))
-        return latest_per_key(grouped, [*keys, own_file], [FILE_NO, LINE_NO]).drop(own_file, *BOOKKEEPING)
-
-    def transform(self, step: Callable[[DataFrame], DataFrame], file_by_file: bool = False) -> FileFamily:
-        """Apply a step that keeps the bookkeeping columns. Set `file_by_file` if it looks across rows."""
+        suppliers = {name: self._files_with(name) for name in self.rows.columns if name not in keys}
+        if all(len(numbers) == len(self.members) for numbers in suppliers.values()):
+            return latest_per_key(grouped, [*keys, own_file], [FILE_NO, LINE_NO]).drop(own_file, *BOOKKEEPING)
+
+        values, unsupplied = [], []
+        for name, numbers in suppliers.items():
+            supplies = F.col(FILE_NO).isin(numbers)
+            values.append(F.max_by(column(name), F.when(supplies, F.struct(FILE_NO, LINE_NO))).alias(name))
+            unsupplied.append(F.when(~F.bool_or(supplies), name.lower()))
+        latest = grouped.groupBy(*map(column, keys), own_file).agg(
+            *values, F.array_compact(F.array(*unsupplied)).alias(UNSUPPLIED)
+        )
+        return latest.select(*map(column, self.rows.columns), UNSUPPLIED)
+
+    def shared_columns(self) -> list[str]:
+        """The columns that every file has."""
+        return [name for name in self.rows.columns if len(self._files_with(name)) == len(self.members)]
+
+    def transform(
+        self, step: Callable[[DataFrame], DataFrame], file_by_file: bool = False, assigns: Sequence[str] = ()
+    ) -> FileFamily:
+        """Apply a step that keeps the bookkeeping columns. Set `file_by_file` if it looks across rows.
+
+        Every file gains the new columns, and those that the step `assigns` although another file had them already.
+        """
         if file_by_file and len(self.members) > 1:
-            files = [self.tagged.where(F.col(FILE_NO) == member.number) for member in self.members]
-            return replace(self, tagged=union_by_name([step(rows) for rows in files]))
-        return replace(self, tagged=step(self.tagged))
+            tagged = union_by_name([step(self.tagged.where(F.col(FILE_NO) == each.number)) for each in self.members])
+        else:
+            tagged = step(self.tagged)
+        earlier = {name.lower() for name in self.tagged.columns}
+        gained = [*assigns, *(name for name in tagged.columns if name.lower() not in earlier)]
+        spelling = {name.lower(): name for name in gained}
+        return self._continued(tagged, lambda own: [spelling.get(name.lower(), name) for name in (*own, *gained)])
 
     def select(self, *names: str) -> FileFamily:
-        return replace(self, tagged=self.tagged.select(*map(column, names), FILE_NO, LINE_NO))
+        return self._continued(self.tagged.select(*map(column, names), FILE_NO, LINE_NO), lambda _: names)
+
+    def stored(self) -> FileFamily:
+        """The same family, computed once into the shared folder. Each file is stored apart, to keep them in order."""
+
+        def store(member: Member) -> DataFrame:
+            lines = self.tagged.where(F.col(FILE_NO) == member.number).drop(FILE_NO, FILE_METADATA)
+            return materialize(lines, "input").withColumn(FILE_NO, F.lit(member.number))
+
+        return replace(self, tagged=union_by_name(side_by_side(self.spark, store, self.members) or [self.tagged]))
 
     def row_counts(self) -> dict[str, int]:
         """The number of rows of every file, from one pass over all of them."""
         counts = dict(self.tagged.groupBy(FILE_NO).count().collect())
         return {member.file_id: counts.get(member.number, 0) for member in self.members}
 
+    def _files_with(self, name: str) -> list[int]:
+        return [member.number for member in self.members if name.lower() in map(str.lower, member.schema.names)]
+
+    def _continued(self, tagged: DataFrame, own_names: Callable[[list[str]], Iterable[str]]) -> FileFamily:
+        """The same files with other rows. `own_names` tells a file's columns from those that it had."""
+        types = {field.name.lower(): field.dataType for field in _data_columns(tagged)}
+        members = []
+        for member in self.members:
+            names = [name for name in _distinct_names(own_names(member.schema.names)) if name.lower() in types]
+            members.append(replace(member, schema=StructType([StructField(n, types[n.lower()]) for n in names])))
+        return FileFamily(tagged, tuple(members))
+
 
 def distinct_numbers(rows: DataFrame, file_number: str) -> list[int]:
     """The ascending values of a column that numbers files. Like a folder listing, it has one entry per file."""
     return sorted(number for (number,) in rows.select(column(file_number)).dropna().distinct().collect())
 
 
+def _data_columns(rows: DataFrame) -> StructType:
+    return StructType([field for field in rows.schema if field.name not in BOOKKEEPING])
+
+
+def _distinct_names(names: Iterable[str]) -> list[str]:
+    """The first spelling of each name."""
+    spellings: dict[str, str] = {}
+    for name in names:
+        spellings.setdefault(name.lower(), name)
+    return list(spellings.values())
+
+
 def _with_line_numbers(scan: DataFrame) -> DataFrame:
-    """Add `LINE_NO` and Spark's file metadata to a scan, and keep only the first of columns that share a name."""
+    """Add `LINE_NO` and Spark's file metadata to a scan without them. Of columns that share a name the first stays."""
     taken, names, repeats = {FILE_METADATA}, [], []
     for name in scan.columns:
         if name.lower() in taken:
@@ -142,19 +209,21 @@ def _with_line_numbers(scan: DataFrame) -> DataFrame:
             repeats.append(name)
         taken.add(name.lower())
         names.append(name)
+    if LINE_NO in names:
+        return scan.toDF(*names).drop(*repeats)
     metadata = scan.metadataColumn(FILE_METADATA)
-    bookkeeping = (metadata.alias(FILE_METADATA, metadata={}), _line_number(scan, metadata).alias(LINE_NO))
+    bookkeeping = (metadata.alias(FILE_METADATA, metadata={}), line_number(scan).alias(LINE_NO))
     return scan.toDF(*names).select("*", *bookkeeping).drop(*repeats)
 
 
-def _line_number(scan: DataFrame, metadata: Column) -> Column:
+def line_number(scan: DataFrame) -> Column:
     """A value that grows with the line, although many tasks read the file and in any order.
 
     A task reads each block from front to back, so the block's offset and a running number suffice. Parquet numbers
     its rows itself, which unlike a running number lets filters reach the scan. A 'file' that is a folder of parts
     is ordered by as little of their paths as it takes, since every row carries that through a merge.
     """
-    paths = scan.inputFiles()
+    paths, metadata = scan.inputFiles(), scan.metadataColumn(FILE_METADATA)
     in_one_folder = len({posixpath.dirname(path) for path in paths}) == 1
     part = F.lit("") if len(paths) < 2 else metadata["file_name" if in_one_folder else "file_path"]
     numbered = "row_index" in scan.select(metadata).schema[0].dataType.names

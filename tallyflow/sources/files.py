@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import posixpath
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -15,6 +15,7 @@ from tallyflow.concurrency import side_by_side
 from tallyflow.errors import DeclarationError, MissingInputError
 from tallyflow.operators.columns import require_columns
 from tallyflow.sources.family import FileFamily
+from tallyflow.sources.lines import common_first_row, rows_under_header
 
 _YEAR_PLACEHOLDER = re.compile(r"\{\{\s*year\s*\}\}")
 
@@ -27,7 +28,10 @@ class FileSource:
     schema: column definitions in DDL, with which a CSV header must agree. Without them each file is read by its own
         header or inferred schema.
     required_columns: names that every file must have, in exactly this case.
-    year_column, file_id_column: if given, text columns to add that say where a row came from.
+    year_column, file_id_column: if given, text columns that say where a row came from. They replace any of the
+        file's own that have their names.
+    line_by_line: read a CSV file with a header by the forgiving grammar of `sources.lines`, not with Spark's parser.
+        Of the options only the delimiter counts.
     """
 
     path: str
@@ -37,6 +41,23 @@ class FileSource:
     required_columns: tuple[str, ...] = ()
     year_column: str | None = None
     file_id_column: str | None = None
+    line_by_line: bool = False
+
+    def __post_init__(self) -> None:
+        if self.line_by_line and not (self.has_csv_header and len(self.delimiter) == 1 and self.schema is None):
+            raise DeclarationError("line_by_line needs a CSV file with a header, a one-letter delimiter and no schema")
+
+    def option(self, name: str) -> str | None:
+        """The value of a reader option. Like Spark, this ignores the case of its name."""
+        return {given.lower(): str(value) for given, value in self.options.items()}.get(name.lower())
+
+    @property
+    def has_csv_header(self) -> bool:
+        return self.format.lower() == "csv" and (self.option("header") or "").lower() == "true"
+
+    @property
+    def delimiter(self) -> str:
+        return self.option("sep") or self.option("delimiter") or ","
 
     @property
     def is_template(self) -> bool:
@@ -70,9 +91,9 @@ def read_family(spark: SparkSession, source: FileSource, years: Iterable[object]
 
     def labelled_scan(name: str) -> DataFrame:
         origin = {source.year_column: year_of[name], source.file_id_column: name}
-        labels = [F.lit(value).cast("string").alias(target) for target, value in origin.items() if target]
+        labels = {target: F.lit(value).cast("string") for target, value in origin.items() if target}
         scan = read_file(spark, source, year_of[name])
-        return scan.select("*", *labels) if labels else scan
+        return scan.drop(*labels).withColumns(labels) if labels else scan
 
     names = sorted(year_of)
     return FileFamily.of_scans(spark, dict(zip(names, side_by_side(spark, labelled_scan, names))))
@@ -86,19 +107,27 @@ def read_file(spark: SparkSession, source: FileSource, year: object = None) -> D
         return spark.read.options(**source.options).load(path, source.format, schema, **overrides)
 
     try:
-        scan = load()
+        scan = spark.read.text(path) if source.line_by_line else load()
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise MissingInputError(f"the input {path} does not exist") from error
         raise
 
-    options = {name.lower(): str(value).lower() for name, value in source.options.items()}
-    if source.format.lower() == "csv" and options.get("header") == "true":
-        if not source.schema and any(name.endswith(str(position)) for position, name in enumerate(scan.columns)):
-            # Spark appends the position to a repeated name; only the header itself shows whether it did.
-            header = load(schema=None, header=False, inferSchema=False).first()
-            scan = scan.toDF(*(written or given for written, given in zip(header, scan.columns)))
-        elif "enforceschema" not in options and (source.schema or len(scan.inputFiles()) > 1):
-            # By default Spark goes by position, and misplaces the values under a differing header without a word.
-            scan = load(scan.schema, enforceSchema=False)
+    if source.line_by_line:
+        scan = rows_under_header(scan, source.delimiter, path)
+    elif source.has_csv_header:
+        scan = _by_own_header(scan, load, source, path)
+    if (source.option("mode") or "permissive").lower() != "permissive":
+        # Spark judges a line only by the columns that a job reads. This condition always holds, and reads them all.
+        scan = scan.where(F.size(F.array_repeat(F.struct("*"), 1)) == 1)
     return require_columns(scan, source.required_columns, path)
+
+
+def _by_own_header(scan: DataFrame, load: Callable[..., DataFrame], source: FileSource, path: str) -> DataFrame:
+    """By default Spark goes by position, and misplaces the values under a differing header without a word."""
+    # Spark puts the position into a repeated or missing name; only the header itself shows whether it did.
+    if not source.schema and any(name.endswith(str(position)) for position, name in enumerate(scan.columns)):
+        header = common_first_row(load(schema=None, header=False, inferSchema=False), path)
+        if list(header) != scan.columns:
+            return scan.toDF(*(written or given for written, given in zip(header, scan.columns)))
+    return scan if source.option("enforceSchema") else load(scan.schema, enforceSchema=False)

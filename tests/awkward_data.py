@@ -91,6 +91,14 @@ class _Draw(random.Random):
                             rows.append((year, *labels, section, sexo, self.mostly(age, ODD_AGES, 2 * rate), total))
         return _numbered(rows)
 
+    def age_corrections(self):
+        rows = []
+        for _ in range(200):
+            *labels, sex, total = self.figure(self.choice(PLACES[:3]), self.choice(SEXES), self.randint(100, 199))
+            section, age = self.mostly("000000", (None, "000009")), self.choice(("Total", "0-4", "85+"))
+            rows.append((self.choice((2024, 2025)), *labels, section, sex, age, total))
+        return _numbered(rows)
+
     def archive_files(self):
         headers = {
             "archivo/poblacion2001.csv": "provincia;municipio;sexo;total",
@@ -109,6 +117,7 @@ class _Draw(random.Random):
     def archive_lines(self):
         fields = ("a", "b", "a", "b", '"a"', '"x;y"', "", '""', " a ", "c\\", '"c\\"', "ñ")
         odd = ("", "   ", ";", "provincia;municipio;sexo;total", 'a;b;"cut;here', 'a;b;a;"', "a,b,c,d", "#a;b;a;b")
+        odd += ("\t", "a\t;b")
         lines = (";".join(self.choices(fields, k=self.mostly(4, (1, 3, 5, 9), 0.3))) for _ in range(700))
         return _numbered((self.choice([*range(8), 99]), self.mostly(line, odd, 0.15)) for line in lines)
 
@@ -123,6 +132,7 @@ class _Draw(random.Random):
             values = self.figure(self.choice(PLACES[:6]), self.choice(SEXES), self.randint(1, 2))
             record = dict(zip(("provincia", "municipio", "sexo", "total", "domain", "periodo"), (*values, "d", [1])))
             kept = {name: value for name, value in record.items() if value is not None or self.random() < 0.5}
+            kept |= self.mostly({}, ({"provincia": 12}, {"municipio": {"a": 1}}, {"sexo": True}, {"total": 1}))
             text = json.dumps(kept, ensure_ascii=self.random() < 0.5)
             rows.append((date(2023, self.randint(1, 9), 1), self.mostly(text, (*broken, text[:-1], text * 2), 0.15)))
         return _numbered([*rows, (date(2026, 3, 1), '{"provincia":"01 Álamo"}')])

@@ -69,12 +69,12 @@ def test_text_that_is_not_json_is_refused():
 
 def test_later_dataflow_uses_datasets_of_an_earlier_one():
     declared = document(dataflow([SOURCE], [fields_step("a", "source")]), dataflow([], [fields_step("b", "a")]))
-    assert {step.name: origin.name for step, origin in validate(declared).items()} == {"a": "source", "b": "source"}
+    assert {step.name: origin.name for step, (origin,) in validate(declared).items()} == {"a": "source", "b": "source"}
 
 
 def test_later_dataflow_may_give_a_name_a_new_meaning():
     flows = (dataflow([csv_input("source", path)], [fields_step("a", "source")]) for path in ("one.csv", "two.csv"))
-    assert [origin.source.path for origin in validate(document(*flows)).values()] == ["one.csv", "two.csv"]
+    assert [origin.source.path for (origin,) in validate(document(*flows)).values()] == ["one.csv", "two.csv"]
 
 
 def test_key_may_be_a_single_name_and_an_output_needs_no_name():

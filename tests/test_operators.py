@@ -53,19 +53,26 @@ def test_combinations_equal_the_product_of_each_keys_sides(spark, draw, crowded_
 
     every = ((key, *choice) for key in {row[0] for row in data} for choice in product(*(values(key, s) for s in "abc")))
     found = combinations_where(rows, ["key"], list("abc"), F.expr("a IS DISTINCT FROM b"), crowded_above)
-    assert bag(found) == bag(row for row in every if row[1] != row[2])
+    assert bag(found.rows) == bag(row for row in every if row[1] != row[2])
 
 
 def test_rows_that_multiply_are_spread_over_tasks(spark):
     rows = spark.range(1200).selectExpr("0 AS key", f"if(id < 600, 'a', 'b') AS {SIDE}", f"id AS {VALUE}")
     pairs = combinations_where(rows, ["key"], ["a", "b"], F.lit(True))
-    written = [size for _, size in pairs.groupBy(F.input_file_name()).count().collect()]
+    written = [size for _, size in pairs.rows.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(written) == 600 * 600 and max(written) < 0.3 * sum(written)
     repeated = repeat_rows(spark.sql("VALUES ('one', 1L), ('many', 5001L) AS t(key, times)"), "times", chunk=100)
     assert bag(repeated) == Counter({("one",): 1, ("many",): 5001})
     assert largest_task_share(repeated) < 0.3
 
 
+def test_billions_of_combinations_are_counted_and_previewed_without_being_made(spark):
+    before, after = (spark.range(100_000).selectExpr("'hot' AS key", f"'{value}' AS value") for value in "12")
+    changed = differing_rows(before, after, ["key"], F.col("value"), "0")
+    assert changed.count() == 10**10
+    assert [row.asDict() for row in changed.take(3)] == [{"key": "hot", "before": "1", "after": "2"}] * 3
+
+
 @pytest.mark.parametrize("size", [0, 12, 500])
 def test_differing_rows_equal_a_full_outer_join(spark, draw, size):
     def snapshot(count):
@@ -75,7 +82,7 @@ def test_differing_rows_equal_a_full_outer_join(spark, draw, size):
 
     before, after = snapshot(size), snapshot(size + 9)
     joined = before.toDF("key", "a").join(after.toDF("key", "b"), "key", "full_outer").fillna("0", ["a", "b"])
-    assert bag(differing_rows(before, after, ["key"], F.col("value"), "0")) == bag(joined.where("a != b"))
+    assert bag(differing_rows(before, after, ["key"], F.col("value"), "0").rows) == bag(joined.where("a != b"))
 
 
 @pytest.mark.parametrize(("size", "tolerance"), [(40, 0), (300, 0), (300, 1)])
@@ -87,7 +94,7 @@ def test_mismatched_combinations_equal_chained_joins(spark, draw, size, toleranc
     expected = total.join(men, "key").join(women, "key").withColumn("sum", F.expr("m + w"))
     breakdown = Breakdown("kind", "t", {"men": "m", "women": "w"})
     found = mismatched_combinations(rows, ["key"], breakdown, F.col("value"), tolerance)
-    assert bag(found) == bag(expected.where(f"abs(sum - t) > {tolerance}"))
+    assert bag(found.rows) == bag(expected.where(f"abs(sum - t) > {tolerance}"))
 
 
 def test_peer_rank_equals_a_window(spark, draw):

@@ -4,6 +4,8 @@ import json
 import logging
 from dataclasses import replace
 from datetime import date
+from importlib import resources
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -11,11 +13,11 @@ from pyspark.errors import AnalysisException
 from tallyflow import Declaration, RunSettings, Table, cli, run_declaration
 from tallyflow.errors import DeclarationError, MissingInputError
 from tallyflow.jobs.loads.declared import load_age_files, load_yearly_files, yearly_declaration
-from tallyflow.plans import runner
 from tallyflow.plans.audit import audit_outputs
-from tallyflow.storage import Location, cached
+from tallyflow.storage import Location
 from tests.comparing import bag, plan_of
 from tests.declaring import (
+    CSV,
     content_of,
     csv_input,
     dataflow,
@@ -157,13 +159,52 @@ def test_parallel_outputs_are_all_written_but_may_not_share_a_folder(run):
         run(flow)
 
 
-@pytest.mark.parametrize(("room", "cache_count"), [(1024, 1), (1, 0)])
-def test_input_is_cached_only_if_it_fits_and_only_during_the_run(spark, settings, monkeypatch, room, cache_count):
-    kept = []
-    monkeypatch.setattr(runner, "CACHED_BYTES_PER_CORE", room)
-    monkeypatch.setattr(runner, "cached", lambda rows: kept.append(rows) or cached(rows))
-    assert dict(load_yearly_files(spark, settings).count_outputs().collect()) == ROWS_AFTER_ONE_LOAD
-    assert [rows.is_cached for rows in kept] == [False] * cache_count
+@pytest.mark.parametrize("cache_inputs", [True, False])
+@pytest.mark.parametrize("schema", [None, "key string, total int"])
+def test_malformed_lines_are_dropped_alike_with_and_without_caching(spark, tmp_path, settings, cache_inputs, schema):
+    write_lines(tmp_path / "in/some.csv", "key;total", "a;1", "short" if schema is None else "b;x", "c;3;long", "d;4")
+    source = csv_input("some", "some.csv", schema=schema) | {"spark_options": {**CSV, "mode": "DROPMALFORMED"}}
+    outputs = [folder_output("as_read", "some", "append"), folder_output("replaced", "zeroed", "append")]
+    flow = dataflow([source], [fields_step("zeroed", "some", total="0")], outputs)
+    report = run_declaration(spark, Declaration.from_dict(document(flow)), replace(settings, cache_inputs=cache_inputs))
+    assert [file.row_count for file in report.files] == [2]
+    expected = [("as_read", "a"), ("as_read", "d"), ("replaced", "a"), ("replaced", "d")]
+    assert bag(report.read_outputs().select("output", "key")) == bag(expected)
+
+
+def test_line_break_in_quotes_is_kept_or_fails_the_splittable_mode(spark, tmp_path, settings, caplog):
+    write_lines(tmp_path / "in/poblacion2025.csv", HEADER, 'P;"two', 'lines";Mujeres;5')
+    last = load_yearly_files(spark, settings).outputs[0].read()
+    assert bag(last.drop("domain", "load_date")) == bag([("P", "two\nlines", "Mujeres", "5")])
+    shipped = resources.files("tallyflow.jobs.loads") / "yearly_population.json"
+    words = ["--declaration", str(shipped), "--input-dir", settings.input_dir, "--option", "multiLine=false"]
+    load = ["run", "--years-file", write_lines(tmp_path / "years", "2025"), "--output-dir", str(tmp_path / "split")]
+    for command in (load, ["compare-years", "2024", "2025"], ["check-totals", "2025"]):
+        caplog.clear()
+        assert cli.main([*command, *words], spark) == 1
+        assert "MALFORMED" in caplog.text
+    assert not (tmp_path / "split").exists()
+
+
+def test_corrected_file_is_loaded_on_the_same_date_but_never_completes_a_named_run(spark, tmp_path, settings):
+    named = replace(settings, run_id="spring", output_dir=str(tmp_path / "named"))
+    for each in (settings, named):
+        load_yearly_files(spark, each)
+    write_lines(tmp_path / "in/poblacion2025.csv", HEADER, "P;a;Mujeres;999")
+    assert bag(load_yearly_files(spark, settings).outputs[0].read().select("total")) == bag([("999",)])
+    with pytest.raises(DeclarationError, match="inputs have changed"):
+        load_yearly_files(spark, named)
+
+
+@pytest.mark.parametrize("needed_by", ["subquery", "later output"])
+def test_overwriting_another_input_that_is_still_needed_is_refused(run, tmp_path, needed_by):
+    closed = csv_input("closed", Path(write_lines(tmp_path / "lists/closed.csv", "municipio", "a")).as_uri())
+    predicate = "municipio IN (SELECT municipio FROM closed)" if needed_by == "subquery" else "true"
+    outputs = [folder_output("x", "kept", "overwrite", path=(tmp_path / "lists").as_uri())]
+    outputs += [folder_output("copy", "closed", "append")] * (needed_by == "later output")
+    with pytest.raises(DeclarationError, match="own input .*closed.csv"):
+        run(dataflow([YEARLY, closed], [filter_step("kept", "figures", predicate)], outputs))
+    assert (tmp_path / "lists/closed.csv").exists()
 
 
 def test_later_dataflow_reads_datasets_and_outputs_of_an_earlier_one(run, tmp_path):

@@ -77,6 +77,28 @@ def test_parts_with_different_headers_fail_instead_of_mixing_columns(spark, tmp_
         read_family(spark, yearly(), [1]).rows.collect()
 
 
+@pytest.mark.parametrize("middle", ["q1", "", "k"])
+def test_header_guard_also_holds_for_names_that_end_in_their_position(spark, tmp_path, yearly, middle):
+    write_lines(tmp_path / "f1.csv/part-0", f"k;{middle};total", "A;x;10")
+    write_lines(tmp_path / "f1.csv/part-1", f"k;{middle};total", "B;y;20")
+    assert bag(read_family(spark, yearly(), [1]).rows.select("k", "total")) == bag([("A", "10"), ("B", "20")])
+    write_lines(tmp_path / "f1.csv/part-1", f"total;{middle};k", "20;y;B")
+    with pytest.raises(SchemaError, match="different headers"):
+        read_family(spark, yearly(), [1]).rows.collect()
+
+
+def test_line_by_line_keeps_every_line_of_every_part_in_order(spark, tmp_path, yearly, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "300"})
+    write_lines(tmp_path / "f1.csv/part-0", "key;line", *(f"a;{line}" for line in range(200)), "key;line", "\t", " ")
+    write_lines(tmp_path / "f1.csv/part-1", "key;line", "key;last")
+    family = read_family(spark, yearly(line_by_line=True), [1])
+    assert family.row_counts() == {"f1": 203}
+    assert bag(family.last_line_per_key(["key"])) == bag([("a", "199"), ("key", "last"), ("\t", None)])
+    write_lines(tmp_path / "f1.csv/part-2", "line;key")
+    with pytest.raises(SchemaError, match="different headers"):
+        read_family(spark, yearly(line_by_line=True), [1])
+
+
 def test_header_must_agree_with_a_stated_schema(spark, tmp_path, yearly):
     write_lines(tmp_path / "f1.csv", "Place;total", "a;1")
     write_lines(tmp_path / "f2.csv", "total;place", "2;b")
