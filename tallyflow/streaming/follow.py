@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from uuid import uuid4
 
@@ -64,14 +63,11 @@ class Feed:
         )
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """A query started in this block keeps its state in RocksDB, not on the heap, unless the session names a store."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKS_DB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)
+def with_state_on_disk(spark: SparkSession) -> SparkSession:
+    """A copy of the session whose streams keep their state in RocksDB, not on the heap, unless it names a store."""
+    own = spark.newSession()
+    inherited = own.conf.getAll
+    for name, value in {_STATE_STORE: _ROCKS_DB, **spark.conf.getAll}.items():
+        if inherited.get(name) != value:
+            own.conf.set(name, value)
+    return own

@@ -5,26 +5,28 @@ None of them has a watermark, because no revision may be dropped for being late.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyflow.functions.names import any_null
 from tallyflow.functions.numbers import head_count
 from tallyflow.jobs.population import BY_SEX, FIGURE_COLUMNS, FIGURE_KEY, PLACE, REVISION_ORDER
-from tallyflow.operators.joins import in_key_range
+from tallyflow.operators.clustering import in_key_order
+from tallyflow.operators.joins import in_id_ranges
 from tallyflow.operators.latest import latest_per_key
 from tallyflow.operators.upsert import MergeRule
 from tallyflow.sinks.table import Table, WriteId
 from tallyflow.sources.datasets import SCHEMAS
 from tallyflow.storage import staged
-from tallyflow.streaming.follow import Feed, state_on_disk
+from tallyflow.streaming.follow import Feed, with_state_on_disk
 
 
 def keep_latest_figures(feed: Feed, table: Table) -> StreamingQuery:
     """Keep each figure's newest revision in `table`. The stored version is what stops a late old one."""
     rule = MergeRule(FIGURE_KEY, version_by=REVISION_ORDER)
-    keyed = _revisions(feed, table).where(~any_null(FIGURE_KEY)).select(*FIGURE_COLUMNS, "revision_id", "revised_at")
+    revisions = _revisions(feed, table.spark)
+    keyed = revisions.where(~any_null(FIGURE_KEY)).select(*FIGURE_COLUMNS, "revision_id", "revised_at")
     return feed.start(
         keyed, lambda batch, write_id: table.merge(latest_per_key(batch, FIGURE_KEY, REVISION_ORDER), rule, write_id)
     )
@@ -34,25 +36,25 @@ def log_each_revision_once(feed: Feed, log: Table) -> StreamingQuery:
     """Append the revisions that `log` does not hold yet.
 
     A copy may come at any time, so streaming state would have to keep every id for ever. The log already does:
-    only its id column is read, and only in the range of ids that the batch spans.
+    its files are written in order of id, and only the ids of those that lie near an id of the batch are read.
     """
 
     def append_new(batch: DataFrame, write_id: WriteId) -> None:
         with staged(batch.dropDuplicates(["revision_id"]), "revisions") as new:
             if log.exists():
-                in_range = log.read().where(in_key_range(new, ["revision_id"])).select("revision_id")
+                in_range = log.read().where(in_id_ranges(new, "revision_id")).select("revision_id")
                 # Narrowing the log to the batch's ids first spares it a shuffle whenever the batch is small.
                 new = new.join(in_range.join(new, "revision_id", "left_semi"), "revision_id", "left_anti")
-            log.append(new, write_id=write_id)
+            log.append(in_key_order(new, ["revision_id"]), write_id=write_id)
         log.compact("revision_id")
 
-    return feed.start(_revisions(feed, log), append_new)
+    return feed.start(_revisions(feed, log.spark), append_new)
 
 
 def count_daily_revisions(feed: Feed, table: Table) -> StreamingQuery:
     """Keep in `table` the deliveries for each day of revision and province, and how many took over 24 hours."""
     counts = (
-        _revisions(feed, table)
+        _revisions(feed, table.spark)
         .where("revised_at IS NOT NULL")
         .groupBy(F.col("revised_at").cast("date").alias("revised_on"), "provincia")
         .agg(
@@ -75,16 +77,15 @@ def watch_sex_totals(feed: Feed, findings: Table) -> StreamingQuery:
         return F.max(F.when(F.col("sexo") == label, F.struct(*REVISION_ORDER, "people")))["people"]
 
     places = (
-        _revisions(feed, findings)
+        _revisions(feed, with_state_on_disk(findings.spark))
         .where(~any_null(PLACE) & F.col("sexo").isin(*BY_SEX.labels.values()))
         .withColumn("people", head_count("total"))
         .groupBy(*PLACE)
         .agg(*(newest(label).alias(name) for name, label in BY_SEX.labels.items()))
         .withColumn("difference", F.expr("stated - men - women"))
     )
-    with state_on_disk(findings.spark):
-        return feed.merge_updates(places, findings, MergeRule(PLACE, delete_when="coalesce(difference, 0) = 0"))
+    return feed.merge_updates(places, findings, MergeRule(PLACE, delete_when="coalesce(difference, 0) = 0"))
 
 
-def _revisions(feed: Feed, table: Table) -> DataFrame:
-    return feed.read(table.spark, "parquet", SCHEMAS["population_revisions"])
+def _revisions(feed: Feed, spark: SparkSession) -> DataFrame:
+    return feed.read(spark, "parquet", SCHEMAS["population_revisions"])

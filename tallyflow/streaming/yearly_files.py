@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyflow.jobs.population import CSV_OPTIONS, stamp, without_stated_totals
-from tallyflow.sinks.table import Table
+from tallyflow.jobs.population import CSV_OPTIONS, PLACE, stamp, without_stated_totals
+from tallyflow.operators.columns import conform
+from tallyflow.sinks.table import Table, WriteId
 from tallyflow.sources.datasets import FIGURES
 from tallyflow.streaming.follow import Feed
 
@@ -21,11 +23,21 @@ _FILE_ID = """substring_index(
 def load_arriving_files(feed: Feed, table: Table, run_date: date | None = None) -> StreamingQuery:
     """Append the rows by sex of each arriving file once, with its `file_id` and the day of loading.
 
-    A new table is partitioned by that day. A file whose header is not the stated one stops the stream instead of
-    filling the wrong columns.
+    A missing table is created at once, partitioned by that day. A file whose header is not the stated one, or that has
+    a line with too few or too many fields, stops the stream instead of filling the wrong columns.
     """
     table = Table(table.spark, table.path, partition_by="load_date")
     lines = feed.read(table.spark, "csv", FIGURES, **CSV_OPTIONS, enforceSchema=False)
     rows = lines.select(F.expr(_FILE_ID).alias("file_id"), "*")
-    stamped = stamp(without_stated_totals(rows), run_date or F.current_date())
-    return feed.start(stamped, lambda batch, write_id: table.append(batch, write_id=write_id))
+
+    # Filtering the batch, not the stream, makes the reader check the lines that the filter drops as well.
+    def prepared(batch: DataFrame) -> DataFrame:
+        return stamp(without_stated_totals(batch), run_date or F.current_date())
+
+    def append(batch: DataFrame, write_id: WriteId) -> None:
+        table.append(prepared(batch), write_id=write_id)
+        table.compact(PLACE)
+
+    if not table.exists():
+        table.overwrite(prepared(conform(table.spark.range(0), rows.schema)))
+    return feed.start(rows, append)

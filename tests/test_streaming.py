@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyflow import Table
+from tallyflow.operators.joins import in_id_ranges
 from tallyflow.sources.datasets import SCHEMAS
 from tallyflow.streaming import revisions
 from tallyflow.streaming.follow import Feed
@@ -56,6 +57,12 @@ def test_copies_are_logged_once_however_late(deliver):
     assert bag(stored) == bag(revision(number, 1, "x") for number in (1, 2, 3))
 
 
+def test_one_late_id_does_not_make_the_log_read_all_ids_between(spark):
+    batch = spark.range(900_000, 900_100).union(spark.range(5, 6))
+    assert spark.range(1_000_000).where(in_id_ranges(batch, "id")).count() == 101
+    assert spark.range(9).where(in_id_ranges(batch.limit(0), "id")).isEmpty()
+
+
 def test_daily_counts_include_late_rows_and_ignore_summer_time(deliver):
     consumer, on_time, late = revisions.count_daily_revisions, datetime(2025, 3, 31), datetime(2025, 3, 31, 0, 0, 1)
     deliver(consumer, revision(1, 30, "x", published=late, province=None), revision(2, None, "x"))
@@ -71,7 +78,8 @@ def test_finding_is_opened_and_resolved(deliver):
     assert deliver(consumer, revision(5, 6, "600", "Mujeres")).isEmpty()
 
 
-def test_state_that_grows_with_the_places_is_kept_on_disk(spark, tmp_path, deliver):
+def test_state_that_grows_with_the_places_is_kept_on_disk(spark, tmp_path, deliver, monkeypatch):
+    monkeypatch.setattr(spark.conf, "set", lambda *setting: pytest.fail(f"the caller's session was given {setting}"))
     deliver(revisions.watch_sex_totals, revision(1, 5, "1"))
     assert "RocksDB" in (tmp_path / "progress/checkpoint/offsets/0").read_text()
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
@@ -99,4 +107,10 @@ def test_file_with_another_header_stops_the_stream(tmp_path, feed, table):
     write_lines(tmp_path / "inbox/poblacion2024.csv", "municipio;provincia;sexo;total", "a;P;Hombres;1")
     with pytest.raises(StreamingQueryException):
         load_arriving_files(feed, table).awaitTermination()
-    assert not table.exists()
+    assert table.read().isEmpty()
+
+
+def test_table_exists_before_the_first_file_arrives(tmp_path, feed, table):
+    (tmp_path / "inbox").mkdir()
+    load_arriving_files(feed, table).awaitTermination()
+    assert table.read().isEmpty() and table.read().columns == ["file_id", *HEADER.split(";"), "domain", "load_date"]
