@@ -4,8 +4,9 @@ Spark's parsers stop after the first value, so two lines that ran together would
 is therefore parsed as the first element of an array whose second element must be an end mark.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
 from tallyflow.functions.names import column
 
@@ -27,6 +28,8 @@ def json_object_sql(text: str) -> str:
 def with_json_object(rows: DataFrame, name: str, text: str, schema: str) -> DataFrame:
     """Add the column `text` as a struct of the stated fields; null unless it is one complete object that fits them.
 
+    A string field is null where the object holds a number or another kind of value, which Spark would turn into text.
+
     The parsed value passes through a generator. Otherwise Spark would parse the text again for every field that
     a later filter tests.
     """
@@ -34,6 +37,19 @@ def with_json_object(rows: DataFrame, name: str, text: str, schema: str) -> Data
     parsed = F.from_json(marked, f"items array<struct<{schema}, {_END_MARK} boolean>>, corrupt string", _STRICT)
     record, mark = (F.get(column(name)["items"], position) for position in (0, 1))
     complete = column(name)["corrupt"].isNull() & mark[_END_MARK]
+    checked = _only_true_strings(record.dropFields(_END_MARK), column(text), StructType.fromDDL(schema))
     return rows.withColumn(name, F.explode(F.array(parsed))).withColumn(
-        name, F.when(complete, record.dropFields(_END_MARK))
+        name, F.explode(F.array(F.when(complete, checked)))
     )
+
+
+def _only_true_strings(record: Column, text: Column, schema: StructType) -> Column:
+    """The kinds of the values are looked up only in a text in which some value does not start with a quote."""
+    variants = F.from_json(text, StructType([StructField(field.name, VariantType()) for field in schema]))
+
+    def value(field: StructField) -> Column:
+        is_string = F.schema_of_variant(variants[field.name]) == "STRING"
+        return F.when(is_string, record[field.name]) if field.dataType == StringType() else record[field.name]
+
+    checked = F.struct(*(value(field).alias(field.name) for field in schema))
+    return F.when(text.rlike(r':\s*+[^"]'), checked).otherwise(record)

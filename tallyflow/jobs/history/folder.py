@@ -6,16 +6,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallyflow.functions.json_text import with_json_object
 from tallyflow.functions.lines import is_blank
 from tallyflow.jobs.population import FIGURE_COLUMNS, FIGURE_KEY, RUN_DATE, stamp
-from tallyflow.operators.columns import conform
 from tallyflow.operators.latest import latest_per_key
 from tallyflow.sinks.files import FileTarget, write_files
 from tallyflow.sinks.table import Table
 from tallyflow.sources.datasets import FIGURES, read_dataset
+from tallyflow.sources.family import line_number
 from tallyflow.storage import materialize, new_folder
 
 RECORD_SCHEMA = f"{FIGURES}, domain string"
@@ -39,8 +38,7 @@ def read_history(spark: SparkSession, folder: str, schema: str = RECORD_SCHEMA)
     Spark's JSON source would spread a line that is an array over several rows and accept two lines that ran
     together as the first, so the files are cut into lines first and the schema is applied to each.
     """
-    lines = spark.read.text(folder, lineSep="\n").withColumnRenamed("value", "json_text")
-    return parse_records(conform(lines, StructType.fromDDL("json_text string, load_date date")), schema)
+    return parse_records(_folder_lines(spark, folder).drop("record_id"), schema)
 
 
 def append_history(figures: DataFrame, folder: str, run_date: date = RUN_DATE) -> None:
@@ -55,12 +53,15 @@ def count_history(spark: SparkSession, folder: str) -> DataFrame:
     return lines.groupBy("load_date", "provincia").agg(F.count("*").alias("row_count"))
 
 
-def remove_repeated_lines(spark: SparkSession, data_dir: str, cleaned_dir: str | None = None) -> DataFrame:
+def remove_repeated_lines(
+    spark: SparkSession, data_dir: str, cleaned_dir: str | None = None, history_dir: str | None = None
+) -> DataFrame:
     """Write the history with each line once per load date, and return how many `copies` each had.
 
-    Lines are compared as text, since a run that was started twice wrote the very same lines.
+    Lines are compared as text, since a run that was started twice wrote the very same lines. They come from the
+    historic folder `history_dir` that the loads write, or without one from the data folder's `history_records`.
     """
-    lines = read_dataset(spark, data_dir, "history_records").where(~is_blank(F.col("json_text")))
+    lines = _history_lines(spark, data_dir, history_dir).where(~is_blank(F.col("json_text")))
     tally = materialize(lines.groupBy("load_date", "json_text").agg(F.count("*").alias("copies")), "copies")
     target = FileTarget(cleaned_dir or new_folder(spark, "history"), "text", "overwrite", ("load_date",))
     write_files(tally.drop("copies"), target)
@@ -68,14 +69,39 @@ def remove_repeated_lines(spark: SparkSession, data_dir: str, cleaned_dir: str |
 
 
 def rebuild_table(
-    spark: SparkSession, data_dir: str, table_path: str | None = None, until: date = date.max
+    spark: SparkSession,
+    data_dir: str,
+    table_path: str | None = None,
+    until: date = date.max,
+    history_dir: str | None = None,
 ) -> DataFrame:
     """Restore a keyed table from the history: each figure as last written by the loads up to the day `until`.
 
-    This recovers a lost table, or undoes a bad load. Corrupt lines and keys that hold a null are left out.
+    This recovers a lost table, or undoes a bad load. Corrupt lines and keys that hold a null are left out. The lines
+    come from the historic folder `history_dir`, or without one from the data folder's `history_records`.
     """
-    lines = read_dataset(spark, data_dir, "history_records").where(F.col("load_date") <= until)
+    lines = _history_lines(spark, data_dir, history_dir).where(F.col("load_date") <= until)
     latest = latest_per_key(parse_records(lines).dropna(subset=FIGURE_KEY), FIGURE_KEY, ("load_date", "record_id"))
     table = Table(spark, table_path or new_folder(spark, "rebuilt"))
     table.overwrite(latest.select(*FIGURE_COLUMNS, "domain", "load_date"))
     return table.read()
+
+
+def _history_lines(spark: SparkSession, data_dir: str, history_dir: str | None) -> DataFrame:
+    return _folder_lines(spark, history_dir) if history_dir else read_dataset(spark, data_dir, "history_records")
+
+
+def _folder_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """`json_text`, `load_date`, and a `record_id` that grows in the order in which the lines were written.
+
+    Spark names the parts of one write `part-<task>-<write id>`, and they end in any order. So writes are ordered by the
+    time of their last part, and the parts of a write by name.
+    """
+    scan = spark.read.text(folder, lineSep="\n")
+    write = F.regexp_extract("_metadata.file_name", r"^part-\d+-([0-9a-f-]{36})", 1).alias("write")
+    ends = spark.read.load(folder, "binaryFile").groupBy(write).agg(F.max("modificationTime").alias("ended"))
+    day = F.col("load_date") if "load_date" in scan.columns else F.lit(None)
+    lines = scan.select("value", day.cast("date").alias("load_date"), write, line_number(scan).alias("line"))
+    return lines.join(ends, "write", "left").select(
+        F.col("value").alias("json_text"), "load_date", F.struct("ended", "write", "line").alias("record_id")
+    )

@@ -21,6 +21,11 @@ def is_json_object(text: str) -> str:
     return f"CASE WHEN json_valid({text}) THEN json_type({text}) = 'OBJECT' ELSE false END"
 
 
+def string_field(name: str) -> str:
+    """A field of the JSON text `object` if it is a string, under its name."""
+    return f"CASE WHEN json_type(object, '{name}') = 'VARCHAR' THEN object ->> '{name}' END AS {name}"
+
+
 def fields_of(line: str) -> str:
     """The unquoted fields of a semicolon-separated line, empty ones as nulls."""
     return f"""[nullif(if(f[2] = '"', trim(f[2:], '"'), f[2:]), '')
@@ -62,7 +67,6 @@ RECORDS = f"""objects AS (
     SELECT *, CASE WHEN {is_json_object("json_text")} THEN json_text END AS object
     FROM history_records WHERE trim(json_text, ' ') <> ''
 ), records AS (
-    SELECT object ->> 'provincia' AS provincia, object ->> 'municipio' AS municipio, object ->> 'sexo' AS sexo,
-        object ->> 'total' AS total, object ->> 'domain' AS domain, load_date,
+    SELECT {", ".join(map(string_field, ("provincia", "municipio", "sexo", "total", "domain")))}, load_date,
         CASE WHEN object IS NULL THEN json_text END AS corrupt_text, record_id
     FROM objects)"""

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from tallyflow import FileTarget, Table
+from tallyflow import FileTarget, RunSettings, Table
 from tallyflow.jobs.deliveries.raw_files import quarantine_broken_lines
 from tallyflow.jobs.exports.folders import attempt_publication, publish_last_snapshot, reload_partitions
 from tallyflow.jobs.history.folder import (
@@ -12,7 +12,9 @@ from tallyflow.jobs.history.folder import (
     rebuild_table,
     remove_repeated_lines,
 )
+from tallyflow.jobs.history.timelines import validity_periods
 from tallyflow.jobs.loads.archive import backfill_archive, read_archive
+from tallyflow.jobs.loads.declared import load_yearly_files
 from tallyflow.jobs.population import FIGURE_COLUMNS, yearly_files
 from tallyflow.sources.datasets import SCHEMAS, read_dataset
 from tests.comparing import bag
@@ -36,6 +38,12 @@ def test_archive_is_read_by_each_files_own_header(spark, tmp_path):
     )
 
 
+def test_archive_keeps_a_line_of_tabs_and_its_own_file_id(spark, tmp_path):
+    write_lines(tmp_path / "archivo/poblacion2001.csv", "provincia;FILE_ID", "\t", "P;other")
+    rows = read_archive(spark, str(tmp_path), [2001]).select("file_id", "provincia")
+    assert bag(rows) == bag([("poblacion2001", "\t"), ("poblacion2001", "P")])
+
+
 def test_backfill_prefers_the_file_sent_last_and_reports_skipped_ones(spark, tmp_path):
     write_lines(tmp_path / "z/first.csv", HEADER, "P;a;H;1", "P;b;H;2", "P;;H;3")
     write_lines(tmp_path / "a/resent.csv", "Total;sexo;municipio;provincia", "4;H;a;P", "5;H;a;P")
@@ -92,6 +100,24 @@ def test_table_can_be_rebuilt_as_it_was_before_a_bad_load(spark, tmp_path):
         assert bag(rebuilt.select("total", "load_date")) == bag([(total, until)])
 
 
+def test_periods_need_keys_that_are_strings(spark, tmp_path):
+    keys = ('12, "municipio": "a"', '"P", "municipio": {"a": "1"}', '"12", "municipio": "a: 1", "other": 1')
+    lines = [(n, date(2024, 5, 1), f'{{"provincia": {key}, "sexo": "H", "total": "1"}}') for n, key in enumerate(keys)]
+    spark.createDataFrame(lines, HISTORY).write.parquet(str(tmp_path / "history_records.parquet"))
+    assert bag(validity_periods(spark, str(tmp_path))) == bag([("12", "a: 1", "H", "1", date(2024, 5, 1), None, 1)])
+
+
+def test_folder_of_the_yearly_load_can_be_cleaned_and_rebuilt_into_a_table(spark, tmp_path):
+    write_lines(tmp_path / "in/poblacion2024.csv", HEADER, "P;a;H;1", "P;b;H;2")
+    write_lines(tmp_path / "in/poblacion2025.csv", HEADER, "P;a;H;3", "P;a;H;4", "P;b;H;2")
+    load_yearly_files(spark, RunSettings([2024, 2025], str(tmp_path / "in"), str(tmp_path / "out")))
+    historic = str(tmp_path / "out/historic")
+    rebuilt = rebuild_table(spark, str(tmp_path), history_dir=historic)
+    assert bag(rebuilt.select("municipio", "total")) == bag([("a", "4"), ("b", "2")])
+    copies = remove_repeated_lines(spark, str(tmp_path), history_dir=historic)
+    assert sorted(row.copies for row in copies.collect()) == [1, 1, 1, 2]
+
+
 def test_snapshot_is_one_file_with_the_newest_year(spark, tmp_path, small_dir):
     write_lines(tmp_path / "part-old", '{"provincia": "old"}')
     stored = publish_last_snapshot(yearly_files(spark, small_dir), str(tmp_path))
