@@ -62,6 +62,7 @@ JOBS = {
     "merge_years_into_stored": stored.merge_years,
     "merge_revisions_null_safe": stored.merge_monthly_revisions,
     "merge_schema_evolution": stored.merge_with_remarks,
+    "incremental_merge": stored.merge_age_corrections,
     "dedup_latest_revision": stored.latest_revisions,
     # History
     "history_rerun_cleanup": folder.remove_repeated_lines,

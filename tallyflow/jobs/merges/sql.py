@@ -41,6 +41,14 @@ TABLE_WITH_REMARKS = f"""
 WITH source AS (SELECT {_KEY}, total, {STAMP}, revised_at, remark FROM ({LATEST_REVISIONS}))
 {_merged_with_source()}"""
 
+_AGE_CELL = "file_year, provincia, municipio, seccion, sexo, edad"
+
+TABLE_WITH_CORRECTED_AGES = f"""
+WITH batch AS (FROM age_corrections {first_of(_AGE_CELL, "correction_id DESC")})
+SELECT {_AGE_CELL}, if(correction_id IS NULL, t.poblacion, s.poblacion) AS poblacion,
+    if(correction_id IS NULL, DATE '2026-03-01', DATE '2026-03-02') AS load_date
+FROM population_ages t FULL JOIN batch s USING ({_AGE_CELL})"""
+
 DROPPED_ROWS = """
 WITH compared AS (
     SELECT *, first(row_id) OVER w AS kept_row_id, first(sexo) OVER w AS kept_sexo,

@@ -5,7 +5,7 @@ The table lies at `table_path`. If it does not exist yet, it is first filled fro
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,16 +15,21 @@ from tallyflow.jobs.population import (
     FIGURE_KEY,
     REVISION_ORDER,
     RUN_DATE,
+    SECTION,
     stamp,
     without_stated_totals,
     yearly_files,
 )
+from tallyflow.operators.clustering import in_key_order
 from tallyflow.operators.latest import latest_per_key
 from tallyflow.operators.upsert import MergeRule
 from tallyflow.sinks.table import Table
 from tallyflow.sources.datasets import read_dataset
 from tallyflow.storage import new_folder
 
+AGE_CELL = (*SECTION, "sexo", "edad")
+MIN_AGE_FILES = 32
+
 
 def append_years(
     spark: SparkSession, data_dir: str, table_path: str | None = None, run_date: date = RUN_DATE
@@ -78,6 +83,25 @@ def merge_with_remarks(
     return table.read()
 
 
+def merge_age_corrections(
+    spark: SparkSession, data_dir: str, table_path: str | None = None, run_date: date = RUN_DATE + timedelta(days=1)
+) -> DataFrame:
+    """Upsert a small batch of corrected cells into the large table by section and age, rewriting few of its files.
+
+    A missing table is first filled from `population_ages`, in order of its key. The merge logs how many data files it
+    kept, replaced and added.
+    """
+    table = Table(spark, table_path or new_folder(spark, "stored-ages"))
+    if not table.exists():
+        cells = read_dataset(spark, data_dir, "population_ages").drop("row_id").withColumn("load_date", F.lit(RUN_DATE))
+        files = max(MIN_AGE_FILES, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        table.append(in_key_order(cells, AGE_CELL, files))
+    corrections = latest_per_key(read_dataset(spark, data_dir, "age_corrections"), AGE_CELL, "correction_id")
+    batch = corrections.drop("correction_id").withColumn("load_date", F.lit(run_date))
+    table.merge(batch, MergeRule(AGE_CELL), compact=False)
+    return table.read()
+
+
 def latest_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest revision of each figure, however late or often it was delivered. This writes nothing."""
     return latest_per_key(read_dataset(spark, data_dir, "population_revisions"), FIGURE_KEY, REVISION_ORDER)

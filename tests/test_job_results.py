@@ -51,6 +51,7 @@ DEFINITIONS = {
     stored.merge_years: merges_sql.TABLE_WITH_MERGED_YEARS,
     stored.merge_monthly_revisions: merges_sql.TABLE_WITH_MONTHLY_REVISIONS,
     stored.merge_with_remarks: merges_sql.TABLE_WITH_REMARKS,
+    stored.merge_age_corrections: merges_sql.TABLE_WITH_CORRECTED_AGES,
     stored.latest_revisions: merges_sql.LATEST_REVISIONS,
     reports.dropped_rows_report: merges_sql.DROPPED_ROWS,
     reports.change_counts: merges_sql.CHANGE_COUNTS,
