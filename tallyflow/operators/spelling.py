@@ -33,7 +33,7 @@ def close_spellings(
 
     The join key is a hash that few texts share, so the size of a `within` group does not matter.
     """
-    filed = _signatures(spread(known, known.columns), within, shifts=(0,))
+    filed = materialize(_signatures(spread(known, known.columns), within, shifts=(0,)), "signatures")
     sought = _signatures(spread(asked, asked.columns), within, shifts=(-1, 0, 1))
     sharing = filed.groupBy("_signature").agg((F.count("*") > crowded_above).alias("_crowded"))
     crowded = materialize(sharing.where("_crowded"), "crowded")
