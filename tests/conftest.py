@@ -54,6 +54,11 @@ def medium_dir():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("awkward")
