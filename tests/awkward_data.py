@@ -43,12 +43,17 @@ ODD_AGES = (None, "", " TOTAL ", "5 A 9", "9-5", "7", "64", "60+", "14-15", "100
 def write_awkward_data(folder: Path, seed: int = 0) -> None:
     """Write all datasets into `folder`. A Spark session must be active."""
     draw = _Draw(seed)
-    for name, ddl in SCHEMAS.items():
+    for name in SCHEMAS:
         rows = list(getattr(draw, name)())
         draw.shuffle(rows)
-        schema = to_arrow_schema(StructType.fromDDL(ddl))
-        table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
-        pq.write_table(table, folder / f"{name}.parquet")
+        write_dataset(folder, name, rows)
+
+
+def write_dataset(folder: Path, name: str, rows: list[tuple]) -> None:
+    """Write one dataset. Columns beyond the end of a row are null."""
+    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+    pq.write_table(table, folder / f"{name}.parquet")
 
 
 def _numbered(rows):
