@@ -49,6 +49,10 @@ def rows_of(matrix: np.ndarray) -> Ragged:
     return Ragged(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
 
 
+def sigmoid(logits: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(logits / 2)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers one to one, with the finaliser of SplitMix64."""
     values = values ^ (values >> 30)

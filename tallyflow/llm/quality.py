@@ -14,7 +14,7 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
-from tallyflow.llm.arrays import Ragged, offsets_of, ranges
+from tallyflow.llm.arrays import Ragged, offsets_of, ranges, sigmoid
 from tallyflow.llm.corpus import Columns, labelled_sample, map_chunks, texts_of
 
 CHUNK = 128
@@ -45,7 +45,7 @@ class ByteNetwork(NamedTuple):
         slabs = (chunks[start : start + _CHUNKS_AT_ONCE] for start in range(0, len(chunks), _CHUNKS_AT_ONCE))
         judged = self.judge(np.concatenate([self.responses(slab).max(0).T for slab in slabs]))
         means = np.add.reduceat(judged, offsets_of(counts)[:-1], dtype=float) / counts[:, None]
-        return _sigmoid(_summary(means, data.lengths) @ self.output)
+        return sigmoid(_summary(means, data.lengths) @ self.output)
 
     def responses(self, chunks: np.ndarray) -> np.ndarray:
         """The convolution, as [place, filter, chunk]. In this layout a place's window needs no copy."""
@@ -64,7 +64,7 @@ class ByteNetwork(NamedTuple):
         pooled, places = responses.max(0).T, responses.argmax(0).T
         judged = self.judge(pooled)
         summary = _summary(judged.reshape(documents, per_document, HIDDEN).mean(1), lengths)
-        error = (_sigmoid(summary @ self.output) - labels) / documents
+        error = (sigmoid(summary @ self.output) - labels) / documents
 
         at_hidden = np.repeat(error / per_document, per_document)[:, None] * self.output[:HIDDEN] * (1 - judged**2)
         at_pooled = at_hidden @ self.hidden.T
@@ -162,7 +162,3 @@ def _fit(sample: pa.Table, steps: int) -> ByteNetwork:
 def _summary(means: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """What the output layer sees: the mean verdicts, the length in chunks on a log scale, and a constant."""
     return np.column_stack([means, np.log((lengths + 1) / CHUNK) / 4, np.ones(len(means))])
-
-
-def _sigmoid(logits: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(logits / 2)

@@ -4,6 +4,9 @@ Each model interpolates three levels with absolute discounting: its class's word
 counts (after how many different words a word was seen), and backoff counts that both classes share. An expression
 that is too rare or too evenly spread to tell the classes apart hands its whole count to the level below. Both
 models then agree on it, so the chance differences of thousands of harmless words cannot drown a few insults.
+
+The log-likelihoods are compared per word, over the whole text and over its worst passage, so that a long text cannot
+dilute one either.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.llm.arrays import Ragged, mix
+from tallyflow.llm.arrays import Ragged, mix, sigmoid
 from tallyflow.llm.corpus import Columns, labelled_sample, map_chunks, share, texts_of
 from tallyflow.llm.words import bare_words
 from tallyflow.storage import staged
@@ -25,6 +28,7 @@ CLASSES = ("ordinary", "toxic")
 DISCOUNT = 0.75
 # A class keeps its own count of an expression from this G statistic and this ratio of frequencies on.
 MIN_EVIDENCE, MIN_RATIO = 12.0, 4.0
+PASSAGE_WORDS = 400
 # The word that stands before and after every text.
 _EDGE = 0
 # The words before a pair are noted in so many bits, to estimate in how many different settings it occurs.
@@ -40,8 +44,8 @@ class ToxicityModel:
     backoff_weights: np.ndarray
     pairs: pd.Index
     pair_probabilities: np.ndarray
-    slope: float = 0.0
-    intercept: float = 0.0
+    # The weights of the whole text, of the worst passage and of a constant in the logit of the score.
+    calibration: tuple[float, ...] = (0.0, 0.0, 0.0)
 
     def probabilities(self, previous: np.ndarray, word: np.ndarray) -> np.ndarray:
         """P(word | previous) in each class, for positions in `words`. All unknown words are one, at -1."""
@@ -49,12 +53,17 @@ class ToxicityModel:
         backed_off = self.backoff_weights.take(previous, axis=0) * self.word_probabilities.take(word, axis=0)
         return self.pair_probabilities.take(pair, axis=0) + backed_off
 
-    def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        """For each text and class, the mean log-probability of its words and its end."""
+    def score(self, texts: pa.Array) -> dict[str, np.ndarray]:
+        """The columns of `score_toxicity`. The end of a text counts as one of its words."""
         words = _words_and_edges(texts)
-        word = self.words.get_indexer(words.values)
+        word, starts = self.words.get_indexer(words.values), words.offsets[:-1]
         logs = np.log(self.probabilities(np.roll(word, 1), word))
-        return np.add.reduceat(logs, words.offsets[:-1]) / words.lengths[:, None]
+        ordinary, toxic = np.add.reduceat(logs, starts).T / words.lengths
+        running = np.append(0, np.cumsum(logs[:, 1] - logs[:, 0]))
+        passage_starts = np.maximum(np.arange(1, len(word) + 1) - PASSAGE_WORDS, np.repeat(starts, words.lengths))
+        worst = np.maximum.reduceat(running[1:] - running[passage_starts], starts) / PASSAGE_WORDS
+        logits = _evidence(ordinary, toxic, worst) @ self.calibration
+        return {"ordinary": ordinary, "toxic": toxic, "worst_passage": worst, "score": sigmoid(logits)}
 
 
 def train_toxicity_model(
@@ -64,33 +73,33 @@ def train_toxicity_model(
 
     Spark counts the whole texts of at most `max_documents` labelled documents. The model holds at most `max_entries`
     words and as many pairs, the telling ones first. A logistic curve, fitted to the same documents, turns the
-    difference of the log-likelihoods into a probability. If a class has no document, every text gets the same score.
+    differences of the log-likelihoods into a probability. If a class has no document, every text gets the same score.
     """
     sample = labelled_sample(docs, labels, label, max_documents)
     with staged(_count_pairs(sample), "word-pairs") as counts:
         model = _estimate(counts, max_entries)
-    scored = _score(sample, model, "label", "boolean").selectExpr("toxic - ordinary AS ratio", "label").toArrow()
-    slope, intercept = _fit_logistic_curve(scored["ratio"].to_numpy(), scored["label"].to_numpy())
-    return replace(model, slope=slope, intercept=intercept)
+    scored = _score(sample, model, "label", "boolean").drop("score").toArrow()
+    is_toxic, *measures = (cells.to_numpy() for cells in scored.columns)
+    return replace(model, calibration=_fit_logistic_curve(_evidence(*measures), is_toxic))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """For every row: `doc_id`, the log-likelihoods per word `ordinary` and `toxic`, and a `score` from 0 to 1.
+    """For every row `doc_id`, what the models say of its text, and a `score` from 0 to 1. Nothing is shuffled.
 
-    Nothing is shuffled. A text that is null or has no words is scored by its end alone.
+    `ordinary` and `toxic` are the log-likelihoods per word, and `worst_passage` is the greatest lead of the toxic model
+    over `PASSAGE_WORDS` words, again per word. A text that is null or has no words is scored by its end alone.
     """
     return _score(texts_of(docs), model, "doc_id", "long")
 
 
 def _score(rows: DataFrame, model: ToxicityModel, kept: str, kept_type: str) -> DataFrame:
     shared = share(rows.sparkSession, model)
+    schema = f"{kept} {kept_type}, ordinary double, toxic double, worst_passage double, score double"
+    return map_chunks(rows, lambda chunk: {kept: chunk[kept], **shared.value.score(chunk["text"])}, schema)
 
-    def score(chunk: pa.RecordBatch) -> Columns:
-        ordinary, toxic = shared.value.log_likelihoods(chunk["text"]).T
-        logit = shared.value.slope * (toxic - ordinary) + shared.value.intercept
-        return {kept: chunk[kept], "ordinary": ordinary, "toxic": toxic, "score": 0.5 + 0.5 * np.tanh(logit / 2)}
 
-    return map_chunks(rows, score, f"{kept} {kept_type}, ordinary double, toxic double, score double")
+def _evidence(ordinary: np.ndarray, toxic: np.ndarray, worst_passage: np.ndarray) -> np.ndarray:
+    return np.column_stack([toxic - ordinary, worst_passage, np.ones(len(toxic))])
 
 
 def _words_and_edges(texts: pa.Array) -> Ragged:
@@ -194,21 +203,21 @@ def _continuation_probabilities(words: pa.Table, all_pairs: np.ndarray) -> np.nd
     return own + (1 - own.sum(0)) * (shared / shared.sum())[:, None]
 
 
-def _fit_logistic_curve(ratios: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+def _fit_logistic_curve(inputs: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
     """Platt scaling: Newton steps, halved until they help, toward targets that stay clear of 0 and 1."""
     positives = labels.sum()
     targets = np.where(labels, (positives + 1) / (positives + 2), 1 / (len(labels) - positives + 2))
-    inputs, weights, ridge = np.column_stack([ratios, np.ones(len(ratios))]), np.zeros(2), 1e-5
+    weights, ridge = np.zeros(inputs.shape[1]), 1e-5
 
     def loss(tried: np.ndarray) -> float:
         logits = inputs @ tried
         return (np.logaddexp(0, logits) - targets * logits).sum() + ridge * tried @ tried / 2
 
     for _ in range(30):
-        fitted = 0.5 + 0.5 * np.tanh(inputs @ weights / 2)
-        curvature = (inputs.T * fitted * (1 - fitted)) @ inputs + ridge * np.eye(2)
+        fitted = sigmoid(inputs @ weights)
+        curvature = (inputs.T * fitted * (1 - fitted)) @ inputs + ridge * np.eye(len(weights))
         step = np.linalg.solve(curvature, inputs.T @ (fitted - targets) + ridge * weights)
         while loss(weights - step) > loss(weights) + 1e-9:
             step /= 2
         weights -= step
-    return float(weights[0]), float(weights[1])
+    return tuple(weights.tolist())

@@ -90,7 +90,7 @@ def test_toxicity_models_are_distributions_and_learn_words_and_phrases(spark):
             body.insert(place, expression)
         return " ".join(body)
 
-    kinds = [("blorg",), ("go away",), *[("away", "go")] * 4]
+    kinds = [("blorg",), ("go away",), ("away", "go"), ("away", "go"), (), ()]
     docs = documents(spark, [text(number, *kinds[number % 6]) for number in range(360)])
     model = train_toxicity_model(docs, docs.selectExpr("doc_id", "int(doc_id % 6 < 2) AS toxic"))
     everything = np.arange(-1, len(model.words))
@@ -99,6 +99,8 @@ def test_toxicity_models_are_distributions_and_learn_words_and_phrases(spark):
     unseen = [text("a", "Blorg!"), text("b", "go away"), text("c", "away", "go"), text("d"), "", None]
     scores = [row.score for row in score_toxicity(documents(spark, unseen), model).collect()]
     assert min(scores[:2]) > 0.7 and max(scores[2:]) < 0.1
+    alone, deep = model.score(pa.array([f"{prose(0, count)} blorg blorg" for count in (500, 50_000)]))["worst_passage"]
+    assert deep == pytest.approx(alone, abs=0.01)
 
 
 @pytest.mark.parametrize(
@@ -106,10 +108,10 @@ def test_toxicity_models_are_distributions_and_learn_words_and_phrases(spark):
     [
         (queries.document_languages, "documents", "lang_pred", "lang", 0.98),
         (queries.quality_scores, "labels", "predicted", "quality", 0.9),
-        (queries.toxicity_scores, "labels", "predicted", "toxic", 0.75),
+        (queries.toxicity_scores, "labels", "predicted", "toxic", 0.85),
     ],
 )
-def test_every_class_is_recognised_when_held_out(spark, medium_dir, query, table, found, wanted, least_accuracy):
-    held_out = query(spark, medium_dir).where("held_out").join(queries.read_table(spark, medium_dir, table), "doc_id")
+def test_every_class_is_recognised_when_held_out(spark, large_dir, query, table, found, wanted, least_accuracy):
+    held_out = query(spark, large_dir).where("held_out").join(queries.read_table(spark, large_dir, table), "doc_id")
     accuracies = held_out.groupBy(wanted).agg(F.avg((F.col(found) == F.col(wanted)).cast("int"))).collect()
     assert len(accuracies) > 1 and min(accuracy for _, accuracy in accuracies) >= least_accuracy
