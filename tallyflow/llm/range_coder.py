@@ -4,7 +4,7 @@ A block starts from an empty model and carries a checksum, so it can be read and
 into lanes of consecutive ids. Each lane has its own coder, all share the model, and NumPy advances them in step.
 All arithmetic is on integers, so every machine decodes alike.
 
-Layout, little-endian: the seal, the header, the number of 32-bit digits of each lane (uint32), then the lanes' digits.
+Layout, little-endian: the seal, the header, the number of 32-bit digits of each lane (uint16), then the lanes' digits.
 """
 
 from __future__ import annotations
@@ -24,8 +24,9 @@ _HEADER = "<QII"
 
 _FREQUENCY_BITS, _WEIGHT_BITS, _CONTEXT_BITS = 20, 8, 18
 _TOTAL_BITS = _FREQUENCY_BITS + _WEIGHT_BITS
+_MAX_WEIGHT = (1 << _WEIGHT_BITS) - 1
 MAX_ALPHABET = 1 << (_FREQUENCY_BITS - 1)
-_MAX_LANES, _MIN_LANE_IDS, _RESCALE_STEPS = 4096, 512, 64
+_MIN_LANE_IDS = 256
 # A coder's range stays between 2**31 and 2**63. The bit above holds a carry.
 _FULL_RANGE, _LOW_BITS, _DIGIT_BITS = 1 << 63, 31, 32
 
@@ -37,70 +38,75 @@ class CorruptBlockError(ValueError):
 class _MixingModel:
     """A weighted sum of three predictions of each lane's next id.
 
-    Order 0 is the frequency of every id so far. Orders 1 and 2 each bet on one id: the one that has been winning
-    after the same one or two ids, with a confidence from 0 to 3. The weights are the success rates of the orders
-    so far, kept apart for each pair of confidences and for whether the bets agree.
+    Order 0 is the frequency of every id so far, brought up to date whenever their number has doubled. Orders 1 and 2
+    each bet on one id: the one that has been winning after the same one or two ids, with a confidence from 0 to 3. The
+    weights are the orders' success rates so far, kept apart for each pair of confidences and whether the bets agree.
     """
 
     def __init__(self, alphabet: int, lanes: int):
         self._counts, self._uncounted, self._steps = np.zeros(alphabet, np.int64), [], 0
-        self._tables = (np.zeros(alphabet, np.int32), np.zeros(1 << _CONTEXT_BITS, np.int32))
-        self._contexts = (np.zeros(lanes, np.int64), np.zeros(lanes, np.int64))
+        # An entry is a bet followed by two bits of confidence. The contexts of order 1 come after those of order 2.
+        self._table = np.zeros((1 << _CONTEXT_BITS) + alphabet, np.int32)
+        # Like all that is derived from it, this has a row for order 1 and one for order 2.
+        self._contexts = np.zeros((2, lanes), np.int64)
         self._successes = np.tile([1, 0, 0], (32, 1))
         self._rescale()
         self._predict()
 
-    def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The start and size of each id's share of 2**_TOTAL_BITS."""
-        sizes = self._base_weight * self._frequencies.take(ids)
-        for bet, stake in zip(self._bets, self._stakes):
-            sizes += stake * (bet == ids)
-        return self._start(ids).view(np.uint64), sizes.view(np.uint64)
-
     def locate(self, targets: np.ndarray) -> np.ndarray:
         """The ids whose intervals hold `targets`. With the stakes below a target taken out, order 0 alone tells."""
         if self._id_at is None:
-            self._id_at = np.repeat(np.arange(len(self._counts), dtype=np.int32), self._frequencies)
-        rest = targets.copy()
-        for bet, stake in zip(self._bets, self._stakes):
-            rest -= np.minimum(np.maximum(targets - self._start(bet), 0), stake)
-        return self._id_at.take(rest.astype(np.uint32) // self._base_weight.astype(np.uint32)).astype(np.int64)
-
-    def learn(self, ids: np.ndarray) -> None:
-        hits = [bet == ids for bet in self._bets]
+            ids = np.arange(len(self._counts), dtype=np.min_scalar_type(len(self._counts)))
+            self._id_at = np.repeat(ids, self._frequencies)
+        bets, stakes = self._bets, self._stakes
+        passed = targets - self._base_weight * _pick(self._below, bets)
+        passed -= stakes[::-1] & _if_negative(bets[::-1] - bets)
+        passed = np.minimum(passed & ~_if_negative(passed), stakes)
+        rest = (targets - passed[0] - passed[1]) / self._base_weight
+        return _pick(self._id_at, rest.astype(np.int64)).astype(np.int32)
+
+    def advance(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The start and size of each id's share of 2**_TOTAL_BITS. The model then learns from the ids."""
+        index, gaps = ids.astype(np.int64), self._bets - ids
+        hits = (gaps == 0).view(np.int8)
+        below, won = self._stakes & _if_negative(gaps), self._stakes * hits
+        starts = self._base_weight * _pick(self._below, index) + below[0] + below[1]
+        sizes = self._base_weight * _pick(self._frequencies, index) + won[0] + won[1]
+        self._learn(index, gaps, hits)
+        self._predict()
+        return starts.astype(np.uint64), sizes.astype(np.uint64)
+
+    def _learn(self, ids: np.ndarray, gaps: np.ndarray, hits: np.ndarray) -> None:
+        """A hit raises a bet's confidence and a miss lowers it. A miss without confidence replaces the bet."""
         best_order = np.maximum(hits[0], 2 * hits[1])
         self._successes += np.bincount(self._states * 3 + best_order, minlength=96).reshape(32, 3)
-        for table, context, entry, hit in zip(self._tables, self._contexts, self._entries, hits):
-            confidence = entry & 3
-            table[context] = np.where(hit, entry + (confidence < 3), np.where(confidence, entry - 1, ids << 2))
-        pair = self._contexts[0] * 0x3D4D51CB + ids * 0x2545F491
-        self._contexts = (ids, pair >> 13 & (1 << _CONTEXT_BITS) - 1)
+        confidences = self._confidences + 2 * hits - 1
+        replaced, capped = (confidences < 0).view(np.int8), (confidences > 3).view(np.int8)
+        entries = (self._bets - gaps * replaced) << 2 | (confidences + replaced - capped)
+        self._table[self._contexts.ravel()] = entries.ravel()
+        self._contexts[1] = (self._contexts[0] * 0x3D4D51CB >> 13 ^ ids) & (1 << _CONTEXT_BITS) - 1
+        self._contexts[0] = ids + (1 << _CONTEXT_BITS)
         self._uncounted.append(ids)
         self._steps += 1
-        if self._steps.bit_count() == 1 or self._steps % _RESCALE_STEPS == 0:
+        if self._steps.bit_count() == 1:
             self._counts += np.bincount(np.concatenate(self._uncounted), minlength=len(self._counts))
             self._rescale()
-        self._predict()
 
     def _rescale(self) -> None:
         spare = (1 << _FREQUENCY_BITS) - len(self._counts)
-        self._frequencies = 1 + self._counts * spare // max(1, self._counts.sum())
-        self._below = np.cumsum(self._frequencies) - self._frequencies
+        self._frequencies = (1 + self._counts * spare // max(1, self._counts.sum())).astype(np.int32)
+        self._below = np.cumsum(self._frequencies, dtype=np.int32) - self._frequencies
         self._uncounted, self._id_at = [], None
 
     def _predict(self) -> None:
-        self._entries = [table.take(context).astype(np.int64) for table, context in zip(self._tables, self._contexts)]
-        self._bets = [entry >> 2 for entry in self._entries]
-        self._states = (self._entries[0] & 3) | (self._entries[1] & 3) << 2 | (self._bets[0] == self._bets[1]) << 4
-        weights = self._successes[:, 1:] * ((1 << _WEIGHT_BITS) - 1) // self._successes.sum(1, keepdims=True)
-        self._base_weight = ((1 << _WEIGHT_BITS) - weights.sum(1)).take(self._states)
-        self._stakes = [(weight << _FREQUENCY_BITS).take(self._states) for weight in weights.T]
-
-    def _start(self, ids: np.ndarray) -> np.ndarray:
-        starts = self._base_weight * self._below.take(ids)
-        for bet, stake in zip(self._bets, self._stakes):
-            starts += stake * (bet < ids)
-        return starts
+        entries = _pick(self._table, self._contexts)
+        self._bets, self._confidences = entries >> 2, entries.astype(np.int8) & 3
+        agree = (self._bets[0] == self._bets[1]).view(np.int8)
+        self._states = self._confidences[0] + 4 * self._confidences[1] + 16 * agree
+        rates = self._successes[:, 1:] * _MAX_WEIGHT // self._successes.sum(1, keepdims=True)
+        both = _pick((rates[:, 0] << _WEIGHT_BITS | rates[:, 1]).astype(np.int32), self._states)
+        weights = np.array([both >> _WEIGHT_BITS, both & _MAX_WEIGHT])
+        self._base_weight, self._stakes = _MAX_WEIGHT + 1 - weights[0] - weights[1], weights << _FREQUENCY_BITS
 
 
 def encode_block(ids: np.ndarray) -> bytes:
@@ -115,8 +121,7 @@ def encode_block(ids: np.ndarray) -> bytes:
     digits, firsts = np.zeros(lanes * (steps + 1), np.uint64), np.arange(lanes) * (steps + 1)
     ends = firsts.copy()
     for row in np.pad(ids, (0, lanes * steps - len(ids))).reshape(lanes, steps).T.copy():
-        row = row.astype(np.int64)
-        start, size = model.interval(row)
+        start, size = model.advance(row.view("<i4"))
         unit = width >> _TOTAL_BITS
         low += unit * start
         width = unit * size
@@ -125,7 +130,6 @@ def encode_block(ids: np.ndarray) -> bytes:
         low[narrow] = (low[narrow] & (1 << _LOW_BITS) - 1) << _DIGIT_BITS
         width[narrow] <<= _DIGIT_BITS
         ends[narrow] += 1
-        model.learn(row)
     digits[ends] = (low + ((1 << _LOW_BITS) - 1)) >> _LOW_BITS
     lengths = ends + 1 - firsts
     digits = digits[ranges(firsts, lengths)]
@@ -133,7 +137,7 @@ def encode_block(ids: np.ndarray) -> bytes:
         digits &= (1 << _DIGIT_BITS) - 1
         digits[:-1] += carries[1:]
     header = struct.pack(_HEADER, len(ids), alphabet, zlib.crc32(ids))
-    body = header + lengths.astype("<u4").tobytes() + digits.astype("<u4").tobytes()
+    body = header + lengths.astype("<u2").tobytes() + digits.astype("<u4").tobytes()
     return struct.pack(_SEAL, MAGIC, zlib.crc32(body)) + body
 
 
@@ -144,31 +148,40 @@ def decode_block(block: bytes) -> np.ndarray:
         raise CorruptBlockError("a block of token ids does not match its checksum")
     count, alphabet, checksum = struct.unpack_from(_HEADER, body)
     lanes, steps = _shape(count)
-    stored = np.frombuffer(body, "<u4", offset=struct.calcsize(_HEADER))
+    lengths = np.frombuffer(body, "<u2", lanes, struct.calcsize(_HEADER))
     digits, firsts = np.zeros(lanes * (steps + 2), np.uint32), np.arange(lanes) * (steps + 2)
-    digits[ranges(firsts, stored[:lanes])] = stored[lanes:]
+    digits[ranges(firsts, lengths)] = np.frombuffer(body, "<u4", offset=struct.calcsize(_HEADER) + lengths.nbytes)
     # The code is the distance from the low end of the range, with one more bit of precision than the range has.
     code, unread = digits[firsts].astype(np.uint64) << _DIGIT_BITS | digits[firsts + 1], firsts + 2
     width = np.full(lanes, _FULL_RANGE, np.uint64)
     model, rows = _MixingModel(alphabet, lanes), np.zeros((steps, lanes), "<u4")
     for step in range(steps):
         unit = width >> _TOTAL_BITS
-        rows[step] = row = model.locate(((code >> 1) // unit).view(np.int64))
-        start, size = model.interval(row)
+        rows[step] = row = model.locate(((code >> 1) // unit).astype(np.int32))
+        start, size = model.advance(row)
         code -= unit * start << 1
         width = unit * size
         narrow = np.flatnonzero(width < 1 << _LOW_BITS)
         code[narrow] = code[narrow] << _DIGIT_BITS | digits[unread[narrow]]
         width[narrow] <<= _DIGIT_BITS
         unread[narrow] += 1
-        model.learn(row)
     ids = rows.T.ravel()[:count]
     if zlib.crc32(ids) != checksum:
         raise CorruptBlockError("decoded token ids do not match their checksum")
     return ids
 
 
+def _pick(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """`table[places]` for places that are known to be in range, which NumPy then does not check one by one."""
+    return table.take(places, mode="wrap")
+
+
+def _if_negative(values: np.ndarray) -> np.ndarray:
+    """All bits set where a 32-bit number is negative, and none elsewhere. Masking with it needs no branch."""
+    return values >> 31
+
+
 def _shape(count: int) -> tuple[int, int]:
     """The number of lanes and the ids in each. Zeros fill the last ones."""
-    lanes = min(max(count // _MIN_LANE_IDS, 1), _MAX_LANES)
+    lanes = max(count // _MIN_LANE_IDS, 1)
     return lanes, -(-count // lanes)

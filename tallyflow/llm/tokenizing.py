@@ -3,33 +3,62 @@
 from __future__ import annotations
 
 import os
-import string
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import AddedToken, Tokenizer
+import pyarrow.compute as pc
+from tokenizers import Tokenizer
 
-from tallyflow.llm.arrays import Ragged, offsets_of
+from tallyflow.llm.arrays import Ragged, offsets_of, ranges
+from tallyflow.llm.words import hash_spans
 
 TOKEN = np.dtype("<u4")
 # Larger chunks repeat more of their words.
 CHUNK_BYTES = 1 << 22
-MAX_REMEMBERED_WORDS, MAX_REMEMBERED_BYTES = 1_000_000, 64
+MAX_REMEMBERED_IDS = 1 << 23
 
-_WORDS_PER_CALL = 200
-# Keeps new words apart within one call. No word can hold it, because a word ends before its space.
-_SEPARATOR = "<word end>"
+_WORDS_PER_TEXT = 200
+# How vocabularies write the space or line break before a word.
+_WRITTEN_BLANKS = ("Ġ", "Ċ", "▁")
 # A tokenizer that encodes this differently word by word than as a whole is given whole texts.
-_PROBE = "It's 12.5%, isn't it?  Two  spaces,\ttab.\n\n Año  más; ΟΔΟΣ. é ́x... end! a.b,c \r\n"
+_PROBE = "It's 12.5%, isn't it?  Two  spaces,\ttab.\n\n Año  está; ΟΔΟΣ.\né ́x... end!! a.b,c# d* \r\n"
 
-# A text is cut between two bytes if the flags of the first in `_BEFORE` and the second in `_AFTER` share a bit.
+# A text is cut between two characters if the flags of the first in `_BEFORE` and the second in `_AFTER` share a bit.
 _GAP, _STOP = 1, 2
-_LAST_BYTES_OF_SPACES = {chr(point).encode()[-1] for point in range(0x3001) if chr(point).isspace()}
-_BEFORE = bytes(
-    _GAP * (byte not in _LAST_BYTES_OF_SPACES) + _STOP * (chr(byte) in string.ascii_letters) for byte in range(256)
-)
-_AFTER = bytes(_GAP * (byte in b" \n") + _STOP * (byte in b".,;:!?") for byte in range(256))
+_BEFORE = np.array([_GAP * (not c.isspace()) + _STOP * c.lower().isalpha() for c in map(chr, range(0x800))], np.uint8)
+_AFTER = bytes(_GAP * (byte in b" \n") + _STOP * (byte in b".,;:!?#$%&*)") for byte in range(256))
+# A character of more than two bytes is judged by its last, and may be white space if that is one of these.
+_ENDS_OF_WIDE_SPACES = {c.encode()[-1] for c in map(chr, range(0x800, 0x3001)) if c.isspace()}
+_BEFORE_BY_BYTE = bytes([*_BEFORE[:0x80], *(_GAP * (byte not in _ENDS_OF_WIDE_SPACES) for byte in range(0x80, 0x100))])
+
+
+class _WordMemory:
+    """The ids of words that are known by two 64-bit hashes: a key to find them and a check to confirm them."""
+
+    def __init__(self) -> None:
+        # In order of key. The first entry stands for no word, so that every search ends somewhere.
+        self._keys, self._checks = np.zeros((2, 1), np.uint64)
+        self._starts, self._lengths = np.zeros((2, 1), np.int32)
+        self.ids = np.zeros(0, TOKEN)
+
+    def lacks(self, keys: np.ndarray, checks: np.ndarray) -> np.ndarray:
+        places = self._find(keys)
+        return (self._keys[places] != keys) | (self._checks[places] != checks)
+
+    def recall(self, keys: np.ndarray) -> Ragged:
+        places = self._find(keys)
+        return Ragged(self.ids[ranges(self._starts[places], self._lengths[places])], offsets_of(self._lengths[places]))
+
+    def add(self, keys: np.ndarray, checks: np.ndarray, ids: Ragged) -> None:
+        """Remember words that are given in order of key."""
+        places = self._find(keys) + 1
+        self._keys, self._checks = np.insert(self._keys, places, keys), np.insert(self._checks, places, checks)
+        self._starts = np.insert(self._starts, places, len(self.ids) + ids.offsets[:-1])
+        self._lengths = np.insert(self._lengths, places, ids.lengths)
+        self.ids = np.append(self.ids, ids.values)
+
+    def _find(self, keys: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self._keys, keys, "right") - 1
 
 
 class WordTokenizer:
@@ -41,13 +70,14 @@ class WordTokenizer:
 
     def __init__(self, path: str, end_id: int):
         self.end_id = end_id
-        self._known: dict[bytes, bytes] = {}
-        self._tokenizer = _load(path)
-        expected = self._encode([_PROBE]).values
-        self._tokenizer.add_special_tokens([AddedToken(_SEPARATOR, normalized=False)])
-        self._by_word = np.array_equal(self._encode_by_word(pa.array([_PROBE])).values, expected)
-        if not self._by_word:
-            self._tokenizer = _load(path)
+        self._memory = _WordMemory()
+        self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        tokens, suffix = self._tokenizer.get_vocab(), getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        marked = [n for t, n in tokens.items() if (t.endswith(suffix) if suffix else t.startswith(_WRITTEN_BLANKS))]
+        self._marks_ends, self._is_marked = bool(suffix), np.isin(np.arange(max(tokens.values()) + 1), marked)
+        self._by_word = np.array_equal(self._encode_by_word(pa.array([_PROBE])).values, self._encode([_PROBE]).values)
 
     def encode(self, texts: pa.Array) -> Ragged:
         ids = self._encode_by_word(texts) if self._by_word else self._encode(texts.to_pylist())
@@ -56,41 +86,60 @@ class WordTokenizer:
     def _encode(self, texts: list[str]) -> Ragged:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        ids = [np.array(item.ids, TOKEN) for item in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        encode = self._tokenizer.encode_batch_fast
+        ids = [np.array(encode([text], add_special_tokens=False)[0].ids, TOKEN) for text in texts]
         return Ragged(np.concatenate([np.zeros(0, TOKEN), *ids]), offsets_of([len(row) for row in ids]))
 
     def _encode_by_word(self, texts: pa.Array) -> Ragged:
-        data, offsets = Ragged.from_binary(texts)
-        before, after = (np.frombuffer(data.tobytes().translate(flags), np.uint8) for flags in (_BEFORE, _AFTER))
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = before[:-1] & after[1:]
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        words = Ragged(data, cuts).to_binary().dictionary_encode()
-        distinct = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids = Ragged.from_binary(pa.array(distinct, pa.large_binary()).take(words.indices), TOKEN)
-        return Ragged(ids.values, ids.offsets[np.searchsorted(cuts, offsets)])
-
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        if len(self._known) > MAX_REMEMBERED_WORDS:
-            # Frequent words were met early, so the older half is the better one.
-            self._known = dict(islice(self._known.items(), MAX_REMEMBERED_WORDS // 2))
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        separator, separator_id = _SEPARATOR.encode(), self._tokenizer.token_to_id(_SEPARATOR)
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[first : first + _WORDS_PER_CALL]
-            ids = self._encode([b"".join(words[place] + separator for place in places).decode()]).values
-            packed, start = ids.tobytes(), 0
-            for place, end in zip(places, (np.flatnonzero(ids == separator_id) * TOKEN.itemsize).tolist(), strict=True):
-                found[place], start = packed[start:end], end + TOKEN.itemsize
-                if len(words[place]) <= MAX_REMEMBERED_BYTES:
-                    self._known[words[place]] = found[place]
-        return found
-
-
-def _load(path: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
+        data = Ragged.from_binary(texts)
+        cuts = _word_bounds(data)
+        words = Ragged(data.values, cuts).to_binary().dictionary_encode()
+        ids = Ragged.from_binary(self._ids_of(words.dictionary).take(words.indices), TOKEN)
+        return Ragged(ids.values, ids.offsets[np.searchsorted(cuts, data.offsets)])
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        if len(self._memory.ids) > MAX_REMEMBERED_IDS:
+            self._memory = _WordMemory()
+        spelled = Ragged.from_binary(words)
+        keys, checks = (hash_spans(spelled.values, spelled.offsets[:-1], spelled.lengths, seed) for seed in (0, 1))
+        order = np.argsort(keys)
+        is_new = self._memory.lacks(keys[order], checks[order])
+        known, new = order[~is_new], order[is_new]
+        recalled, learned = self._memory.recall(keys[known]), self._encode_words(words.take(new).cast(pa.string()))
+        self._memory.add(keys[new], checks[new], Ragged.from_binary(learned, TOKEN))
+        return _interleaved(recalled.to_binary(), known, learned, new)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of each word. A text costs the tokenizer more than a word, so most are strung together.
+
+        That works for those of one blank and letters, whose ids are parted again at the tokens that the vocabulary
+        marks as the start or the end of a word. All others go one by one.
+        """
+        is_plain = pc.match_substring_regex(words, r"\A[ \n]\pL+\z").to_numpy(zero_copy_only=False)
+        data, offsets = Ragged.from_binary(words.filter(is_plain))
+        strung = Ragged(data, np.append(offsets[:-1:_WORDS_PER_TEXT], offsets[-1])).to_binary()
+        ids = self._encode(strung.cast(pa.string()).to_pylist()).values
+        marks = np.flatnonzero(self._is_marked[ids])
+        if len(marks) != is_plain.sum():
+            return self._encode(words.to_pylist()).to_binary()
+        plain = Ragged(ids, np.append(0, marks + 1) if self._marks_ends else np.append(marks, len(ids)))
+        others = self._encode(words.filter(~is_plain).to_pylist())
+        return _interleaved(plain.to_binary(), np.flatnonzero(is_plain), others.to_binary(), np.flatnonzero(~is_plain))
+
+
+def _word_bounds(texts: Ragged) -> np.ndarray:
+    data = texts.values
+    before, after = (np.frombuffer(bytearray(data).translate(flags), np.uint8) for flags in (_BEFORE_BY_BYTE, _AFTER))
+    two_bytes = np.flatnonzero(data & 0xE0 == 0xC0)
+    before[two_bytes + 1] = _BEFORE[(data[two_bytes] & 0x1F).astype(int) << 6 | data[two_bytes + 1] & 0x3F]
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = before[:-1] & after[1:]
+    is_cut[texts.offsets] = True
+    return np.flatnonzero(is_cut)
+
+
+def _interleaved(one: pa.Array, its_places: np.ndarray, other: pa.Array, other_places: np.ndarray) -> pa.Array:
+    """The cells of two arrays, each at its place."""
+    sources = np.empty(len(one) + len(other), int)
+    sources[np.append(its_places, other_places)] = np.arange(len(sources))
+    return pa.concat_arrays([one, other]).take(sources)

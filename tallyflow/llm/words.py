@@ -43,6 +43,18 @@ def bare_words(texts: pa.Array) -> Ragged:
     return _hash_words(folded)
 
 
+def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, seed: int = 0) -> np.ndarray:
+    """A 64-bit hash of each stretch of bytes, taken eight bytes at a time."""
+    loads = eight_bytes_at(data)
+    hashes = mix(loads[starts] & _LOW_BYTES[np.minimum(lengths, 8)] ^ seed) + lengths.astype(np.uint64)
+    long = np.flatnonzero(lengths > 8)
+    further = (lengths[long] - 1) // 8
+    word, skipped = np.repeat(long, further), 8 * ranges(1, further)
+    parts = mix(loads[starts[word] + skipped] & _LOW_BYTES[np.minimum(lengths[word] - skipped, 8)] ^ seed)
+    hashes[long] += np.add.reduceat(mix(parts + skipped.astype(np.uint64)), offsets_of(further)[:-1])
+    return hashes
+
+
 def _folded(texts: pa.Array, table: bytes) -> Ragged:
     """The translated bytes of each text, followed by a space that keeps it apart from the next."""
     data, offsets = Ragged.from_binary(pc.binary_join_element_wise(texts.cast(pa.string()), "", " "))
@@ -51,11 +63,4 @@ def _folded(texts: pa.Array, table: bytes) -> Ragged:
 
 def _hash_words(texts: Ragged) -> Ragged:
     starts, lengths = true_runs(texts.values != SPACE)
-    loads = eight_bytes_at(texts.values)
-    hashes = mix(loads[starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.astype(np.uint64)
-    long = np.flatnonzero(lengths > 8)
-    further = (lengths[long] - 1) // 8
-    word, skipped = np.repeat(long, further), 8 * ranges(1, further)
-    parts = mix(loads[starts[word] + skipped] & _LOW_BYTES[np.minimum(lengths[word] - skipped, 8)])
-    hashes[long] += np.add.reduceat(mix(parts + skipped.astype(np.uint64)), offsets_of(further)[:-1])
-    return Ragged(hashes, np.searchsorted(starts, texts.offsets))
+    return Ragged(hash_spans(texts.values, starts, lengths), np.searchsorted(starts, texts.offsets))

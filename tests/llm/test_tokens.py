@@ -21,7 +21,7 @@ from tallyflow.llm.tokenizing import TOKEN, WordTokenizer
 from tests.comparing import bag
 from tests.llm.texts import ODD_TEXTS, documents, prose
 
-PIECES = [*" \n\t\r.,'!aZé9  \x85\x1ćΣ😀", "'s", "'ll", "  ", "<|endoftext|>", "<word end>"]
+PIECES = [*" \n\t\r.,'!aZé9  \x85\x1ćΣ😀", "'s", "'ll", "  ", "<|endoftext|>", "#", "*)", *"ßàİ×"]
 
 
 def plain_ids(name, texts, end_id):
@@ -35,7 +35,7 @@ def ids_of(cell):
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_word_by_word_gives_the_ids_of_the_whole_text(name, monkeypatch):
-    monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_WORDS", 50)
+    monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_IDS", 500)
     by_word, whole = WordTokenizer(tokenizer_file(name), 7), Tokenizer.from_file(tokenizer_file(name))
 
     @settings(deadline=None, database=None, max_examples=400)

@@ -27,7 +27,7 @@ def documents(spark: SparkSession, texts: list[str | None] | dict[int, str | Non
 
 ODD_TEXTS = [
     *(None, "", " \t\r\n", "a", "12 + 34", "\0\0 \0", "😀" * 30, "É́ İ ß ΟΔΟΣ  x  y", "x" * 3000, "ab " * 900),
-    "<|endoftext|> it's <word end> over.\n\n  Indented,twice",
+    "<|endoftext|> it's all over.\n\n  Indented,twice",
     prose("very long", 120_000),
 ]
 
