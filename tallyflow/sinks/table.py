@@ -174,8 +174,8 @@ class Table:
     ) -> bool:
         """If there are more than `max_files` data files, cluster by `keys` all that are not yet, whatever their size.
 
-        The small files of earlier compactions are packed with them. Clustered files of a good size stay, so a table
-        that needs more than `max_files` is not rewritten over and over. Tells whether anything was rewritten.
+        Small files of earlier compactions in the same partitions are packed with them. All other clustered files stay,
+        so a table that needs more than `max_files` is not rewritten over and over. Tells whether anything was.
         """
         version = self._existing()
         current = self._files(version, version.paths)
@@ -188,7 +188,9 @@ class Table:
 
         listing = self._listing(self._full(version.paths)).select("path", "length").collect()
         sizes = {_relative(path): length for path, length in listing}
-        files = [name for name in current if name in scattered or sizes[name] < file_bytes // 2]
+        partitions = set(map(_partition_of, scattered))
+        small = {name for name in current if sizes[name] < file_bytes // 2 and _partition_of(name) in partitions}
+        files = sorted(scattered | small)
         rows = self._rows(version, version.paths if len(files) == len(current) else files)
         count = self._packed_count(sum(map(sizes.get, files)), max_files, file_bytes)
         packed = cluster_by(rows, keys, min(count, len(files)), version.partition_by)
@@ -282,6 +284,10 @@ def _folder_of(path: str) -> str:
     return path.partition("/")[0]
 
 
+def _partition_of(path: str) -> tuple[str, ...]:
+    return tuple(path.split("/")[1:-1])
+
+
 def _relative(uri: str) -> str:
     """The path of a data file from its write folder on, so that a table can be moved or copied as a whole."""
     path = unquote(uri)

@@ -232,6 +232,16 @@ def test_large_files_are_clustered_once_and_later_ones_without_them(spark, table
     assert clustered < set(table.data_files()) and table.read().count() == 12_002
 
 
+def test_compaction_leaves_the_clustered_files_of_other_partitions_alone(spark, tmp_path, rows):
+    table = Table(spark, str(tmp_path), partition_by="key")
+    table.append(rows(("a", 1), ("b", 2)))
+    assert table.compact("value", max_files=1)
+    before = set(table.data_files())
+    table.append(rows(("b", 3)))
+    assert table.compact("value", max_files=1)
+    assert [Path(path).parent.name for path in before & set(table.data_files())] == ["key=a"]
+
+
 def test_compaction_clusters_by_every_key(spark, table):
     scattered = spark.range(40_000, numPartitions=64).selectExpr("hash(id) AS a", "hex(hash(id, 1)) AS b")
     table.append(scattered)
