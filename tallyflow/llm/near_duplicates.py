@@ -56,7 +56,8 @@ class _Likeness:
         """Links that connect the labels of a tile as all links between its two blocks would."""
         labels, nodes = np.unique(tile["label"].to_numpy(), return_inverse=True)
         sides = [tile["block"].to_numpy() == tile[name].to_numpy() for name in ("one_block", "other_block")]
-        one, other = (shingle_sets(tile["text"].filter(side), self.width) for side in sides)
+        one = shingle_sets(tile["text"].filter(sides[0]), self.width)
+        other = one if sides[0].all() and sides[1].all() else shingle_sets(tile["text"].filter(sides[1]), self.width)
         rows, columns = np.nonzero(self.holds(_intersection_sizes(one, other), one.lengths[:, None], other.lengths))
         roots = _smallest_reachable(nodes[sides[0]][rows], nodes[sides[1]][columns], len(labels))
         moved = roots != np.arange(len(labels))
@@ -115,9 +116,11 @@ def _collisions(signed: DataFrame) -> DataFrame:
     """The members of all buckets that have several: `doc_id`, `half`, `bucket`, and the bucket's first id as `leader`.
 
     A bucket's key is a left `half` with a right one. Left halves that no other document has are not combined at all.
+    Several that the very same documents have would give the same buckets, so one of them is enough.
     """
     halves = signed.select("doc_id", F.explode("left").alias("half"))
-    shared = halves.groupBy("half").count().where("count > 1").select("half")
+    holders = halves.groupBy("half").agg(F.count("*").alias("count"), F.bit_xor(F.xxhash64("doc_id")).alias("members"))
+    shared = holders.where("count > 1").groupBy("count", "members").agg(F.min("half").alias("half")).select("half")
     entries = (
         join_on(halves, shared, ["half"])
         .join(signed.select("doc_id", "right"), "doc_id")
