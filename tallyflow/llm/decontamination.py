@@ -42,8 +42,9 @@ class LeakRules:
     min_overlap_with_answer: float = 0.5
     # Shorter items occur in honest text too, and are not searched for.
     min_item_words: int = 8
-    # A larger benchmark is searched for in blocks of about this size, which bounds what is broadcast.
-    block_bytes: int = 1 << 21
+    # A larger benchmark is searched for in blocks of about this size. That bounds what is broadcast, and how many
+    # items the `rank` directions must tell apart.
+    block_bytes: int = 1 << 18
 
 
 class _Windows(NamedTuple):

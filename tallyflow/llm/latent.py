@@ -57,7 +57,7 @@ class Passages(NamedTuple):
 
 
 class LatentSpace(NamedTuple):
-    """Each term's inverse passage frequency, and its weighted latent vector."""
+    """Each term's inverse passage frequency, and its latent vector, weighted so that they add up to a text's."""
 
     idf: np.ndarray
     vectors: np.ndarray
@@ -86,8 +86,11 @@ def fit_latent_space(corpus: DataFrame, queries: Ragged, size: int, rank: int) -
     sketch = sketch / max(corpus_counts[0], 1) + own.gram_times(idf, probes) / len(own.terms)
     strengths, axes = np.linalg.eigh(probes.T @ sketch)
     real = strengths > 1e-5 * strengths[-1]
-    directions = np.linalg.svd(sketch @ axes[:, real] / np.sqrt(strengths[real]), full_matrices=False)[0]
-    return LatentSpace(idf, np.ascontiguousarray(idf[:, None] * directions[:, :rank], np.float32))
+    directions, singular_values, _ = np.linalg.svd(sketch @ axes[:, real] / np.sqrt(strengths[real]), False)
+    # Unscaled, the first few directions would make any two passages of one language look alike. Those that are weaker
+    # than two query passages are not blown up, though: with few queries they are only noise.
+    scaled = (directions / np.maximum(singular_values, np.sqrt(2 / len(own.terms))))[:, :rank]
+    return LatentSpace(idf, np.ascontiguousarray(idf[:, None] * scaled, np.float32))
 
 
 def _sum_rows(matrix: np.ndarray, chosen: np.ndarray) -> np.ndarray:

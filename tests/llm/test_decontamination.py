@@ -36,8 +36,11 @@ def test_distributed_decomposition_finds_the_top_singular_vectors(spark):
         matrix = np.array([np.isin(np.arange(size), row) * space.idf for row in rows])
         return matrix / np.linalg.norm(matrix, axis=1, keepdims=True) / np.sqrt(len(rows))
 
-    exact = np.linalg.svd(np.vstack([tf_idf(passages), tf_idf(asked)]))[2][:rank, 1:]
-    assert np.linalg.svd(exact @ (space.vectors[1:] / space.idf[1:, None]))[1].min() > 0.99
+    _, values, directions = np.linalg.svd(np.vstack([tf_idf(passages), tf_idf(asked)]))
+    found = space.vectors[1:] / space.idf[1:, None]
+    found_values = 1 / np.linalg.norm(found, axis=0)
+    assert np.linalg.svd(directions[:rank, 1:] @ (found * found_values))[1].min() > 0.99
+    assert found_values == pytest.approx(values[:rank], rel=0.02)
 
 
 @pytest.mark.parametrize("block_bytes", [30_000, LeakRules.block_bytes])
