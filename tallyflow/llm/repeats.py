@@ -27,6 +27,8 @@ from tallyflow.llm.run_index import seen_in_earlier_source
 
 BLOCK_BYTES = 1 << 22
 _ROW_BYTES, _INDEX_BYTES = 64, 1 << 18
+# Routes differ in size more than documents do. Several shards per task even that out.
+_SHARDS_PER_BLOCK = 4
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 
@@ -35,7 +37,7 @@ def remove_repeats(
     min_length: int = 50,
     whole_characters: bool = False,
     carry: Column | None = None,
-    max_copies: int = 4096,
+    max_copies: int = 1024,
 ) -> DataFrame:
     """Remove each byte that lies in a string of `min_length` bytes which a document with a smaller id also holds.
 
@@ -54,8 +56,8 @@ def remove_repeats(
     size = rows.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
     count = max(-(-size // BLOCK_BYTES), shuffle_partitions(docs))
 
-    def part_of(*key: str | Column) -> Column:
-        return F.pmod(F.xxhash64(*key), F.lit(count))
+    def part_of(key: str, parts: int = count) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(parts))
 
     # The texts are needed three times, but shuffled once: Spark reuses the exchange.
     blocks = rows.withColumn("block", part_of("doc_id")).groupBy("block")
@@ -65,7 +67,7 @@ def remove_repeats(
     segments = map_group_pairs(blocks, answers.groupBy("block"), router.cut_segments, SEGMENTS)
 
     def mark(routed: DataFrame) -> DataFrame:
-        shards = routed.withColumn("shard", part_of("route")).groupBy("shard")
+        shards = routed.withColumn("shard", part_of("route", _SHARDS_PER_BLOCK * count)).groupBy("shard")
         return map_groups(shards, partial(_mark_shard, width=min_length), SEGMENTS)
 
     own_route = F.when(F.col("text").isNull(), F.col("doc_id")).otherwise(F.xxhash64("text"))
@@ -165,8 +167,8 @@ def _remove_marked(block: pa.Table, marks: pa.Table, width: int, whole_character
         for _ in range(3):
             starts, ends = starts + continues[starts], ends - continues[ends]
 
-    gap_starts = np.append(0, ends)
-    kept = texts.values[ranges(gap_starts, np.append(starts, len(texts.values)) - gap_starts)]
+    stretches = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=len(texts.values))
+    kept = texts.values[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
     span_offsets = np.searchsorted(documents, np.arange(len(block) + 1))
     spans = pa.StructArray.from_arrays([edge - texts.offsets[documents] for edge in (starts, ends)], ["start", "end"])
     return {
