@@ -76,6 +76,32 @@ def compare_sketches(old: Column, new: Column) -> Column:
     return _let(F.struct(old.alias("old"), new.alias("new")), compare)
 
 
+def compare_fingerprints(old: Column, new: Column) -> Column:
+    """The result of `compare_sketches` from two stored values of `fingerprint`, without the texts.
+
+    However long the texts are, up to a dozen differing paragraphs can usually be recovered. The result is null if they
+    cannot, or if a fingerprint is null. Only those pairs need their texts, for the larger tables of `compare_sketches`.
+    """
+    width = F.lit(FINGERPRINT_WIDTH)
+
+    def compare(tables: Column) -> Column:
+        # Every paragraph is in exactly one cell of each part.
+        old_size = F.aggregate(F.slice(tables[0], 1, width), F.lit(0), lambda size, cell: size + cell["count"])
+        outcome = F.struct(_peel(_subtract(tables[0], tables[1]), width).alias("found"), width.alias("width"))
+        return _let(outcome, lambda last: F.when(last["found"].isNotNull(), _report(last, old_size)))
+
+    return F.when(old.isNotNull() & new.isNotNull(), _let(F.transform(F.array(old, new), _read_table), compare))
+
+
+def _read_table(written: Column) -> Column:
+    def cell_of(parts: Column) -> Column:
+        numbers = (F.conv(F.get(parts, place), 16, -10).cast("long") for place in range(3))
+        count, digest, checksum = (F.coalesce(number, F.lit(0)) for number in numbers)
+        return _cell(count.cast("int"), digest, F.shiftright(F.shiftleft(checksum, 32), 32).cast("int"))
+
+    return F.transform(F.split(written, ","), lambda cell: _let(F.split(cell, r"\."), cell_of))
+
+
 def _report(outcome: Column, old_size: Column) -> Column:
     found = F.coalesce(outcome["found"], F.raise_error("two texts differ in too many paragraphs to be compared"))
     removed = F.sort_array(F.filter(found, lambda cell: cell["count"] > 0)["digest"])

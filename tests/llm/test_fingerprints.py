@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from tallyflow.llm.fingerprints import compare_sketches, fingerprint, paragraph_digests, sketch
+from tallyflow.llm.fingerprints import compare_fingerprints, compare_sketches, fingerprint, paragraph_digests, sketch
 from tests.comparing import plan_of
 from tests.llm.texts import ODD_TEXTS, documents
 
@@ -32,3 +32,17 @@ def test_fingerprint_is_short_and_depends_only_on_the_paragraphs(spark):
     prints = [value for (value,) in documents(spark, texts).select(fingerprint(sketch(F.col("text")))).collect()]
     assert prints[0] == prints[1] != prints[2] == prints[3] != prints[4]
     assert max(map(len, prints)) < 1200
+
+
+def test_stored_fingerprints_alone_give_small_differences_and_null_for_large_ones(spark):
+    small = [(paragraphs(9 * n, 12 * n + 6), paragraphs(9 * n + 6, 12 * n + 12)) for n in range(100)]
+    odd = [*zip(ODD_TEXTS, ODD_TEXTS), *zip(ODD_TEXTS, ODD_TEXTS[1:])]
+    pairs = spark.createDataFrame([*small, *odd, (paragraphs(0, 99), paragraphs(50, 149))], "old string, new string")
+    old, new = sketch(F.col("old")), sketch(F.col("new"))
+    sketched = pairs.select(fingerprint(old), fingerprint(new), compare_sketches(old, new)).collect()
+
+    stored = spark.createDataFrame([*(row[:2] for row in sketched), (None, sketched[0][0])], pairs.schema)
+    *found, without = (value for (value,) in stored.select(compare_fingerprints(stored.old, stored.new)).collect())
+    assert found == [expected if expected.cells == 36 else None for _, _, expected in sketched]
+    assert found[: len(small)].count(None) <= 10
+    assert found[-1] is None and without is None
