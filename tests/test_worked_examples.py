@@ -43,6 +43,14 @@ TRIPLES = yearly(
 TWO_YEARS = series(same=("1.234", 1234), grew=(10, 13), gone=(5, None), new=(None, 7), text=(4, "n/a"))
 RESENT = yearly((2020, "a", WOMEN, "5"), (2020, "a", MEN, "1"), (2020, "a", MEN, "2"), (2020, "a", MEN, "2"))
 REGISTERS = {"provinces": [("P", "North", True)], "municipalities": [register(area=2.0), register("b", "Q")]}
+MISSPELT = yearly(
+    (2020, "Alba", MEN, "1"),
+    (2020, "Alba", "mujeres ", "2"),
+    (2020, " ALBA", "Total", "3"),
+    (2020, "Alta", None, "4"),
+    (2020, "Soria", MEN, "5"),
+    (2020, None, MEN, "6"),
+) | {"municipalities": [register("Alma"), register("Alba"), register("Sorio", "Q")]}
 
 # For each job: its datasets, the columns to look at, and their values.
 EXAMPLES = {
@@ -218,6 +226,50 @@ EXAMPLES = {
         "position alias alias_count",
         [(1, "x", 2), (2, "X", 2)],
     ),
+    "merge_key_candidates": (
+        yearly(*((2020, "a", sex) for sex in (WOMEN, MEN, MEN, None))),
+        "merge_key kept discarded never_matching largest_group",
+        [("provincia,municipio", 1, 3, 0, 4), ("provincia,municipio,sexo", 3, 1, 1, 2), ("municipio,sexo", 3, 1, 1, 2)],
+    ),
+    "place_name_matching": (
+        MISSPELT,
+        "municipio matched_municipio distance",
+        [(" ALBA", "Alba", 0), ("Alta", "Alba", 1), ("Soria", None, None)],
+    ),
+    "repair_labels": (
+        MISSPELT,
+        "municipio sexo repaired",
+        [("Alba", MEN, False), ("Alba", WOMEN, True), ("Alba", "Total", True), ("Alba", None, True)]
+        + [("Soria", MEN, False), (None, MEN, False)],
+    ),
+    "filter_compound_predicate": (
+        {
+            "population_ages": [
+                (1, 2020, "01", "a", "000002", MEN, "80-84", "1"),
+                (2, 2020, "01", "a", "000001", MEN, "80-84", "1"),
+                (3, 2020, "11", "a", None, MEN, "85+", "1"),
+                (4, 2020, "01", "a", None, MEN, "85+", "1"),
+                (5, 2020, "11", "a", "000001", MEN, None, None),
+                (6, 2020, "11", "a", "000001", MEN, None, "1"),
+                (7, 2020, "11", "a", "000002", None, "85+", "1"),
+                (8, 2020, "11", "a", "000002", BOTH_SEXES, "85+", "1"),
+            ]
+        },
+        "row_id",
+        [(1,), (3,), (5,)],
+    ),
+    "filter_by_subquery": (
+        {
+            "population_rows": [
+                *((number, 2020, "P", name) for number, name in enumerate(("whole", "split", "merged", None))),
+                *((4, 2020, "Q", "inland"), (5, 2020, None, "nowhere")),
+            ],
+            "provinces": [("P", "North", True), ("Q", "North", False)],
+            "boundary_changes": [(1, "split", "x", "split"), (2, "merged", "x", "merger"), (3, None, "x", "rename")],
+        },
+        "municipio",
+        [("whole",), ("split",), (None,)],
+    ),
 }
 
 
