@@ -21,6 +21,8 @@ Columns = Mapping[str, Any]
 CHUNK_BYTES = 1 << 19
 # What a row counts toward a chunk besides its text, so that short texts also come in bounded numbers.
 ROW_BYTES = 512
+# How much of a corpus one task takes after a shuffle, and so how much is done again when an executor is lost.
+TASK_BYTES = 1 << 27
 
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
@@ -61,6 +63,12 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def grouped(rows: DataFrame, key: str, corpus_bytes: int) -> GroupedData:
+    """The groups of `key`, in one task per `TASK_BYTES` of the corpus if the shuffle partitions are fewer."""
+    tasks = -(-corpus_bytes // TASK_BYTES)
+    return (rows.repartition(tasks, key) if tasks > shuffle_partitions(rows) else rows).groupBy(key)
+
+
 def share(spark: SparkSession, model: Any) -> Broadcast:
     """Broadcast an object of bounded size with the code of its class. A worker keeps it from task to task."""
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.llm.arrays import Ragged, offsets_of, ranges
-from tallyflow.llm.corpus import Columns, distinct_documents, map_chunks, map_groups, share, texts_of
+from tallyflow.llm.corpus import Columns, distinct_documents, grouped, map_chunks, map_groups, share, texts_of
 from tallyflow.llm.tokenizing import CHUNK_BYTES, TOKEN, WordTokenizer
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
@@ -53,7 +53,8 @@ def pack_documents(
     # A token takes at least a byte, which bounds the number of pieces without tokenizing twice.
     most_pieces = texts.agg(F.sum(F.floor(F.octet_length("text") / capacity) + 1)).first()[0] or 1
     group = F.pmod(F.xxhash64("doc_id", "start", F.lit(seed)), F.lit(-(-most_pieces // group_size)))
-    groups = map_chunks(texts, cut, _PIECES, CHUNK_BYTES).withColumn("group", group).groupBy("group")
+    dealt = map_chunks(texts, cut, _PIECES, CHUNK_BYTES).withColumn("group", group)
+    groups = grouped(dealt, "group", most_pieces * capacity)
     return map_groups(groups, place, f"{_PIECES}, sequence_id long, offset long")
 
 

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from tallyflow.functions.names import column
 from tallyflow.llm.anchors import ANSWERS, PARCELS, SEGMENTS, Router
 from tallyflow.llm.arrays import Ragged, offsets_of, ranges, rows_of, run_offsets, slices_within, true_runs
-from tallyflow.llm.corpus import Columns, distinct_documents, map_group_pairs, map_groups, shuffle_partitions
+from tallyflow.llm.corpus import Columns, distinct_documents, grouped, map_group_pairs, map_groups, shuffle_partitions
 from tallyflow.llm.run_index import seen_in_earlier_source
 
 BLOCK_BYTES = 1 << 22
@@ -60,22 +60,22 @@ def remove_repeats(
         return F.pmod(F.xxhash64(key), F.lit(parts))
 
     # The texts are needed three times, but shuffled once: Spark reuses the exchange.
-    blocks = rows.withColumn("block", part_of("doc_id")).groupBy("block")
+    blocks = grouped(rows.withColumn("block", part_of("doc_id")), "block", size)
     router = Router(min_length, count, max_copies)
     parcels = map_groups(blocks, router.list_anchors, PARCELS)
-    answers = map_groups(parcels.groupBy("bucket"), router.route_anchors, ANSWERS)
-    segments = map_group_pairs(blocks, answers.groupBy("block"), router.cut_segments, SEGMENTS)
+    answers = map_groups(grouped(parcels, "bucket", size), router.route_anchors, ANSWERS)
+    segments = map_group_pairs(blocks, grouped(answers, "block", size), router.cut_segments, SEGMENTS)
 
     def mark(routed: DataFrame) -> DataFrame:
-        shards = routed.withColumn("shard", part_of("route", _SHARDS_PER_BLOCK * count)).groupBy("shard")
-        return map_groups(shards, partial(_mark_shard, width=min_length), SEGMENTS)
+        shards = routed.withColumn("shard", part_of("route", _SHARDS_PER_BLOCK * count))
+        return map_groups(grouped(shards, "shard", size), partial(_mark_shard, width=min_length), SEGMENTS)
 
     own_route = F.when(F.col("text").isNull(), F.col("doc_id")).otherwise(F.xxhash64("text"))
     marks = mark(mark(segments).withColumn("route", own_route))
     marks = marks.select(part_of("doc_id").alias("block"), "doc_id", "start", "windows")
     remove = partial(_remove_marked, width=min_length, whole_characters=whole_characters)
     schema = StructType.fromDDL(_RESULT).add(rows.schema.toNullable()["carried"])
-    return map_group_pairs(blocks, marks.groupBy("block"), remove, schema)
+    return map_group_pairs(blocks, grouped(marks, "block", size), remove, schema)
 
 
 def drop_repeated_passages(docs: DataFrame, min_length: int = 50) -> DataFrame:

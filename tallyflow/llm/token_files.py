@@ -35,12 +35,18 @@ _PARQUET_OPTIONS = {
 
 
 def write_token_files(
-    docs: DataFrame, path: str, tokenizer_file: str, end_id: int, block_bytes: int = CHUNK_BYTES
+    docs: DataFrame,
+    path: str,
+    tokenizer_file: str,
+    end_id: int,
+    block_bytes: int = CHUNK_BYTES,
+    shard_documents: int = 100_000,
 ) -> None:
     """Tokenize every document, append `end_id`, and write the ids to the new folder `path` in order of `doc_id`.
 
-    There is one shard per shuffle partition, and one block per `block_bytes` of text. A null or empty text is its end
-    id alone. Rows without an id are left out, and rows that share one are written once (`distinct_documents`).
+    There is one shard per `shard_documents` rows, or per shuffle partition if those are more, and one block per
+    `block_bytes` of text. A null or empty text is its end id alone. Rows without an id are left out, and rows that
+    share one are written once (`distinct_documents`).
     """
     spark = docs.sparkSession
     tokenizer = share(spark, WordTokenizer(tokenizer_file, end_id))
@@ -54,7 +60,8 @@ def write_token_files(
             yield pa.RecordBatch.from_pylist([row | {"lengths": ids.lengths, "tokens": encode_block(ids.values)}])
             start += len(ids.values)
 
-    shards = texts_of(distinct_documents(docs)).repartitionByRange(shuffle_partitions(docs), "doc_id")
+    count = max(-(-docs.count() // shard_documents), shuffle_partitions(docs))
+    shards = texts_of(distinct_documents(docs)).repartitionByRange(count, "doc_id")
     blocks = shards.sortWithinPartitions("doc_id").mapInArrow(code_shard, _BLOCKS)
     blocks.write.options(**_PARQUET_OPTIONS).parquet(path)
     sizes = sorted(spark.read.schema(_BLOCKS).parquet(path).groupBy("shard").agg(F.sum("n_tokens")).collect())
