@@ -1,8 +1,12 @@
 """The command line of the training-text jobs. The texts are made up."""
 
+import pytest
+
 from tallyflow.llm.__main__ import main
+from tallyflow.llm.queries import tokenizer_file
+from tallyflow.llm.token_files import read_token_files
 from tests.comparing import bag
-from tests.llm.texts import documents
+from tests.llm.texts import documents, prose
 
 
 def test_job_reads_a_data_folder_and_writes_its_result(spark, tmp_path):
@@ -10,3 +14,34 @@ def test_job_reads_a_data_folder_and_writes_its_result(spark, tmp_path):
     main(["document_licenses", "--data-dir", str(tmp_path), "--result", f"{tmp_path}/found"])
     found = spark.read.parquet(f"{tmp_path}/found").select("doc_id", "category")
     assert bag(found) == bag([(0, "reserved"), (1, "none")])
+
+
+def test_each_command_continues_from_the_result_of_another(spark, tmp_path):
+    passage, item, clean = prose("passage", 40), prose("item", 30), prose(2, 100)
+    texts = [f"{prose(0, 100)}\n{passage}"] * 2 + [f"{clean}.{passage}", f"{prose(3, 100)} {item}"]
+    documents(spark, texts).write.parquet(f"{tmp_path}/raw")
+    spark.createDataFrame([(0, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark")
+
+    def run(job, source, *options):
+        main([job, "--documents", f"{tmp_path}/{source}", "--result", f"{tmp_path}/{job}", *options])
+        return spark.read.parquet(f"{tmp_path}/{job}")
+
+    run("without_near_duplicates", "raw", "--similarity", "0.9")
+    run("without_repeats", "without_near_duplicates")
+    cleaned = run("without_leaks", "without_repeats", "--benchmark", f"{tmp_path}/benchmark")
+    assert bag(cleaned) == bag([(0, texts[0]), (2, f"{clean}.")])
+
+    changes = run("document_changes", "without_leaks", "--earlier", f"{tmp_path}/raw").select("doc_id", "change")
+    assert bag(changes) == bag(enumerate(["same", "removed", "edited", "removed"]))
+
+    tokenizer = ["--tokenizer", tokenizer_file("byte_bpe_50k.json"), "--end-id", "1"]
+    sequences = run("training_sequences", "without_leaks", *tokenizer, "--pad-id", "0", "--capacity", "256")
+    run("token_files", "without_leaks", *tokenizer)
+    stream = read_token_files(spark, f"{tmp_path}/token_files")
+    assert sequences.groupBy().sum("n_tokens").first() == stream.groupBy().sum("n_tokens").first()
+
+
+def test_option_without_a_default_is_required(capsys):
+    with pytest.raises(SystemExit):
+        main(["without_leaks", "--documents", "documents", "--result", "result"])
+    assert "required: --benchmark" in capsys.readouterr().err
