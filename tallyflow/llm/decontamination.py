@@ -1,12 +1,15 @@
 """Finding the documents into which items of a benchmark have leaked, as copies or reworded.
 
 Documents and items are covered by overlapping windows of two passages. A window of a document is a candidate if it
-is close to a window of an item in the latent space of `latent`. Candidates are then held against the item's words:
-by the longest common subsequence, and for a looser match by whether the document also gives the item's answer.
+is close to a window of an item in the latent space of `latent`, or shares a few consecutive words with it. Short items
+are also compared with narrower windows, in which the surrounding text weighs less. Candidates are then held against
+the item's words: by the longest common subsequence, and for a looser match by whether the document also gives the
+item's answer.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -20,16 +23,23 @@ from pyspark.sql import functions as F
 from tallyflow.llm.arrays import Ragged, ranges
 from tallyflow.llm.corpus import Columns, distinct_documents, map_chunks, share, texts_of
 from tallyflow.llm.latent import PASSAGE_WORDS, LatentSpace, Passages, fit_latent_space
+from tallyflow.llm.phrases import Phrases
 from tallyflow.llm.words import bare_words
 from tallyflow.storage import materialize, staged
 
-WINDOW_WORDS = 2 * PASSAGE_WORDS
 _LEAKS = "doc_id long, item_id long, cosine double, overlap double, has_answer boolean"
 _COSINES_AT_ONCE, _CANDIDATES_AT_ONCE = 1 << 20, 2048
 # Frequent words form long common subsequences by chance, so the shared words must also carry this part of the weight.
 _MIN_WEIGHT = 0.35
 # Without a stated answer, an item's last words stand in for it.
 _CLOSING_WORDS = 5
+# So many consecutive words of an item make a candidate, whatever its cosine.
+_SEED_WORDS = 4
+# The strides of the narrower windows, and the words of the longest item that each is compared with.
+_NARROW_STRIDES = {8: 24, 4: 12}
+
+# Batches of windows of documents, each beside a window of an item.
+_Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -53,21 +63,31 @@ class _Windows(NamedTuple):
     texts: np.ndarray
     starts: np.ndarray
     vectors: np.ndarray
+    width: int
 
     @classmethod
-    def cover(cls, terms: Ragged, space: LatentSpace) -> _Windows:
-        passages = Passages.cut(terms)
+    def cover(cls, terms: Ragged, space: LatentSpace, stride: int = PASSAGE_WORDS) -> _Windows:
+        passages = Passages.cut(terms, stride)
         sizes, projected = np.diff(passages.offsets), passages.times(space.vectors)
         counts = sizes - (sizes > 1)
         texts, skipped = np.repeat(np.arange(len(sizes)), counts), ranges(0, counts)
         first = passages.offsets[texts] + skipped
         vectors = projected.take(first, axis=0) + projected.take(first + (sizes[texts] > 1), axis=0)
         vectors /= np.sqrt(np.einsum("wk,wk->w", vectors, vectors)).clip(1e-9)[:, None]
-        return cls(texts, terms.offsets[texts] + skipped * PASSAGE_WORDS, vectors)
+        return cls(texts, terms.offsets[texts] + skipped * stride, vectors, 2 * stride)
+
+    def holding(self, places: np.ndarray) -> np.ndarray:
+        """The last window that holds each of these words."""
+        return np.searchsorted(self.starts, places, "right") - 1
+
+    def phrases(self, terms: Ragged, size: int, counts: np.ndarray) -> Phrases:
+        """The first `counts` phrases of `size` words of each text, owned by their windows."""
+        starts = ranges(terms.offsets[:-1], counts)
+        return Phrases.at(terms.values, starts, size, self.holding(starts))
 
     def words(self, terms: Ragged, windows: np.ndarray, margin: int = 0) -> np.ndarray:
         """The terms in and around these windows as rows, with zeros beyond the ends of the text."""
-        places = self.starts[windows, None] + np.arange(-margin, WINDOW_WORDS + margin)
+        places = self.starts[windows, None] + np.arange(-margin, self.width + margin)
         texts = self.texts[windows, None]
         inside = (places >= terms.offsets[texts]) & (places < terms.offsets[texts + 1])
         return terms.values.take(places, mode="clip") * inside
@@ -83,26 +103,47 @@ class _Search:
     items: Ragged
     answers: list[np.ndarray]
     queries: _Windows
+    seeds: Phrases
 
     def leaks_in(self, chunk: pa.RecordBatch) -> Columns:
         terms = Ragged.from_binary(chunk["terms"], self.items.values.dtype)
-        windows, doc_ids, found = _Windows.cover(terms, self.space), chunk["doc_id"].to_numpy(), []
-        step = max(1, _COSINES_AT_ONCE // len(self.queries.vectors))
-        for first in range(0, len(windows.vectors), step):
-            cosines = (windows.vectors[first : first + step] @ self.queries.vectors.T).ravel()
-            close = np.flatnonzero(cosines >= self.rules.min_cosine)
-            for cells in np.split(close, range(_CANDIDATES_AT_ONCE, len(close), _CANDIDATES_AT_ONCE)):
-                window, query = np.divmod(cells, len(self.queries.vectors))
-                around = windows.words(terms, first + window, margin=WINDOW_WORDS)
-                overlaps = self._overlaps(self.queries.words(self.items, query), around)
-                for hit in np.flatnonzero(overlaps >= self.rules.min_overlap_with_answer):
-                    text, item = windows.texts[first + window[hit]], self.queries.texts[query[hit]]
-                    answered = _holds_phrase(terms.row(text), self.answers[item])
-                    if answered or overlaps[hit] >= self.rules.min_overlap:
-                        found.append((doc_ids[text], self.item_ids[item], cosines[cells[hit]], overlaps[hit], answered))
+        windows, doc_ids = _Windows.cover(terms, self.space), chunk["doc_id"].to_numpy()
+        found = self._confirm(doc_ids, terms, windows, self._close(windows, np.arange(len(self.queries.texts))))
+        found += self._confirm(doc_ids, terms, windows, self._sharing(terms, windows, self.seeds))
+        for stride, longest in _NARROW_STRIDES.items():
+            short = np.flatnonzero(self.items.lengths[self.queries.texts] <= longest)
+            if len(short):
+                narrow = _Windows.cover(terms, self.space, stride)
+                found += self._confirm(doc_ids, terms, narrow, self._close(narrow, short))
         names = ("doc_id", "item_id", "cosine", "overlap", "has_answer")
         return {name: [leak[place] for leak in found] for place, name in enumerate(names)}
 
+    def _close(self, windows: _Windows, queries: np.ndarray) -> _Pairs:
+        vectors, step = self.queries.vectors[queries], max(1, _COSINES_AT_ONCE // len(queries))
+        for first in range(0, len(windows.vectors), step):
+            cosines = windows.vectors[first : first + step] @ vectors.T
+            for window, query in _pairs_of(np.flatnonzero(cosines >= self.rules.min_cosine), len(queries)):
+                yield first + window, queries[query]
+
+    def _sharing(self, terms: Ragged, windows: _Windows, phrases: Phrases) -> _Pairs:
+        width = len(self.queries.texts)
+        for places, queries in phrases.matches(terms):
+            yield from _pairs_of(np.unique(windows.holding(places) * width + queries), width)
+
+    def _confirm(self, doc_ids: np.ndarray, terms: Ragged, windows: _Windows, pairs: _Pairs) -> list[tuple]:
+        found, answered = [], {}
+        for window, query in pairs:
+            around = windows.words(terms, window, margin=windows.width)
+            overlaps = self._overlaps(self.queries.words(self.items, query), around)
+            for hit in np.flatnonzero(overlaps >= self.rules.min_overlap_with_answer):
+                text, item = windows.texts[window[hit]], self.queries.texts[query[hit]]
+                if (text, item) not in answered:
+                    answered[text, item] = _holds_phrase(terms.row(text), self.answers[item])
+                if answered[text, item] or overlaps[hit] >= self.rules.min_overlap:
+                    cosine = windows.vectors[window[hit]] @ self.queries.vectors[query[hit]]
+                    found.append((doc_ids[text], self.item_ids[item], cosine, overlaps[hit], answered[text, item]))
+        return found
+
     def _overlaps(self, wanted: np.ndarray, around: np.ndarray) -> np.ndarray:
         """The overlap of each pair of rows. It is 0 where the shared words are too few or too light for a leak."""
         present = (wanted[:, :, None] == around[:, None, :]).any(2) & (wanted > 0)
@@ -189,10 +230,18 @@ def _search_block(texts: DataFrame, items: pa.Table, rules: LeakRules) -> DataFr
     with staged(map_chunks(texts, encode, "doc_id long, terms binary"), "terms") as corpus:
         space = fit_latent_space(corpus, questions, len(vocabulary) + 1, rules.rank)
         queries = _Windows.cover(questions, space)
-        search = share(spark, _Search(rules, space, items["doc_id"].to_numpy(), questions, answers, queries))
+        # The closing words alone are no seed, because they may also stand in for the answer.
+        openings = (questions.lengths - _CLOSING_WORDS).clip(1)
+        seeds = queries.phrases(questions, min(_SEED_WORDS, questions.lengths.min()), openings)
+        search = share(spark, _Search(rules, space, items["doc_id"].to_numpy(), questions, answers, queries, seeds))
         return materialize(map_chunks(corpus, lambda chunk: search.value.leaks_in(chunk), _LEAKS), "leaks")
 
 
+def _pairs_of(cells: np.ndarray, width: int) -> _Pairs:
+    for first in range(0, len(cells), _CANDIDATES_AT_ONCE):
+        yield np.divmod(cells[first : first + _CANDIDATES_AT_ONCE], width)
+
+
 def _holds_phrase(terms: np.ndarray, phrase: np.ndarray) -> bool:
     starts = np.arange(len(terms) - len(phrase) + 1)
     for place, term in enumerate(phrase):

@@ -27,10 +27,10 @@ class Passages(NamedTuple):
     offsets: np.ndarray
 
     @classmethod
-    def cut(cls, texts: Ragged) -> Passages:
-        offsets = offsets_of(-(-texts.lengths // PASSAGE_WORDS))
-        terms = np.zeros((offsets[-1], PASSAGE_WORDS), np.int32)
-        terms.ravel()[ranges(offsets[:-1] * PASSAGE_WORDS, texts.lengths)] = texts.values
+    def cut(cls, texts: Ragged, size: int = PASSAGE_WORDS) -> Passages:
+        offsets = offsets_of(-(-texts.lengths // size))
+        terms = np.zeros((offsets[-1], size), np.int32)
+        terms.ravel()[ranges(offsets[:-1] * size, texts.lengths)] = texts.values
         terms.sort()
         terms[:, 1:] *= terms[:, 1:] != terms[:, :-1]
         return cls(terms, offsets)

@@ -74,3 +74,22 @@ def test_every_literal_copy_in_the_documents_is_flagged_and_hardly_anything_else
     flags = queries.benchmark_leaks(spark, medium_dir).collect()
     found = {(row.doc_id, item_id) for row in flags for item_id in row.item_ids}
     assert len(flags) == len(docs) and literal and literal <= found and len(found) <= 1.1 * len(literal)
+
+
+def leaked(spark, texts, items):
+    benchmark = spark.createDataFrame(items, "item_id long, text string, answer string")
+    return {(row.doc_id, row.item_id): row for row in find_leaks(documents(spark, texts), benchmark).collect()}
+
+
+def test_short_items_of_a_full_block_are_found_at_every_length_and_offset(spark):
+    questions = [words(f"short {number}", 8 + number % 13) for number in range(2700)]
+    items = [(number, " ".join(question), None) for number, question in enumerate(questions)]
+    assert 0.95 * LeakRules.block_bytes < sum(len(text) + 8 for _, text, _ in items) <= LeakRules.block_bytes
+    reworded = [["other" if place % 4 == 3 else word for place, word in enumerate(own)] for own in questions]
+    texts = [
+        f"{prose(number, 32 + number % 32)} {' '.join(passage)} {prose(f'after {number}', 40)}"
+        for number, passage in enumerate(questions + reworded)
+    ]
+    found = set(leaked(spark, texts, items))
+    copies, rewordings = (sum((first + number, number) in found for number in range(2700)) for first in (0, 2700))
+    assert (copies, len(found)) == (2700, copies + rewordings) and rewordings >= 0.95 * 2700
