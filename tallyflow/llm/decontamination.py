@@ -4,7 +4,7 @@ Documents and items are covered by overlapping windows of two passages. A window
 is close to a window of an item in the latent space of `latent`, or shares a few consecutive words with it. Short items
 are also compared with narrower windows, in which the surrounding text weighs less. Candidates are then held against
 the item's words: by the longest common subsequence, and for a looser match by whether the document also gives the
-item's answer.
+item's answer. A long unbroken quotation is a leak by itself.
 """
 
 from __future__ import annotations
@@ -55,6 +55,8 @@ class LeakRules:
     # A larger benchmark is searched for in blocks of about this size. That bounds what is broadcast, and how many
     # items the `rank` directions must tell apart.
     block_bytes: int = 1 << 18
+    # So many consecutive words of an item are a leak, whatever their cosine and overlap.
+    min_run_words: int = 13
 
 
 class _Windows(NamedTuple):
@@ -104,12 +106,14 @@ class _Search:
     answers: list[np.ndarray]
     queries: _Windows
     seeds: Phrases
+    runs: Phrases
 
     def leaks_in(self, chunk: pa.RecordBatch) -> Columns:
         terms = Ragged.from_binary(chunk["terms"], self.items.values.dtype)
         windows, doc_ids = _Windows.cover(terms, self.space), chunk["doc_id"].to_numpy()
         found = self._confirm(doc_ids, terms, windows, self._close(windows, np.arange(len(self.queries.texts))))
         found += self._confirm(doc_ids, terms, windows, self._sharing(terms, windows, self.seeds))
+        found += self._quoted(doc_ids, terms, windows)
         for stride, longest in _NARROW_STRIDES.items():
             short = np.flatnonzero(self.items.lengths[self.queries.texts] <= longest)
             if len(short):
@@ -144,6 +148,19 @@ class _Search:
                     found.append((doc_ids[text], self.item_ids[item], cosine, overlaps[hit], answered[text, item]))
         return found
 
+    def _quoted(self, doc_ids: np.ndarray, terms: Ragged, windows: _Windows) -> list[tuple]:
+        found, answered = [], {}
+        for window, query in self._sharing(terms, windows, self.runs):
+            wanted, around = self.queries.words(self.items, query), windows.words(terms, window, margin=windows.width)
+            cosines = np.einsum("wk,wk->w", windows.vectors[window], self.queries.vectors[query])
+            for hit, (text, item) in enumerate(zip(windows.texts[window], self.queries.texts[query])):
+                if (text, item) not in answered:
+                    answered[text, item] = _holds_phrase(terms.row(text), self.answers[item])
+                own = wanted[hit][wanted[hit] > 0].tolist()
+                overlap = common_subsequence(own, around[hit].tolist()) / len(own)
+                found.append((doc_ids[text], self.item_ids[item], cosines[hit], overlap, answered[text, item]))
+        return found
+
     def _overlaps(self, wanted: np.ndarray, around: np.ndarray) -> np.ndarray:
         """The overlap of each pair of rows. It is 0 where the shared words are too few or too light for a leak."""
         present = (wanted[:, :, None] == around[:, None, :]).any(2) & (wanted > 0)
@@ -233,7 +250,9 @@ def _search_block(texts: DataFrame, items: pa.Table, rules: LeakRules) -> DataFr
         # The closing words alone are no seed, because they may also stand in for the answer.
         openings = (questions.lengths - _CLOSING_WORDS).clip(1)
         seeds = queries.phrases(questions, min(_SEED_WORDS, questions.lengths.min()), openings)
-        search = share(spark, _Search(rules, space, items["doc_id"].to_numpy(), questions, answers, queries, seeds))
+        runs = queries.phrases(questions, rules.min_run_words, (questions.lengths - rules.min_run_words + 1).clip(0))
+        item_ids = items["doc_id"].to_numpy()
+        search = share(spark, _Search(rules, space, item_ids, questions, answers, queries, seeds, runs))
         return materialize(map_chunks(corpus, lambda chunk: search.value.leaks_in(chunk), _LEAKS), "leaks")
 
 

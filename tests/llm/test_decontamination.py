@@ -93,3 +93,13 @@ def test_short_items_of_a_full_block_are_found_at_every_length_and_offset(spark)
     found = set(leaked(spark, texts, items))
     copies, rewordings = (sum((first + number, number) in found for number in range(2700)) for first in (0, 2700))
     assert (copies, len(found)) == (2700, copies + rewordings) and rewordings >= 0.95 * 2700
+
+
+def test_long_quotation_is_found_wherever_it_lies_in_the_item(spark):
+    question, spans = words("quoted", 59, "br"), [(at, size) for size in (13, 23, 30) for at in range(60 - size)]
+    texts = [f"{prose(at, at + size)} {' '.join(question[at : at + size])} {prose(size, 40)}" for at, size in spans]
+    # One word too few, also where the next document goes on with the quotation.
+    texts += [f"{prose(0, 40)} {' '.join(question[5:17])}", f"{' '.join(question[17:29])} {prose(1, 40)}"]
+    found = leaked(spark, texts, [(0, " ".join(question), None), (1, prose("unquoted", 59), None)])
+    assert set(found) == {(doc_id, 0) for doc_id in range(len(spans))}
+    assert all(13 / 32 <= row.overlap <= 1 for row in found.values())
