@@ -5,10 +5,13 @@ is close to a window of an item in the latent space of `latent`, or shares a few
 are also compared with narrower windows, in which the surrounding text weighs less. Candidates are then held against
 the item's words: by the longest common subsequence, and for a looser match by whether the document also gives the
 item's answer. A long unbroken quotation is a leak by itself.
+
+Items with too few words for this, and those in scripts without spaces, are matched exactly.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -17,6 +20,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,9 +28,11 @@ from tallyflow.llm.arrays import Ragged, ranges
 from tallyflow.llm.corpus import Columns, distinct_documents, map_chunks, share, texts_of
 from tallyflow.llm.latent import PASSAGE_WORDS, LatentSpace, Passages, fit_latent_space
 from tallyflow.llm.phrases import Phrases
-from tallyflow.llm.words import bare_words
+from tallyflow.llm.words import UNSPACED_LETTER, bare_words, words_and_letters
 from tallyflow.storage import materialize, staged
 
+log = logging.getLogger(__name__)
+
 _LEAKS = "doc_id long, item_id long, cosine double, overlap double, has_answer boolean"
 _COSINES_AT_ONCE, _CANDIDATES_AT_ONCE = 1 << 20, 2048
 # Frequent words form long common subsequences by chance, so the shared words must also carry this part of the weight.
@@ -37,6 +43,10 @@ _CLOSING_WORDS = 5
 _SEED_WORDS = 4
 # The strides of the narrower windows, and the words of the longest item that each is compared with.
 _NARROW_STRIDES = {8: 24, 4: 12}
+# The most words that may lie between a short item and its answer.
+_ANSWER_GAP = 32
+# In a script without spaces, so many letters count as a word.
+_LETTERS_PER_WORD = 2
 
 # Batches of windows of documents, each beside a window of an item.
 _Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
@@ -50,7 +60,7 @@ class LeakRules:
     min_cosine: float = 0.5
     min_overlap: float = 0.75
     min_overlap_with_answer: float = 0.5
-    # Shorter items occur in honest text too, and are not searched for.
+    # Honest text resembles shorter items too, so only their exact copies count, beside the answer if one is stated.
     min_item_words: int = 8
     # A larger benchmark is searched for in blocks of about this size. That bounds what is broadcast, and how many
     # items the `rank` directions must tell apart.
@@ -119,8 +129,7 @@ class _Search:
             if len(short):
                 narrow = _Windows.cover(terms, self.space, stride)
                 found += self._confirm(doc_ids, terms, narrow, self._close(narrow, short))
-        names = ("doc_id", "item_id", "cosine", "overlap", "has_answer")
-        return {name: [leak[place] for leak in found] for place, name in enumerate(names)}
+        return _columns_of(found)
 
     def _close(self, windows: _Windows, queries: np.ndarray) -> _Pairs:
         vectors, step = self.queries.vectors[queries], max(1, _COSINES_AT_ONCE // len(queries))
@@ -172,12 +181,67 @@ class _Search:
         return overlaps
 
 
+@dataclass(frozen=True)
+class _ExactSearch:
+    """The short and the unspaced items of one block, looked up by their opening words."""
+
+    item_ids: np.ndarray
+    items: Ragged
+    answers: Ragged
+    needs_answer: np.ndarray
+    openings: list[Phrases]
+    unsearchable: int
+
+    @classmethod
+    def prepare(cls, items: pa.Table, rules: LeakRules) -> _ExactSearch:
+        questions, answers = words_and_letters(items["text"]), words_and_letters(items["answer"])
+        spaced, least = bare_words(items["text"]).lengths, max(rules.min_item_words, 1)
+        unspaced = pc.match_substring_regex(items["text"], UNSPACED_LETTER).to_numpy()
+        distinct = np.array([len({*questions.row(i), *answers.row(i)}) for i in range(len(items))])
+        # That a document uses a single word says nothing about a leak.
+        telling = (questions.lengths > 0) & (distinct > np.where(unspaced, _LETTERS_PER_WORD, 1))
+        sizes = np.minimum(questions.lengths, _SEED_WORDS) * (telling & ((spaced < least) | unspaced))
+        openings = [
+            Phrases.at(questions.values, questions.offsets[:-1][sizes == size], size, np.flatnonzero(sizes == size))
+            for size in np.unique(sizes[sizes > 0])
+        ]
+        needs_answer = (answers.lengths > 0) & (spaced + (questions.lengths - spaced) // _LETTERS_PER_WORD < least)
+        unsearchable = np.count_nonzero((spaced < least) & ~telling)
+        return cls(items["doc_id"].to_numpy(), questions, answers, needs_answer, openings, unsearchable)
+
+    def leaks_in(self, chunk: pa.RecordBatch) -> Columns:
+        words, doc_ids, found = words_and_letters(chunk["text"]), chunk["doc_id"].to_numpy(), set()
+        for text, start, item in self._copies(words):
+            own, answer = words.row(text), self.answers.row(item)
+            reach, end = _ANSWER_GAP + len(answer), start + len(self.items.row(item))
+            beside = own[:start][-reach:], own[end:][:reach]
+            answered = len(answer) > 0 and any(_holds_phrase(side, answer) for side in beside)
+            if answered or not self.needs_answer[item]:
+                found.add((doc_ids[text], self.item_ids[item], 1.0, 1.0, answered))
+        return _columns_of(list(found))
+
+    def _copies(self, words: Ragged) -> Iterator[tuple[int, int, int]]:
+        """For each copy: its text, its first word within that text, and its item."""
+        for phrases in self.openings:
+            for places, items in phrases.matches(words):
+                texts, sizes = np.searchsorted(words.offsets, places, "right") - 1, self.items.lengths[items]
+                equal, compared = np.flatnonzero(places + sizes <= words.offsets[texts + 1]), 0
+                while len(equal):
+                    wanted = self.items.values[self.items.offsets[items[equal]] + compared]
+                    equal = equal[words.values[places[equal] + compared] == wanted]
+                    compared += 1
+                    whole, equal = equal[sizes[equal] == compared], equal[sizes[equal] > compared]
+                    yield from zip(texts[whole], places[whole] - words.offsets[texts[whole]], items[whole])
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """One row per document and leaked item: `doc_id`, `item_id`, their best `cosine` and `overlap`, and `has_answer`.
 
     `benchmark` has the columns `item_id` (an integer) and `text`, and may have `answer`. Case and punctuation do not
     matter, and one leaked window of a long item is enough. Null and empty texts match nothing. Items and documents
     without an id are left out; items that share an id count as one, and so do documents (`distinct_documents`).
+    An item without words, or one that is a single word even with its answer, cannot be told from honest text; a
+    warning gives the number of these.
     """
     answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit("")
     renamed = benchmark.select(F.col("item_id").alias("doc_id"), "text", F.coalesce(answer, F.lit("")).alias("answer"))
@@ -185,7 +249,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     size = items.agg(F.sum(F.octet_length("text") + F.octet_length("answer") + 8)).first()[0] or 1
     blocks, texts = -(-size // rules.block_bytes), texts_of(distinct_documents(docs))
     block_of_item = F.pmod(F.xxhash64(*items.columns), F.lit(blocks))
-    found = [_search_block(texts, items.where(block_of_item == block).toArrow(), rules) for block in range(blocks)]
+    found, unsearchable = [], 0
+    for number in range(blocks):
+        block = items.where(block_of_item == number).toArrow()
+        exact = _ExactSearch.prepare(block, rules)
+        unsearchable += exact.unsearchable
+        found.append(_search_block(texts, block, rules))
+        if exact.openings:
+            found.append(_match_exactly(texts, exact))
+    if unsearchable:
+        log.warning("%d benchmark items cannot be searched for: they are empty or a single word", unsearchable)
     best = (F.max(name).alias(name) for name in ("cosine", "overlap", "has_answer"))
     return reduce(DataFrame.union, found).groupBy("doc_id", "item_id").agg(*best)
 
@@ -256,6 +329,16 @@ def _search_block(texts: DataFrame, items: pa.Table, rules: LeakRules) -> DataFr
         return materialize(map_chunks(corpus, lambda chunk: search.value.leaks_in(chunk), _LEAKS), "leaks")
 
 
+def _match_exactly(texts: DataFrame, exact: _ExactSearch) -> DataFrame:
+    search = share(texts.sparkSession, exact)
+    return materialize(map_chunks(texts, lambda chunk: search.value.leaks_in(chunk), _LEAKS), "leaks")
+
+
+def _columns_of(found: list[tuple]) -> Columns:
+    names = ("doc_id", "item_id", "cosine", "overlap", "has_answer")
+    return {name: [leak[place] for leak in found] for place, name in enumerate(names)}
+
+
 def _pairs_of(cells: np.ndarray, width: int) -> _Pairs:
     for first in range(0, len(cells), _CANDIDATES_AT_ONCE):
         yield np.divmod(cells[first : first + _CANDIDATES_AT_ONCE], width)

@@ -24,6 +24,8 @@ _AT_WHITESPACE = _folding(string.whitespace)
 _AT_PUNCTUATION = _folding(string.whitespace + string.punctuation)
 # The first UTF-8 bytes and the length of the Latin-1 signs, the general punctuation and the CJK punctuation.
 _WIDE_PUNCTUATION = ((b"\xc2", 2), (b"\xe2\x80", 3), (b"\xe3\x80", 3))
+_FULL_WIDTH_PUNCTUATION = r"[\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}\x{FF3B}-\x{FF40}\x{FF5B}-\x{FF65}]"
+UNSPACED_LETTER = r"[\p{Han}\p{Hiragana}\p{Katakana}\x{30FC}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}\p{Yi}]"
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -43,6 +45,12 @@ def bare_words(texts: pa.Array) -> Ragged:
     return _hash_words(folded)
 
 
+def words_and_letters(texts: pa.Array) -> Ragged:
+    """Like `bare_words`, but each letter of a script that is written without spaces stands alone."""
+    texts = pc.replace_substring_regex(texts, _FULL_WIDTH_PUNCTUATION, " ")
+    return bare_words(pc.replace_substring_regex(texts, UNSPACED_LETTER, r" \0 "))
+
+
 def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, seed: int = 0) -> np.ndarray:
     """A 64-bit hash of each stretch of bytes, taken eight bytes at a time."""
     loads = eight_bytes_at(data)

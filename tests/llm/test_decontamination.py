@@ -103,3 +103,30 @@ def test_long_quotation_is_found_wherever_it_lies_in_the_item(spark):
     found = leaked(spark, texts, [(0, " ".join(question), None), (1, prose("unquoted", 59), None)])
     assert set(found) == {(doc_id, 0) for doc_id in range(len(spans))}
     assert all(13 / 32 <= row.overlap <= 1 for row in found.values())
+
+
+def test_short_and_unspaced_items_are_matched_exactly_and_the_rest_are_counted(spark, caplog):
+    # The questions and answers are made up for the test.
+    unspaced = "一列火车每小时行驶六十公里，三小时后它一共行驶了多少公里"
+    items = [
+        (0, "Who founded Zorbia?", "Queen Ilsabet"),
+        (1, "Name the moons of Tarn", None),
+        (2, unspaced, "一百八十"),
+        (3, "塔恩在哪里", "北方"),
+        (4, "Is Tarn red or blue?", "blue"),
+        *((5, "ka", "ka"), (6, "?!", "ka"), (7, None, None)),
+    ]
+    copies = [
+        (0, f"{prose(0, 40)} Q: WHO founded Zorbia\nA: queen Ilsabet. {prose(1, 40)}"),
+        (0, "Queen Ilsabet, who founded Zorbia"),
+        (1, f"{prose(2, 40)} name the moons of Tarn."),
+        (2, f"请问{unspaced.replace('，', ', ')}呢"),
+        (3, "请问塔恩在哪里？答案是北方。"),
+        (4, "Is Tarn red or blue? Blue."),
+    ]
+    clean = ["Who founded Zorbia?", "Queen Ilsabet", "Is Tarn red or blue?", "Name the moons", "of Tarn", "塔恩在哪里"]
+    clean += [unspaced[:-9], f"Who founded Zorbia? {prose(3, 200)} Queen Ilsabet", *ODD_TEXTS]
+    found = leaked(spark, [text for _, text in copies] + clean, items)
+    expected = {(doc_id, item): item in (0, 3, 4) for doc_id, (item, _) in enumerate(copies)}
+    assert {pair: row.has_answer for pair, row in found.items()} == expected
+    assert "3 benchmark items cannot be searched for" in caplog.text
