@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,8 @@ from tallyflow.operators.combinations import SIDE, VALUE, Combinations, combinat
 from tallyflow.operators.latest import latest_by_category
 
 CHANGE_TYPES = ("changed", "added", "removed", "unreadable")
+ROWS_PER_TASK = 400_000
+_KEY_BUCKETS = 4096
 _SIDES = ("before", "after")
 
 
@@ -42,11 +45,13 @@ def changes_between_periods(
     'added', 'removed', 'unreadable' (a value is null) or 'changed'; unchanged keys are left out.
 
     Each row is tagged once as its period's 'after' and once as the next period's 'before', so that all the
-    comparisons are one aggregation and no join.
+    comparisons are one aggregation and no join. The rows are counted first, so that the number of tasks grows with
+    them and the memory of a task does not.
     """
     known = set(periods)
+    figures = rows.select(period, *keys, value.alias("_figure"), version.alias("_order"))
     tagged = (
-        rows.select(period, *keys, value.alias("_figure"), version.alias("_order"))
+        _in_bounded_tasks(figures, period, keys)
         .withColumn(SIDE, F.explode(F.lit(list(_SIDES))))
         .withColumn(period, F.try_add(period, (F.col("_side") == "before").cast("int")))
         .where(F.col(period).isin([later for later in sorted(known) if later - 1 in known]))
@@ -65,6 +70,25 @@ def changes_between_periods(
     ).where(F.col("change_type").isNotNull())
 
 
+def _in_bounded_tasks(figures: DataFrame, period: str, keys: Sequence[str]) -> DataFrame:
+    """Deal whole keys out to tasks of about `ROWS_PER_TASK` rows, unless a single task could hold them all.
+
+    Most keys occur once in a period, so aggregating before the shuffle would keep all that a task reads in memory and
+    save nothing. Only the hash buckets that a very frequent key crowds are first reduced to their latest rows.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_KEY_BUCKETS))
+    sizes = dict(figures.groupBy(bucket).count().collect())
+    total = sum(sizes.values())
+    if total <= ROWS_PER_TASK:
+        return figures
+    if crowded := [number for number, size in sizes.items() if size > total / _KEY_BUCKETS + ROWS_PER_TASK / 4]:
+        latest = (F.max_by("_figure", "_order").alias("_figure"), F.max("_order").alias("_order"))
+        thinned = figures.where(bucket.isin(crowded)).groupBy(period, *keys).agg(*latest)
+        figures = figures.where(~bucket.isin(crowded)).unionByName(thinned)
+    tasks = max(math.ceil(total / ROWS_PER_TASK), figures.sparkSession.sparkContext.defaultParallelism)
+    return figures.repartition(tasks, *keys)
+
+
 def count_differences(expected: DataFrame, found: DataFrame) -> DataFrame:
     """One row with the number of `expected_rows`, of the `missing_rows` among them, and of `other_rows` found.
 
