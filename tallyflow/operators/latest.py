@@ -11,22 +11,24 @@ from tallyflow.functions.names import column, helper_name
 from tallyflow.operators.columns import resolve_names
 
 
-def latest_per_key(rows: DataFrame, keys: str | Iterable[str], order_by: str | Iterable[str]) -> DataFrame:
+def latest_per_key(
+    rows: DataFrame, keys: str | Iterable[str], order_by: str | Iterable[str], keep_order: bool = True
+) -> DataFrame:
     """Keep the whole row that is greatest in `order_by` for each key.
 
     Nulls in the key group together, and null in `order_by` is oldest. End `order_by` with an id: rows that
-    tie in all of it are taken to be copies.
+    tie in all of it are taken to be copies. Without `keep_order` those columns are left out of the result,
+    which unlike dropping them afterwards saves shuffling them twice.
 
     This is an aggregation, not a window, so each task sends on one row per key however many it read.
     """
-    keys = resolve_names(rows, keys)
-    version = F.struct(*map(column, resolve_names(rows, order_by)))
-    values = F.struct(*(column(name) for name in rows.columns if name not in keys))
+    keys, order = resolve_names(rows, keys), resolve_names(rows, order_by)
+    kept = [name for name in rows.columns if keep_order or name in keys or name not in order]
+    version = F.struct(*map(column, order))
+    values = F.struct(*(column(name) for name in kept if name not in keys))
     latest = helper_name("latest")
     winners = rows.groupBy(*map(column, keys)).agg(F.max_by(values, version).alias(latest))
-    return winners.select(
-        *(column(name) if name in keys else F.col(latest)[name].alias(name) for name in rows.columns)
-    )
+    return winners.select(*(column(name) if name in keys else F.col(latest)[name].alias(name) for name in kept))
 
 
 def latest_by_category(

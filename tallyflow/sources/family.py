@@ -121,7 +121,7 @@ class FileFamily:
         grouped = self.tagged.drop(FILE_METADATA).withColumn(own_file, F.when(apart, F.col(FILE_NO)))
         suppliers = {name: self._files_with(name) for name in self.rows.columns if name not in keys}
         if all(len(numbers) == len(self.members) for numbers in suppliers.values()):
-            return latest_per_key(grouped, [*keys, own_file], [FILE_NO, LINE_NO]).drop(own_file, *BOOKKEEPING)
+            return latest_per_key(grouped, [*keys, own_file], [FILE_NO, LINE_NO], keep_order=False).drop(own_file)
 
         values, unsupplied = [], []
         for name, numbers in suppliers.items():

@@ -1,5 +1,7 @@
 """Reading families of files. All file contents are made up for the tests."""
 
+import re
+
 import pytest
 from py4j.protocol import Py4JJavaError
 
@@ -124,6 +126,13 @@ def test_last_line_of_a_folder_of_parts_is_in_its_last_part(spark, tmp_path, yea
     assert bag(read_family(spark, yearly(), [1]).last_line_per_key(["key"])) == bag([("a", "3")])
 
 
+def test_line_numbers_are_not_shuffled_a_second_time_among_the_values(spark, tmp_path, yearly):
+    write_lines(tmp_path / "f1.csv", "key;total", "a;1", "a;2")
+    latest = read_family(spark, yearly(), [1]).last_line_per_key(["key"])
+    assert re.search(r"partial_max_by\(struct\(total, total#\d+\), ", plan_of(latest))
+    assert bag(latest) == bag([("a", "2")])
+
+
 def test_last_row_of_parquet_parts_wins_and_filters_still_reach_the_scan(spark, tmp_path):
     spark.range(900, numPartitions=3).selectExpr("id % 3 AS key", "id").write.parquet(str(tmp_path / "f"))
     family = read_family(spark, FileSource(str(tmp_path / "f"), "parquet"))
