@@ -8,8 +8,9 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.functions.names import any_null, column, helper_name
+from tallyflow.functions.names import any_null
 from tallyflow.operators.combinations import SIDE, VALUE, Combinations, combinations_where
+from tallyflow.operators.copies import count_copies
 from tallyflow.operators.latest import latest_by_category
 
 CHANGE_TYPES = ("changed", "added", "removed", "unreadable")
@@ -89,17 +90,13 @@ def _in_bounded_tasks(figures: DataFrame, period: str, keys: Sequence[str]) -> D
     return figures.repartition(tasks, *keys)
 
 
-def count_differences(expected: DataFrame, found: DataFrame) -> DataFrame:
+def count_differences(expected: DataFrame, found: DataFrame, expected_bytes: int | None = None) -> DataFrame:
     """One row with the number of `expected_rows`, of the `missing_rows` among them, and of `other_rows` found.
 
-    Rows are compared in all columns of `expected`, null equalling null, and every copy counts.
+    Rows are compared in all columns of `expected`, null equalling null, and every copy counts. For `expected_bytes`
+    see `count_copies`.
     """
-    names, wanted = [column(name) for name in expected.columns], helper_name("wanted")
-    both = expected.select(*names, F.lit(True).alias(wanted)).union(found.select(*names, F.lit(False)))
-    copies = both.groupBy(*names).agg(
-        F.struct(F.count_if(wanted).alias("expected"), F.count_if(~F.col(wanted)).alias("found")).alias(wanted)
-    )
-    return copies.select(f"{wanted}.*").selectExpr(
+    return count_copies(expected, found, expected_bytes).selectExpr(
         "coalesce(sum(expected), 0) AS expected_rows",
         "coalesce(sum(greatest(expected - found, 0)), 0) AS missing_rows",
         "coalesce(sum(greatest(found - expected, 0)), 0) AS other_rows",

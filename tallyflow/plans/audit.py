@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyflow.errors import DeclarationError
 from tallyflow.operators.columns import union_by_name
 from tallyflow.operators.compare import count_differences
+from tallyflow.operators.copies import plain_bytes
 from tallyflow.plans.declaration import Declaration
 from tallyflow.plans.runner import run_declaration
 from tallyflow.plans.settings import RunSettings
@@ -26,9 +27,10 @@ def audit_outputs(spark: SparkSession, declaration: Declaration, settings: RunSe
         raise DeclarationError("the declaration has no outputs to audit")
     reading_only = replace(settings, count_rows=False, cache_inputs=False)
     datasets = run_declaration(spark, declaration, reading_only, dry_run=True).datasets
+    sizes = {name: plain_bytes(datasets[name].rows) for name in {output.input for output in declaration.outputs}}
     audits = []
     for output in declaration.outputs:
         family = datasets[output.input]
-        counts = count_differences(output.expected_rows(family), output.read(family, settings))
+        counts = count_differences(output.expected_rows(family), output.read(family, settings), sizes[output.input])
         audits.append(counts.select(F.lit(output.name).alias("output"), "*"))
     return union_by_name(audits)
