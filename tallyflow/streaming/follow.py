@@ -65,9 +65,7 @@ class Feed:
 
 def with_state_on_disk(spark: SparkSession) -> SparkSession:
     """A copy of the session whose streams keep their state in RocksDB, not on the heap, unless it names a store."""
-    own = spark.newSession()
-    inherited = own.conf.getAll
-    for name, value in {_STATE_STORE: _ROCKS_DB, **spark.conf.getAll}.items():
-        if inherited.get(name) != value:
-            own.conf.set(name, value)
+    # A clone also keeps the settings that cannot be set on a running session, such as spark.checkpoint.dir.
+    own = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    own.conf.set(_STATE_STORE, spark.conf.getAll.get(_STATE_STORE, _ROCKS_DB))
     return own

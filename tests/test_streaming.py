@@ -9,7 +9,7 @@ from tallyflow import Table
 from tallyflow.operators.joins import in_id_ranges
 from tallyflow.sources.datasets import SCHEMAS
 from tallyflow.streaming import revisions
-from tallyflow.streaming.follow import Feed
+from tallyflow.streaming.follow import Feed, with_state_on_disk
 from tallyflow.streaming.yearly_files import load_arriving_files
 from tests.comparing import bag
 from tests.declaring import write_lines
@@ -85,6 +85,12 @@ def test_state_that_grows_with_the_places_is_kept_on_disk(spark, tmp_path, deliv
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
+def test_copy_of_the_session_keeps_a_shared_folder_that_was_named_after_the_start(spark, tmp_path):
+    session = spark.newSession()
+    session._jsparkSession.sessionState().conf().setConfString("spark.checkpoint.dir", str(tmp_path))
+    assert with_state_on_disk(session).conf.get("spark.checkpoint.dir") == str(tmp_path)
+
+
 def test_batch_that_is_replayed_after_a_crash_is_appended_once(tmp_path, feed, table, monkeypatch):
     write_lines(tmp_path / "inbox/poblacion2024.csv", HEADER, "P;a;Hombres;1", "P;a;Hombres;1", "P;a;Ambos sexos;2")
     append = Table.append
