@@ -258,7 +258,10 @@ def _table_output(part: Section) -> TableOutput:
     if part.get("type") == "delta":
         log.warning("%s: '%s' will be a tallyflow table, which Delta Lake readers cannot open", part.place, table)
     drop_keyless = config.get("drop_keyless", bool, False)
-    return TableOutput(name, part.get("input"), table, mode, rule, config.names("partition"), widen, drop_keyless)
+    partition_by, distribute_by = config.names("partition"), config.names("distribute_by")
+    if not set(distribute_by) <= set(rule.keys if rule else ()):
+        config.fail("'distribute_by' must name columns of a merge's 'primary_key'")
+    return TableOutput(name, part.get("input"), table, mode, rule, partition_by, widen, drop_keyless, distribute_by)
 
 
 # The values of "type" and what reads each. An application may add its own.

@@ -22,7 +22,7 @@ from tallyflow.operators.expressions import Scope
 from tallyflow.plans.declaration import Declaration
 from tallyflow.plans.progress import Progress
 from tallyflow.plans.settings import RunSettings
-from tallyflow.plans.steps import Dataflow, FileOutput, Input, Step
+from tallyflow.plans.steps import Dataflow, FileOutput, Input, Step, TableOutput
 from tallyflow.sources.family import BOOKKEEPING, FILE_NO, FileFamily
 from tallyflow.sources.files import file_id
 from tallyflow.storage import Location
@@ -100,6 +100,8 @@ def run_declaration(
             family = declared.read(spark, settings)
             if declared in to_cache:
                 family = family.stored()
+            if settings.count_rows and (keys := _distribution_keys(declared, family, origins)):
+                family = family.counted_by(keys)
             report.datasets[declared.name] = family
             report.files += _describe_files(declared.name, family, settings.count_rows)
         for step in flow.transformations:
@@ -143,6 +145,17 @@ def _inputs_worth_caching(declaration: Declaration, origins: Mapping[Step, froze
     return {declared for declared, count in outputs_fed.items() if declared.is_text and count > 1}.difference(*asking)
 
 
+def _distribution_keys(
+    declared: Input, family: FileFamily, origins: Mapping[Step, frozenset[Input]]
+) -> tuple[str, ...]:
+    """The `distribute_by` of the first merge that only this input feeds, if its files bring those columns."""
+    for step, inputs in origins.items():
+        keys = step.distribute_by if isinstance(step, TableOutput) and inputs == {declared} else ()
+        if keys and set(map(str.lower, keys)) <= set(map(str.lower, family.rows.columns)):
+            return keys
+    return ()
+
+
 def _describe_files(name: str, family: FileFamily, count_rows: bool) -> list[FileReport]:
     counts = family.row_counts() if count_rows else {}
     files = [FileReport(name, m.file_id, counts.get(m.file_id), m.schema) for m in family.members]

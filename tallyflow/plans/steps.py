@@ -124,7 +124,8 @@ class FileOutput:
 class TableOutput:
     """Writes a table. `rule` is set exactly when the mode is 'merge'.
 
-    With `drop_keyless` a merge leaves out the rows in which a key column is null or absent.
+    With `drop_keyless` a merge leaves out the rows in which a key column is null or absent. `distribute_by` names
+    key columns by which the input is counted, so that the merge can deal its lines out to tasks of bounded size.
     """
 
     name: str
@@ -135,6 +136,7 @@ class TableOutput:
     partition_by: tuple[str, ...] = ()
     widen: bool = False
     drop_keyless: bool = False
+    distribute_by: tuple[str, ...] = ()
 
     def path(self, settings: RunSettings) -> str:
         return settings.place_table(self.table)
@@ -148,7 +150,8 @@ class TableOutput:
         for member in family.members:
             schema = combined_schema(schema or member.schema, member.schema, self.widen, member.file_id)
         if self.rule:
-            table.merge(self._to_merge(family), self.rule, write_id)
+            estimate = family.spread.row_count if family.spread else None
+            table.merge(self._to_merge(family), self.rule, write_id, estimated_rows=estimate)
         else:
             table.append(family.rows, self.widen, write_id)
 

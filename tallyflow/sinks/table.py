@@ -26,6 +26,7 @@ from tallyflow.functions.names import as_names, column, helper_name
 from tallyflow.operators.clustering import cluster_by, in_key_order
 from tallyflow.operators.columns import combined_schema, conform, resolve_names
 from tallyflow.operators.joins import in_key_range, join_on
+from tallyflow.operators.spread import task_count
 from tallyflow.operators.upsert import UNSUPPLIED, MergeRule, upsert
 from tallyflow.storage import Location, staged
 
@@ -35,6 +36,8 @@ log = logging.getLogger(__name__)
 MAX_DATA_FILES = 500
 TARGET_FILE_BYTES = 256 * 1024**2
 MIN_FILE_BYTES = 1024**2
+# A task sorts all rows of its file in memory, however well they compress.
+SORTED_ROWS_PER_FILE = 1_000_000
 _WRITE_FOLDER = "_write="
 
 
@@ -134,13 +137,18 @@ class Table:
             self._write(version, rows, (), write_id)
 
     def merge(
-        self, rows: DataFrame, rule: MergeRule, write_id: WriteId | None = None, compact: bool = True
+        self,
+        rows: DataFrame,
+        rule: MergeRule,
+        write_id: WriteId | None = None,
+        compact: bool = True,
+        estimated_rows: int | None = None,
     ) -> MergeReport:
         """Upsert rows, at most one for each key, then `compact` the table if it has too many files.
 
         Only the files that hold a matching key are rewritten; of the others just the keys are read, and only within the
         range of keys that `rows` spans. New files are written in order of the key, so a later batch of neighbouring
-        keys again meets few of them.
+        keys again meets few of them. The number of a new table's files follows `estimated_rows`, if that is given.
         """
         plain = rows.drop(UNSUPPLIED)
         version = self._latest() or self._empty(plain)
@@ -152,7 +160,8 @@ class Table:
         order = [*version.partition_by, *keys]
         if not version.paths:
             first = conform(rows.where(~rule.is_deletion()), schema)
-            folder = self._write(version, in_key_order(first, order), (), write_id)
+            count = task_count(estimated_rows, SORTED_ROWS_PER_FILE, MAX_DATA_FILES) if estimated_rows else None
+            folder = self._write(version, in_key_order(first, order, count), (), write_id)
         else:
             with (
                 staged(rows, "incoming") as incoming,

@@ -8,6 +8,7 @@ notes in every row which file and line it came from, and can say from that what
 from __future__ import annotations
 
 import posixpath
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -20,6 +21,7 @@ from tallyflow.functions.names import any_null, column, helper_name
 from tallyflow.operators.columns import resolve_names, union_by_name
 from tallyflow.operators.joins import join_on
 from tallyflow.operators.latest import latest_per_key
+from tallyflow.operators.spread import KeySpread, key_bucket
 from tallyflow.operators.upsert import UNSUPPLIED
 from tallyflow.storage import materialize
 
@@ -43,10 +45,15 @@ class Member:
 
 @dataclass(frozen=True)
 class FileFamily:
-    """The rows of some files, in load order. `tagged` holds them with the columns `FILE_NO` and `LINE_NO`."""
+    """The rows of some files, in load order. `tagged` holds them with the columns `FILE_NO` and `LINE_NO`.
+
+    `counts`, by file number, and `spread` are what `counted_by` found.
+    """
 
     tagged: DataFrame
     members: tuple[Member, ...]
+    counts: Mapping[int, int] | None = None
+    spread: KeySpread | None = None
 
     @classmethod
     def of_scans(cls, spark: SparkSession, scans: Mapping[str, DataFrame]) -> FileFamily:
@@ -113,12 +120,17 @@ class FileFamily:
 
         Unless `null_safe`, a key that holds a null matches nothing, so it keeps one row for each file. A column that
         only some files have comes from the last of those that holds the key; if none does, the row lists the column
-        in `UNSUPPLIED`.
+        in `UNSUPPLIED`. If the family was `counted_by` some of the keys, its lines are sorted in tasks of bounded size.
         """
-        keys = resolve_names(self.rows, keys)
+        keys, lines = resolve_names(self.rows, keys), self.tagged.drop(FILE_METADATA)
+        if self.spread and set(self.spread.keys) <= set(keys):
+            return self.spread.aggregate(lines, lambda share: self._last_lines(share, keys, null_safe))
+        return self._last_lines(lines, keys, null_safe)
+
+    def _last_lines(self, lines: DataFrame, keys: Sequence[str], null_safe: bool) -> DataFrame:
         own_file = helper_name("own_file")
         apart = F.lit(False) if null_safe else any_null(keys)
-        grouped = self.tagged.drop(FILE_METADATA).withColumn(own_file, F.when(apart, F.col(FILE_NO)))
+        grouped = lines.withColumn(own_file, F.when(apart, F.col(FILE_NO)))
         suppliers = {name: self._files_with(name) for name in self.rows.columns if name not in keys}
         if all(len(numbers) == len(self.members) for numbers in suppliers.values()):
             return latest_per_key(grouped, [*keys, own_file], [FILE_NO, LINE_NO], keep_order=False).drop(own_file)
@@ -143,6 +155,7 @@ class FileFamily:
         """Apply a step that keeps the bookkeeping columns. Set `file_by_file` if it looks across rows.
 
         Every file gains the new columns, and those that the step `assigns` although another file had them already.
+        The `spread` stays, as an estimate, unless the step assigns one of its keys.
         """
         if file_by_file and len(self.members) > 1:
             tagged = union_by_name([step(self.tagged.where(F.col(FILE_NO) == each.number)) for each in self.members])
@@ -151,7 +164,9 @@ class FileFamily:
         earlier = {name.lower() for name in self.tagged.columns}
         gained = [*assigns, *(name for name in tagged.columns if name.lower() not in earlier)]
         spelling = {name.lower(): name for name in gained}
-        return self._continued(tagged, lambda own: [spelling.get(name.lower(), name) for name in (*own, *gained)])
+        family = self._continued(tagged, lambda own: [spelling.get(name.lower(), name) for name in (*own, *gained)])
+        same_keys = self.spread and not any(key.lower() in spelling for key in self.spread.keys)
+        return replace(family, spread=self.spread) if same_keys else family
 
     def select(self, *names: str) -> FileFamily:
         return self._continued(self.tagged.select(*map(column, names), FILE_NO, LINE_NO), lambda _: names)
@@ -165,9 +180,18 @@ class FileFamily:
 
         return replace(self, tagged=union_by_name(side_by_side(self.spark, store, self.members) or [self.tagged]))
 
+    def counted_by(self, keys: Sequence[str]) -> FileFamily:
+        """The same family, knowing from a single pass both its `row_counts` and their `spread` over `keys`."""
+        keys = tuple(resolve_names(self.rows, keys))
+        by_file, by_bucket = Counter(), Counter()
+        for number, bucket, count in self.tagged.groupBy(FILE_NO, key_bucket(self.tagged, keys)).count().collect():
+            by_file[number] += count
+            by_bucket[bucket] += count
+        return replace(self, counts=by_file, spread=KeySpread(keys, by_bucket))
+
     def row_counts(self) -> dict[str, int]:
         """The number of rows of every file, from one pass over all of them."""
-        counts = dict(self.tagged.groupBy(FILE_NO).count().collect())
+        counts = dict(self.tagged.groupBy(FILE_NO).count().collect()) if self.counts is None else self.counts
         return {member.file_id: counts.get(member.number, 0) for member in self.members}
 
     def _files_with(self, name: str) -> list[int]:

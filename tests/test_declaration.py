@@ -35,6 +35,10 @@ def validate(declared):
         (document(dataflow([SOURCE], [], [table_output("out", "source", "ignore")])), "unknown save_mode"),
         (document(dataflow([SOURCE], [], [table_output("out", "source", "merge")])), "needs key columns"),
         (document(dataflow([SOURCE], [], [table_output("out", "source", "merge", primary_key=[1])])), "hold names"),
+        (
+            document(dataflow([], [], [table_output("out", "source", "merge", primary_key="a", distribute_by="b")])),
+            "'distribute_by' must name columns",
+        ),
         (document(dataflow([SOURCE], [], [{**folder_output("o", "source", "append"), "type": "mail"}])), "'mail'"),
     ],
 )
