merge_dropped_rows_report: shuffle the lines once

Symptom: The report shuffled many times the bytes that it read.
Evidence: It grouped by figure, by sex and by place in turn. The first two groupings removed almost nothing, so 3.0 million lines crossed three shuffles of 120, 119 and 101 MB.
Fix: Lines are dealt out by place once and compared with the place's last line in a window. A count over the key columns sizes the tasks and finds very frequent places, which alone keep the stepwise grouping.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 642 -> 323 s, shuffle 3.90 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.42 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 570 -> 42 MB; at 6 GB of input CPU 2958 -> 1152 s, shuffle 23.92 -> 5.58 GB, spill 4.96 -> 0.00 GB, read 1.63 -> 2.54 GB, longest task 29 -> 9 s, peak JVM execution memory of a task 1007 -> 168 MB; with hot keys, at 1 GB of input CPU 657 -> 339 s, shuffle 3.99 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.44 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 570 -> 42 MB.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.names import any_null
 from tallyflow.jobs.population import FIGURE_KEY, PLACE, PLACE_YEAR
+from tallyflow.operators.spread import KeySpread
 from tallyflow.sources.datasets import read_dataset
 
 KEY_CANDIDATES = (PLACE, FIGURE_KEY, ("municipio", "sexo"))
@@ -48,36 +49,63 @@ def key_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def dropped_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each place with several lines in a file: the line that a merge by place keeps, and what it discards.
 
-    Discarded lines are of another sex, conflict with the kept total, or are copies of it. The counts are
-    rolled up from (sex, total) over sex to the place, each level following the last line.
+    Discarded lines are of another sex, conflict with the kept total, or are copies of it. The lines are counted by
+    place first, so that they can be shuffled just once without a very frequent place landing in one task.
     """
-    same_figure = (
-        read_dataset(spark, data_dir, "population_rows")
-        .groupBy(*PLACE_YEAR, "sexo", "total")
-        .agg(F.max("row_id").alias("last_line"), F.count("*").alias("same_figure"))
-    )
-    same_sex = same_figure.groupBy(*PLACE_YEAR, "sexo").agg(
-        F.max("last_line").alias("last_line"),
-        F.max_by("same_figure", "last_line").alias("same_figure"),
-        F.sum("same_figure").alias("same_sex"),
-    )
-    kept = F.max(F.struct("last_line", "sexo", "same_figure", "same_sex"))
+    rows = read_dataset(spark, data_dir, "population_rows")
     return (
-        same_sex.groupBy(*PLACE_YEAR)
-        .agg(kept.alias("kept"), F.sum("same_sex").alias("lines"))
+        KeySpread.of(rows, PLACE_YEAR)
+        .aggregate(rows, _compare_with_last_line, _roll_up_to_last_line)
         .where("lines > 1")
         .selectExpr(
             *PLACE_YEAR,
-            "kept.last_line AS kept_row_id",
-            "kept.sexo AS kept_sexo",
+            "last_line AS kept_row_id",
+            "sexo AS kept_sexo",
             "lines - 1 AS dropped_rows",
-            "lines - kept.same_sex AS dropped_other_sex",
-            "kept.same_sex - kept.same_figure AS dropped_conflicts",
-            "kept.same_figure - 1 AS dropped_copies",
+            "lines - same_sex AS dropped_other_sex",
+            "same_sex - same_figure AS dropped_conflicts",
+            "same_figure - 1 AS dropped_copies",
+        )
+    )
+
+
+def _compare_with_last_line(rows: DataFrame) -> DataFrame:
+    """Each place's `last_line` and its `sexo`, and how many of its `lines` have the `same_figure` and `same_sex`."""
+    last_first = Window.partitionBy(*PLACE_YEAR).orderBy(F.desc("row_id"), F.desc("sexo"))
+    same_sex = F.col("sexo").eqNullSafe(F.col("last_sexo"))
+    same_figure = same_sex & F.col("total").eqNullSafe(F.col("last_total"))
+    last_line = F.max("row_id")
+    return (
+        rows.withColumns({f"last_{name}": F.first(name).over(last_first) for name in ("sexo", "total")})
+        .groupBy(*PLACE_YEAR)
+        .agg(
+            last_line.alias("last_line"),
+            F.first("last_sexo").alias("sexo"),
+            F.when(last_line.isNotNull(), F.count_if(same_figure)).alias("same_figure"),
+            F.count_if(same_sex).alias("same_sex"),
+            F.count("*").alias("lines"),
         )
     )
 
 
+def _roll_up_to_last_line(rows: DataFrame) -> DataFrame:
+    """The same for places of any size, at the price of three shuffles.
+
+    The counts are rolled up from (sex, total) over sex to the place, each level following the last line.
+    """
+    same_figure = rows.groupBy(*PLACE_YEAR, "sexo", "total").agg(
+        F.max("row_id").alias("last_line"), F.count("*").alias("same_figure")
+    )
+    same_sex = same_figure.groupBy(*PLACE_YEAR, "sexo").agg(
+        F.max("last_line").alias("last_line"),
+        F.max_by("same_figure", "last_line").alias("same_figure"),
+        F.sum("same_figure").alias("same_sex"),
+    )
+    kept = F.max(F.struct("last_line", "sexo", "same_figure", "same_sex"))
+    places = same_sex.groupBy(*PLACE_YEAR).agg(kept.alias("kept"), F.sum("same_sex").alias("lines"))
+    return places.select(*PLACE_YEAR, "kept.*", "lines")
+
+
 def change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each file merged in turn into an empty table: rows discarded, inserted, changed and unchanged.
 

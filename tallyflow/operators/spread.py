@@ -15,6 +15,8 @@ ROWS_PER_TASK = 250_000
 _BUCKETS = 1024
 _MAX_OVERFILL = 4
 
+Summary = Callable[[DataFrame], DataFrame]
+
 
 def key_bucket(rows: DataFrame, keys: Sequence[str]) -> Column:
     """The hash bucket of each row's key. Collated text is left out, because equal values may hash differently."""
@@ -36,16 +38,22 @@ class KeySpread:
     keys: tuple[str, ...]
     sizes: Mapping[int, int]
 
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> KeySpread:
+        """Count `rows` in one pass over their keys."""
+        return cls(tuple(keys), dict(rows.groupBy(key_bucket(rows, keys)).count().collect()))
+
     @property
     def row_count(self) -> int:
         return sum(self.sizes.values())
 
-    def aggregate(self, rows: DataFrame, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def aggregate(self, rows: DataFrame, summarise: Summary, summarise_crowded: Summary | None = None) -> DataFrame:
         """The result of `summarise`, all of whose groupings must include `keys`, for keys that mostly have few rows.
 
         Aggregating those before the shuffle would keep all that a task reads in memory and save little, so they are
         dealt out whole to tasks of about `ROWS_PER_TASK` rows. Only the buckets that a very frequent key crowds are
-        read apart and left to Spark, which reduces them before it shuffles.
+        read apart and left to Spark, which reduces them before it shuffles. It cannot do that for a window, so a
+        `summarise` with one needs an equivalent `summarise_crowded` without.
         """
         context = rows.sparkSession.sparkContext
         # Spark streams a shuffle into this many tasks. For more it buffers all that a reading task sends.
@@ -57,4 +65,4 @@ class KeySpread:
             return summarise(rows.repartition(tasks, *map(column, self.keys)))
         is_crowded = key_bucket(rows, self.keys).isin(crowded)
         usual = rows.where(~is_crowded).repartition(tasks, *map(column, self.keys))
-        return summarise(usual).union(summarise(rows.where(is_crowded)))
+        return summarise(usual).union((summarise_crowded or summarise)(rows.where(is_crowded)))
